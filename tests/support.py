@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -68,6 +69,33 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def nulls_lowest(row: Sequence) -> list:
+    """A sort key for rows that may hold nulls."""
+    return [(value is not None, value) for value in row]
+
+
+def groups_of(labelled: Iterable[Sequence]) -> set[frozenset]:
+    """The groups that pairs of a thing and its label form."""
+    groups = defaultdict(set)
+    for thing, label in labelled:
+        groups[label].add(thing)
+    return set(map(frozenset, groups.values()))
+
+
+def linked_groups(edges: Iterable[Sequence]) -> set[frozenset]:
+    """The connected components of some edges."""
+    group: dict = {}
+    for one, other in edges:
+        joined = frozenset({one, other, *group.get(one, ()), *group.get(other, ())})
+        group.update(dict.fromkeys(joined, joined))
+    return set(group.values())
+
+
+def normalize_text(text: str | None) -> str:
+    """The lower-case words outside brackets."""
+    return " ".join(re.findall(r"[^\W_]+", re.sub(r"[(\[][^)\]]*[)\]]", "", (text or "").lower())))
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for SQL over a data folder."""
     with duckdb.connect() as connection:
