@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UP_TO_WILDCARD = r"(?s)\A(?:[^\\%_]++|\\.)*+[%_]"
 _TOKEN = r"(?s)\\.?|."
 _ESCAPE = r"(?s)\\(.?)"
 
 
 def has_wildcard(pattern: Column | str) -> Column:
-    return F.regexp_replace(pattern, _ESCAPE, "").rlike("[%_]")
+    return F.rlike(pattern, F.lit(_UP_TO_WILDCARD))
 
 
 def unescaped(pattern: Column | str) -> Column:

@@ -65,6 +65,7 @@ class Log(Table):
     """
 
     time: str = TIME
+    period: str = "week"
 
     @property
     def keys(self) -> list[str]:

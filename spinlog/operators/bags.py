@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.session import spread
+from spinlog.operators.costly import spread
 
 COPIES_PER_RUN = 10_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name. A column that a frame lacks is null."""
-    return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
+    """Stack one or more frames by column name. A column that a frame lacks is null."""
+    first, *others = parts = list(parts)
+    if not others:
+        return first
+    # Spark analyses the whole plan again at each union, so halves are joined rather than one frame after another.
+    half = len(parts) // 2
+    return union_all(parts[:half]).unionByName(union_all(parts[half:]), allowMissingColumns=True)
 
 
 def counted(rows: DataFrame, name: str = "copies") -> DataFrame:

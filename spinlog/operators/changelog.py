@@ -16,7 +16,9 @@ def latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str], time: st
 
     It is an aggregate, so each task sends on one row per key, however hot the key is.
     """
-    return rows.groupBy(*keys).agg(F.max(F.struct(time, *values)).alias("_latest")).select(*keys, "_latest.*")
+    # Spark sorts by the grouping columns for this aggregate. A leading hash settles most comparisons at a glance.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    return groups.agg(F.max(F.struct(time, *values)).alias("_latest")).select(*keys, "_latest.*")
 
 
 def latest_per_period(
@@ -27,6 +29,13 @@ def latest_per_period(
     return latest(periodic, [*keys, "_period"], values, time).drop("_period")
 
 
+def last_of_each_day(rows: DataFrame, keys: Sequence[str], values: Sequence[str], time: str = TIME) -> DataFrame:
+    """``latest_per_period`` of rows that are already few per key and day. It shares its shuffle with ``changes``."""
+    day = F.to_date(time)
+    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(time, *values))
+    return rows.withColumn("_is_last", ~day.eqNullSafe(next_day)).where("_is_last").drop("_is_last")
+
+
 def changes(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], time: str = TIME, keep_previous: bool = False
 ) -> DataFrame:

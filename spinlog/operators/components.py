@@ -12,10 +12,10 @@ from spinlog.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` on an edge between ``a`` and ``b`` with its ``component``, which is one of its nodes.
 
-    Each step merges every node into the first of itself and its neighbours, in a newly hashed order, and keeps only
-    the edges between merged nodes (Bögeholz, Brand and Todor, "In-database connected component analysis"). The graph
-    is expected to shrink by a constant factor, so even a long chain takes a logarithmic number of steps, and finished
-    components cost nothing more. No neighbourhood is ever gathered in one place.
+    In each step every node picks the first of itself and its neighbours, in a newly hashed order, and merges into that
+    node's own pick. Only edges between merged nodes remain (after Bögeholz, Brand and Todor, "In-database connected
+    component analysis"). The graph is expected to shrink by a constant factor, so even a long chain takes a
+    logarithmic number of steps, and finished components cost nothing more. No neighbourhood is gathered in one place.
     """
     edges = materialize(_simple(edges))
     merges = []
@@ -45,7 +45,8 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
         return F.struct((F.xxhash64(F.lit(step), node) if step else F.lit(0)).alias("draw"), F.col(node).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(place("a"), place("b")).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    nearest = ends.groupBy("node").agg(F.min("first")["node"].alias("component")).where(F.isnotnull("node"))
+    return _relabelled(nearest, "component", nearest)
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -46,21 +46,33 @@ def has_unknown_source() -> Column:
 
 
 def require_loadable(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise ``ConstraintViolation`` unless an empty database would take every row of the tables."""
-    found = []
+    """Raise ``ConstraintViolation`` unless an empty database would take every row of the eight tables.
+
+    Rules of one kind are stacked and tested together, so that the whole check takes only a few shuffles.
+    """
+    faulty, unique, references, ids = [], [], [], []
+
+    def rule(table: Table, name: str) -> Column:
+        return F.lit(f"{table.name}: {name}").alias("rule")
+
+    def id_of(dimension: Table, column: str) -> list[Column]:
+        return [F.lit(dimension.name).alias("dimension"), F.col(column).alias("id")]
+
     for table, rows in tables.items():
-        breaches = {
-            "primary key": rows.groupBy(*table.primary_key).count().where(F.col("count") > 1),
-            "required columns": rows.where(lacks_required(table)),
-        }
+        faulty.append(rows.where(lacks_required(table)).select(rule(table, "required columns")))
+        unique.append(rows.select(rule(table, "primary key"), *table.primary_key))
         if isinstance(table, Log):
             for parent in table.dimensions:
-                breaches[f"{parent.id_column} in {parent.name}"] = missing_parents(rows, tables[parent], parent)
+                name = parent.id_column
+                references.append(rows.select(rule(table, f"{name} in {parent.name}"), *id_of(parent, name)))
         else:
-            breaches["natural key"] = duplicate_natural_keys(rows, table)
+            ids.append(rows.select(*id_of(table, "id")))
+            unique.append(rows.where(~lacks_required(table)).select(rule(table, "natural key"), *table.natural_key))
             if table.has_source:
-                breaches["source"] = rows.where(has_unknown_source())
-        found += [faults.select(F.lit(f"{table.name}: {rule}").alias("rule")) for rule, faults in breaches.items()]
-    broken = union_all(found).groupBy("rule").count().collect()
+                faulty.append(rows.where(has_unknown_source()).select(rule(table, "source")))
+
+    duplicates = counted(union_all(unique)).where(F.col("copies") > 1)
+    orphans = union_all(references).dropna().distinct().join(union_all(ids), ["dimension", "id"], "left_anti")
+    broken = counted(union_all([*faulty, duplicates.select("rule"), orphans.select("rule")])).collect()
     if broken:
-        raise ConstraintViolation("; ".join(f"{rule} ({count})" for rule, count in sorted(broken)))
+        raise ConstraintViolation("; ".join(f"{name} ({count})" for name, count in sorted(broken)))

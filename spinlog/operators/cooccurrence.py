@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.operators.costly import spread
 from spinlog.operators.joins import lookup, tiled_join, with_group_totals
 from spinlog.operators.ranking import top_per_group
 from spinlog.operators.sets import fingerprint, intersection_sizes
-from spinlog.session import materialize, spread
+from spinlog.session import materialize
 
 SHORT_GROUP = 256
 

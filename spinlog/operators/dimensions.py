@@ -19,7 +19,7 @@ def build_dimension(observed: DataFrame, dimension: Dimension, source: str = YOU
 
 def new_members(observed: DataFrame, stored: DataFrame, dimension: Dimension, source: str = YOUTUBE) -> DataFrame:
     """The rows that a stored dimension lacks for some observations, numbered on from its highest id."""
-    known = ids_by_key(stored, dimension, source)
+    known = key_map(stored, dimension, source)
     unseen = _natural_keys(observed, dimension).join(known, dimension.natural_column, "left_anti")
     highest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     return _numbered(unseen, dimension, source).withColumn("id", F.col("id") + highest)
@@ -47,7 +47,7 @@ def resolve_keys(
     for dimension, ids in key_maps.items():
         name = dimension.natural_column
         if name in rows.columns:
-            hot = None if hot_keys is None else F.col(name).isNull() | F.col(name).isin(*hot_keys.get(name, ()))
+            hot = F.isnull(name) | F.col(name).isin(*hot_keys[name]) if name in (hot_keys or {}) else None
             rows = lookup(rows, ids, [name], "left", hot)
     return rows
 

@@ -8,8 +8,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.operators.costly import spread
 from spinlog.operators.joins import tiled_join
-from spinlog.session import spread
 
 INTACT_SEGMENTS = 3
 

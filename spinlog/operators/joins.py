@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 HOT_KEY_LANES = 256
 TILE_ROWS = 2_000
 MAX_TILES_PER_SIDE = 1_024
 MAX_TILED_KEYS = 10_000
+DRAWS_PER_TILE = 20
 
 
 def lookup(
@@ -27,8 +28,8 @@ def lookup(
     """
     lane = lanes = F.xxhash64(*on)
     if hot is not None:
-        width = F.when(hot, HOT_KEY_LANES).otherwise(1)
-        lane, lanes = F.pmod(F.hash(*rows.columns), width), F.explode(F.sequence(F.lit(0), width - 1))
+        lane = F.when(hot, F.pmod(F.hash(*rows.columns), F.lit(HOT_KEY_LANES))).otherwise(0)
+        lanes = F.explode(F.sequence(F.lit(0), F.when(hot, HOT_KEY_LANES - 1).otherwise(0)))
     return rows.withColumn("_lane", lane).join(table.withColumn("_lane", lanes), [*on, "_lane"], how).drop("_lane")
 
 
@@ -43,24 +44,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
-    Such a key is small going in and huge coming out, which adaptive execution cannot see. So the rows of crowded keys
-    are dealt into a grid of tiles of about ``tile_rows`` a side, and each tile is joined on its own. Only the grid
-    sizes of the ``MAX_TILED_KEYS`` most crowded keys are broadcast; every other key is joined whole. Both inputs are
-    read twice.
+    Such a key is small going in and huge coming out, which adaptive execution cannot see. So a first pass estimates
+    which keys are crowded. Their rows are dealt into a grid of tiles of about ``tile_rows`` a side, and each tile is
+    joined on its own. Every other key is joined whole, so the estimate affects only the speed.
+
+    Neither side is ever broadcast: inputs here often come from an explode, which Spark sizes by what went into it.
     """
     key = F.xxhash64(*on).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy("_key").agg(F.count_if("is_left").alias("left"), F.count_if(~sides.is_left).alias("right"))
-    pairs = F.col("left").cast("double") * F.col("right")
-
-    def tiles(side: str) -> Column:
-        return F.least(F.ceil(F.col(side) / tile_rows), F.lit(MAX_TILES_PER_SIDE)).alias(f"_{side}_tiles")
-
-    crowded = sizes.where(pairs > tile_rows**2).orderBy(pairs.desc(), "_key").limit(MAX_TILED_KEYS)
-    grids = F.broadcast(crowded.select("_key", tiles("left"), tiles("right")))
+    grids = _grid_sizes(left.select(key), right.select(key), tile_rows)
+    if not grids:
+        return left.join(right.hint("merge"), list(on))
+    grid_table = F.broadcast(left.sparkSession.createDataFrame(grids, "_key long, _left_tiles long, _right_tiles long"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        gridded = rows.select("*", key).join(grids, "_key", "left").fillna(1, ["_left_tiles", "_right_tiles"])
+        gridded = rows.select("*", key).join(grid_table, "_key", "left").fillna(1, ["_left_tiles", "_right_tiles"])
         return gridded.select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), f"_{own}_tiles").alias(f"_{own}_tile"),
@@ -68,4 +65,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
         )
 
     tile = ["_left_tile", "_right_tile"]
-    return dealt(left, "left", "right").join(dealt(right, "right", "left"), [*on, *tile]).drop(*tile)
+    return dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), [*on, *tile]).drop(*tile)
+
+
+def _grid_sizes(left_keys: DataFrame, right_keys: DataFrame, tile_rows: int) -> list[Row]:
+    """At most ``MAX_TILED_KEYS`` key hashes, the most crowded, with the number of tiles that each side needs."""
+    fraction = min(1.0, DRAWS_PER_TILE / tile_rows)
+    drawn = [keys.sample(fraction, seed=0) for keys in (left_keys, right_keys)]
+    sides = drawn[0].withColumn("side", F.lit("left")).union(drawn[1].withColumn("side", F.lit("right")))
+
+    def tiles(side: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("side") == side) / (fraction * tile_rows))
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_TILES_PER_SIDE)).alias(side)
+
+    area = F.col("left") * F.col("right")
+    crowded = sides.groupBy("_key").agg(tiles("left"), tiles("right")).where(area > 1)
+    return crowded.orderBy(area.desc()).limit(MAX_TILED_KEYS).collect()

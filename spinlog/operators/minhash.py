@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.similarity import jaccard, trigrams
-from spinlog.functions.text import gram_starts
+from spinlog.operators.costly import spread, with_costly_columns
 from spinlog.operators.joins import tiled_join
-from spinlog.session import materialize, spread
+from spinlog.session import materialize
 
-# Spark stops generating code for an aggregate with more than 100 columns.
-MAX_HASHES = 90
+# A signature is worked out in a few parts, because the code generated for one very wide aggregate runs slowly.
+PARTS = 3
+HASHES_PER_PART = 30
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.96) -> DataFrame:
@@ -32,25 +31,25 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: f
         return signed.where(flag).select(F.col("text").alias(name), F.explode("bands").alias("band"))
 
     met = tiled_join(buckets("is_left", left_name), buckets("is_right", right_name), ["band"])
-    candidates = met.where(F.col(left_name) != F.col(right_name)).groupBy(left_name, right_name).count()
-    # Tying the measure to the count keeps the optimizer from moving it ahead of the step that removes repeats.
-    similarity = F.when(F.col("count") > 0, jaccard(trigrams(left_name), trigrams(right_name)))
-    measured = candidates.select(left_name, right_name, similarity.alias("similarity"))
+    candidates = spread(met.where(F.col(left_name) != F.col(right_name)).drop("band"), left_name, right_name).distinct()
+    sets = with_costly_columns(candidates, {"one": trigrams(left_name), "other": trigrams(right_name)})
+    measured = sets.select(left_name, right_name, jaccard("one", "other").alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)
 
 
 def band_shape(threshold: float, recall: float) -> tuple[int, int]:
-    """The number of bands and hashes per band. The wider the bands, the fewer unlike texts meet."""
-    for width in range(MAX_HASHES, 0, -1):
-        bands = MAX_HASHES // width
-        if 1 - math.pow(1 - threshold**width, bands) >= recall:
+    """The bands in each part and the hashes in each band. The wider the bands, the fewer unlike texts meet."""
+    for width in range(HASHES_PER_PART, 0, -1):
+        bands = HASHES_PER_PART // width
+        if 1 - (1 - threshold**width) ** (bands * PARTS) >= recall:
             return bands, width
     raise ValueError(f"a recall of {recall} is out of reach at a threshold of {threshold}")
 
 
 def _with_bands(texts: DataFrame, bands: int, width: int) -> DataFrame:
-    starts = texts.withColumn("start", F.explode(gram_starts("text", 3)))
-    grams = starts.withColumn("gram", F.xxhash64(F.substr("text", "start", F.lit(3))))
+    sets = with_costly_columns(texts, {"grams": trigrams("text")})
+    parts = sets.withColumn("part", F.explode(F.lit(list(range(PARTS)))))
+    grams = parts.withColumn("gram", F.explode("grams")).withColumn("gram", F.xxhash64("part", "gram"))
     minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * width)]
     hashes = [f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands)]
-    return grams.groupBy(*texts.columns).agg(F.expr(f"array({', '.join(hashes)})").alias("bands"))
+    return grams.groupBy(*texts.columns, "part").agg(F.expr(f"array({', '.join(hashes)})").alias("bands"))

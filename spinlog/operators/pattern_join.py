@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.patterns import as_regex, has_wildcard, literal_runs, unescaped
 from spinlog.functions.text import gram_starts
-from spinlog.operators.joins import lookup, tiled_join
-from spinlog.session import materialize, spread
+from spinlog.operators.costly import spread, with_costly_columns
+from spinlog.operators.joins import lookup
+from spinlog.session import materialize, materialize_all
 
 # The lengths that an anchor can have. Texts are cut into pieces once for each length in use.
 ANCHOR_SIZES = (16, 8, 4, 2, 1)
@@ -28,31 +29,35 @@ def matching_pairs(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
     Each input has one column. Nulls match nothing.
     """
-    texts = spread(texts.select(F.lower(texts[0]).alias("text")).dropna().distinct(), "text")
-    patterns = patterns.select(F.lower(patterns[0]).alias("pattern"))
-    plain = patterns.where(~has_wildcard("pattern")).distinct().withColumn("text", unescaped("pattern"))
-    wild = patterns.where(has_wildcard("pattern")).distinct()
-    return materialize(_wildcard_matches(texts, wild).unionByName(plain.join(texts, "text")))
-
-
-def _wildcard_matches(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    offers = materialize(_possible_anchors(patterns))
+    texts = texts.dropna().select(F.lower(texts[0]).alias("text"))
+    plain, wild = (
+        patterns.where(has_wildcard(patterns[0]) == is_wild).select(F.lower(patterns[0]).alias("pattern")).distinct()
+        for is_wild in (False, True)
+    )
+    texts, plain, offers = materialize_all(
+        spread(texts.distinct(), "text"), plain.withColumn("text", unescaped("pattern")), _possible_anchors(wild)
+    )
+    return materialize(_wildcard_matches(texts, offers).unionByName(plain.join(texts, "text")))
+
+
+def _wildcard_matches(texts: DataFrame, offers: DataFrame) -> DataFrame:
     sizes = offers.agg(F.collect_set("size")).scalar()
-    sized = texts.select("text", _framed("text").alias("run"), sizes.alias("sizes")).withColumn("size", F.explode("sizes"))
+    framed = texts.select("text", _framed("text").alias("run"), sizes.alias("sizes"))
+    sized = framed.withColumn("size", F.explode("sizes"))
     pieces = _pieces(sized, F.xxhash64("text").alias("text_hash")).drop("size")
     postings = materialize(lookup(pieces, offers.select("piece").distinct(), ["piece"], "left_semi"))
 
     # A piece that no text has gets a null count, sorts first and so rules its pattern out.
     rated = lookup(offers, postings.groupBy("piece").count(), ["piece"], "left")
     anchors = rated.groupBy("pattern").agg(F.min(F.struct("count", "piece"))["piece"].alias("piece"))
-    candidates = lookup(postings, anchors.withColumn("regex", as_regex("pattern")), ["piece"])
+    candidates = lookup(postings, with_costly_columns(anchors, {"regex": as_regex("pattern")}), ["piece"])
     tried = lookup(candidates, texts.withColumn("text_hash", F.xxhash64("text")), ["text_hash"])
     return tried.where(F.rlike("text", "regex")).select("pattern", "text").distinct()
 
 
 def _possible_anchors(patterns: DataFrame) -> DataFrame:
     """The longest pieces of each literal stretch. Very short stretches count only if the pattern has no other."""
-    stretches = patterns.withColumn("runs", literal_runs(_framed("pattern")))
+    stretches = with_costly_columns(patterns, {"runs": literal_runs(_framed("pattern"))})
     longest = F.array_max(F.transform("runs", lambda run: F.length(run)))
     runs = stretches.select("pattern", longest.alias("longest"), F.explode("runs").alias("run"))
     useful = runs.where(F.length("run") >= F.least("longest", F.lit(_USEFUL_SIZE)))

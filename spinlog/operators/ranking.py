@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NUMBERING_BINS = 4_096
+BIN_BITS = 12
 
 
 def number_rows(
@@ -15,16 +15,20 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps, and without sorting a group in one task.
 
-    Numbers ascend with the non-null ``order`` columns, which should have few distinct values. Beyond that they follow
-    a hash of ``identity``, which is unique within a group: arbitrary, but the same in every group, run and retry.
-    Rows are numbered inside hash bins, and only the bins' sizes are added up in sequence.
+    Numbers ascend with the ``order`` columns, which should have few distinct values. Beyond that they follow a hash
+    of ``identity``, which is unique within a group: arbitrary, but the same in every group, run and retry. Rows are
+    numbered inside hash bins, and only the bins' sizes are added up in sequence. Rows with a null in ``groups`` or
+    ``order`` are left out.
     """
     cell = [*groups, *order, "_bin"]
-    binned = rows.withColumn("_bin", F.pmod(F.xxhash64(identity), F.lit(NUMBERING_BINS)))
+    # With no null check left for the join to add on one side only, both sides share the shuffles that lead here.
+    for column in (*groups, *order):
+        rows = rows.where(F.isnotnull(column))
+    binned = rows.withColumn("_bin", F.shiftrightunsigned(F.xxhash64(identity), 64 - BIN_BITS))
     so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy(*order, "_bin"))
     offsets = binned.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias("_offset"))
     if not groups and not order:
-        offsets = F.broadcast(offsets)  # At most NUMBERING_BINS rows.
+        offsets = F.broadcast(offsets)  # At most 2 ** BIN_BITS rows.
     place = F.row_number().over(Window.partitionBy(*cell).orderBy(identity))
     return binned.join(offsets, cell).select(*rows.columns, (F.col("_offset") + place).alias(name))
 

@@ -38,7 +38,8 @@ def recovered_credits(versions: DataFrame, artists: DataFrame) -> DataFrame:
     lacking = current_items(versions).withColumn("missing", missing).where(F.isnotnull("primary_title") & (missing > 0))
     parts = F.split(without_tags("primary_title"), _TITLE_SEPARATOR, 2)
     left, right = (non_empty(F.trim(F.try_element_at(parts, F.lit(index)))) for index in (-2, -1))
-    named = lookup(lacking.withColumn("folded_name", F.lower(left)), _ids_by_folded_name(artists), ["folded_name"], "left")
+    sought = lacking.withColumn("folded_name", F.lower(left))
+    named = lookup(sought, _ids_by_folded_name(artists), ["folded_name"], "left")
     filled = named.withColumns(
         {"secondary_title": F.coalesce("secondary_title", right), "artist_id": F.coalesce("artist_id", "id")}
     )

@@ -10,14 +10,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.scripts import is_latin, romanized
 from spinlog.functions.text import folded, name_key, non_empty, normalized, words
 from spinlog.model import ARTISTS, ITEM_METADATA
-from spinlog.operators.bags import union_all
+from spinlog.operators.bags import counted, union_all
 from spinlog.operators.components import with_component
+from spinlog.operators.costly import on_all_cores, spread, with_costly_columns
 from spinlog.operators.edit_distance import edit_distance_join
 from spinlog.operators.joins import lookup, with_group_totals
 from spinlog.operators.ranking import number_rows
@@ -42,18 +43,18 @@ def resolve_identities(feed: DataFrame, artists: DataFrame, versions: DataFrame,
     that namesakes share has a row for each of them.
     """
     mentions = materialize(_mentions(feed, artists, versions, catalog))
-    members = materialize(lookup(mentions, _members(mentions.select("credit").distinct()), ["credit"]))
-    named = with_component(members, "name", _variant_links(members))
+    roles = materialize(_members(mentions.select("credit").distinct()))
+    members = materialize(lookup(mentions, roles, ["credit"]))
+    named = materialize(with_component(members, "name", _variant_links(members, roles)))
     resolved = materialize(_with_career(named))
 
-    person = ["component", "career"]
-    spellings = resolved.groupBy(*person, "member").count()
-    usual = spellings.groupBy(*person).agg(F.min_by("member", F.struct(-F.col("count"), "member")).alias("artist_name"))
-    identities = number_rows(usual.withColumn("person", F.struct(*person)), "identity_id", identity="person")
-    credited = resolved.groupBy("source", "credit", "member_no", "member", *person).agg(F.count_distinct("song").alias("songs"))
-    return lookup(credited, identities, person).select(
-        "source", "credit", "member_no", "member", "identity_id", "artist_name", non_empty("career").alias("genre"), "songs"
-    )
+    person, role = ["component", "career"], ["source", "credit", "member_no", "member"]
+    commonest = F.min_by("member", F.struct(-F.col("count"), "member")).alias("artist_name")
+    people = resolved.groupBy(*person, "member").count().groupBy(*person).agg(commonest)
+    identities = number_rows(people.withColumn("person", F.struct(*person)), "identity_id", identity="person")
+    credited = resolved.groupBy(*role, *person).agg(F.count_distinct("song").alias("songs"))
+    genre = non_empty("career").alias("genre")
+    return lookup(credited, identities, person).select(*role, "identity_id", "artist_name", genre, "songs")
 
 
 def _mentions(feed: DataFrame, artists: DataFrame, versions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def _mentions(feed: DataFrame, artists: DataFrame, versions: DataFrame, catalog:
     sources = {
         "feed": feed.select("artist_name", "track_title").distinct().toDF("credit", "title"),
         "stored": stored.toDF("credit", "title"),
-        "catalog": catalog.select("artist", "track", "genre").toDF("credit", "title", "genre"),
+        "catalog": on_all_cores(catalog.select("artist", "track", "genre")).toDF("credit", "title", "genre"),
     }
     written = union_all(rows.withColumn("source", F.lit(source)) for source, rows in sources.items())
     song, genre = normalized("title").alias("song"), non_empty(folded("genre")).alias("genre")
@@ -72,73 +73,92 @@ def _mentions(feed: DataFrame, artists: DataFrame, versions: DataFrame, catalog:
 
 def _members(credits: DataFrame) -> DataFrame:
     """Each credit's members, with the ``name`` that stands for all ways of writing the same words."""
-    acts = credits.select("credit", F.posexplode(credit_pieces("credit", GUEST_SEPARATOR)).alias("act_no", "act"))
-    halves = acts.select("*", F.posexplode(credit_pieces("act", DUO_SEPARATOR)).alias("half_no", "half"))
-    names = {f"{part}_name": F.coalesce(name_key(romanized(part)), F.lower(part)) for part in ("act", "half")}
-    halves = materialize(halves.withColumns(names))
-
-    soloists = halves.where(F.col("act") == F.col("half")).select("half_name", F.lit(True).alias("is_solo")).distinct()
-    marked = lookup(halves, soloists, ["half_name"], "left").groupBy("credit", "act_no", "act", "act_name")
-    whole = F.struct(F.lit(0).alias("half_no"), F.col("act").alias("half"), F.col("act_name").alias("half_name"))
-    apart = F.sort_array(F.collect_list(F.struct("half_no", "half", "half_name")))
-    acts = marked.agg(F.when(F.count("is_solo") == F.count("*"), apart).otherwise(F.array(whole)).alias("members"))
+
+    def name_of(text: str) -> Column:
+        return F.coalesce(name_key(romanized(text)), F.lower(text))
+
+    acts = spread(credits, "credit").select("*", F.posexplode(credit_pieces("credit", GUEST_SEPARATOR)))
+    acts = with_costly_columns(acts.toDF("credit", "act_no", "act"), {"act_name": name_of("act")})
+    halves = acts.select("*", F.posexplode(credit_pieces("act", DUO_SEPARATOR)).alias("half_no", "member"))
+    is_alone = F.col("act") == F.col("member")
+    halves = materialize(halves.withColumn("name", F.when(is_alone, F.col("act_name")).otherwise(name_of("member"))))
+
+    soloists = halves.where(is_alone).select("name", F.lit(True).alias("is_solo")).distinct()
+    marked = lookup(halves, soloists, ["name"], "left").repartition("credit").groupBy(*acts.columns)
+    whole = F.struct(F.lit(0).alias("half_no"), F.col("act").alias("member"), F.col("act_name").alias("name"))
+    apart = F.sort_array(F.collect_list(F.struct("half_no", "member", "name")))
+    decided = marked.agg(F.when(F.count("is_solo") == F.count("*"), apart).otherwise(F.array(whole)).alias("members"))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("act_no", "members")))["members"])
-    listed = acts.groupBy("credit").agg(in_order.alias("members")).select("credit", F.posexplode("members"))
-    return listed.select("credit", F.col("pos") + 1, "col.half", "col.half_name").toDF("credit", "member_no", "member", "name")
+    listed = decided.groupBy("credit").agg(in_order.alias("members")).select("credit", F.posexplode("members"))
+    return listed.select("credit", (F.col("pos") + 1).alias("member_no"), "col.member", "col.name")
 
 
-def _variant_links(members: DataFrame) -> DataFrame:
+def _variant_links(members: DataFrame, roles: DataFrame) -> DataFrame:
     """An edge from each name that is a variant to the best attested name that it is a variant of."""
-    standing = F.struct(F.count_distinct("song").alias("songs"), F.count("*").alias("mentions"), "name")
-    traits = [standing.alias("standing"), F.mode("genre", True).alias("genre"), F.max(is_latin("member")).alias("latin")]
-    profiles, repertoires = materialize_all(
-        members.groupBy("name").agg(F.struct(*traits).alias("profile")),
+    profile = F.struct(
+        F.struct(F.count_distinct("song").alias("songs"), F.count("*").alias("mentions"), "name").alias("standing"),
+        F.mode("genre", deterministic=True).alias("genre"),
+        F.max(is_latin("member")).alias("is_latin"),
+    )
+    profiles, repertoires, spellings = materialize_all(
+        members.groupBy("name").agg(profile.alias("profile")),
         members.select("name", "song").dropna().distinct(),
+        _spellings(roles),
     )
-    songs = F.col("variant.standing.songs")
-    mostly_shared = 2 * F.col("shared") >= songs
+    links = [_misspellings(spellings, profiles, repertoires), _aliases(profiles, repertoires)]
+    choices = union_all(found.select("variant.standing.name", "main.standing") for found in links).groupBy("name")
+    return choices.agg(F.max("standing")["name"]).toDF("a", "b")
+
+
+def _spellings(roles: DataFrame) -> DataFrame:
+    """Each name's words run together, as written and sorted, where that is long enough to recognize misspelled."""
+    as_written = F.array_join(F.array_remove(words(romanized("member")), "the"), "")
+    forms = F.explode(F.array(as_written, F.replace("name", F.lit(" ")))).alias("form")
+    return roles.select("name", forms).where(F.length("form") >= MIN_MISSPELLED_LENGTH).distinct()
+
 
-    alike = materialize(_spelled_alike(members, profiles))
-    overlaps = intersection_sizes(alike.select("small", "large"), repertoires.toDF("set_id", "member"))
-    is_stray = (F.col("distance") == 1) & (songs <= STRAY_SPELLING_SONGS)
+def _misspellings(spellings: DataFrame, profiles: DataFrame, repertoires: DataFrame) -> DataFrame:
+    """Profiles ``variant`` and ``main`` of names that are a few edits apart and that the songs do not tell apart."""
+    sides = spellings.toDF("small", "form"), spellings.toDF("large", "other_form")
+    close = edit_distance_join(sides[0], "form", sides[1], "other_form", [], MAX_EDITS).where("small != large")
+    pairs = close.groupBy("small", "large").agg(F.min("distance").alias("distance"))
+    for name, profile in (("small", "variant"), ("large", "main")):
+        pairs = lookup(pairs, profiles.toDF(name, profile), [name])
+    pairs = materialize(pairs.where(F.col("variant.standing") < F.col("main.standing")))
+
+    overlaps = intersection_sizes(pairs.select("small", "large"), repertoires.toDF("set_id", "member"))
+    is_stray = (F.col("distance") == 1) & (F.col("variant.standing.songs") <= STRAY_SPELLING_SONGS)
     genres_agree = F.coalesce(F.col("variant.genre") == F.col("main.genre"), F.lit(True))
-    misspellings = alike.join(overlaps, ["small", "large"], "left").where(
-        (F.col("distance") == 0) | mostly_shared | (is_stray & genres_agree)
-    )
+    weighed = pairs.join(overlaps, ["small", "large"], "left")
+    return weighed.where((F.col("distance") == 0) | _shares_most_songs() | (is_stray & genres_agree))
 
+
+def _aliases(profiles: DataFrame, repertoires: DataFrame) -> DataFrame:
+    """Profiles ``variant`` and ``main`` of names in different scripts. A song speaks only for its main performer."""
     performers = lookup(repertoires, profiles.toDF("name", "variant"), ["name"])
     led = with_group_totals(performers, ["song"], F.max("variant").alias("main"))
-    across_scripts = led.where(F.col("variant.latin") != F.col("main.latin")).groupBy("variant", "main")
-    aliases = across_scripts.agg(F.count("*").alias("shared")).where(mostly_shared & (F.col("shared") >= ALIAS_SONGS))
-
-    accepted = union_all(links.select("variant", "main") for links in (misspellings, aliases))
-    return accepted.groupBy(F.col("variant.standing.name").alias("a")).agg(F.max("main.standing")["name"].alias("b"))
+    pairs = counted(led.where("variant.is_latin != main.is_latin").select("variant", "main"), "shared")
+    return pairs.where(_shares_most_songs() & (F.col("shared") >= ALIAS_SONGS))
 
 
-def _spelled_alike(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pairs of names a few edits apart, with their words run together as written or sorted."""
-    as_written = F.array_join(F.array_remove(words(romanized("member")), "the"), "")
-    forms = F.explode(F.array(as_written, F.replace("name", F.lit(" ")))).alias("form")
-    spelled = members.select("name", "member").distinct().select("name", forms)
-    spelled = materialize(spelled.where(F.length("form") >= MIN_MISSPELLED_LENGTH).distinct())
-    close = edit_distance_join(spelled.toDF("small", "form"), "form", spelled.toDF("large", "other"), "other", [], MAX_EDITS)
-    pairs = close.where(F.col("small") != F.col("large")).groupBy("small", "large").agg(F.min("distance").alias("distance"))
-    profiled = lookup(lookup(pairs, profiles.toDF("small", "variant"), ["small"]), profiles.toDF("large", "main"), ["large"])
-    return profiled.where(F.col("variant.standing") < F.col("main.standing"))
+def _shares_most_songs() -> Column:
+    return 2 * F.col("shared") >= F.col("variant.standing.songs")
 
 
 def _with_career(members: DataFrame) -> DataFrame:
     """Add the genre that tells a mention's artist from namesakes: its song's if that is a solid one, else the main."""
-    song_genres = members.dropna(subset=["song", "genre"]).groupBy("component", "song").agg(F.min("genre").alias("career"))
-    bodies = song_genres.groupBy("component", "career").count()
-    totals = bodies.groupBy("component").agg(
-        F.sum("count").alias("total"), F.max(F.struct("count", "career"))["career"].alias("main_career")
+    songs = members.dropna(subset=["song", "genre"]).groupBy("component", "song")
+    song_genres = materialize(songs.agg(F.min("genre").alias("song_genre")))
+    bodies = song_genres.groupBy("component", "song_genre").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("component"))
+    weighed = bodies.withColumn("is_solid", (F.col("count") >= NAMESAKE_SONGS) & (share >= NAMESAKE_SHARE))
+    careers = weighed.groupBy("component").agg(
+        F.collect_list(F.when(F.col("is_solid"), F.col("song_genre"))).alias("solid_genres"),
+        F.max(F.struct("count", "song_genre"))["song_genre"].alias("main_genre"),
     )
-    is_solid = (F.col("count") >= NAMESAKE_SONGS) & (F.col("count") >= NAMESAKE_SHARE * F.col("total"))
-    solid = lookup(bodies, totals, ["component"]).where(is_solid)
-    telling = lookup(song_genres, solid, ["component", "career"], "left_semi")
-    placed = lookup(lookup(members, telling, ["component", "song"], "left"), totals, ["component"], "left")
-    return placed.select(*members.columns, F.coalesce("career", "main_career", F.lit("")).alias("career"))
+    placed = lookup(lookup(members, song_genres, ["component", "song"], "left"), careers, ["component"], "left")
+    telling = F.when(F.array_contains("solid_genres", F.col("song_genre")), F.col("song_genre"))
+    return placed.select(*members.columns, F.coalesce(telling, "main_genre", F.lit("")).alias("career"))
 
 
 def resolve_artist_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinlog.functions.text import name_key, non_empty, spelling
 from spinlog.model import ARTISTS
 from spinlog.operators.components import with_component
+from spinlog.operators.costly import with_costly_columns
 from spinlog.operators.edit_distance import one_edit_links
 from spinlog.operators.joins import with_group_totals
 from spinlog.sources.dataset import read_table
@@ -19,7 +20,7 @@ MIN_MISSPELLED_LENGTH = 8
 def canonical_names(artists: DataFrame) -> DataFrame:
     """Fold names that differ only in case, punctuation, word order or "the" into the one with the lowest id."""
     own = F.struct("id", "name")
-    keyed = artists.withColumn("name_key", name_key("name"))
+    keyed = with_costly_columns(artists, {"name_key": name_key("name")})
     grouped = with_group_totals(keyed, ["name_key"], F.min(own).alias("first"), F.count("*").alias("variants"))
     canonical = F.coalesce("first", own)
     return grouped.select(
@@ -33,7 +34,7 @@ def canonical_names(artists: DataFrame) -> DataFrame:
 
 def spelling_clusters(artists: DataFrame, min_length: int = MIN_MISSPELLED_LENGTH) -> DataFrame:
     """Group names whose letters and numbers are equal, or are joined by chains of one-character misspellings."""
-    spelled = artists.select("id", non_empty(spelling("name")).alias("spelling"))
+    spelled = with_costly_columns(artists, {"spelling": non_empty(spelling("name"))}).drop("name")
     long_enough = spelled.select("spelling").where(F.length("spelling") >= min_length).distinct()
     labelled = with_component(spelled, "spelling", one_edit_links(long_enough, "spelling"))
     grouped = with_group_totals(labelled, ["component"], F.min("id").alias("lowest"), F.count("*").alias("size"))

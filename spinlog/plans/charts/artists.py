@@ -17,7 +17,8 @@ def reach_chart(feed: DataFrame, size: int = 100) -> DataFrame:
     """The artists whose current playlists have the most plays. A playlist counts once per artist."""
     seen = sightings(feed)
     last_known = F.max(F.when(F.isnotnull("views"), F.struct("timestp", "views")))["views"]
-    playlists = seen.groupBy("playlist_id").agg(F.max("day").alias("day"), F.coalesce(last_known, F.lit(0)).alias("plays"))
+    plays = F.coalesce(last_known, F.lit(0))
+    playlists = seen.groupBy("playlist_id").agg(F.max("day").alias("day"), plays.alias("plays"))
     credited = seen.where(F.isnotnull("artist_name")).groupBy("artist_name", "playlist_id", "video_id")
     current = lookup(credited.agg(F.max("day").alias("day")), playlists, ["playlist_id", "day"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spinlog.operators.costly import with_costly_columns
 from spinlog.operators.joins import lookup
 from spinlog.operators.ranking import top_per_group
 from spinlog.plans.charts.songs import chart_order, standings, weekly_playlist_counts
@@ -17,8 +18,9 @@ UNKNOWN_GENRE = "unknown"
 def video_genres(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct pairs of ``video_id`` and lower-case ``genre``."""
     credits = sightings(feed).select("video_id", "track_title", "artist_name").distinct()
-    sought = credits.select("video_id", F.lower("track_title").alias("track"), F.lower("artist_name").alias("artist"))
-    known = catalog.select(*[F.lower(name).alias(name) for name in ("track", "artist", "genre")]).dropna().distinct()
+    sought = with_costly_columns(credits, {"track": F.lower("track_title"), "artist": F.lower("artist_name")})
+    entries = catalog.select("track", "artist", "genre").dropna()
+    known = with_costly_columns(entries, {name: F.lower(name) for name in entries.columns}).distinct()
     return lookup(sought, known, ["track", "artist"]).select("video_id", "genre").distinct()
 
 

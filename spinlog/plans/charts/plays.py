@@ -25,7 +25,8 @@ def fastest_growing(plays: DataFrame, last_day: date, min_previous_gain: int = 1
     now, week_ago, fortnight_ago = (F.max(F.when(is_known(ago), F.struct(TIME, "plays")))["plays"] for ago in range(3))
     playlists = plays.where(F.isnotnull("plays") & is_known(0)).groupBy("playlist_id")
     gains = playlists.agg((now - week_ago).alias("gain"), (week_ago - fortnight_ago).alias("previous_gain"))
-    rated = gains.where(F.col("previous_gain") >= min_previous_gain).withColumn("growth", F.try_divide("gain", "previous_gain"))
+    established = gains.where(F.col("previous_gain") >= min_previous_gain)
+    rated = established.withColumn("growth", F.try_divide("gain", "previous_gain"))
     return top(rated, [F.desc("growth"), "playlist_id"], size).select("rank", *rated.columns)
 
 

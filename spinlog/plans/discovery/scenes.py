@@ -62,7 +62,8 @@ def _best_moves(edges: DataFrame, fixed: DataFrame, fixed_side: str, moving_side
 
 def _links(edges: DataFrame, playlists: DataFrame, videos: DataFrame) -> DataFrame:
     """Between each ``community`` and ``partner``, itself included: the edges of its playlists and of its videos."""
-    ends = join_nodes(join_nodes(edges, playlists, "playlist"), videos.withColumnRenamed("community", "partner"), "video")
+    partners = videos.withColumnRenamed("community", "partner")
+    ends = join_nodes(join_nodes(edges, playlists, "playlist"), partners, "video")
     both_ways = "stack(2, community, partner, 1, 0, partner, community, 0, 1) as (community, partner, held, placed)"
     pairs = ends.selectExpr(both_ways).groupBy("community", "partner")
     return pairs.agg(F.sum("held").alias("held"), F.sum("placed").alias("placed"))

@@ -27,7 +27,8 @@ def validity_intervals(rows: DataFrame, log: Log) -> DataFrame:
 def field_changes(rows: DataFrame, log: Log) -> DataFrame:
     """One row per changed field, with both values as text and whether the key had the new one before."""
     cells = [
-        F.struct(F.lit(name), F.col(f"previous.{name}").cast("string"), F.col(name).cast("string")) for name in log.values
+        F.struct(F.lit(name), F.col(f"previous.{name}").cast("string"), F.col(name).cast("string"))
+        for name in log.values
     ]
     fields = _real_changes(rows, log).select(
         *log.primary_key,

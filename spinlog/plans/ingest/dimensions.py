@@ -40,14 +40,18 @@ def add_members(change: Transaction, feed: DataFrame, dimensions: Iterable[Dimen
     in_parallel(change.spark, extend, dimensions)
 
 
-def enrich(feed: DataFrame) -> DataFrame:
-    """The rows that have a playlist and a video, with an id beside each of their four natural keys."""
-    observed = observations(feed)
-    natural = [dimension.natural_column for dimension in DIMENSIONS]
-    heavy = heavy_values(observed, natural, HOT_KEY_SHARE, error=HOT_KEY_SHARE / 2).collect()
-    hot_keys = {name: [row.value for row in heavy if row.field == name] for name in natural}
-    identified = observed.dropna(subset=["playlist_key", "video_id"])
-    return resolve_keys(identified, key_maps(build_dimensions(feed)), hot_keys).select(
+def enrich(feed: DataFrame, salt_above: int = 100_000) -> DataFrame:
+    """The rows that have a playlist and a video, with an id beside each of their four natural keys.
+
+    A dimension of more than ``salt_above`` rows may be too large for Spark to broadcast, so its hot keys are salted.
+    """
+    observed, dimensions = observations(feed), build_dimensions(feed)
+    sizes = in_parallel(feed.sparkSession, lambda dimension: dimensions[dimension].count(), DIMENSIONS)
+    large = [dimension.natural_column for dimension in DIMENSIONS if sizes[dimension] > salt_above]
+    heavy = heavy_values(observed, large, HOT_KEY_SHARE, error=HOT_KEY_SHARE / 2).collect() if large else []
+    hot_keys = {name: [row.value for row in heavy if row.field == name] for name in large}
+    identified = observed.where(F.isnotnull("playlist_key") & F.isnotnull("video_id"))
+    return resolve_keys(identified, key_maps(dimensions), hot_keys).select(
         "playlist_id",
         "playlist_name",
         "cover_url",
@@ -61,7 +65,7 @@ def enrich(feed: DataFrame) -> DataFrame:
         "media_cover_url",
         "secondary_title",
         "position",
-        *natural,
+        *[dimension.natural_column for dimension in DIMENSIONS],
     )
 
 

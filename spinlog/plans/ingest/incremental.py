@@ -3,11 +3,11 @@
 A change log alone cannot absorb late rows: if two days both saw A, the second was never logged, and a late B between
 them must bring it back. So the store keeps two more tables for each log:
 
-* ``<log>_daily``: each key's last observation of every day, from which the log of any day can be derived again;
-* ``<log>_openings``: each key's state as a month opens, so that a merge need not read the log's whole past.
+* ``<log>_daily``: each batch's last observation per key and day, from which any week's log can be derived again;
+* ``<log>_openings``: each key's state every few weeks, so that a merge need not read the log's whole past.
 
-A merge rewrites the days from its oldest observation onward and leaves earlier days alone. Merging is idempotent and
-commutative, so batches, shards and backfills may be replayed and may come in any order.
+A merge appends to the first, derives the log anew from the week of its oldest observation onward, and leaves earlier
+weeks alone. It is idempotent and commutative, so batches, shards and backfills may be replayed and come in any order.
 """
 
 from __future__ import annotations
@@ -23,16 +23,17 @@ from spinlog.functions.feed import is_usable
 from spinlog.functions.periods import instant
 from spinlog.model import DIMENSIONS, ITEM_METADATA, LOGS, POSITIONS, REQUIRED_FEED_FIELDS, TABLES, TIME, Log, Table
 from spinlog.operators.bags import union_all
-from spinlog.operators.changelog import changes, latest, latest_per_period, log_difference
+from spinlog.operators.changelog import changes, last_of_each_day, latest, latest_per_period, log_difference
 from spinlog.operators.dimensions import resolve_keys
 from spinlog.plans.ingest.dimensions import add_members, key_maps
 from spinlog.plans.ingest.logs import readable_log
-from spinlog.plans.ingest.observations import days_of, loggable
+from spinlog.plans.ingest.observations import loggable
 from spinlog.session import in_parallel, scratch_path
 from spinlog.sources.dataset import PLAYLIST_FEED, read_feed
 from spinlog.sources.store import Snapshot, TableStore, Transaction, WriteConflict
 
 MERGE_ATTEMPTS = 10
+WEEKS_BETWEEN_OPENINGS = 4
 RANGE_SAMPLE = 10_000
 SHARDS = 4
 MISSED_WEEK = (date(2024, 2, 26), date(2024, 3, 4))
@@ -44,9 +45,7 @@ def merge_feed(change: Transaction, feed: DataFrame, logs: Sequence[Log] = LOGS)
     """Merge feed rows into the given logs and their dimensions, as part of a transaction."""
     add_members(change, feed, [table for table in DIMENSIONS if any(table in log.dimensions for log in logs)])
     observed = loggable(feed)
-    days = days_of(observed)
-    if days:
-        in_parallel(change.spark, lambda log: _merge_log(change, log, observed, days), logs)
+    in_parallel(change.spark, lambda log: _merge_log(change, log, observed), logs)
 
 
 def merge_batch(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS) -> Snapshot:
@@ -64,8 +63,8 @@ def merge_batch(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS)
 def merge_weekly_deliveries(store: TableStore, feed: DataFrame) -> dict[date, Snapshot]:
     """Merge a feed one week of ``received_at`` at a time, oldest first. Returns the tables after each week."""
     with TableStore(store.spark, scratch_path(store.spark, "deliveries")).transaction() as landing:
-        landing.append(_DELIVERIES, feed)
-    return {week: merge_batch(store, landing.read(_DELIVERIES, [week])) for week in landing.periods(_DELIVERIES)}
+        weeks = landing.append(_DELIVERIES, feed)
+    return {week: merge_batch(store, landing.read(_DELIVERIES, [week])) for week in weeks}
 
 
 def playlist_ranges(feed: DataFrame, count: int) -> list[tuple[str | None, str | None]]:
@@ -90,13 +89,13 @@ def merge_playlist_range(
 def backfill(
     store: TableStore, feed: DataFrame, start: date, end: date, logs: Sequence[Log] = LOGS
 ) -> dict[Log, DataFrame]:
-    """Merge the rows observed from ``start`` up to ``end``. Returns the rows inserted into and deleted from each log."""
+    """Merge the rows observed from ``start`` up to ``end``. Returns each log's inserted and deleted rows."""
     before = store.snapshot()
     after = merge_batch(store, feed.where(_observed_between(start, end)), logs)
-    first_day = date(start.year, start.month, start.day)
+    monday = date.fromordinal(start.toordinal() - start.weekday())
 
     def difference(log: Log) -> DataFrame:
-        old, new = (version.read(log, version.periods(log, since=first_day)) for version in (before, after))
+        old, new = (version.read(log, version.periods(log, since=monday)) for version in (before, after))
         return readable_log(log_difference(old, new), log, after.read_all(log.dimensions), "action")
 
     return {log: difference(log) for log in logs}
@@ -107,34 +106,32 @@ def stored_log(tables: Snapshot, log: Log) -> DataFrame:
     return readable_log(tables.read(log), log, tables.read_all(log.dimensions))
 
 
-def _merge_log(change: Transaction, log: Log, observed: DataFrame, days: list[date]) -> None:
+def _merge_log(change: Transaction, log: Log, observed: DataFrame) -> None:
     # Ties are settled on natural values, because ids depend on the order of the batches.
     tracked = list(dict.fromkeys([*log.natural_values, *log.values]))
-    daily = Table(f"{log.name}_daily", {**dict.fromkeys(tracked, "string"), **log.columns}, time=TIME)
+    daily = Table(f"{log.name}_daily", {**dict.fromkeys(tracked, "string"), **log.columns}, TIME, log.period)
     fresh = latest_per_period(observed, log.natural_keys, log.natural_values)
-    fresh = resolve_keys(fresh, key_maps(change.read_all(log.dimensions))).select(*daily.columns)
-    change.replace(daily, latest_per_period(change.read(daily, days).union(fresh), log.keys, tracked), days)
-
-    since = change.read(daily, change.periods(daily, since=days[0])).select(*log.columns)
-    history = _state_before(change, log, days[0]).unionByName(since)
-    revised = changes(history, log.keys, log.values).where(F.col(TIME) >= instant(days[0]))
-    change.replace(log, revised, change.periods(log, since=days[0]))
-
-
-def _state_before(change: Transaction, log: Log, day: date) -> DataFrame:
-    """Each key's latest log row before a day that is about to change. Keeps the monthly openings valid."""
-    openings = Table(f"{log.name}_openings", {**log.columns, "month": "date"}, time="month", period="month")
-    month = day.replace(day=1)
-    change.forget(openings, [later for later in change.periods(openings) if later > month])
-
-    def state_at(moment: date) -> DataFrame:
-        base = max(change.periods(openings), default=date.min)
-        logged_since = change.read(log, change.periods(log, since=base, before=moment))
-        return latest(change.read(openings, [base]).drop("month").union(logged_since), log.keys, log.values)
-
-    if month not in change.periods(openings) and change.periods(log, before=month):
-        change.append(openings, state_at(month).withColumn("month", F.to_date(instant(month))))
-    return state_at(day)
+    weeks = change.append(daily, resolve_keys(fresh, key_maps(change.read_all(log.dimensions))))
+    if not weeks:
+        return
+    change.consolidate(daily, lambda rows: latest_per_period(rows, log.keys, tracked))
+
+    history = union_all([_opening_rows(change, log, weeks[0]), change.read(daily, change.periods(daily, weeks[0]))])
+    revised = changes(last_of_each_day(history, log.keys, tracked), log.keys, log.values)
+    change.replace(log, revised.where(F.col(TIME) >= instant(weeks[0])), change.periods(log, since=weeks[0]))
+
+
+def _opening_rows(change: Transaction, log: Log, week: date) -> DataFrame:
+    """Log rows from before a week that is about to change, among them each key's latest. Keeps the openings valid."""
+    openings = Table(f"{log.name}_openings", {**log.columns, "week": "date"}, "week", log.period)
+    change.forget(openings, [later for later in change.periods(openings) if later > week])
+    base = max(change.periods(openings), default=date.min)
+    weeks_since = change.periods(log, since=base, before=week)
+    rows = change.read(openings, [base]).drop("week").union(change.read(log, weeks_since))
+    if len(weeks_since) < WEEKS_BETWEEN_OPENINGS:
+        return rows
+    change.append(openings, latest(rows, log.keys, log.values).withColumn("week", F.to_date(instant(week))))
+    return change.read(openings, [week]).drop("week")
 
 
 def _observed_between(start: date, end: date) -> Column:

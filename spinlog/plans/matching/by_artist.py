@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable
 from spinlog.functions.isrc import is_well_formed, isrc_code
 from spinlog.functions.text import normalized
 from spinlog.model import ARTISTS, ITEM_METADATA
+from spinlog.operators.costly import on_all_cores, spread, with_costly_columns
 from spinlog.operators.edit_distance import edit_distance_join
 from spinlog.operators.joins import lookup
 from spinlog.operators.sets import union_totals
@@ -30,7 +29,7 @@ def assign_by_normalized_text(versions: DataFrame, artists: DataFrame, catalog:
         "title", F.explode(F.array_distinct(F.array_compact(F.array("title", "display", after_artist))))
     )
     song = F.struct("artist", "title").alias("member")
-    coded = _normalized_catalog(catalog).select(song, isrc_code("isrc").alias("element"))
+    coded = _normalized_catalog(catalog).select(song, F.col("code").alias("element"))
     songs, codes = materialize_all(
         readings.select(F.col("media_item_id").alias("set_id"), song),
         coded.where(is_well_formed("element")).distinct(),
@@ -43,33 +42,34 @@ def assign_by_normalized_text(versions: DataFrame, artists: DataFrame, catalog:
 
 def assign_closest(versions: DataFrame, artists: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each video's closest catalog track by the same artist, within ``max_distance`` edits of its song title."""
-    coded = _normalized_catalog(catalog).where(F.isnotnull("isrc")).groupBy("artist", F.col("title").alias("found"))
+    coded = _normalized_catalog(catalog).groupBy("artist", F.col("title").alias("found"))
     items, tracks = materialize_all(
         _normalized_items(versions, artists).drop("display"), coded.agg(F.min(F.struct("isrc", "track")).alias("entry"))
     )
-    titles = items.select("artist", "title").dropna().distinct()
+    exact = tracks.withColumns({"title": F.col("found"), "distance": F.lit(0)})
+    sought = items.select("artist", "title").dropna().distinct()
+    titles = materialize(sought.join(exact, ["artist", "title"], "left_anti"))
     offered = lookup(tracks, titles.select("artist").distinct(), ["artist"], "left_semi")
-    close = edit_distance_join(titles, "title", offered, "found", ["artist"], max_distance)
+    close = edit_distance_join(titles, "title", offered, "found", ["artist"], max_distance).unionByName(exact)
     closest = close.groupBy("artist", "title").agg(F.min(F.struct("distance", "entry")).alias("best"))
     return lookup(items, closest, ["artist", "title"]).select("media_item_id", "best.entry.*", "best.distance")
 
 
 def catalog_coverage(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """How many of each playlist's videos have a code, when texts are only lower-cased and when they are normalized."""
-    written = ["track_title", "artist_name"]
-    entries = feed.where(is_usable()).select("playlist_id", "video_id", *written).distinct()
-    songs = feed.select(*written).distinct()
-    coded = catalog.where(F.isnotnull("isrc"))
-
-    def covered(form: Callable[[str], Column], is_plain: bool) -> DataFrame:
-        known = coded.select(form("track"), form("artist")).toDF("track", "artist").distinct()
-        sought = songs.withColumns({"track": form("track_title"), "artist": form("artist_name")})
-        return lookup(sought, known, known.columns, "left_semi").select(*written, F.lit(is_plain).alias("is_plain"))
-
-    ways = covered(F.lower, True).union(covered(normalized, False)).groupBy(*written)
-    flags = ways.agg(F.max("is_plain").alias("plain"), (~F.min("is_plain")).alias("normalized"))
+    written, forms = ["track_title", "artist_name"], {"plain": F.lower, "normalized": normalized}
+
+    def in_each_form(songs: DataFrame) -> DataFrame:
+        ways = [F.struct(F.lit(name), *map(form, written)) for name, form in forms.items()]
+        return songs.select(*written, F.inline(F.array(*ways)).alias("form", "track", "artist"))
+
+    entries = materialize(feed.where(is_usable()).select("playlist_id", "video_id", *written).distinct())
+    sought = in_each_form(spread(entries.select(*written).distinct(), *written))
+    known = in_each_form(on_all_cores(catalog.where(F.isnotnull("isrc")).select("track", "artist").toDF(*written)))
+    found = lookup(sought, known.drop(*written).distinct(), ["form", "track", "artist"], "left_semi")
+    flags = found.groupBy(*written).agg(*[F.max(F.col("form") == name).alias(name) for name in forms])
     videos = lookup(entries, flags, written, "left").groupBy("playlist_id", "video_id")
-    playlists = videos.agg(F.max("plain").alias("plain"), F.max("normalized").alias("normalized")).groupBy("playlist_id")
+    playlists = videos.agg(*[F.max(name).alias(name) for name in forms]).groupBy("playlist_id")
     return playlists.agg(
         F.count("*").alias("videos"),
         F.count_if("plain").alias("plain_matches"),
@@ -79,13 +79,16 @@ def catalog_coverage(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _normalized_items(versions: DataFrame, artists: DataFrame) -> DataFrame:
-    texts = [normalized(name) for name in ("artist_name", "secondary_title", "primary_title")]
-    items = current_credits(versions, artists).select("media_item_id", *texts)
-    return items.toDF("media_item_id", "artist", "title", "display").where(F.isnotnull("artist"))
+    written = {"artist": "artist_name", "title": "secondary_title", "display": "primary_title"}
+    items = spread(current_credits(versions, artists), "media_item_id")
+    forms = with_costly_columns(items, {name: normalized(text) for name, text in written.items()})
+    return forms.select("media_item_id", *written).where(F.isnotnull("artist"))
 
 
 def _normalized_catalog(catalog: DataFrame) -> DataFrame:
-    return catalog.select(normalized("artist").alias("artist"), normalized("track").alias("title"), "isrc", "track")
+    coded = on_all_cores(catalog.select("track", "artist", "isrc").where(F.isnotnull("isrc")))
+    forms = {"artist": normalized("artist"), "title": normalized("track"), "code": isrc_code("isrc")}
+    return with_costly_columns(coded, forms)
 
 
 def assign_isrc_normalized(spark: SparkSession, data_dir: str) -> DataFrame:

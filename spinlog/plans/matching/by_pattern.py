@@ -60,7 +60,8 @@ def title_candidates(versions: DataFrame, catalog: DataFrame) -> DataFrame:
 
     counted_things = {"catalog_rows": "text", "isrc_count": "isrc", "artist_count": "artist"}
     elements = [F.struct(F.lit(total).alias("total"), F.col(of).alias("value")) for total, of in counted_things.items()]
-    offered = catalog.withColumn("text", F.lower("track")).select("text", F.explode(F.array(*elements)).alias("element"))
+    entries = catalog.withColumn("text", F.lower("track"))
+    offered = entries.select("text", F.explode(F.array(*elements)).alias("element"))
     weight = F.when(F.col("element.total") == "catalog_rows", F.col("copies")).otherwise(1)
     weighted = counted(offered.where(F.isnotnull("element.value"))).withColumns(
         {total: F.when(F.col("element.total") == total, weight).otherwise(0) for total in counted_things}

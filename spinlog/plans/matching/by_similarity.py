@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.functions.text import normalized
 from spinlog.model import ITEM_METADATA
+from spinlog.operators.costly import on_all_cores
 from spinlog.operators.minhash import similar_texts
 from spinlog.sources.dataset import read_catalog, read_table
 
 
 def near_titles(versions: DataFrame, catalog: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Normalized song titles and catalog tracks that differ but share most trigrams. A few pairs may be missed."""
-    titles = versions.select(normalized("secondary_title").alias("title"))
-    return similar_texts(titles, catalog.select(normalized("track").alias("track")), threshold)
+    titles = on_all_cores(versions.select("secondary_title")).select(normalized("secondary_title").alias("title"))
+    tracks = on_all_cores(catalog.select("track")).select(normalized("track").alias("track"))
+    return similar_texts(titles, tracks, threshold)
 
 
 def approx_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:

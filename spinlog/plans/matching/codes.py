@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinlog.functions.isrc import is_well_formed, isrc_code
 from spinlog.functions.text import folded, non_empty
 from spinlog.operators.components import with_component
+from spinlog.operators.costly import with_costly_columns
 from spinlog.operators.joins import with_group_totals
 from spinlog.session import materialize
 from spinlog.sources.dataset import read_catalog
@@ -24,8 +25,8 @@ def unsound_codes(catalog: DataFrame) -> DataFrame:
 
 def code_clusters(catalog: DataFrame) -> DataFrame:
     """Group well-formed codes that are joined by chains of shared songs. Each is linked to its songs' smallest code."""
-    song = [non_empty(folded(name)).alias(name) for name in ("track", "artist")]
-    entries = materialize(catalog.select(isrc_code("isrc").alias("code"), *song).where(is_well_formed("code")).distinct())
+    forms = {"code": isrc_code("isrc"), "track": non_empty(folded("track")), "artist": non_empty(folded("artist"))}
+    entries = materialize(with_costly_columns(catalog, forms).select(*forms).where(is_well_formed("code")).distinct())
     linked = with_group_totals(entries, ["track", "artist"], F.min("code").alias("b"))
     codes = with_component(entries.select("code").distinct(), "code", linked.select(F.col("code").alias("a"), "b"))
     totals = [F.min("code").alias("cluster_code"), F.count("*").alias("cluster_size")]

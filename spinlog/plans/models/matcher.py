@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.periods import instant
 from spinlog.functions.similarity import containment, edit_similarity, jaccard, trigrams
-from spinlog.functions.text import name_key, normalized, words
+from spinlog.functions.text import name_key, normalized
+from spinlog.operators.costly import on_all_cores, with_costly_columns
 from spinlog.session import materialize, scratch_path
 from spinlog.sources.dataset import MATCH_REVIEWS, read_table
 
@@ -21,10 +23,9 @@ REGULARIZATION = 0.01
 
 def train_matcher(judged: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the pairs that have an ``is_match`` verdict, and save it to a new path."""
-    features = _features()
-    examples = _with_forms(judged.where(F.isnotnull("is_match"))).select(F.col("is_match").cast("double"), F.array(*features))
+    examples = _with_features(judged.where(F.isnotnull("is_match"))).select(judged.is_match.cast("double"), "features")
     # One blank example of each verdict acts as a prior, and keeps the fit defined when a verdict never occurs.
-    prior = judged.sparkSession.range(0, 2, 1, 1).select("id", F.array_repeat(F.lit(0.0), len(features)))
+    prior = judged.sparkSession.range(0, 2, 1, 1).select("id", F.array_repeat(F.lit(0.0), len(_signals())))
     training = materialize(examples.union(prior).toDF("label", "features"))
     learner = LogisticRegression(regParam=REGULARIZATION, tol=1e-4, family="binomial")
     learner.fit(training.withColumn("features", array_to_vector(F.col("features")))).save(model_path)
@@ -35,48 +36,53 @@ def score_pairs(pairs: DataFrame, model_path: str) -> DataFrame:
 
     Only ``title``, ``track_title``, ``artist_name``, ``catalog_track`` and ``catalog_artist`` count. Any may be null.
     """
-    featured = _with_forms(pairs).withColumn("features", array_to_vector(F.array(*_features())))
+    featured = _with_features(pairs).withColumn("features", array_to_vector(F.col("features")))
     scored = LogisticRegressionModel.read().session(pairs.sparkSession).load(model_path).transform(featured)
     chances = scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("score"))
     return chances.withColumn("predicted", F.col("score") >= 0.5)
 
 
-def _with_forms(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns(
-        {
-            "_song": F.coalesce(normalized("track_title"), normalized("title")),
-            "_video": normalized(F.concat_ws(" ", "artist_name", "title", "track_title")),
-            "_artist": name_key("artist_name"),
-            "_track": normalized("catalog_track"),
-            "_credit": normalized("catalog_artist"),
-        }
-    )
-
-
-def _features() -> list[Column]:
-    """How far the titles and the artists agree, and which texts there are to go by."""
-    track_found = containment(trigrams("_track"), trigrams("_video"))
-    artist_found = F.greatest(
-        containment(trigrams("_credit"), trigrams("_video")), edit_similarity("_artist", name_key("_credit"))
-    )
-    signals = [
+def _with_features(pairs: DataFrame) -> DataFrame:
+    """Add ``features``, an array that says how far titles and artists agree and which texts there are to go by."""
+    texts = {
+        "_song": F.coalesce(normalized("track_title"), normalized("title")),
+        "_video": normalized(F.concat_ws(" ", "artist_name", "title", "track_title")),
+        "_artist": name_key("artist_name"),
+        "_track": normalized("catalog_track"),
+        "_credit": normalized("catalog_artist"),
+    }
+    pieces = {f"{name}_grams": trigrams(name) for name in ("_video", "_track", "_credit")}
+    pieces |= {f"{name}_words": F.split(name, " ") for name in ("_song", "_track")}
+    same_name = edit_similarity("_artist", name_key("_credit"))
+    found = {
+        "_track_found": containment("_track_grams", "_video_grams"),
+        "_artist_found": F.greatest(containment("_credit_grams", "_video_grams"), same_name),
+    }
+    measured = reduce(with_costly_columns, (texts, pieces, found), on_all_cores(pairs))
+    features = [F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in _signals()]
+    return measured.withColumn("features", F.array(*features))
+
+
+def _signals() -> list[Column]:
+    extra_words = F.array_size("_track_words") - F.array_size("_song_words")
+    return [
         F.col("_song") == F.col("_track"),
         edit_similarity("_song", "_track"),
-        jaccard(words("_song"), words("_track")),
-        F.array_size(words("_track")) > F.array_size(words("_song")),
-        F.isnotnull("track_title") & (F.array_size(words("_track")) < F.array_size(words("_song"))),
+        jaccard("_song_words", "_track_words"),
+        extra_words > 0,
+        F.isnotnull("track_title") & (extra_words < 0),
         F.contains("_video", "_track"),
-        track_found,
-        artist_found,
-        F.least(track_found, artist_found),
+        F.col("_track_found"),
+        F.col("_artist_found"),
+        F.least("_track_found", "_artist_found"),
         *[F.isnull(name) for name in ("track_title", "_artist", "_track", "_credit")],
     ]
-    return [F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in signals]
 
 
 def learned_isrc_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every queued pair with a model learned from the verdicts on the earlier ones."""
-    queued = read_table(spark, data_dir, MATCH_REVIEWS).withColumn("held_out", F.col("queued_at") >= instant(HELD_OUT_FROM))
+    is_held_out = F.col("queued_at") >= instant(HELD_OUT_FROM)
+    queued = read_table(spark, data_dir, MATCH_REVIEWS).withColumn("held_out", is_held_out)
     model_path = scratch_path(spark, "matcher")
     train_matcher(queued.where(~F.col("held_out")), model_path)
     return score_pairs(queued, model_path).select("review_id", "held_out", "score", "predicted")

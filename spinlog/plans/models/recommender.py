@@ -13,25 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.functions.periods import instant
+from spinlog.operators.costly import spread
 from spinlog.operators.joins import lookup
 from spinlog.operators.ranking import number_rows, top_per_group
 from spinlog.plans.discovery.graph import PlaylistGraph
-from spinlog.session import materialize_all, spread
+from spinlog.session import materialize_all
 from spinlog.sources.dataset import read_feed
 
 LEARN_BEFORE = date(2024, 3, 11)
 
-# Small enough that popularity only orders the videos which the walks score equally or never reach.
-POPULARITY_WEIGHT = 1e-12
+# The share of a score that comes from overall popularity, which speaks for playlists that walks tell little about.
+POPULARITY_SHARE = 0.5
 
 
 def recommend(graph: PlaylistGraph, size: int = 10, walks_per_edge: int = 32) -> DataFrame:
     """For each playlist, the ``size`` best videos that it has not held, or all of them if there are fewer."""
-    edges = graph.edges.drop("views")
+    edges, videos = graph.edges.drop("views"), graph.videos.withColumn("rarity", -F.col("video_degree"))
     holders, contents, popular = materialize_all(
         number_rows(edges, "slot", identity="playlist", groups=["video"]),
         number_rows(edges, "slot", identity="video", groups=["playlist"]),
-        number_rows(graph.videos.withColumn("rarity", -F.col("video_degree")), "slot", identity="video", order=["rarity"]),
+        number_rows(videos, "slot", identity="video", order=["rarity"]),
     )
     offers = _walk_ends(holders, contents, walks_per_edge).union(_popular_offers(graph, contents, popular, size))
     scores = offers.groupBy("playlist", "video").agg(F.sum("score").alias("score"))
@@ -49,18 +50,19 @@ def _walk_ends(holders: DataFrame, contents: DataFrame, walks: int) -> DataFrame
         "video",
         (F.pmod(F.col("slot") + F.col("step") - 1, "video_degree") + 1).alias("slot"),
         F.ceil(walks / ways).alias("walks"),
-        (1 / F.col("playlist_degree") / ways).alias("score"),
+        ((1 - POPULARITY_SHARE) / F.col("playlist_degree") / ways).alias("score"),
     )
     neighbours = holders.select("video", "slot", "playlist", "playlist_degree").toDF("video", "slot", "via", "length")
     ways = F.least("length", "walks")
-    reached = spread(lookup(outward, neighbours, ["video", "slot"]), "playlist", "via")
+    # Every slot exists. The joins are outer ones so that Spark, which underrates exploded rows, cannot broadcast them.
+    reached = lookup(outward, neighbours, ["video", "slot"], "left")
     onward = reached.withColumn("step", _count_to(ways)).select(
         "playlist",
         "via",
         (F.pmod(F.hash("playlist", "video", "via") + F.col("step"), "length") + 1).alias("slot"),
         (F.col("score") / ways).alias("score"),
     )
-    ends = lookup(onward, contents.select(F.col("playlist").alias("via"), "slot", "video"), ["via", "slot"])
+    ends = lookup(onward, contents.select(F.col("playlist").alias("via"), "slot", "video"), ["via", "slot"], "left")
     return ends.select("playlist", "video", "score")
 
 
@@ -68,7 +70,8 @@ def _popular_offers(graph: PlaylistGraph, contents: DataFrame, popular: DataFram
     """The most popular videos: ``size`` more than a playlist has held, so that enough remain."""
     extra = graph.playlists.select("playlist", _count_to(F.lit(size)).alias("slot"))
     slots = extra.union(contents.select("playlist", F.col("slot") + size))
-    return lookup(slots, popular, ["slot"]).select("playlist", "video", POPULARITY_WEIGHT / F.col("slot"))
+    score = POPULARITY_SHARE * F.col("video_degree") / graph.videos.agg(F.sum("video_degree")).scalar()
+    return lookup(slots, popular, ["slot"]).select("playlist", "video", score)
 
 
 def _count_to(last: Column) -> Column:

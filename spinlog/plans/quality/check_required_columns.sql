@@ -16,7 +16,8 @@ WITH counts (table_name, column_name, row_count, filled) AS (
     UNION ALL
     SELECT 'stored_playlist_metadata', 'playlist_id', count(*), count(playlist_id) FROM stored_playlist_metadata
     UNION ALL
-    SELECT 'stored_playlist_metadata', 'ingest_timestamp', count(*), count(ingest_timestamp) FROM stored_playlist_metadata
+    SELECT 'stored_playlist_metadata', 'ingest_timestamp', count(*), count(ingest_timestamp)
+    FROM stored_playlist_metadata
     UNION ALL
     SELECT 'stored_plays', 'playlist_id', count(*), count(playlist_id) FROM stored_plays
     UNION ALL

@@ -21,7 +21,7 @@ def set_incomplete_rows_aside(tables: Mapping[Table, DataFrame], store: TableSto
     """Replace a store's ``INCOMPLETE_ROWS`` with the rows that lack a required column, each as JSON."""
     as_json = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     content = F.to_json(F.struct("*"), as_json).alias("content")
-    found = [rows.where(constraints.lacks_required(table)).select(_name(table), content) for table, rows in tables.items()]
+    found = [tables[table].where(constraints.lacks_required(table)).select(_name(table), content) for table in tables]
     with store.transaction() as change:
         change.replace(INCOMPLETE_ROWS, union_all(found))
 
@@ -82,4 +82,5 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_source_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension rows whose source is none of the known ones."""
     sourced = read_tables(spark, data_dir, [dimension for dimension in DIMENSIONS if dimension.has_source])
-    return union_all(sourced[table].where(constraints.has_unknown_source()).select(_name(table), "*") for table in sourced)
+    named = union_all(members.select(_name(dimension), "*") for dimension, members in sourced.items())
+    return named.where(constraints.has_unknown_source())

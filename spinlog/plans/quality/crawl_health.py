@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlog.model import FEED
-from spinlog.operators.bags import counted
+from spinlog.operators.bags import counted, union_all
 from spinlog.plans.lineups import crawled_days, sightings
 from spinlog.sources.dataset import read_feed
 
@@ -29,26 +29,22 @@ def calendar(feed: DataFrame) -> DataFrame:
 
 
 def field_profile(feed: DataFrame) -> DataFrame:
-    """Null, blank and distinct values of each feed field per day of arrival, from one pass over the feed."""
-
-    def cell(name: str, kind: str) -> str:
-        slot = {"string": "text", "timestamp_ntz": "time"}.get(kind, "number")
-        values = [f"'{each}', {name if each == slot else 'null'}" for each in ("text", "number", "time")]
-        return f"named_struct('field', '{name}', {', '.join(values)})"
-
-    cells = ", ".join(cell(name, kind) for name, kind in FEED.columns.items())
-    values = counted(feed.selectExpr("to_date(received_at) as day", f"inline(array({cells}))"))
-    is_null = F.isnull("text") & F.isnull("number") & F.isnull("time")
+    """Null, blank and distinct values of each feed field per day of arrival. Fields of one type share a pass."""
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    return values.groupBy("day", "field").agg(
-        F.sum("copies").alias("row_count"),
-        rows_where(is_null).alias("null_count"),
-        rows_where(F.trim("text") == "").alias("blank_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-    )
+    def profile(kind: str) -> DataFrame:
+        fields = [name for name in FEED.columns if FEED.columns[name] == kind]
+        values = counted(feed.unpivot(F.to_date("received_at").alias("day"), fields, "field", "value"))
+        return values.groupBy("day", "field").agg(
+            F.sum("copies").alias("row_count"),
+            rows_where(F.isnull("value")).alias("null_count"),
+            rows_where(F.trim("value") == "" if kind == "string" else F.lit(False)).alias("blank_count"),
+            F.count("value").alias("distinct_count"),
+        )
+
+    return union_all(map(profile, dict.fromkeys(FEED.columns.values())))
 
 
 def short_crawls(feed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.sources.files import Folder
 
@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -80,14 +82,6 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return list(stored.values())
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that costs far more than the size of its input suggests.
-
-    The number of partitions is given, so adaptive execution does not merge them for being small.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``job`` for each of a few independent items at once, so that their stages share the cluster."""
     items = list(items)

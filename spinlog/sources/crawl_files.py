@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.model import FEED, REQUIRED_FEED_FIELDS, Table
+from spinlog.operators.costly import on_all_cores, with_costly_columns
 from spinlog.sources.files import require_path
 
 MALFORMED = "malformed"
@@ -58,7 +59,8 @@ def parse_crawl_files(files: DataFrame) -> DataFrame:
     fault and its ``content`` as a one-record file. A file that is not a JSON array of objects gives a single row with
     ``record_no`` 0 and its whole content.
     """
-    parsed = files.select("file_name", "content", _envelope(F.col("content")).alias("envelope"))
+    contents = on_all_cores(files.select("file_name", "content"))
+    parsed = with_costly_columns(contents, {"envelope": _envelope(F.col("content"))})
     parts = F.col("envelope.parts")
     records = F.get(parts, 0)
     well_formed = (
@@ -72,9 +74,9 @@ def parse_crawl_files(files: DataFrame) -> DataFrame:
         F.when(~well_formed, F.coalesce("content", F.lit(""))).alias("unreadable"),
         F.when(well_formed, records).otherwise(F.array(F.lit(None).cast(_RAW_RECORD))).alias("records"),
     ).select("file_name", "unreadable", F.posexplode("records").alias("index", "raw"))
-    typed = exploded.select("*", *[_typed(name) for name in FEED.columns]).withColumn("fault", _first_fault())
+    typed = with_costly_columns(exploded, {name: _typed(name) for name in FEED.columns})
     as_file = F.when(F.col("fault").isNotNull(), F.to_json(F.array("raw")))
-    return typed.select(
+    return typed.withColumn("fault", _first_fault()).select(
         "file_name",
         F.when(F.col("unreadable").isNull(), F.col("index") + 1).otherwise(0).alias("record_no"),
         *FEED.columns,
@@ -121,7 +123,7 @@ def _typed(name: str) -> Column:
     raw, kind = F.col(f"raw.{name}"), FEED.columns[name]
     if name not in _TYPED_FIELDS:
         return raw
-    return F.when(raw.rlike(_SPELLINGS[kind]), raw.try_cast(kind)).alias(name)
+    return F.when(raw.rlike(_SPELLINGS[kind]), raw.try_cast(kind))
 
 
 def _first_fault() -> Column:

@@ -80,6 +80,10 @@ class JdbcDatabase(Database):
             connection.close()
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        if isinstance(table, Log):
+            # Each connection fills its own stretch of the primary key's index, in order.
+            stretches = rows.repartitionByRange(self.connections, *table.primary_key)
+            rows = stretches.sortWithinPartitions(*table.primary_key)
         writer = with_database_names(rows, table).write.option("numPartitions", self.connections)
         writer.jdbc(self.url, table.name, mode="append", properties=self.properties)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,9 @@ class Folder:
         """Whether the path, which may be a glob, names anything."""
         return bool(self._system.globStatus(self._location))
 
+    def size(self) -> int:
+        return self._system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is missing."""
         if not self._system.exists(self._location):
@@ -57,6 +61,11 @@ class Folder:
             raise FileExistsError(self.path_of(name))
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    return Folder(spark, unquote(uri)).size()
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise ``ValueError`` unless an input path exists."""
     if not Folder(spark, path).exists():

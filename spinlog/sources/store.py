@@ -66,8 +66,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes, and threads may write different tables at once."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.folders[table.name] = self.folders_of(table) + self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame) -> list[date]:
+        """Add rows to a table. If it is partitioned by time, returns the periods that they fall into, in order."""
+        written = self._write(table, rows)
+        self.folders[table.name] = self.folders_of(table) + written
+        return sorted(map(_period_of, written)) if table.time else []
 
     def replace(self, table: Table, rows: DataFrame, periods: Collection[date] | None = None) -> None:
         """Put rows in place of the whole table, or of the given periods."""
@@ -76,13 +79,9 @@ class Transaction(Snapshot):
         self.folders[table.name] += written
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[date]:
-        """Add rows to a time-partitioned table, and return the periods that they fall into.
-
-        Periods that had rows already are rewritten through ``combine``, together with the new ones.
-        """
-        stored, written = self.periods(table), self._write(table, rows)
-        self.folders[table.name] = self.folders_of(table) + written
-        touched = [_period_of(folder) for folder in written]
+        """``append`` to a time-partitioned table, and rewrite the periods that had rows before through ``combine``."""
+        stored = self.periods(table)
+        touched = self.append(table, rows)
         if shared := set(touched).intersection(stored):
             self.replace(table, combine(self.read(table, shared)), shared)
         return touched

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinlog.functions.feed import is_usable
 from spinlog.model import Table
 from spinlog.plans.ingest.observations import days_of
-from spinlog.sources.dataset import PLAYLIST_FEED
 from spinlog.sources.store import TableStore, Transaction
-from spinlog.streaming.replay import replay
+from spinlog.streaming.replay import replay_feed
 from spinlog.streaming.sink import into_store
 
 CRAWLS = Table(
@@ -94,14 +93,15 @@ def keep_alerts(feed: DataFrame, store: TableStore, tolerated_percent: int = 2)
     )
     alerts = windows.where(F.col("bad_rows") * 100 > F.col("row_count") * tolerated_percent)
     starts = alerts.withColumn("window_start", F.col("window.start"))
-    return into_store(starts, store, "alerts", lambda change, batch: change.replace(ALERTS, batch)).outputMode("complete")
+    writer = into_store(starts, store, "alerts", lambda change, batch: change.replace(ALERTS, batch))
+    return writer.outputMode("complete")
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed feed grouped back into crawls, whose rows share neither an id nor a time."""
-    return replay(spark, data_dir, PLAYLIST_FEED, keep_crawls).read(CRAWLS)
+    return replay_feed(spark, data_dir, keep_crawls, "position").read(CRAWLS)
 
 
 def stream_bad_data_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-hour windows in which over 2% of the streamed rows lacked a required field."""
-    return replay(spark, data_dir, PLAYLIST_FEED, keep_alerts).read(ALERTS)
+    return replay_feed(spark, data_dir, keep_alerts, "received_at").read(ALERTS)

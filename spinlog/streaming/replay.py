@@ -3,34 +3,45 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spinlog.model import Table
+from spinlog.model import REQUIRED_FEED_FIELDS, Table
 from spinlog.session import scratch_path
-from spinlog.sources.dataset import read_table, table_path
+from spinlog.sources.dataset import PLAYLIST_FEED, read_table, table_path
 from spinlog.sources.store import Snapshot, TableStore
 from spinlog.streaming.sink import run_until_caught_up
 
 BATCHES = 3
+ROWS_PER_FILE = 25_000
 
+Job = Callable[[DataFrame, TableStore], DataStreamWriter]
 
-def as_stream(spark: SparkSession, data_dir: str, table: Table, batches: int = BATCHES) -> DataFrame:
-    """Stream a table's files in about so many batches. A table of too few files is first cut up by ``received_at``."""
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
+
+def as_stream(rows: DataFrame, path: str, batches: int = BATCHES) -> DataFrame:
+    """Stream some columns of the Parquet table at ``path`` in about so many batches of files.
+
+    Only a table with too few files for that is first copied into more.
+    """
+    spark, files = rows.sparkSession, len(rows.inputFiles())
     if files < batches:
-        files, path = batches * spark.sparkContext.defaultParallelism, scratch_path(spark, "deliveries")
-        rows.repartitionByRange(files, "received_at").write.parquet(path)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+        path, size = scratch_path(spark, "deliveries"), rows.count()
+        files = batches * math.ceil(max(size, 1) / batches / ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", math.ceil(size / files)).parquet(path)
+        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: Table, job: Callable[[DataFrame, TableStore], DataStreamWriter]
-) -> Snapshot:
-    """Stream a table through a job into a scratch store, and return the final tables."""
+def replay(spark: SparkSession, data_dir: str, table: Table, job: Job, columns: Sequence[str] = ("*",)) -> Snapshot:
+    """Stream the columns that a job needs through it into a scratch store, and return the final tables."""
     store = TableStore(spark, scratch_path(spark, "stream"))
-    run_until_caught_up(job(as_stream(spark, data_dir, table), store))
+    rows = read_table(spark, data_dir, table).select(*columns)
+    run_until_caught_up(job(as_stream(rows, table_path(data_dir, table)), store))
     return store.snapshot()
+
+
+def replay_feed(spark: SparkSession, data_dir: str, job: Job, *optional_columns: str) -> Snapshot:
+    """``replay`` the feed's required fields and the given other columns."""
+    return replay(spark, data_dir, PLAYLIST_FEED, job, [*REQUIRED_FEED_FIELDS, *optional_columns])

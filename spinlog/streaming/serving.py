@@ -11,14 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinlog.functions.feed import is_usable
 from spinlog.functions.isrc import is_well_formed, isrc_code
 from spinlog.model import Table
+from spinlog.operators.costly import with_costly_columns
 from spinlog.operators.joins import lookup
 from spinlog.operators.ranking import top_per_group
 from spinlog.plans.charts.songs import chart_order, standings
 from spinlog.plans.lineups import daily_lineups
 from spinlog.session import materialize
-from spinlog.sources.dataset import PLAYLIST_FEED, read_catalog
+from spinlog.sources.dataset import read_catalog
 from spinlog.sources.store import Snapshot, TableStore, Transaction
-from spinlog.streaming.replay import replay
+from spinlog.streaming.replay import replay_feed
 from spinlog.streaming.sink import into_store
 
 DAILY_CHARTS = Table(
@@ -64,17 +65,18 @@ def current_positions(tables: Snapshot) -> DataFrame:
 
 def keep_placements(feed: DataFrame, store: TableStore, catalog: DataFrame) -> DataStreamWriter:
     """Keep ``placements`` by matching song title and artist, in lower case, to a catalog that is prepared once."""
-    entries = catalog.select(F.lower("track"), F.lower("artist"), isrc_code("isrc")).toDF("track", "artist", "isrc")
+    forms = {"track": F.lower("track"), "artist": F.lower("artist"), "isrc": isrc_code("isrc")}
+    entries = with_costly_columns(catalog, forms).select(*forms)
     codes = materialize(entries.where(is_well_formed("isrc")).dropna().distinct())
+    identity = ["playlist_id", "video_id", "track_title", "artist_name"]
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        seen = batch.groupBy("playlist_id", "video_id", "track_title", "artist_name").agg(F.min("timestp").alias("first_seen"))
-        sought = seen.withColumns({"track": F.lower("track_title"), "artist": F.lower("artist_name")})
+        seen = batch.groupBy(*identity).agg(F.min("timestp").alias("first_seen"))
+        sought = with_costly_columns(seen, {"track": F.lower("track_title"), "artist": F.lower("artist_name")})
         change.append(_PLACEMENT_UPDATES, _first_placements(lookup(sought, codes, ["track", "artist"])))
         change.consolidate(_PLACEMENT_UPDATES, _first_placements)
 
-    needed = feed.where(is_usable()).select("playlist_id", "video_id", "track_title", "artist_name", "timestp")
-    return into_store(needed, store, "isrc_placements", merge)
+    return into_store(feed.where(is_usable()).select(*identity, "timestp"), store, "isrc_placements", merge)
 
 
 def placements(tables: Snapshot) -> DataFrame:
@@ -96,7 +98,9 @@ def keep_daily_charts(feed: DataFrame, store: TableStore, size: int = 10) -> Dat
 def _newest_positions(updates: DataFrame) -> DataFrame:
     newest = F.max(F.struct("last_seen", "position"))
     return updates.groupBy("playlist_id", "video_id").agg(
-        newest["position"].alias("position"), F.min("first_seen").alias("first_seen"), newest["last_seen"].alias("last_seen")
+        newest["position"].alias("position"),
+        F.min("first_seen").alias("first_seen"),
+        newest["last_seen"].alias("last_seen"),
     )
 
 
@@ -111,15 +115,15 @@ def _best_positions(lineups: DataFrame) -> DataFrame:
 
 def stream_current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's latest position in each playlist, as kept from the streamed feed."""
-    return current_positions(replay(spark, data_dir, PLAYLIST_FEED, keep_current_positions))
+    return current_positions(replay_feed(spark, data_dir, keep_current_positions, "position"))
 
 
 def stream_isrc_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each catalog recording first showed up in each playlist of the streamed feed."""
     job = partial(keep_placements, catalog=read_catalog(spark, data_dir))
-    return placements(replay(spark, data_dir, PLAYLIST_FEED, job))
+    return placements(replay_feed(spark, data_dir, job, "track_title", "artist_name"))
 
 
 def stream_daily_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten videos that are in the most playlists, as kept from the streamed feed."""
-    return replay(spark, data_dir, PLAYLIST_FEED, keep_daily_charts).read(DAILY_CHARTS)
+    return replay_feed(spark, data_dir, keep_daily_charts, "position").read(DAILY_CHARTS)

@@ -15,11 +15,15 @@ from spinlog.sources.dataset import FEED_FILES, MATCH_REVIEWS, PLAYLIST_FEED, TR
 
 PLAYLIST_IDS = [None, "", "p", "p ", "P", "é", "é", "🎶", "￮", "a,b", 'q"', "NA"]
 VIDEO_IDS = [None, "", "v", "V", " v", "w\nx", "🎵", "￮", *[f"v{number}" for number in range(14)]]
-TEXTS = [None, "", " ", "NA", "a", "A", " a ", 'say "hi", ok', "two\nlines", "cr\r\nlf", "back\\", "\\N", "#1", "🎶", "\t"]
+TEXTS = [
+    *[None, "", " ", "NA", "a", "A", " a ", "#1", "🎶", "\t"],
+    *['say "hi", ok', "two\nlines", "cr\r\nlf", "back\\", "\\N"],
+]
 TITLES = [
     *[None, "", " ", "()", "%", "_", "__", "%%_", "\\", "\\%", "\\\\", "a", "ab", "ba", "x" * 3000, "x" * 2999 + "y"],
     *["Night Drive", "night drive", " Night Drive ", "Night Drive (Live)", "Night-Drive!", "Nigt Drive", "Nigt Driv"],
-    *["Night%", "%Drive", "%ght%ri%", "Night_Drive", "Night\nDrive", "Night\\ Drive", "Night Drive\\", "Night [a) Drive"],
+    *["Night%", "%Drive", "%ght%ri%", "Night_Drive", "Night\nDrive"],
+    *["Night\\ Drive", "Night Drive\\", "Night [a) Drive"],
     *["100%", "100 pure", "100\\%", "a.c", "abc", "a_c", "a🎶c", "a🎶%", "Ночь", "НОЧЬ", "Ночи", "Café", "Cafe", "(x"],
     *["Vela Noor - Night Drive (Official)", "vela noor – Café - Live", " - Café", "Vela Noor - ", "Nobody - [Intro]"],
 ]
@@ -29,18 +33,22 @@ NAMES = [
     *["vela noor", " Vela Noor ", "Noor, Vela", "The Vela Noor", "Vela Noors", "Vela Nöors", "Vela Noo", "Bela Nöors"],
     *["Vela Noor FEAT. Élan", "Élan x Vela Noor & Ёж", "a x x b", "Élan,, Élan ft. ", "Max Featuring"],
 ]
-CODES = [None, "", "N/A", "XAAAA240000", "XAAAA2400001\n", "xa-aaa-24-00001", *[f"XAAAA24000{n:02d}" for n in range(30)]]
+CODES = [None, "", "N/A", "XAAAA240000", "XAAAA2400001\n", "xa-aaa-24-00001"]
+CODES += [f"XAAAA24000{serial:02d}" for serial in range(30)]
 PLAYS = [None, 0, 0, 5, 100, 250, 1000, -3, 2**40]
 POSITIONS = [None, -1, 0, 1, 1, 2, 2, 3, 4, 10, 11, 60, 61, 2**31 - 1]
 CLOCKS = [time(0), time(0, 1), time(0, 2, 0, 1), time(2, 30), time(12), time(12, 0, 0, 120_000), time.max]
 DELAYS = [timedelta(hours=hours, microseconds=extra) for hours in (-1, 0, 0, 1, 24, 48) for extra in (0, 1)]
-FEED_DAYS = [date(2024, 2, 25), date(2024, 2, 26), date(2024, 2, 29), *[date(2024, 3, day) for day in (1, 3, 4, 10, 11)]]
+FEED_DAYS = [date(2024, 2, day) for day in (25, 26, 29)] + [date(2024, 3, day) for day in (1, 3, 4, 10, 11)]
 STORED_DAYS = [
     *[date(2022, 8, 30), date(2023, 2, 18), date(2023, 2, 19), date(2023, 10, 31), date(2023, 11, 1)],
     *[date(2023, 11, 20), date(2023, 11, 21), date(2023, 12, 15), date(2023, 12, 31), date(2024, 1, 1)],
     *[date(2024, 2, day) for day in range(1, 21)],
 ]
-BROKEN_FILES = ["", " ", "[", "null", "{}", '{"error": "busy"}', "<html>", "[1]", "[null]", "[[]]", "[{}] x", "[{},]", "[],[]"]
+BROKEN_FILES = [
+    *["", " ", "[", "null", "{}", '{"error": "busy"}', "<html>"],
+    *["[1]", "[null]", "[[]]", "[{}] x", "[{},]", "[],[]"],
+]
 UNFIT_VALUES = {
     "views": ["12", "-7", "1,200 plays", "", 1.5, True, 2**63, str(2**63 - 1), [1]],
     "num_videos": ["3", " 3", 2**31, {}],
@@ -85,11 +93,13 @@ def awkward_tables(seed: int) -> dict[Table, list]:
         return [(number, pick(sources), pick(keys)) for number in dice.sample(range(size + 2), size)]
 
     def log(size: int, key_ranges: list[int], *values: list) -> list:
-        return with_copies([(*map(dice.randrange, key_ranges), moment(STORED_DAYS), *map(pick, values)) for _ in range(size)])
+        rows = [(*map(dice.randrange, key_ranges), moment(STORED_DAYS), *map(pick, values)) for _ in range(size)]
+        return with_copies(rows)
 
     feed = [feed_row() for _ in range(500)]
     contents = with_copies([crawl_file() for _ in range(30)]) + ["[]", " [ {} ]\n", *BROKEN_FILES]
-    steady = [(20, datetime.combine(day, time(12)), 30 * day.toordinal() + 9000 * (day.day == 15)) for day in STORED_DAYS]
+    noons = [datetime.combine(day, time(12)) for day in STORED_DAYS]
+    steady = [(20, noon, 30 * noon.toordinal() + 9000 * (noon.day == 15)) for noon in noons]
     genres = [None, "", "pop", "Pop", "rock", "unknown"]
     return {
         PLAYLIST_FEED: with_copies(feed + [seen_again(row) for row in feed]),

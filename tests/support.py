@@ -42,7 +42,8 @@ def observation(timestp: datetime | None, **fields) -> dict:
 
 def arrow_table(table: Table, rows: Iterable[dict | Sequence]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
-    return pa.Table.from_pylist(records, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()]))
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, schema: Table | str, rows: Iterable[dict | Sequence]) -> DataFrame:

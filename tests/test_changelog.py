@@ -85,7 +85,8 @@ def test_as_of_join_equals_a_search_of_the_log(spark, probes_per_window):
         return at(10, "00:00") + timedelta(minutes=10 * dice.randrange(60))
 
     log = [(dice.choice("ab"), moment(), dice.choice([None, "x", "y", "z"])) for _ in range(25)]
-    probes = [(number % 150, dice.choice(["a", "a", "b", "c", None]), moment()) for number in range(200)] + [(0, "a", None)]
+    probes = [(number % 150, dice.choice(["a", "a", "b", "c", None]), moment()) for number in range(200)]
+    probes.append((0, "a", None))
 
     def in_force(key, time):
         earlier = [row for row in log if row[0] == key and time and row[1] <= time]

@@ -2,8 +2,9 @@
 
 import pytest
 
-from spinlog.model import ARTISTS, PLAYLISTS
+from spinlog.model import ARTISTS, DIMENSIONS, PLAYLISTS
 from spinlog.plans.ingest import dimensions
+from spinlog.sources.dataset import read_feed
 from tests.support import at, bag, feed_of, frame, observation, sql_rows
 
 FOLDERS = pytest.mark.parametrize("folder", ["small", "awkward", "empty"])
@@ -25,7 +26,7 @@ def test_each_key_gets_one_id_from_one_to_n(spark, folders, folder, name, column
 @FOLDERS
 def test_enriched_feed_keeps_rows_and_numbers_keys_consistently(spark, folders, folder):
     rows = dimensions.enriched_feed(spark, folders[folder]).collect()
-    ids = {"playlist_id": "playlist_key", "user_id": "channel_id", "media_item_id": "video_id", "artist_id": "artist_name"}
+    ids = {dimension.id_column: dimension.natural_column for dimension in DIMENSIONS}
     unchanged = """
         SELECT playlist_name, artwork_url, views, num_videos, timestp, title, image_url, track_title, position,
             playlist_id, channel_id, video_id, artist_name
@@ -39,6 +40,11 @@ def test_enriched_feed_keeps_rows_and_numbers_keys_consistently(spark, folders,
         assert numbers <= set(range(1, len(keys_of(feed_column, folders[folder])) + 1))
 
 
+def test_salting_hot_keys_changes_no_enriched_row(cluster_like, folders):
+    feed = read_feed(cluster_like, folders["awkward"])
+    assert bag(dimensions.enrich(feed, salt_above=0)) == bag(dimensions.enrich(feed))
+
+
 @FOLDERS
 def test_upsert_keeps_stored_ids_and_continues_after_the_highest(spark, folders, folder):
     data_dir = folders[folder]

@@ -31,7 +31,9 @@ def test_late_rows_add_replace_and_cancel_log_rows(spark, store):
     assert logged(store) == [(at(1, "13:00"), 1)]
 
 
-def test_state_is_carried_over_months_and_revised_when_an_old_month_changes(spark, store):
+@pytest.mark.parametrize("weeks_between_openings", [1, 2])
+def test_openings_carry_state_on_and_are_revised_with_the_past(spark, store, monkeypatch, weeks_between_openings):
+    monkeypatch.setattr(incremental, "WEEKS_BETWEEN_OPENINGS", weeks_between_openings)
     seen = []
     for month, day, views in [(1, 5, 1), (3, 5, 1), (3, 9, 1), (2, 1, 2), (5, 1, 1), (3, 31, 3), (5, 2, 1), (7, 1, 3)]:
         seen.append((at(day, month=month), views))
@@ -73,8 +75,10 @@ def test_shards_that_run_at_once_share_one_id_per_video(spark, store):
 def test_backfill_leaves_earlier_days_untouched_and_repeats_without_effect(spark, store):
     before = merge_batch(store, plays(spark, (at(1), 1), (at(9), 2)), [PLAYS])
     feed, missed = plays(spark, (at(2), 7), (at(5), 2), (at(8, "00:00"), 7)), (date(2024, 3, 4), date(2024, 3, 8))
-    assert bag(backfill(store, feed, *missed, [PLAYS])[PLAYS]) == bag([("p", at(5), 2, "insert"), ("p", at(9), 2, "delete")])
-    assert store.snapshot().folders_of(PLAYS, [date(2024, 3, 1)]) == before.folders_of(PLAYS, [date(2024, 3, 1)]) != []
+    difference = backfill(store, feed, *missed, [PLAYS])[PLAYS]
+    assert bag(difference) == bag([("p", at(5), 2, "insert"), ("p", at(9), 2, "delete")])
+    earlier = before.periods(PLAYS, before=missed[0])
+    assert store.snapshot().folders_of(PLAYS, earlier) == before.folders_of(PLAYS, earlier) != []
     assert backfill(store, feed, *missed, [PLAYS])[PLAYS].isEmpty()
 
 

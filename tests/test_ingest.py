@@ -18,7 +18,13 @@ from spinlog.sources.csv_tables import read_catalog_csv, read_csv, read_export,
 from spinlog.sources.database import LakeDatabase, connect, create_statement, jdbc_address, scratch_database
 from tests.support import at, bag, feed_of, frame, observation
 
-RECORD = {"playlist_id": "p", "video_id": "v", "timestp": "2024-03-01T12:00:00.5", "title": "Ночь %", "artist_name": "Élan"}
+RECORD = {
+    "playlist_id": "p",
+    "video_id": "v",
+    "timestp": "2024-03-01T12:00:00.5",
+    "title": "Ночь %",
+    "artist_name": "Élan",
+}
 SOUND_TABLES = {
     model.PLAYLISTS: [(1, "YOUTUBE", "p"), (2, "SPOTIFY", "p")],
     model.MEDIA_ITEMS: [(1, "YOUTUBE", "")],
@@ -30,7 +36,7 @@ SOUND_TABLES = {
 @pytest.fixture
 def inbox(tmp_path):
     files = {
-        "good +1.json": "\N{BYTE ORDER MARK}" + json.dumps([RECORD, {**RECORD, "video_id": "w", "title": None}], indent=4),
+        "good +1.json": "\ufeff" + json.dumps([RECORD, {**RECORD, "video_id": "w", "title": None}], indent=4),
         "mixed.json": json.dumps([{**RECORD, "playlist_id": "unfit", "views": "many"}, {"playlist_id": "keyless"}]),
         "cut.json": json.dumps([RECORD, RECORD])[:-20],
     }
@@ -64,7 +70,8 @@ def test_each_kind_of_metadata_change_is_logged_with_the_right_ids(spark):
     names = ["playlist_name", "artwork_url", "channel_id", "num_videos"]
     tables = normalize(feed_of(spark, [observation(time, **dict(zip(names, values))) for time, *values in states]))
     users = {row.source_id: row.id for row in tables[model.USERS].collect()}
-    expected = [(1, time, name, cover, users.get(owner), size) for time, name, cover, owner, size in states if owner != "bo"]
+    del states[4]
+    expected = [(1, time, name, cover, users.get(owner), size) for time, name, cover, owner, size in states]
     assert users.keys() == {"ann", "bo", "cy"}
     assert bag(tables[model.PLAYLIST_METADATA]) == bag(expected)
     assert bag(tables[model.POSITIONS]) == bag([(1, 1, at(1), None)])
@@ -76,7 +83,8 @@ def test_converting_an_empty_feed_overwrites_eight_tables_with_headers(spark, tm
     convert(feed_of(spark, [observation(at(1))]), str(export))
     convert(feed_of(spark, []), str(export))
     assert all(rows.isEmpty() for rows in read_export(spark, str(export)).values())
-    assert {part.read_text() for part in export.glob("*/*.csv")} == {",".join(table.columns) + "\n" for table in model.TABLES}
+    headers = {",".join(table.columns) + "\n" for table in model.TABLES}
+    assert {part.read_text() for part in export.glob("*/*.csv")} == headers
 
 
 def test_ingest_loads_what_it_exports_and_sets_the_rest_aside(spark, inbox, database, tmp_path):
@@ -109,7 +117,8 @@ def test_dead_letters_are_counted_and_can_be_parsed_again(spark, inbox, store):
     counts = split_dead_letters(read_crawl_files(spark, inbox), store)
     assert counts == {"malformed": 1, "bad_type": 1, "missing_required": 1}
     passed_on = store.read(RECORDS).select("file_name", "record_no", "timestp", "title")
-    assert bag(passed_on) == bag([("good +1.json", 1, at(1, "12:00:00.5"), "Ночь %"), ("good +1.json", 2, at(1, "12:00:00.5"), None)])
+    time = at(1, "12:00:00.5")
+    assert bag(passed_on) == bag([("good +1.json", 1, time, "Ночь %"), ("good +1.json", 2, time, None)])
     letters = store.read(DEAD_LETTERS)
     assert bag(dead_letters(parse_crawl_files(letters)).drop("record_no")) == bag(letters.drop("record_no"))
 
@@ -185,7 +194,8 @@ def test_catalog_without_a_needed_column_is_refused(spark, tmp_path):
 
 def test_connection_strings(spark, tmp_path):
     properties = {"user": "ann", "password": "p@ss", "stringtype": "unspecified"}
-    assert jdbc_address("postgresql://ann:p%40ss@db.example:5432/music") == ("jdbc:postgresql://db.example:5432/music", properties)
+    address = jdbc_address("postgresql://ann:p%40ss@db.example:5432/music")
+    assert address == ("jdbc:postgresql://db.example:5432/music", properties)
     assert isinstance(connect(spark, f"parquet:{tmp_path}"), LakeDatabase)
 
 

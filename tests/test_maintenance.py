@@ -55,9 +55,11 @@ def test_archiving_survives_a_stop_and_a_rerun_and_changes_no_answer(spark, stor
 def test_documents_nest_ordered_tracks_and_replace_earlier_ones(spark, tmp_path):
     write_documents(feed_of(spark, [observation(at(1), playlist_id="gone")]), str(tmp_path))
     seen = [(at(1), "left", 1), (at(2), "a", 0), (at(2), "b", 10), (at(2), "c", 2), (at(2), "c", 11)]
-    write_documents(feed_of(spark, [observation(time, video_id=video, position=place) for time, video, place in seen]), str(tmp_path))
+    rows = [observation(time, video_id=video, position=place) for time, video, place in seen]
+    write_documents(feed_of(spark, rows), str(tmp_path))
     (document,) = [json.loads(line) for part in tmp_path.glob("*/*.json") for line in part.read_text().splitlines()]
-    assert document["tracks"] == [{"position": 2, "video_id": "c"}, {"position": 10, "video_id": "b"}, {"video_id": "a"}]
+    placed = [{"position": 2, "video_id": "c"}, {"position": 10, "video_id": "b"}]
+    assert document["tracks"] == [*placed, {"video_id": "a"}]
 
 
 def test_repair_sets_every_removed_row_aside(spark, store):
@@ -88,5 +90,5 @@ def test_a_missing_position_is_found_anywhere_in_a_long_playlist(spark):
         for place in range(200)
         if place not in places
     ]
-    expected = [(name, date(2024, 3, 1), 181, 181 - len(places), places[0]) for name, places in missing.items() if places]
+    expected = [(name, date(2024, 3, 1), 181, 181 - len(gaps), gaps[0]) for name, gaps in missing.items() if gaps]
     assert bag(short_crawls(feed_of(spark, rows))) == bag(expected)

@@ -26,7 +26,7 @@ DAILY_PLAYS = """
 
 
 def holdings(playlists):
-    return [observation(at(1), playlist_id=name, video_id=video) for name, videos in playlists.items() for video in videos]
+    return [observation(at(1), playlist_id=name, video_id=video) for name in playlists for video in playlists[name]]
 
 
 def test_matcher_separates_held_out_verdicts(spark, folders):
@@ -34,7 +34,8 @@ def test_matcher_separates_held_out_verdicts(spark, folders):
     rows = learned_isrc_matcher(spark, folders["large"]).collect()
     assert sorted(row.review_id for row in rows) == sorted(verdicts)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    yes, no = ([row.score for row in rows if row.held_out and verdicts[row.review_id] is kind] for kind in (True, False))
+    held_out = [row for row in rows if row.held_out]
+    yes, no = ([row.score for row in held_out if verdicts[row.review_id] is kind] for kind in (True, False))
     assert fmean((one > other) + (one == other) / 2 for one in yes for other in no) >= 0.9
 
 
@@ -42,8 +43,9 @@ def test_held_out_verdicts_do_not_reach_the_matcher(spark, tmp_path_factory):
     same, unlike, blank = ("A - Song", "Song", "A", "song", "a"), ("A - Song", "Song", "A", "Other", "B"), (None,) * 5
 
     def scores(late_verdict):
-        early = [(at(1, month=1), *texts, verdict) for texts, verdict in [(same, True), (unlike, False), (blank, None)] * 3]
-        queued = [(number, *row) for number, row in enumerate([*early, (at(19, "00:00", month=2), *same, late_verdict)])]
+        early = [(at(1, month=1), *pair) for pair in [(*same, True), (*unlike, False), (*blank, None)] * 3]
+        late = (at(19, "00:00", month=2), *same, late_verdict)
+        queued = [(number, *row) for number, row in enumerate([*early, late])]
         data_dir = write_data_folder(tmp_path_factory.mktemp("queue"), {MATCH_REVIEWS: queued})
         return [row.score for row in sorted(learned_isrc_matcher(spark, data_dir).collect())]
 
@@ -64,7 +66,7 @@ def test_forecast_covers_every_playlist_and_is_close(spark, folders, folder):
     last = {playlist: plays for (playlist, day), plays in true.items() if day <= date(2024, 2, 11)}
     rows = forecast_playlist_plays(spark, folders[folder]).collect()
     week = [date(2024, 2, day) for day in range(12, 19)]
-    assert bag(row[:3] for row in rows) == bag((playlist, day, plays) for playlist, plays in last.items() for day in week)
+    assert bag(row[:3] for row in rows) == bag((playlist, day, last[playlist]) for playlist in last for day in week)
     assert all(math.isfinite(row.forecast) and row.forecast >= 0 for row in rows)
     if folder in ("medium", "large"):
         grown = [(row, true[row[:2]]) for row in rows if true.get(row[:2], -1) > row.last_plays]
@@ -94,10 +96,12 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, folders, fold
         rows, open_videos = lists[playlist], holders.keys() - videos
         assert [row.rank for row in rows] == list(range(1, min(10, len(open_videos)) + 1))
         assert len({row.video_id for row in rows} & open_videos) == len(rows)
-        assert [row.score for row in rows] == sorted((row.score for row in rows if math.isfinite(row.score)), reverse=True)
+        scores = [row.score for row in rows]
+        assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
     if folder == "large":
         popular = sorted(holders, key=lambda video: (-holders[video], video))
-        baseline = {(name, video) for name in held for video in [each for each in popular if each not in held[name]][:10]}
+        unheld = {name: [video for video in popular if video not in held[name]] for name in held}
+        baseline = {(name, video) for name in held for video in unheld[name][:10]}
         recommended = {(name, row.video_id) for name in lists for row in lists[name]}
         assert len(recommended & added) > 2 * len(baseline & added)
 
@@ -115,7 +119,8 @@ def test_scenes_cover_every_node_and_are_modular(spark, folders, folder, least_m
 
 
 def test_scenes_that_share_only_a_hit_stay_apart(spark, tmp_path):
-    playlists = {"rock1": "abcd!", "rock2": "bcde", "rock3": "acde!", "jazz1": "vwxy!", "jazz2": "wxyz", "jazz3": "vxyz"}
+    playlists = {"rock1": "abcd!", "rock2": "bcde", "rock3": "acde!"}
+    playlists |= {"jazz1": "vwxy!", "jazz2": "wxyz", "jazz3": "vxyz"}
     rows = playlist_communities(spark, write_data_folder(tmp_path, {PLAYLIST_FEED: holdings(playlists) * 2}))
     scenes = groups_of(rows.where("kind = 'playlist'").select("natural_key", "community").collect())
     assert scenes == {frozenset(name for name in playlists if name.startswith(style)) for style in ("rock", "jazz")}
@@ -128,7 +133,8 @@ def test_exposure_equals_updating_all_nodes_at_once(spark, iterations):
     neighbours = {**playlists, **{video: [name for name in playlists if video in playlists[name]] for video in "abcde"}}
     scores = base = defaultdict(float, P=0.8, Q=0.1, R=0.1)
     for _ in range(iterations):
-        inflow = {node: sum(scores[other] / len(neighbours[other]) for other in neighbours[node]) for node in neighbours}
+        shares = {node: scores[node] / len(neighbours[node]) for node in neighbours}
+        inflow = {node: sum(shares[other] for other in neighbours[node]) for node in neighbours}
         scores = {node: 0.15 * base[node] + 0.85 * inflow[node] for node in neighbours}
     found = exposure_scores(PlaylistGraph.of(feed_of(spark, feed)), iterations).collect()
     assert {row.video_id: row.score for row in found} == pytest.approx({video: scores[video] for video in "abcde"})

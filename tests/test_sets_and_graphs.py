@@ -35,7 +35,8 @@ def test_similar_sets_equal_comparing_every_pair(spark, threshold):
         for a, b in combinations(sets, 2)
         if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold)
     ]
-    assert bag(similar_sets(frame(spark, "set_id int, member int", memberships(sets)), float(threshold))) == bag(expected)
+    members = frame(spark, "set_id int, member int", memberships(sets))
+    assert bag(similar_sets(members, float(threshold))) == bag(expected)
 
 
 @pytest.mark.parametrize("short_group, min_shared", [(1000, 2), (10, 2), (0, 2), (20, 1), (10, 3)])
@@ -43,7 +44,8 @@ def test_companions_are_exact_wherever_long_groups_begin(spark, short_group, min
     groups = random_sets(short_group, 25)
     expected = []
     for item in range(60):
-        shared = {other: sum({item, other} <= group for group in groups.values()) for other in range(60) if other != item}
+        shared = {other: sum({item, other} <= group for group in groups.values()) for other in range(60)}
+        del shared[item]
         best = sorted((other for other in shared if shared[other] >= min_shared), key=lambda other: -shared[other])[:3]
         expected += [(item, other, shared[other], rank) for rank, other in enumerate(best, 1)]
     members = frame(spark, "group int, item int", memberships(groups))

@@ -22,10 +22,10 @@ def test_a_failed_transaction_leaves_no_trace(spark, store):
 
 def test_replacing_a_period_leaves_other_periods_and_old_snapshots_alone(spark, store):
     with store.transaction() as first:
-        first.append(PLAYS, frame(spark, PLAYS, [(1, at(1), 5), (1, at(2), 6), (1, at(3), 7)]))
+        first.append(PLAYS, frame(spark, PLAYS, [(1, at(3), 5), (1, at(4), 6), (1, at(11), 7)]))
     with store.transaction() as change:
-        change.replace(PLAYS, frame(spark, PLAYS, [(2, at(2), 9)]), change.periods(PLAYS, since=date(2024, 3, 2)))
-    assert bag(store.read(PLAYS)) == bag([(1, at(1), 5), (2, at(2), 9)])
+        change.replace(PLAYS, frame(spark, PLAYS, [(2, at(5), 9)]), change.periods(PLAYS, since=date(2024, 3, 4)))
+    assert bag(store.read(PLAYS)) == bag([(1, at(3), 5), (2, at(5), 9)])
     assert first.read(PLAYS).count() == 3
 
 

@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from spinlog.cli import main
 from spinlog.model import PLAYLIST_METADATA, PLAYLISTS, PLAYS, POSITIONS
+from spinlog.plans.ingest.incremental import stored_log
 from spinlog.queries import named_queries, sql_definition
 from spinlog.sources.crawl_files import DEAD_LETTERS
 from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED, read_catalog, table_path
 from spinlog.sources.files import Folder
-from spinlog.plans.ingest.incremental import stored_log
 from spinlog.streaming import ingest, monitoring, serving
 from spinlog.streaming.replay import replay
 from spinlog.streaming.sink import run_until_caught_up
@@ -26,7 +26,10 @@ JOBS = {
         partial(ingest.keep_logs_from_files, logs=[PLAYLIST_METADATA]),
         partial(stored_log, log=PLAYLIST_METADATA),
     ),
-    "stream_dedup_observations": (ingest.keep_unique_observations, lambda tables: tables.read(ingest.UNIQUE_OBSERVATIONS)),
+    "stream_dedup_observations": (
+        ingest.keep_unique_observations,
+        lambda tables: tables.read(ingest.UNIQUE_OBSERVATIONS),
+    ),
     "stream_current_positions": (serving.keep_current_positions, serving.current_positions),
     "stream_isrc_placements": (serving.keep_placements, serving.placements),
     "stream_daily_top_songs": (serving.keep_daily_charts, lambda tables: tables.read(serving.DAILY_CHARTS)),

@@ -76,7 +76,8 @@ def test_edit_distance_join_equals_measuring_every_pair(spark, max_distance):
     dice = random.Random(max_distance)
     rows = [(dice.choice("xxxy"), text) for text in mutants(dice, "ab🎶é", seeds=[0, 2, 4, 5, 7, 11, 23], count=220)]
     left, right = frame(spark, "block string, one string", rows), frame(spark, "block string, two string", rows)
-    measured = [(block, one, two, distance(one, two)) for (block, one), (other, two) in product(rows, rows) if block == other]
+    pairs = [(block, one, two) for (block, one), (other, two) in product(rows, rows) if block == other]
+    measured = [(block, one, two, distance(one, two)) for block, one, two in pairs]
     found = edit_distance_join(left, "one", right, "two", ["block"], max_distance)
     assert bag(found) == bag(pair for pair in measured if pair[3] <= max_distance)
 
@@ -85,7 +86,8 @@ def test_one_edit_links_connect_what_all_close_pairs_do(spark):
     texts = mutants(random.Random(2), "ab🎶é", seeds=[1, 6, 9, 14], count=150)
     spellings = column(spark, "text", texts)
     close = [(one, two) for one, two in product(texts, texts) if distance(one, two) <= 1]
-    assert groups_of(with_component(spellings, "text", one_edit_links(spellings, "text")).collect()) == linked_groups(close)
+    found = with_component(spellings, "text", one_edit_links(spellings, "text"))
+    assert groups_of(found.collect()) == linked_groups(close)
 
 
 def test_trigram_join_takes_whole_texts_and_skips_short_ones(spark):
