@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.functions.periods import GRANULARITIES
 from spinlog.model import ISRC_LOOKUP, TABLES
-from spinlog.plans.ingest.crawls import ingest
+from spinlog.plans.ingest.crawls import ingest, typed_records
 from spinlog.plans.ingest.incremental import backfill, merge_playlist_range
 from spinlog.plans.ingest.normalize import convert
 from spinlog.plans.ingest.publish import load_catalog, publish
-from spinlog.plans.matching.by_pattern import match_database
+from spinlog.plans.matching.by_pattern import match_database, match_files
 from spinlog.queries import named_queries
 from spinlog.session import build_session
 from spinlog.sources.crawl_files import watch_crawl_files
@@ -56,6 +56,11 @@ def _ingest(spark: SparkSession, given: Namespace) -> DataFrame:
     return ingest(spark, given.source, given.ingestor_type, given.export, given.database, given.granularity)
 
 
+def _parse(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Read crawl files into a typed feed."""
+    return typed_records(spark, given.source)
+
+
 def _convert(spark: SparkSession, given: Namespace) -> None:
     """Normalize a typed feed and write the eight tables as CSV."""
     convert(_read_feed(spark, given), given.export, given.granularity)
@@ -76,6 +81,11 @@ def _match(spark: SparkSession, given: Namespace) -> DataFrame:
     return match_database(spark, given.database)
 
 
+def _match_files(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Match an export's titles and artists to a catalog file."""
+    return match_files(spark, given.export, given.catalog)
+
+
 def _merge(spark: SparkSession, given: Namespace) -> None:
     """Merge a typed feed, or one playlist range of it, into stored tables. Safe to repeat."""
     store = TableStore(spark, given.store)
@@ -124,10 +134,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create-tables", _create_tables, "database")
     add("ingest", _ingest, "source", "ingestor_type", "export", "database").add_argument("--granularity", default="day")
+    add("parse", _parse, "source", "--output")
     add("convert", _convert, "feed", "export").add_argument("--granularity", default="day", choices=GRANULARITIES)
     add("publish", _publish, "export", "database", "rejects")
     add("load-catalog", _load_catalog, "catalog", "database")
     add("match", _match, "database", "--output")
+    add("match-files", _match_files, "export", "catalog", "--output")
     add("merge", _merge, "feed", "store", "--from-playlist", "--before-playlist")
     add("backfill", _backfill, "feed", "store", "start", "end")
     add("watch", _watch, "inbox", "store").add_argument("--once", action="store_true", help="stop when caught up")

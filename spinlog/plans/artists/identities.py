@@ -1,6 +1,6 @@
 """One identity for each real artist, across the feed, the stored tables and the catalog.
 
-1. Credits are split into members. ``A & B`` stays one act unless both halves are also credited without each other.
+1. Credits are split into members. ``A & B`` stays one act unless either half is also credited on its own.
 2. Names are romanized and stripped of case, accents, punctuation, word order and "the".
 3. A name is taken for a variant of a better attested one if it is spelled alike and the songs bear that out, or if it
    is in another script and has mostly the same songs. Each name joins only its best partner, so a misspelling that
@@ -74,23 +74,24 @@ def _mentions(feed: DataFrame, artists: DataFrame, versions: DataFrame, catalog:
 def _members(credits: DataFrame) -> DataFrame:
     """Each credit's members, with the ``name`` that stands for all ways of writing the same words."""
 
-    def name_of(text: str) -> Column:
-        return F.coalesce(name_key(romanized(text)), F.lower(text))
-
-    acts = spread(credits, "credit").select("*", F.posexplode(credit_pieces("credit", GUEST_SEPARATOR)))
-    acts = with_costly_columns(acts.toDF("credit", "act_no", "act"), {"act_name": name_of("act")})
-    halves = acts.select("*", F.posexplode(credit_pieces("act", DUO_SEPARATOR)).alias("half_no", "member"))
-    is_alone = F.col("act") == F.col("member")
-    halves = materialize(halves.withColumn("name", F.when(is_alone, F.col("act_name")).otherwise(name_of("member"))))
-
-    soloists = halves.where(is_alone).select("name", F.lit(True).alias("is_solo")).distinct()
-    marked = lookup(halves, soloists, ["name"], "left").repartition("credit").groupBy(*acts.columns)
-    whole = F.struct(F.lit(0).alias("half_no"), F.col("act").alias("member"), F.col("act_name").alias("name"))
-    apart = F.sort_array(F.collect_list(F.struct("half_no", "member", "name")))
-    decided = marked.agg(F.when(F.count("is_solo") == F.count("*"), apart).otherwise(F.array(whole)).alias("members"))
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("act_no", "members")))["members"])
-    listed = decided.groupBy("credit").agg(in_order.alias("members")).select("credit", F.posexplode("members"))
-    return listed.select("credit", (F.col("pos") + 1).alias("member_no"), "col.member", "col.name")
+    def pieces(rows: DataFrame, text: str, separator: str, number: str, piece: str) -> DataFrame:
+        return rows.select("*", F.posexplode(credit_pieces(text, separator)).alias(number, piece))
+
+    def named(rows: DataFrame, text: str) -> DataFrame:
+        return with_costly_columns(rows, {"name": F.coalesce(name_key(romanized(text)), F.lower(text))})
+
+    acts = pieces(spread(credits, "credit"), "credit", GUEST_SEPARATOR, "act_no", "act")
+    halves = materialize(named(pieces(acts, "act", DUO_SEPARATOR, "half_no", "half"), "half"))
+    soloists = halves.where(F.col("half") == F.col("act")).select("name", F.lit(True).alias("is_solo")).distinct()
+
+    # The credit is put together again with a comma wherever a member starts or ends, and cut at those.
+    opening = F.when(F.col("is_solo") | (F.col("half_no") == 0), ",")
+    closing = F.when(F.col("is_solo"), ",")
+    marked = F.struct("act_no", "half_no", F.concat_ws("", opening, "half", closing).alias("text"))
+    by_credit = spread(lookup(halves, soloists, ["name"], "left"), "credit").groupBy("credit")
+    rejoined = by_credit.agg(F.array_join(F.sort_array(F.collect_list(marked))["text"], DUO_SEPARATOR).alias("marked"))
+    members = named(pieces(rejoined, "marked", f"({DUO_SEPARATOR})?,({DUO_SEPARATOR})?", "index", "member"), "member")
+    return members.select("credit", (F.col("index") + 1).alias("member_no"), "member", "name")
 
 
 def _variant_links(members: DataFrame, roles: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def add_sketches(store: TableStore, feed: DataFrame) -> None:
     # Hashed first, because a sketch skips empty strings.
     fresh = days.agg(F.hll_sketch_agg(F.xxhash64("playlist_id"), SKETCH_PRECISION).alias("sketch"))
     with store.transaction() as change:
-        change.merge(ARTIST_SKETCHES, fresh, _one_per_day)
+        change.append(ARTIST_SKETCHES, fresh)
+        change.consolidate(ARTIST_SKETCHES, _one_per_day, max_folders=1)
 
 
 def weekly_playlist_estimates(sketches: DataFrame) -> DataFrame:

@@ -64,6 +64,11 @@ def ingest(
     return union_all(target.summary(table).select(F.lit(table.name).alias("table_name"), "*") for table in tables)
 
 
+def typed_records(spark: SparkSession, source_path: str) -> DataFrame:
+    """Every record of the readable crawl files at a path. Raises ``ValueError`` if the path is missing."""
+    return crawl_files.all_records(crawl_files.parse_crawl_files(crawl_files.read_crawl_files(spark, source_path)))
+
+
 def split_dead_letters(files: DataFrame, store: TableStore) -> dict[str, int]:
     """Parse crawl files into a store's ``RECORDS`` and ``DEAD_LETTERS``. Returns the dead letters per reason."""
     records = materialize(crawl_files.parse_crawl_files(files))
@@ -84,8 +89,7 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable crawl files as a typed table, with null for any value that does not fit."""
-    records = crawl_files.parse_crawl_files(crawl_files.read_crawl_files(spark, table_path(data_dir, FEED_FILES)))
-    return records.where(F.col("record_no") > 0).select(*RECORDS.columns)
+    return typed_records(spark, table_path(data_dir, FEED_FILES))
 
 
 def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,23 +48,29 @@ def merge_feed(change: Transaction, feed: DataFrame, logs: Sequence[Log] = LOGS)
     in_parallel(change.spark, lambda log: _merge_log(change, log, observed), logs)
 
 
-def merge_batch(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS) -> Snapshot:
-    """Merge feed rows into a store as one commit, starting over if another job commits first."""
+def merge_batch(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS, **marks: str) -> Snapshot:
+    """Merge feed rows into a store as one commit with the given marks, starting over if another job commits first."""
     for _ in range(MERGE_ATTEMPTS):
         try:
             with store.transaction() as change:
                 merge_feed(change, feed, logs)
+                change.marks.update(marks)
         except WriteConflict:
             continue
         return change
     raise WriteConflict(f"other jobs changed {store.root} during each of {MERGE_ATTEMPTS} attempts")
 
 
-def merge_weekly_deliveries(store: TableStore, feed: DataFrame) -> dict[date, Snapshot]:
-    """Merge a feed one week of ``received_at`` at a time, oldest first. Returns the tables after each week."""
+def merge_weekly_deliveries(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS) -> dict[date, Snapshot]:
+    """Merge a growing feed one week of ``received_at`` at a time, oldest first. Returns the tables after each week.
+
+    A later run resumes with the last week that was merged, which may have grown since.
+    """
+    resume_at = date.fromisoformat(store.snapshot().marks.get("delivery_week", date.min.isoformat()))
     with TableStore(store.spark, scratch_path(store.spark, "deliveries")).transaction() as landing:
-        weeks = landing.append(_DELIVERIES, feed)
-    return {week: merge_batch(store, landing.read(_DELIVERIES, [week])) for week in weeks}
+        weeks = landing.append(_DELIVERIES, feed.where(F.col("received_at") >= instant(resume_at)))
+    batches = {week: landing.read(_DELIVERIES, [week]) for week in weeks}
+    return {week: merge_batch(store, batch, logs, delivery_week=week.isoformat()) for week, batch in batches.items()}
 
 
 def playlist_ranges(feed: DataFrame, count: int) -> list[tuple[str | None, str | None]]:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable, real_position
-from spinlog.operators.joins import lookup
+from spinlog.operators.joins import with_group_totals
+
+_BEYOND_ANY_POSITION = 2**31
 
 
 def sightings(feed: DataFrame) -> DataFrame:
@@ -14,16 +16,21 @@ def sightings(feed: DataFrame) -> DataFrame:
     return feed.where(is_usable()).withColumns({"day": F.to_date("timestp"), "position": real_position()})
 
 
-def daily_lineups(feed: DataFrame, *attributes: str) -> DataFrame:
-    """One row per playlist, day, video and value of the given columns, at its best ``position`` that day."""
-    entries = sightings(feed).groupBy("playlist_id", "day", "video_id", *attributes)
-    return entries.agg(F.min("position").alias("position"))
+def daily_lineups(feed: DataFrame) -> DataFrame:
+    """One row per playlist, day and video, at its best ``position`` that day."""
+    return sightings(feed).groupBy("playlist_id", "day", "video_id").agg(F.min("position").alias("position"))
 
 
-def current_lineups(feed: DataFrame, *attributes: str) -> DataFrame:
-    """``daily_lineups`` of each playlist's own last crawled day."""
-    last_days = sightings(feed).groupBy("playlist_id").agg(F.max("day").alias("day"))
-    return lookup(daily_lineups(feed, *attributes), last_days, ["playlist_id", "day"])
+def current_lineups(feed: DataFrame) -> DataFrame:
+    """The videos of each playlist's own last crawled day, each at its best ``position`` that day."""
+    # One number, with the day in its upper half, finds a video's last day and its place then without a sort.
+    merit = F.coalesce(_BEYOND_ANY_POSITION - F.col("position"), F.lit(0))
+    best = F.max(F.shiftleft(F.unix_date("day").cast("bigint"), 32) + merit)
+    position = _BEYOND_ANY_POSITION - F.nullif(best.bitwiseAND(2**32 - 1), F.lit(0))
+    pairs = sightings(feed).groupBy("playlist_id", "video_id")
+    last_seen = pairs.agg(F.shiftright(best, 32).alias("day"), position.cast("int").alias("position"))
+    dated = with_group_totals(last_seen, ["playlist_id"], F.max("day").alias("last_day"))
+    return dated.where(F.col("day") >= F.col("last_day")).select("playlist_id", "video_id", "position")
 
 
 def crawled_days(feed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from spinlog.operators.joins import lookup, tiled_join
 from spinlog.operators.pattern_join import matching_pairs
 from spinlog.operators.sets import union_totals
 from spinlog.session import in_parallel, materialize
+from spinlog.sources.csv_tables import read_catalog_csv, read_export
 from spinlog.sources.database import Database, connect
 from spinlog.sources.dataset import read_catalog, read_table, read_tables
 
@@ -53,6 +54,13 @@ def match_database(spark: SparkSession, database: Database | str) -> DataFrame:
     return match_catalog(in_parallel(spark, lambda table: materialize(source.read(table)), MATCH_INPUTS))
 
 
+def match_files(spark: SparkSession, export_folder: str, catalog_file: str) -> DataFrame:
+    """``match_catalog`` of a CSV export and a catalog file, with no database."""
+    tables = read_export(spark, export_folder, [table for table in MATCH_INPUTS if table is not ISRC_LOOKUP])
+    tables[ISRC_LOOKUP] = read_catalog_csv(spark, catalog_file)
+    return match_catalog(in_parallel(spark, lambda table: materialize(tables[table]), MATCH_INPUTS))
+
+
 def title_candidates(versions: DataFrame, catalog: DataFrame) -> DataFrame:
     """How many catalog rows, codes and artists each video's titles match. Videos without a match are left out."""
     patterns = versions.select("media_item_id", _titles()).distinct().toDF("set_id", "member")

@@ -24,8 +24,11 @@ def calendar(feed: DataFrame) -> DataFrame:
         F.min("timestp").alias("first_seen"),
         F.max("timestp").alias("last_seen"),
     )
-    spine = sightings(feed).agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
-    return spine.select(F.explode("days").alias("day")).join(days, "day", "left").fillna(0)
+    # Each observed day also brings in the empty days that follow it. The window has one row per day.
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    spine = days.withColumn("until", until).withColumn("listed", F.explode(F.sequence("day", "until")))
+    figures = [F.when(F.col("listed") == F.col("day"), F.col(name)).alias(name) for name in days.columns[1:]]
+    return spine.select(F.col("listed").alias("day"), *figures).fillna(0)
 
 
 def field_profile(feed: DataFrame) -> DataFrame:
@@ -75,8 +78,9 @@ def short_crawls(feed: DataFrame) -> DataFrame:
 
 def gaps(feed: DataFrame) -> DataFrame:
     """Each run of days on which a playlist was not seen, from its first day to the feed's last."""
-    feed_end = sightings(feed).agg(F.max("day")).scalar()
-    runs = crawled_days(feed).select(
+    crawled = crawled_days(feed)
+    feed_end = crawled.where(F.isnull("next_day")).agg(F.max("day")).scalar()
+    runs = crawled.select(
         "playlist_id",
         F.date_add("day", 1).alias("gap_start"),
         F.coalesce(F.date_sub("next_day", 1), feed_end).alias("gap_end"),

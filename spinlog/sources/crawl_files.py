@@ -35,6 +35,8 @@ def read_crawl_files(spark: SparkSession, path: str) -> DataFrame:
 
     * ``.parquet``: a landing table that already has the two columns, which avoids listing many small files;
     * ``.jsonl``: JSON Lines, which unlike an array splits across tasks. Each line counts as a file of one record.
+
+    Spark skips files of zero bytes, so only a landing table shows those.
     """
     require_path(spark, path)
     if path.rstrip("/").endswith(".parquet"):
@@ -85,6 +87,11 @@ def parse_crawl_files(files: DataFrame) -> DataFrame:
     )
 
 
+def all_records(records: DataFrame) -> DataFrame:
+    """The rows of ``parse_crawl_files`` that stand for a record, faulty or not."""
+    return records.where(F.col("record_no") > 0).select("file_name", "record_no", *FEED.columns)
+
+
 def dead_letters(records: DataFrame) -> DataFrame:
     """The faulty rows of ``parse_crawl_files``, in a form that it can parse again once they are mended."""
     return records.where(F.col("reason").isNotNull()).select(*DEAD_LETTERS.columns)

@@ -10,7 +10,13 @@ from spinlog.model import ISRC_LOOKUP, ITEM_METADATA, TABLES, Table
 from spinlog.session import in_parallel
 from spinlog.sources.files import require_path
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = {
     **_DIALECT,

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.model import DIMENSIONS, ITEM_METADATA, LOGS, PLAYLIST_METADATA, SOURCES, TABLES, Dimension, Log, Table
@@ -69,10 +69,12 @@ class JdbcDatabase(Database):
 
     def create_tables(self, tables: Iterable[Table]) -> None:
         """Create empty tables with their constraints. Dimensions must come before the logs that refer to them."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self.properties)
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", settings)
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        # A first query makes Spark register a connector that was given with --jars.
+        self._query("select * from (values (1)) as probe (one)")
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        settings.update(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, settings)
         try:
             for table in tables:
                 connection.createStatement().executeUpdate(create_statement(table, self.url))
@@ -88,19 +90,23 @@ class JdbcDatabase(Database):
         writer.jdbc(self.url, table.name, mode="append", properties=self.properties)
 
     def read(self, table: Table) -> DataFrame:
+        """Scan a table in ranges of its leading id, or of the length of its first text if it has no id."""
         name, kind = next(iter(table.columns.items()))
-        number = f'coalesce(length("{name}"), 0)' if kind == "string" else f'"{name}"'
-        shares = [f"abs(mod({number}, {self.connections})) = {share}" for share in range(self.connections)]
-        rows = self.spark.read.jdbc(self.url, table.name, predicates=shares, properties=self.properties)
+        number = f'length("{name}")' if kind == "string" else f'"{name}"'
+        numbered = f'(select {table.name}.*, {number} as "split_by" from {table.name}) as numbered'
+        extent = f'select min("split_by") as "low", cast(avg("split_by") as bigint) as "middle" from {numbered}'
+        low, middle = (bound or 0 for bound in self._query(extent).first())
+        ranges = {"lowerBound": low, "upperBound": 2 * middle - low, "numPartitions": self.connections}
+        rows = self.spark.read.jdbc(self.url, numbered, "split_by", **ranges, properties=self.properties)
         return rows.select(*database_columns(table)).toDF(*table.columns)
 
     def summary(self, table: Table) -> DataFrame:
         latest = f'max("{table.time}")' if table.time else "cast(null as timestamp)"
-        query = f'select cast(count(*) as bigint) as "row_count", {latest} as "last_logged" from {table.name}'
-        return self._reader().option("query", query).load()
+        totals = f'cast(count(*) as bigint) as "row_count", {latest} as "last_logged"'
+        return self._query(f"select {totals} from {table.name}")
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
 
 
 class LakeDatabase(Database):

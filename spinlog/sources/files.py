@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from urllib.parse import unquote
 
@@ -34,6 +35,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
+    def date_in_name_order(self) -> None:
+        """Give the entries ascending modification times, which is the order in which a stream takes files."""
+        for moment, name in enumerate(self.names(), start=time.time_ns() // 1_000_000):
+            self._system.setTimes(self._hadoop_path(self.path_of(name)), moment, -1)
+
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new, uniquely named folder that is removed when this application ends."""
         child = Folder(self.spark, self.path_of(f"{prefix}-{uuid.uuid4().hex}"))

@@ -21,7 +21,6 @@ from spinlog.functions.periods import period_start
 from spinlog.model import Table
 from spinlog.sources.files import Folder
 
-MAX_FOLDERS = 32
 _PERIOD = "stored_period"
 
 
@@ -45,7 +44,7 @@ class Snapshot:
     def periods(self, table: Table, since: date = date.min, before: date = date.max) -> list[date]:
         """The first days of a time-partitioned table's stored periods, from ``since`` up to ``before``."""
         stored = {_period_of(folder) for folder in self.folders_of(table)}
-        return sorted(period for period in stored if since <= period and (period < before or before == date.max))
+        return sorted(period for period in stored if since <= period < before)
 
     def folders_of(self, table: Table, periods: Collection[date] | None = None) -> list[str]:
         folders = self.folders.get(table.name, [])
@@ -78,27 +77,21 @@ class Transaction(Snapshot):
         self.forget(table, periods)
         self.folders[table.name] += written
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[date]:
-        """``append`` to a time-partitioned table, and rewrite the periods that had rows before through ``combine``."""
-        stored = self.periods(table)
-        touched = self.append(table, rows)
-        if shared := set(touched).intersection(stored):
-            self.replace(table, combine(self.read(table, shared)), shared)
-        return touched
-
     def forget(self, table: Table, periods: Collection[date] | None = None) -> None:
         """Take the whole table, or the given periods, off the manifest."""
         gone = set(self.folders_of(table, periods))
         self.folders[table.name] = [folder for folder in self.folders_of(table) if folder not in gone]
 
-    def consolidate(self, table: Table, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite, through ``combine``, the table or those of its periods that appends have left in many folders."""
+    def consolidate(
+        self, table: Table, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_folders: int = 32
+    ) -> None:
+        """Rewrite, through ``combine``, the table or those of its periods that appends left in too many folders."""
         if table.time is None:
-            if len(self.folders_of(table)) > MAX_FOLDERS:
+            if len(self.folders_of(table)) > max_folders:
                 self.replace(table, combine(self.read(table)))
             return
         counts = Counter(_period_of(folder) for folder in self.folders_of(table))
-        scattered = [period for period, count in counts.items() if count > MAX_FOLDERS]
+        scattered = [period for period, count in counts.items() if count > max_folders]
         if scattered:
             self.replace(table, combine(self.read(table, scattered)), scattered)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinlog.model import REQUIRED_FEED_FIELDS, Table
 from spinlog.session import scratch_path
 from spinlog.sources.dataset import PLAYLIST_FEED, read_table, table_path
+from spinlog.sources.files import Folder
 from spinlog.sources.store import Snapshot, TableStore
 from spinlog.streaming.sink import run_until_caught_up
 
@@ -20,25 +21,25 @@ ROWS_PER_FILE = 25_000
 Job = Callable[[DataFrame, TableStore], DataStreamWriter]
 
 
-def as_stream(rows: DataFrame, path: str, batches: int = BATCHES) -> DataFrame:
-    """Stream some columns of the Parquet table at ``path`` in about so many batches of files.
+def as_stream(spark: SparkSession, data_dir: str, table: Table, columns: Sequence[str]) -> DataFrame:
+    """Stream some columns of a table's files in about ``BATCHES`` batches, oldest files first.
 
-    Only a table with too few files for that is first copied into more.
+    Only a table with too few files for that is first copied into more, in the order of ``received_at``.
     """
-    spark, files = rows.sparkSession, len(rows.inputFiles())
-    if files < batches:
-        path, size = scratch_path(spark, "deliveries"), rows.count()
-        files = batches * math.ceil(max(size, 1) / batches / ROWS_PER_FILE)
-        rows.write.option("maxRecordsPerFile", math.ceil(size / files)).parquet(path)
-        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+    files = len(rows.inputFiles())
+    if files < BATCHES:
+        files, path = BATCHES * (rows.count() // (BATCHES * ROWS_PER_FILE) + 1), scratch_path(spark, "deliveries")
+        rows.repartitionByRange(files, "received_at").select(*columns).write.parquet(path)
+        Folder(spark, path).date_in_name_order()
+    reader = spark.readStream.schema(rows.select(*columns).schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(files / BATCHES)).parquet(path)
 
 
 def replay(spark: SparkSession, data_dir: str, table: Table, job: Job, columns: Sequence[str] = ("*",)) -> Snapshot:
     """Stream the columns that a job needs through it into a scratch store, and return the final tables."""
     store = TableStore(spark, scratch_path(spark, "stream"))
-    rows = read_table(spark, data_dir, table).select(*columns)
-    run_until_caught_up(job(as_stream(rows, table_path(data_dir, table)), store))
+    run_until_caught_up(job(as_stream(spark, data_dir, table, columns), store))
     return store.snapshot()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from spinlog.functions.feed import is_usable
 from spinlog.functions.isrc import is_well_formed, isrc_code
 from spinlog.model import Table
 from spinlog.operators.costly import with_costly_columns
-from spinlog.operators.joins import lookup
+from spinlog.operators.joins import tiled_join
 from spinlog.operators.ranking import top_per_group
 from spinlog.plans.charts.songs import chart_order, standings
 from spinlog.plans.lineups import daily_lineups
@@ -73,7 +74,8 @@ def keep_placements(feed: DataFrame, store: TableStore, catalog: DataFrame) -> D
     def merge(change: Transaction, batch: DataFrame) -> None:
         seen = batch.groupBy(*identity).agg(F.min("timestp").alias("first_seen"))
         sought = with_costly_columns(seen, {"track": F.lower("track_title"), "artist": F.lower("artist_name")})
-        change.append(_PLACEMENT_UPDATES, _first_placements(lookup(sought, codes, ["track", "artist"])))
+        songs = materialize(_first_placements(sought, of=["track", "artist"]))
+        change.append(_PLACEMENT_UPDATES, _first_placements(tiled_join(songs, codes, ["track", "artist"])))
         change.consolidate(_PLACEMENT_UPDATES, _first_placements)
 
     return into_store(feed.where(is_usable()).select(*identity, "timestp"), store, "isrc_placements", merge)
@@ -88,8 +90,10 @@ def keep_daily_charts(feed: DataFrame, store: TableStore, size: int = 10) -> Dat
     """Keep ``DAILY_CHARTS``, each day's videos that are in the most playlists. A late row revises its own day."""
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        days = change.merge(_LINEUPS, daily_lineups(batch), _best_positions)
-        revised = top_per_group(standings(change.read(_LINEUPS, days), "day", "video_id"), ["day"], chart_order(), size)
+        days = change.append(_LINEUPS, daily_lineups(batch))
+        change.consolidate(_LINEUPS, _best_positions)
+        videos = standings(_best_positions(change.read(_LINEUPS, days)), "day", "video_id")
+        revised = top_per_group(videos, ["day"], chart_order(), size)
         change.replace(DAILY_CHARTS, change.read(DAILY_CHARTS).where(~F.col("day").isin(days)).unionByName(revised))
 
     return into_store(feed.select("playlist_id", "video_id", "timestp", "position"), store, "daily_charts", merge)
@@ -104,9 +108,9 @@ def _newest_positions(updates: DataFrame) -> DataFrame:
     )
 
 
-def _first_placements(updates: DataFrame) -> DataFrame:
-    first = updates.groupBy("playlist_id", "isrc").agg(F.min(F.struct("first_seen", "video_id")).alias("first"))
-    return first.select("playlist_id", "isrc", "first.*")
+def _first_placements(updates: DataFrame, of: Sequence[str] = ("isrc",)) -> DataFrame:
+    first = updates.groupBy("playlist_id", *of).agg(F.min(F.struct("first_seen", "video_id")).alias("first"))
+    return first.select("playlist_id", *of, "first.*")
 
 
 def _best_positions(lineups: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ PLAYLIST_IDS = [None, "", "p", "p ", "P", "é", "é", "🎶", "￮", "a,b", 'q"
 VIDEO_IDS = [None, "", "v", "V", " v", "w\nx", "🎵", "￮", *[f"v{number}" for number in range(14)]]
 TEXTS = [
     *[None, "", " ", "NA", "a", "A", " a ", "#1", "🎶", "\t"],
-    *['say "hi", ok', "two\nlines", "cr\r\nlf", "back\\", "\\N"],
+    *['say "hi", ok', "two\nlines", "cr\r\nlf", "back\\", "\\N", '"\0,\0'],
 ]
 TITLES = [
     *[None, "", " ", "()", "%", "_", "__", "%%_", "\\", "\\%", "\\\\", "a", "ab", "ba", "x" * 3000, "x" * 2999 + "y"],

@@ -31,6 +31,7 @@ FEED = [
     ("VelaNoorani", "Unreleased"),
     ("Vella Norani", "Harbour 2 (Live)"),
     ("Vela Noorani & Mira Sokolova feat. Salt & Cedar", "Together"),
+    ("Salt & Cedar & Hikari Mori", "Duet"),
     ("Мира Соколова", "Другая"),
     ("Jon Ashgrove", "Block 1"),
     *[("森光", f"Lantern {number}") for number in range(3)],
@@ -73,9 +74,15 @@ def test_a_similar_name_or_the_same_songs_alone_are_not_enough(resolved, one, ot
     assert identities(resolved, one).isdisjoint(identities(resolved, other))
 
 
-def test_joint_credits_are_split_but_a_duo_stays_whole(resolved):
-    members = sorted((row.member_no, row.member, {row.identity_id}) for row in resolved if "feat." in row.credit)
-    names = ["Vela Noorani", "Mira Sokolova", "Salt & Cedar"]
+@pytest.mark.parametrize(
+    "credit, names",
+    [
+        ("Vela Noorani & Mira Sokolova feat. Salt & Cedar", ["Vela Noorani", "Mira Sokolova", "Salt & Cedar"]),
+        ("Salt & Cedar & Hikari Mori", ["Salt & Cedar", "Hikari Mori"]),
+    ],
+)
+def test_joint_credits_are_split_but_a_duo_stays_whole(resolved, credit, names):
+    members = sorted((row.member_no, row.member, {row.identity_id}) for row in resolved if row.credit == credit)
     assert members == [(number, name, identities(resolved, name)) for number, name in enumerate(names, 1)]
 
 

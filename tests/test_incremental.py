@@ -7,7 +7,13 @@ import pytest
 from spinlog.cli import main
 from spinlog.model import DIMENSIONS, ITEM_METADATA, LOGS, MEDIA_ITEMS, PLAYLISTS, PLAYS, POSITIONS, TABLES
 from spinlog.plans.ingest import incremental
-from spinlog.plans.ingest.incremental import backfill, merge_batch, merge_playlist_range, stored_log
+from spinlog.plans.ingest.incremental import (
+    backfill,
+    merge_batch,
+    merge_playlist_range,
+    merge_weekly_deliveries,
+    stored_log,
+)
 from spinlog.plans.ingest.logs import append_changes, appended_table, natural_log
 from spinlog.session import in_parallel
 from spinlog.sources.dataset import read_feed
@@ -64,6 +70,13 @@ def test_a_stop_in_mid_batch_shows_nothing_and_the_batch_can_be_run_again(spark,
     assert logged(store) == [(at(1), 1)]
 
 
+def test_weekly_deliveries_resume_with_the_last_merged_week(spark, store):
+    seen = [(at(1), 1), (at(4), 2), (at(5), 3), (at(11), 4)]
+    merge_weekly_deliveries(store, plays(spark, *seen[:2]), [PLAYS])
+    assert list(merge_weekly_deliveries(store, plays(spark, *seen), [PLAYS])) == [date(2024, 3, 4), date(2024, 3, 11)]
+    assert logged(store) == seen
+
+
 def test_shards_that_run_at_once_share_one_id_per_video(spark, store):
     feed = feed_of(spark, [observation(at(day), playlist_id=name, title=name) for day, name in enumerate("aza", 1)])
     ranges = [(None, "m"), ("m", None)]

@@ -13,6 +13,7 @@ from spinlog.operators.constraints import ConstraintViolation, require_loadable
 from spinlog.plans.ingest.crawls import RECORDS, ingest, split_dead_letters
 from spinlog.plans.ingest.normalize import convert, normalize
 from spinlog.plans.ingest.publish import load_catalog, publish, rejects_table
+from spinlog.session import CHECKPOINT_SETTING
 from spinlog.sources.crawl_files import DEAD_LETTERS, dead_letters, parse_crawl_files, read_crawl_files
 from spinlog.sources.csv_tables import read_catalog_csv, read_csv, read_export, write_csv, write_export
 from spinlog.sources.database import LakeDatabase, connect, create_statement, jdbc_address, scratch_database
@@ -218,6 +219,22 @@ def test_command_line_from_crawl_files_to_matches(spark, inbox, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "matches"))) == bag([("éla_", "Élan", "НОЧЬ 2", None, "Ночь %")])
 
 
+def test_command_line_step_by_step_without_a_server(spark, inbox, tmp_path):
+    feed, export, catalog, matches = (str(tmp_path / name) for name in ("feed", "export", "catalog.csv", "matches"))
+    (tmp_path / "catalog.csv").write_text("track,artist,isrc\nночь 3,%,X\n", encoding="utf-8")
+    main(["parse", inbox, "--output", feed])
+    main(["convert", feed, export, "--granularity", "week"])
+    main(["publish", export, f"parquet:{tmp_path}/lake", str(tmp_path / "rejects")])
+    main(["match-files", export, catalog, "--output", matches])
+    assert connect(spark, f"parquet:{tmp_path}/lake").read(model.POSITIONS).count() == 3
+    assert bag(spark.read.parquet(matches)) == bag([("%", "Élan", "ночь 3", None, "Ночь %")])
+
+
+def test_a_cluster_gets_a_trial_database_that_its_executors_can_reach(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert scratch_database(spark).folder.startswith(spark.conf.get(CHECKPOINT_SETTING))
+
+
 def test_command_line_lists_and_runs_named_queries(spark, folders, capsys):
     main(["list"])
     assert "check_source_domain" in capsys.readouterr().out

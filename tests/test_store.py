@@ -7,7 +7,6 @@ import pytest
 
 from spinlog.model import PLAYLISTS, PLAYS
 from spinlog.session import CHECKPOINT_SETTING, materialize, scratch_path
-from spinlog.sources import store as store_module
 from spinlog.sources.store import WriteConflict
 from tests.support import at, bag, frame
 
@@ -38,12 +37,11 @@ def test_the_slower_of_two_writers_loses(spark, store):
 
 
 @pytest.mark.parametrize("table, row", [(PLAYLISTS, (1, "YOUTUBE", "p")), (PLAYS, (1, at(1), 5))])
-def test_many_appends_are_consolidated_and_the_old_folders_listed(spark, store, monkeypatch, table, row):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+def test_many_appends_are_consolidated_and_the_old_folders_listed(spark, store, table, row):
     for _ in range(3):
         with store.transaction() as change:
             change.append(table, frame(spark, table, [row]))
-            change.consolidate(table)
+            change.consolidate(table, max_folders=2)
     assert bag(store.read(table)) == bag([row] * 3)
     assert len(store.snapshot().folders_of(table)) == 1
     assert [Path(path).exists() for path in store.superseded_paths()] == [True] * 3

@@ -12,11 +12,11 @@ from spinlog.model import PLAYLIST_METADATA, PLAYLISTS, PLAYS, POSITIONS
 from spinlog.plans.ingest.incremental import stored_log
 from spinlog.queries import named_queries, sql_definition
 from spinlog.sources.crawl_files import DEAD_LETTERS
-from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED, read_catalog, table_path
+from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED, read_catalog, read_feed, table_path
 from spinlog.sources.files import Folder
 from spinlog.streaming import ingest, monitoring, serving
 from spinlog.streaming.replay import replay
-from spinlog.streaming.sink import run_until_caught_up
+from spinlog.streaming.sink import into_store, run_until_caught_up
 from tests.support import arrow_table, assert_same_table, at, bag, observation, run_sql
 
 # Each named query's job, and how its result is read from the store.
@@ -99,8 +99,28 @@ def test_later_rows_withdraw_an_alert(store, deliver):
     assert store.read(monitoring.ALERTS).isEmpty()
 
 
-def test_a_replay_has_several_batches(spark, folders):
-    assert replay(spark, folders["small"], PLAYLIST_FEED, serving.keep_current_positions).version >= 3
+def replayed_batches(spark, data_dir):
+    """The times of arrival in each batch of a replay."""
+    batches = []
+
+    def job(feed, store):
+        return into_store(feed, store, "noting", lambda _, rows: batches.append(sorted(rows.collect())))
+
+    replay(spark, data_dir, PLAYLIST_FEED, job, ["received_at"])
+    return batches
+
+
+def test_one_file_is_replayed_in_several_batches_in_order_of_arrival(spark, folders):
+    batches = replayed_batches(spark, folders["awkward"])
+    assert len(batches) == 3
+    assert sum(batches, []) == sorted(read_feed(spark, folders["awkward"]).select("received_at").collect())
+
+
+def test_a_table_of_many_files_is_replayed_whole(spark, folders, tmp_path):
+    feed = read_feed(spark, folders["awkward"])
+    feed.repartition(8).write.parquet(table_path(str(tmp_path), PLAYLIST_FEED))
+    batches = replayed_batches(spark, str(tmp_path))
+    assert len(batches) == 3 and bag(sum(batches, [])) == bag(feed.select("received_at"))
 
 
 def test_command_line_watches_a_folder_and_keeps_ids(spark, store, tmp_path):
