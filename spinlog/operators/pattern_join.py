@@ -30,10 +30,9 @@ def matching_pairs(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     Each input has one column. Nulls match nothing.
     """
     texts = texts.dropna().select(F.lower(texts[0]).alias("text"))
-    plain, wild = (
-        patterns.where(has_wildcard(patterns[0]) == is_wild).select(F.lower(patterns[0]).alias("pattern")).distinct()
-        for is_wild in (False, True)
-    )
+    is_wild, pattern = has_wildcard(patterns[0]), F.lower(patterns[0]).alias("pattern")
+    plain = patterns.where(~is_wild).select(pattern).distinct()
+    wild = patterns.where(is_wild).select(pattern).distinct()
     texts, plain, offers = materialize_all(
         spread(texts.distinct(), "text"), plain.withColumn("text", unescaped("pattern")), _possible_anchors(wild)
     )

@@ -29,8 +29,8 @@ def number_rows(
     offsets = binned.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias("_offset"))
     if not groups and not order:
         offsets = F.broadcast(offsets)  # At most 2 ** BIN_BITS rows.
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy(identity))
-    return binned.join(offsets, cell).select(*rows.columns, (F.col("_offset") + place).alias(name))
+    placed = binned.withColumn("_place", F.row_number().over(Window.partitionBy(*cell).orderBy(identity)))
+    return placed.join(offsets, cell).select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

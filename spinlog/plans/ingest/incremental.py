@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable
@@ -34,7 +34,7 @@ from spinlog.sources.store import Snapshot, TableStore, Transaction, WriteConfli
 
 MERGE_ATTEMPTS = 10
 WEEKS_BETWEEN_OPENINGS = 4
-RANGE_SAMPLE = 10_000
+DRAWS_PER_RANGE = 250
 SHARDS = 4
 MISSED_WEEK = (date(2024, 2, 26), date(2024, 3, 4))
 
@@ -74,10 +74,14 @@ def merge_weekly_deliveries(store: TableStore, feed: DataFrame, logs: Sequence[L
 
 
 def playlist_ranges(feed: DataFrame, count: int) -> list[tuple[str | None, str | None]]:
-    """Cut all playlist ids into ranges with about equally many rows. ``None`` is an open end."""
-    drawn = feed.where(is_usable()).orderBy(F.xxhash64(*REQUIRED_FEED_FIELDS)).select("playlist_id").limit(RANGE_SAMPLE)
-    ids = sorted(playlist for (playlist,) in drawn.collect()) or [""]
-    return list(pairwise([None, *[ids[len(ids) * cut // count] for cut in range(1, count)], None]))
+    """Cut the space of playlist ids into ranges with about equally many rows. ``None`` is an open end.
+
+    Only the cuts come from a sample. Every id, in the sample or not, lies in exactly one range.
+    """
+    drawn = feed.where(is_usable()).orderBy(F.xxhash64(*REQUIRED_FEED_FIELDS)).limit(DRAWS_PER_RANGE * count)
+    ranges = drawn.withColumn("range", F.ntile(count).over(Window.orderBy("playlist_id"))).groupBy("range")
+    firsts = sorted(first for _, first in ranges.agg(F.min("playlist_id")).collect())
+    return list(pairwise([None, *firsts[1:], None]))
 
 
 def merge_playlist_range(

@@ -26,25 +26,10 @@ def match_catalog(tables: Mapping[Table, DataFrame]) -> DataFrame:
     The titles are patterns for the track, and the catalog's artist is a pattern for the name. The video's own artist
     plays no part. Repeated rows multiply the result; they are matched once and written out at the end.
     """
-    known_items = tables[MEDIA_ITEMS].select(F.col("id").alias("media_item_id"))
-    versions = lookup(tables[ITEM_METADATA], known_items, ["media_item_id"], "left_semi")
-    titles = counted(versions.select("secondary_title", "primary_title"), "versions").withColumn("pattern", _titles())
-    entries = counted(tables[ISRC_LOOKUP].select("track", "artist"), "entries")
-    names = counted(tables[ARTISTS].select("name"), "namesakes")
-
-    def by_track() -> DataFrame:
-        pairs = matching_pairs(tables[ISRC_LOOKUP].select("track"), tables[ITEM_METADATA].select(_titles()))
-        return tiled_join(titles, pairs, ["pattern"]).drop("pattern").distinct()
-
-    def by_artist() -> DataFrame:
-        pairs = matching_pairs(tables[ARTISTS].select("name"), tables[ISRC_LOOKUP].select("artist"))
-        known = lookup(pairs, names.withColumn("text", F.lower("name")), ["text"]).drop("text")
-        credited = entries.withColumns({"pattern": F.lower("artist"), "text": F.lower("track")})
-        return tiled_join(credited, known, ["pattern"]).drop("pattern")
-
-    halves = in_parallel(entries.sparkSession, lambda half: materialize(half()), (by_track, by_artist))
+    spark, halves = tables[ISRC_LOOKUP].sparkSession, (_titles_by_track, _known_entries_by_track)
+    titles, entries = in_parallel(spark, lambda half: materialize(half(tables)), halves).values()
     copies = (F.col("versions") * F.col("entries") * F.col("namesakes")).alias("copies")
-    matched = tiled_join(halves[by_track], halves[by_artist], ["text"])
+    matched = tiled_join(titles, entries, ["text"])
     return repeated(matched.select("artist", "name", "track", "secondary_title", "primary_title", copies))
 
 
@@ -62,20 +47,24 @@ def match_files(spark: SparkSession, export_folder: str, catalog_file: str) -> D
 
 
 def title_candidates(versions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How many catalog rows, codes and artists each video's titles match. Videos without a match are left out."""
-    patterns = versions.select("media_item_id", _titles()).distinct().toDF("set_id", "member")
-    pairs = matching_pairs(catalog.select("track"), versions.select(_titles())).toDF("member", "text")
+    """How many catalog rows, codes and artists each video's titles match. Videos without a match are left out.
 
-    counted_things = {"catalog_rows": "text", "isrc_count": "isrc", "artist_count": "artist"}
-    elements = [F.struct(F.lit(total).alias("total"), F.col(of).alias("value")) for total, of in counted_things.items()]
+    A video is a set of patterns, and a pattern reaches tracks, codes and artists. Each of those adds to one of the
+    three totals, once per video: a track its number of rows, and a code or an artist 1.
+    """
+    totals = {"catalog_rows": "text", "isrc_count": "isrc", "artist_count": "artist"}
+    things = [F.struct(F.lit(total).alias("total"), F.col(of).alias("value")) for total, of in totals.items()]
     entries = catalog.withColumn("text", F.lower("track"))
-    offered = entries.select("text", F.explode(F.array(*elements)).alias("element"))
+    elements = counted(entries.select("text", F.explode(F.array(*things)).alias("element")))
     weight = F.when(F.col("element.total") == "catalog_rows", F.col("copies")).otherwise(1)
-    weighted = counted(offered.where(F.isnotnull("element.value"))).withColumns(
-        {total: F.when(F.col("element.total") == total, weight).otherwise(0) for total in counted_things}
+    weighted = elements.where(F.isnotnull("element.value")).withColumns(
+        {total: F.when(F.col("element.total") == total, weight).otherwise(0) for total in totals}
     )
-    contents = materialize(lookup(weighted, pairs, ["text"]).select("member", "element", *counted_things).distinct())
-    return union_totals(patterns, contents, list(counted_things)).withColumnRenamed("set_id", "media_item_id")
+
+    pairs = matching_pairs(catalog.select("track"), versions.select(_titles())).toDF("member", "text")
+    reached = materialize(lookup(weighted, pairs, ["text"]).select("member", "element", *totals).distinct())
+    patterns = versions.select("media_item_id", _titles()).distinct().toDF("set_id", "member")
+    return union_totals(patterns, reached, list(totals)).withColumnRenamed("set_id", "media_item_id")
 
 
 def known_artists(artists: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -88,6 +77,24 @@ def known_artists(artists: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(named, totals, ["text"], "left").drop("text").fillna(0)
 
 
+def _titles_by_track(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each distinct pair of titles, its number of ``versions``, and each lower-case track ``text`` that it matches."""
+    known_items = tables[MEDIA_ITEMS].select(F.col("id").alias("media_item_id"))
+    versions = lookup(tables[ITEM_METADATA], known_items, ["media_item_id"], "left_semi")
+    titles = counted(versions.select("secondary_title", "primary_title"), "versions").withColumn("pattern", _titles())
+    pairs = matching_pairs(tables[ISRC_LOOKUP].select("track"), tables[ITEM_METADATA].select(_titles()))
+    return tiled_join(titles, pairs, ["pattern"]).drop("pattern").distinct()
+
+
+def _known_entries_by_track(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each distinct catalog entry with each name that its artist matches, counted in ``entries`` and ``namesakes``."""
+    names = counted(tables[ARTISTS].select("name"), "namesakes").withColumn("text", F.lower("name"))
+    pairs = matching_pairs(tables[ARTISTS].select("name"), tables[ISRC_LOOKUP].select("artist"))
+    entries = counted(tables[ISRC_LOOKUP].select("track", "artist"), "entries").withColumn("pattern", F.lower("artist"))
+    known = tiled_join(entries, lookup(pairs, names, ["text"]).drop("text"), ["pattern"])
+    return known.drop("pattern").withColumn("text", F.lower("track"))
+
+
 def _titles() -> Column:
     return F.explode(F.array_distinct(F.array(F.lower("primary_title"), F.lower("secondary_title"))))
 

@@ -38,8 +38,9 @@ def score_pairs(pairs: DataFrame, model_path: str) -> DataFrame:
     """
     featured = _with_features(pairs).withColumn("features", array_to_vector(F.col("features")))
     scored = LogisticRegressionModel.read().session(pairs.sparkSession).load(model_path).transform(featured)
-    chances = scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("score"))
-    return chances.withColumn("predicted", F.col("score") >= 0.5)
+    # Later digits depend on the order in which tasks finished during training.
+    score = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return scored.select(*pairs.columns, score.alias("score"), (score >= 0.5).alias("predicted"))
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:

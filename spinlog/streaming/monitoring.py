@@ -82,7 +82,8 @@ def join_crawls(pieces: DataFrame, gap: timedelta) -> DataFrame:
 def keep_alerts(feed: DataFrame, store: TableStore, tolerated_percent: int = 2) -> DataStreamWriter:
     """Keep ``ALERTS``: the two-hour windows of arrival, one starting every hour, with too many unusable rows.
 
-    The state is one row of counts per hour, so windows stay open and a late row can raise or withdraw an alert.
+    The state is one row of counts per hour, so windows stay open and a late row can raise or withdraw an alert. Spark
+    opens a state store for each shuffle partition, so start this job in a session that has few.
     """
     windows = feed.groupBy(F.window("received_at", "2 hours", "1 hour")).agg(
         F.count("*").alias("row_count"),

@@ -13,7 +13,7 @@ from spinlog.functions.feed import is_usable
 from spinlog.functions.isrc import is_well_formed, isrc_code
 from spinlog.model import Table
 from spinlog.operators.costly import with_costly_columns
-from spinlog.operators.joins import tiled_join
+from spinlog.operators.joins import lookup, tiled_join
 from spinlog.operators.ranking import top_per_group
 from spinlog.plans.charts.songs import chart_order, standings
 from spinlog.plans.lineups import daily_lineups
@@ -23,6 +23,9 @@ from spinlog.sources.store import Snapshot, TableStore, Transaction
 from spinlog.streaming.replay import replay_feed
 from spinlog.streaming.sink import into_store
 
+# A song with more codes than this multiplies its playlists too much for a plain lookup.
+FEW_CODES = 100
+
 DAILY_CHARTS = Table(
     "daily_charts",
     {"day": "date", "rank": "int", "video_id": "string", "playlists": "bigint", "best_position": "int"},
@@ -69,13 +72,13 @@ def keep_placements(feed: DataFrame, store: TableStore, catalog: DataFrame) -> D
     forms = {"track": F.lower("track"), "artist": F.lower("artist"), "isrc": isrc_code("isrc")}
     entries = with_costly_columns(catalog, forms).select(*forms)
     codes = materialize(entries.where(is_well_formed("isrc")).dropna().distinct())
-    identity = ["playlist_id", "video_id", "track_title", "artist_name"]
+    song, identity = ["track", "artist"], ["playlist_id", "video_id", "track_title", "artist_name"]
+    join = lookup if codes.groupBy(*song).count().where(F.col("count") > FEW_CODES).isEmpty() else tiled_join
 
     def merge(change: Transaction, batch: DataFrame) -> None:
         seen = batch.groupBy(*identity).agg(F.min("timestp").alias("first_seen"))
         sought = with_costly_columns(seen, {"track": F.lower("track_title"), "artist": F.lower("artist_name")})
-        songs = materialize(_first_placements(sought, of=["track", "artist"]))
-        change.append(_PLACEMENT_UPDATES, _first_placements(tiled_join(songs, codes, ["track", "artist"])))
+        change.append(_PLACEMENT_UPDATES, _first_placements(join(_first_placements(sought, of=song), codes, song)))
         change.consolidate(_PLACEMENT_UPDATES, _first_placements)
 
     return into_store(feed.where(is_usable()).select(*identity, "timestp"), store, "isrc_placements", merge)
