@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.operators.bags import counted
 from spinlog.operators.costly import spread
 from spinlog.operators.joins import lookup, tiled_join, with_group_totals
 from spinlog.operators.ranking import top_per_group
@@ -66,15 +67,29 @@ def _with_long_groups(pairs: DataFrame, members: DataFrame, limit: int, min_shar
 
 
 def _overlapping_kinds(groups_of_kind: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of kinds with enough long groups in common. They meet without the help of either's longest groups."""
+    """Pairs of kinds with at least ``min_shared`` long groups in common.
+
+    Such kinds still meet if each skips its ``min_shared - 1`` longest groups, which are the ones that would pair up
+    the most. The skipped groups are looked up afterwards, for the pairs that met.
+    """
     longest = top_per_group(groups_of_kind, ["set_id"], [F.desc("size"), "member"], min_shared - 1)
-    others = groups_of_kind.join(longest, ["set_id", "member"], "left_anti").select("member", "set_id")
-    met = tiled_join(others.toDF("member", "kind"), others.toDF("member", "other_kind"), ["member"])
-    distinct = materialize(met.select("kind", "other_kind").distinct())
-    return _with_long_shared(distinct, groups_of_kind).where(F.col("long_shared") >= min_shared)
+    skips = longest.groupBy("set_id").agg(F.sort_array(F.collect_list("member")).alias("skipped"))
+    kept = lookup(groups_of_kind.join(longest, ["set_id", "member"], "left_anti"), skips, ["set_id"], "left")
+    kept = materialize(kept.select("member", F.col("set_id").alias("kind"), "skipped"))
+    met = tiled_join(kept, kept.toDF("member", "other_kind", "other_skipped"), ["member"])
+    counts = counted(met.where(F.col("kind") <= F.col("other_kind")).drop("member"), "met_in")
+
+    unsure = F.when(F.array_contains("skipped", F.col("member")), F.col("other_kind")).otherwise(F.col("kind"))
+    asked = counts.withColumn("member", F.explode_outer(F.array_union("skipped", "other_skipped")))
+    answered = lookup(asked.withColumn("set_id", unsure), groups_of_kind, ["set_id", "member"], "left")
+    shared = (F.col("met_in") + F.count("size")).alias("long_shared")
+    totals = answered.groupBy("kind", "other_kind", "met_in").agg(shared).where(F.col("long_shared") >= min_shared)
+    both_ways = "stack(2, kind, other_kind, other_kind, kind) as (kind, other_kind)"
+    return totals.selectExpr(both_ways, "long_shared").distinct()
 
 
 def _with_long_shared(rows: DataFrame, groups_of_kind: DataFrame) -> DataFrame:
+    """Add the number of long groups that ``kind`` and ``other_kind`` share, worked out once per pair of kinds."""
     both = F.col("kind").isNotNull() & F.col("other_kind").isNotNull()
     keyed = rows.withColumns(
         {"small": F.when(both, F.least("kind", "other_kind")), "large": F.greatest("kind", "other_kind")}

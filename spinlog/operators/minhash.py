@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from spinlog.operators.costly import spread, with_costly_columns
 from spinlog.operators.joins import tiled_join
 from spinlog.session import materialize
 
-# A signature is worked out in a few parts, because the code generated for one very wide aggregate runs slowly.
-PARTS = 3
+# How alike two unrelated texts may be by chance.
+CHANCE_SIMILARITY = 0.1
+
+# A signature is worked out in parts, because the code generated for one very wide aggregate runs slowly.
 HASHES_PER_PART = 30
 
 
-def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.96) -> DataFrame:
+def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.98) -> DataFrame:
     """Pairs of different texts, one from each one-column frame, with an exact ``similarity`` of at least ``threshold``.
 
     Texts meet when a band of their MinHash signatures agrees. A pair right at the threshold is found with probability
@@ -23,9 +27,10 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: f
     """
     (left_name,), (right_name,) = left.columns, right.columns
     sides = left.toDF("text").withColumn("is_left", F.lit(True)).union(right.select("*", F.lit(False)))
+    bands, width = band_shape(threshold, recall, sides.count())
     texts = spread(sides.distinct(), "text").groupBy("text")
     flagged = texts.agg(F.max("is_left").alias("is_left"), (~F.min("is_left")).alias("is_right"))
-    signed = materialize(_with_bands(flagged, *band_shape(threshold, recall)))
+    signed = materialize(_with_bands(flagged, bands, width))
 
     def buckets(flag: str, name: str) -> DataFrame:
         return signed.where(flag).select(F.col("text").alias(name), F.explode("bands").alias("band"))
@@ -33,23 +38,28 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: f
     met = tiled_join(buckets("is_left", left_name), buckets("is_right", right_name), ["band"])
     candidates = spread(met.where(F.col(left_name) != F.col(right_name)).drop("band"), left_name, right_name).distinct()
     sets = with_costly_columns(candidates, {"one": trigrams(left_name), "other": trigrams(right_name)})
-    measured = sets.select(left_name, right_name, jaccard("one", "other").alias("similarity"))
-    return measured.where(F.col("similarity") >= threshold)
+    measured = with_costly_columns(sets, {"similarity": jaccard("one", "other")})
+    return measured.where(F.col("similarity") >= threshold).select(left_name, right_name, "similarity")
 
 
-def band_shape(threshold: float, recall: float) -> tuple[int, int]:
-    """The bands in each part and the hashes in each band. The wider the bands, the fewer unlike texts meet."""
-    for width in range(HASHES_PER_PART, 0, -1):
-        bands = HASHES_PER_PART // width
-        if 1 - (1 - threshold**width) ** (bands * PARTS) >= recall:
-            return bands, width
-    raise ValueError(f"a recall of {recall} is out of reach at a threshold of {threshold}")
+def band_shape(threshold: float, recall: float, texts: int) -> tuple[int, int]:
+    """The number of bands and of hashes in each.
+
+    Bands widen with the number of texts, so that a text meets about one unrelated other per band however many there
+    are. More bands then make up for the recall.
+    """
+    if not (CHANCE_SIMILARITY < threshold < 1 and 0 < recall < 1):
+        raise ValueError(f"a recall of {recall} is out of reach at a threshold of {threshold}")
+    width = math.ceil(math.log(max(texts, 2), 1 / CHANCE_SIMILARITY))
+    return math.ceil(math.log(1 - recall, 1 - threshold**width)), width
 
 
 def _with_bands(texts: DataFrame, bands: int, width: int) -> DataFrame:
+    """A few rows per text, which together hold at least so many ``bands``."""
+    per_part = HASHES_PER_PART // width
     sets = with_costly_columns(texts, {"grams": trigrams("text")})
-    parts = sets.withColumn("part", F.explode(F.lit(list(range(PARTS)))))
+    parts = sets.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_part)))))
     grams = parts.withColumn("gram", F.explode("grams")).withColumn("gram", F.xxhash64("part", "gram"))
-    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * width)]
-    hashes = [f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands)]
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(per_part * width)]
+    hashes = [f"xxhash64({', '.join(minima[band::per_part])})" for band in range(per_part)]
     return grams.groupBy(*texts.columns, "part").agg(F.expr(f"array({', '.join(hashes)})").alias("bands"))

@@ -71,8 +71,11 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     columns = ["small", "large", "small_size", "large_size", "shared"]
     unequal = measured.where(_reaches(F.col("shared"), ratio)).select(*columns)
     equal = heads.where(F.col("twins") > 1).select("head", "head", *["kind.size"] * 3)
-    pairs = materialize(unequal.union(equal))
+    return _for_all_twins(materialize(unequal.union(equal)), twins)
 
+
+def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    """Turn pairs of heads into the ordered pairs of all the equal sets that they stand for."""
     with_small = lookup(twins.select(F.col("head").alias("small"), F.col("set_id").alias("one")), pairs, ["small"])
     both = tiled_join(with_small, twins.select(F.col("head").alias("large"), F.col("set_id").alias("two")), ["large"])
     ends = [
@@ -87,7 +90,11 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(members: DataFrame, sizes: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs of different sets that share a rare member and can still reach the ratio."""
+    """Pairs of different sets that share a rare member and can still reach the ratio.
+
+    Every set lists its members in one order, rarest first. The first member that two similar sets share must leave
+    room after it for the rest of their overlap, so only that prefix of each set is joined.
+    """
     rated = with_group_totals(lookup(members, sizes, ["set_id"]), ["member"], F.count("*").alias("holders"))
     ordered = number_rows(rated, "place", identity="member", groups=["set_id"], order=["holders"])
     remaining = ordered.withColumn("rest", F.col("size") - F.col("place"))
@@ -99,11 +106,13 @@ def _candidates(members: DataFrame, sizes: DataFrame, ratio: Fraction) -> DataFr
         return rows.select("member", "set_id", "size", "rest").toDF("member", name, f"{name}_size", f"{name}_rest")
 
     prefixes = materialize(remaining.where(leaves_room(ratio) & (F.col("holders") > 1)))
+    # The smaller set of a pair has to share a greater part of itself.
     short_prefixes = prefixes.where(leaves_room(2 * ratio / (1 + ratio)))
     met = tiled_join(side(short_prefixes, "small"), side(prefixes, "large"), ["member"])
     small, large = F.col("small_size"), F.col("large_size")
     in_order = (small < large) | ((small == large) & (F.col("small") < F.col("large")))
     comparable = met.where(in_order & (small * ratio.denominator >= large * ratio.numerator))
+    # Whatever else the two share comes after the last member that they met in.
     at_most = F.count("*") + F.least(F.min("small_rest"), F.min("large_rest"))
     bounded = comparable.groupBy("small", "large", "small_size", "large_size").agg(at_most.alias("at_most"))
     return bounded.where(_reaches(F.col("at_most"), ratio)).drop("at_most")

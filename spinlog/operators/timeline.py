@@ -67,10 +67,9 @@ def as_of_join(
     ``probes_per_window`` rows is dealt over several windows, each of which gets that hour's log rows.
     """
     hour = [*keys, "_hour"]
-    for key in keys:
-        log = log.where(F.isnotnull(key))
-    entries = log.where(F.isnotnull(TIME)).groupBy(*keys, F.col(TIME).alias(at))
-    entries = entries.agg(F.max(F.struct(TIME, *values)).alias("_entry"))
+    for column in (*keys, TIME):
+        log = log.where(F.isnotnull(column))
+    entries = log.groupBy(*keys, F.col(TIME).alias(at)).agg(F.max(F.struct(TIME, *values)).alias("_entry"))
     events = union_all([rows, entries]).withColumn("_hour", period_start(at, "hour"))
     is_probe = F.col("_entry").isNull()
 

@@ -22,6 +22,7 @@ def reach_chart(feed: DataFrame, size: int = 100) -> DataFrame:
     credited = seen.where(F.isnotnull("artist_name")).groupBy("artist_name", "playlist_id", "video_id")
     current = lookup(credited.agg(F.max("day").alias("day")), playlists, ["playlist_id", "day"])
 
+    # One row per artist and playlist, with its plays, and one per artist and video.
     per_playlist, per_video = ["artist_name", "playlist_id", "plays"], ["artist_name", "video_id"]
     once = current.groupingSets([per_playlist, per_video], *per_playlist, "video_id").count()
     artists = once.groupBy("artist_name").agg(

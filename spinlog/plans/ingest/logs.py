@@ -85,6 +85,7 @@ def append_changes(store: TableStore, feed: DataFrame, log: Log) -> DataFrame:
         state = latest(by_id, keys, values).withColumn("is_stored", F.lit(True))
         daily = latest_per_period(loggable(feed), keys, values).withColumn("is_stored", F.lit(False))
 
+        # The stored state heads each key's history, so that the first new day is compared with it.
         stored_day = F.max(F.when(F.col("is_stored"), F.to_date(TIME))).over(Window.partitionBy(*keys))
         history = state.unionByName(daily).withColumn("is_past", (F.to_date(TIME) <= stored_day).eqNullSafe(True))
         continued = changes(history.where(F.col("is_stored") | ~F.col("is_past")), keys, values, keep_previous=True)

@@ -46,6 +46,7 @@ def assign_closest(versions: DataFrame, artists: DataFrame, catalog: DataFrame,
     items, tracks = materialize_all(
         _normalized_items(versions, artists).drop("display"), coded.agg(F.min(F.struct("isrc", "track")).alias("entry"))
     )
+    # Nothing is closer than an equal title, so only the others go through the costlier search.
     exact = tracks.withColumns({"title": F.col("found"), "distance": F.lit(0)})
     sought = items.select("artist", "title").dropna().distinct()
     titles = materialize(sought.join(exact, ["artist", "title"], "left_anti"))

@@ -1,4 +1,4 @@
-"""Find catalog tracks by title alone, as candidates for a person to judge."""
+"""Find catalog tracks by title alone, as candidates for a person to confirm."""
 
 from __future__ import annotations
 

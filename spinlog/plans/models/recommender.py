@@ -29,6 +29,7 @@ POPULARITY_SHARE = 0.5
 def recommend(graph: PlaylistGraph, size: int = 10, walks_per_edge: int = 32) -> DataFrame:
     """For each playlist, the ``size`` best videos that it has not held, or all of them if there are fewer."""
     edges, videos = graph.edges.drop("views"), graph.videos.withColumn("rarity", -F.col("video_degree"))
+    # Numbering each node's neighbours turns "pick a neighbour" into an equi-join on the node and a slot.
     holders, contents, popular = materialize_all(
         number_rows(edges, "slot", identity="playlist", groups=["video"]),
         number_rows(edges, "slot", identity="video", groups=["playlist"]),

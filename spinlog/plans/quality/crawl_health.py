@@ -65,6 +65,8 @@ def short_crawls(feed: DataFrame) -> DataFrame:
     declared = F.max("last").over(crawl)["num_videos"]
     words = words.withColumns({"declared": declared, "next_base": F.lead("base").over(crawl.orderBy("base"))})
 
+    # Bit i of a word stands for position base + i + 1. A word's run of set bits from bit 0 ends at ``run_end``, and
+    # positions are unbroken for as long as each run ends exactly where the next word begins.
     bits, base = F.col("bits"), F.col("base")
     expected = F.least(F.greatest(F.col("declared") - base, F.lit(0)), F.lit(WORD_SIZE))
     run_end = base + F.bit_count(bits.bitwiseAND(F.bitwise_not(bits + 1)))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Not every file system refuses to rename onto an existing name. This keeps at least one process's threads apart.
+_RENAME_LOCK = threading.Lock()
+
 
 class Folder:
     """A path with the few file operations that DataFrame readers and writers lack."""
@@ -63,8 +67,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(self.path_of(name))
+        with _RENAME_LOCK:
+            if self._system.exists(target) or not self._system.rename(draft, target):
+                raise FileExistsError(self.path_of(name))
 
 
 def file_size(spark: SparkSession, uri: str) -> int:

@@ -8,7 +8,7 @@ import pytest
 
 from spinlog.operators.components import with_component
 from spinlog.operators.edit_distance import edit_distance_join, one_edit_links
-from spinlog.operators.minhash import band_shape, similar_texts
+from spinlog.operators.minhash import CHANCE_SIMILARITY, band_shape, similar_texts
 from spinlog.operators.pattern_join import matching_pairs
 from spinlog.plans.matching.by_similarity import approx_title_matches
 from tests.support import bag, frame, groups_of, linked_groups, normalize_text, sql_rows
@@ -101,7 +101,14 @@ def test_trigram_join_takes_whole_texts_and_skips_short_ones(spark):
 
 def test_unreachable_recall_is_refused():
     with pytest.raises(ValueError, match="out of reach"):
-        band_shape(threshold=0.001, recall=0.99)
+        band_shape(threshold=0.001, recall=0.99, texts=100)
+
+
+@pytest.mark.parametrize("texts", [0, 30_000, 2 * 10**9])
+def test_bands_keep_the_recall_and_chance_meetings_rare(texts):
+    bands, width = band_shape(threshold=0.7, recall=0.96, texts=texts)
+    assert 1 - (1 - 0.7**width) ** bands >= 0.96
+    assert texts * CHANCE_SIMILARITY**width <= 1
 
 
 @pytest.mark.parametrize("folder", ["medium", "awkward", "empty"])
