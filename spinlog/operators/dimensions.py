@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.model import YOUTUBE, Dimension
+from spinlog.operators.heavy_values import heavy_values
 from spinlog.operators.joins import lookup
 from spinlog.operators.ranking import number_rows
+from spinlog.session import in_parallel
+
+BROADCAST_BYTES = 64 * 2**20
+HOT_SHARE = 0.01
+_ROW_OVERHEAD_BYTES = 64
 
 
 def build_dimension(observed: DataFrame, dimension: Dimension, source: str = YOUTUBE) -> DataFrame:
@@ -37,18 +43,34 @@ def key_map(members: DataFrame, dimension: Dimension, source: str = YOUTUBE) ->
     return own.select(dimension.key_column, "id").toDF(dimension.natural_column, dimension.id_column)
 
 
-def resolve_keys(
-    rows: DataFrame, key_maps: Mapping[Dimension, DataFrame], hot_keys: Mapping[str, Sequence[str]] | None = None
+def resolve_keys(rows: DataFrame, key_maps: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Add the id of each natural key that the rows have. A null key gets a null id."""
+    for dimension, ids in key_maps.items():
+        if dimension.natural_column in rows.columns:
+            rows = lookup(rows, ids, [dimension.natural_column], "left")
+    return rows
+
+
+def resolve_raw_keys(
+    rows: DataFrame, key_maps: Mapping[Dimension, DataFrame], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Add the id of each natural key that the rows have. A null key gets a null id.
+    """``resolve_keys`` for unreduced observations, which are shuffled once at most.
 
-    ``hot_keys`` lists, by natural column, the values to salt in case their dimension is too large to broadcast.
+    A key map that measures no more than ``broadcast_bytes`` is broadcast. The others are resolved on the distinct
+    combinations of their keys, which are then joined to the rows with the hot ones salted.
     """
+
+    def size(dimension: Dimension) -> int:
+        row_bytes = F.octet_length(dimension.natural_column) + _ROW_OVERHEAD_BYTES
+        return key_maps[dimension].agg(F.sum(row_bytes)).first()[0] or 0
+
+    sizes = in_parallel(rows.sparkSession, size, key_maps)
+    large = {dimension: ids for dimension, ids in key_maps.items() if sizes[dimension] > broadcast_bytes}
+    if large:
+        rows = _resolve_combinations(rows, large)
     for dimension, ids in key_maps.items():
-        name = dimension.natural_column
-        if name in rows.columns:
-            hot = F.isnull(name) | F.col(name).isin(*hot_keys[name]) if name in (hot_keys or {}) else None
-            rows = lookup(rows, ids, [name], "left", hot)
+        if dimension not in large:
+            rows = rows.join(F.broadcast(ids), dimension.natural_column, "left")
     return rows
 
 
@@ -60,6 +82,16 @@ def with_natural_keys(rows: DataFrame, key_maps: Mapping[Dimension, DataFrame])
     return rows
 
 
+def _resolve_combinations(rows: DataFrame, key_maps: Mapping[Dimension, DataFrame]) -> DataFrame:
+    names = [dimension.natural_column for dimension in key_maps]
+    combination, digest = F.struct(*names), F.xxhash64("_keys")
+    ids = resolve_keys(rows.select(*names).distinct(), key_maps).withColumn("_keys", combination).drop(*names)
+    keyed = rows.withColumn("_keys", combination)
+    heavy = heavy_values(keyed.select(digest.alias("digest")), ["digest"], HOT_SHARE, error=HOT_SHARE / 2)
+    is_hot = digest.isin([row.value for row in heavy.collect()])
+    return lookup(keyed, ids, ["_keys"], "left", is_hot).drop("_keys")
+
+
 def _natural_keys(observed: DataFrame, dimension: Dimension) -> DataFrame:
     name = dimension.natural_column
     return observed.select(name).where(F.col(name).isNotNull()).distinct()

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from spinlog.model import ARTISTS, DIMENSIONS, MEDIA_ITEMS, PLAYLISTS, TIME, USERS, Dimension
 from spinlog.operators.bags import union_all
-from spinlog.operators.dimensions import build_dimension, ids_by_key, key_map, new_members, resolve_keys
-from spinlog.operators.heavy_values import heavy_values
+from spinlog.operators.dimensions import (
+    BROADCAST_BYTES,
+    build_dimension,
+    ids_by_key,
+    key_map,
+    new_members,
+    resolve_raw_keys,
+)
 from spinlog.plans.ingest.observations import observations
 from spinlog.session import in_parallel, materialize, scratch_path
 from spinlog.sources.dataset import read_feed, read_tables
 from spinlog.sources.store import TableStore, Transaction
 
-HOT_KEY_SHARE = 0.01
-
 
 def build_dimensions(feed: DataFrame) -> dict[Dimension, DataFrame]:
     """The four dimensions of a feed, stored so that every later step sees the same ids."""
@@ -40,18 +44,10 @@ def add_members(change: Transaction, feed: DataFrame, dimensions: Iterable[Dimen
     in_parallel(change.spark, extend, dimensions)
 
 
-def enrich(feed: DataFrame, salt_above: int = 100_000) -> DataFrame:
-    """The rows that have a playlist and a video, with an id beside each of their four natural keys.
-
-    A dimension of more than ``salt_above`` rows may be too large for Spark to broadcast, so its hot keys are salted.
-    """
-    observed, dimensions = observations(feed), build_dimensions(feed)
-    sizes = in_parallel(feed.sparkSession, lambda dimension: dimensions[dimension].count(), DIMENSIONS)
-    large = [dimension.natural_column for dimension in DIMENSIONS if sizes[dimension] > salt_above]
-    heavy = heavy_values(observed, large, HOT_KEY_SHARE, error=HOT_KEY_SHARE / 2).collect() if large else []
-    hot_keys = {name: [row.value for row in heavy if row.field == name] for name in large}
-    identified = observed.where(F.isnotnull("playlist_key") & F.isnotnull("video_id"))
-    return resolve_keys(identified, key_maps(dimensions), hot_keys).select(
+def enrich(feed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows that have a playlist and a video, with an id beside each of their four natural keys."""
+    identified = observations(feed).where(F.isnotnull("playlist_key") & F.isnotnull("video_id"))
+    return resolve_raw_keys(identified, key_maps(build_dimensions(feed)), broadcast_bytes).select(
         "playlist_id",
         "playlist_name",
         "cover_url",

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable
 from spinlog.model import FEED, TIME
@@ -31,8 +28,3 @@ def observations(feed: DataFrame) -> DataFrame:
 def loggable(feed: DataFrame) -> DataFrame:
     """The observations that logs are made of. Dimensions take their keys from all of them."""
     return observations(feed.where(is_usable()))
-
-
-def days_of(rows: DataFrame, time: str = TIME) -> list[date]:
-    """The days on which rows fall, in order."""
-    return sorted(day for (day,) in rows.select(F.to_date(time)).distinct().collect())

@@ -13,6 +13,7 @@ from spinlog.operators.constraints import has_unknown_source, lacks_required
 from spinlog.operators.joins import lookup, with_group_totals
 from spinlog.operators.timeline import one_per_instant
 from spinlog.session import in_parallel, materialize, scratch_path
+from spinlog.sources.crawl_files import MISSING_REQUIRED
 from spinlog.sources.csv_tables import csv_path, read_catalog_csv, read_csv, read_export, write_csv, write_export
 from spinlog.sources.database import Database, connect, scratch_database, with_database_names
 from spinlog.sources.dataset import STORED_NAMES, TRACK_CATALOG, read_catalog, read_table, read_tables
@@ -55,8 +56,8 @@ def publish(spark: SparkSession, export_folder: str, database: Database | str, r
 
 
 def split_dimension(members: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
-    """A dimension's acceptable rows and its rejects. Of ids that share a natural key, the lowest is acceptable."""
-    reason = F.when(lacks_required(dimension), "missing_required")
+    """The acceptable rows and the rejects of a dimension with unique ids. A natural key keeps its lowest id."""
+    reason = F.when(lacks_required(dimension) | F.isnull("id"), MISSING_REQUIRED)
     if dimension.has_source:
         reason = reason.when(has_unknown_source(), "unknown_source")
     reason = reason.when(F.col("id") > F.col("lowest_id"), "duplicate_natural_key")
@@ -68,13 +69,13 @@ def split_dimension(members: DataFrame, dimension: Dimension) -> tuple[DataFrame
 
 def split_log(rows: DataFrame, log: Log, parents: Mapping[Table, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """A log's acceptable rows and its rejects, given the dimension rows that will be loaded."""
-    orphaned = []
+    reasons = [F.when(lacks_required(log), MISSING_REQUIRED)]
     for dimension in log.dimensions:
         name = dimension.id_column
         loaded = parents[dimension].select(F.col("id").alias(name), F.lit(True).alias(f"has_{name}"))
         rows = lookup(rows, loaded, [name], "left")
-        orphaned.append(F.when(F.isnotnull(name) & F.isnull(f"has_{name}"), f"unknown_{name}"))
-    judged = materialize(rows.select(*log.columns, F.coalesce(*orphaned).alias("reason")))
+        reasons.append(F.when(F.isnotnull(name) & F.isnull(f"has_{name}"), f"unknown_{name}"))
+    judged = materialize(rows.select(*log.columns, F.coalesce(*reasons).alias("reason")))
     accepted = materialize(one_per_instant(judged.where(F.isnull("reason")), log.keys, log.values))
     refused = leftover(judged, accepted.withColumn("reason", F.lit(None).cast("string")))
     return accepted, refused.fillna("duplicate_primary_key", ["reason"])

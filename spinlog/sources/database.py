@@ -116,6 +116,13 @@ class LakeDatabase(Database):
         super().__init__(spark)
         self.folder = folder
 
+    def load(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Files enforce no keys, so ids that are already taken are refused here, before anything is appended."""
+        for dimension in DIMENSIONS:
+            if not self.read(dimension).join(tables[dimension], "id").isEmpty():
+                raise ValueError(f"{dimension.name} in {self.folder} already has some of these ids")
+        super().load(tables)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         with self._store(table).transaction() as change:
             change.append(self._layout(table), with_database_names(rows, table))

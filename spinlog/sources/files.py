@@ -30,6 +30,9 @@ class Folder:
         """Whether the path, which may be a glob, names anything."""
         return bool(self._system.globStatus(self._location))
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._hadoop_path(self.path_of(name)))
+
     def size(self) -> int:
         return self._system.getContentSummary(self._location).getLength()
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +54,18 @@ class Snapshot:
 
     def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
         """Scan a table, or only the given periods of it. A table that was never written is empty."""
-        paths = [f"{self.root}/{folder}" for folder in self.folders_of(table, periods)]
+        return self._scan(table, self.folders_of(table, periods))
+
+    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        return {table: self.read(table) for table in tables}
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
             nulls = [f"cast(null as {kind}) as {name}" for name, kind in table.columns.items()]
             return self.spark.range(1).selectExpr(*nulls).where("false")
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
-        return {table: self.read(table) for table in tables}
-
 
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes, and threads may write different tables at once."""
@@ -79,21 +84,34 @@ class Transaction(Snapshot):
 
     def forget(self, table: Table, periods: Collection[date] | None = None) -> None:
         """Take the whole table, or the given periods, off the manifest."""
-        gone = set(self.folders_of(table, periods))
-        self.folders[table.name] = [folder for folder in self.folders_of(table) if folder not in gone]
+        self._unlist(table, self.folders_of(table, periods))
 
     def consolidate(
         self, table: Table, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_folders: int = 32
     ) -> None:
-        """Rewrite, through ``combine``, the table or those of its periods that appends left in too many folders."""
-        if table.time is None:
-            if len(self.folders_of(table)) > max_folders:
-                self.replace(table, combine(self.read(table)))
-            return
-        counts = Counter(_period_of(folder) for folder in self.folders_of(table))
-        scattered = [period for period, count in counts.items() if count > max_folders]
+        """Rewrite, through ``combine``, rows that appends have scattered over more than ``max_folders`` folders.
+
+        Of a time-partitioned table, those are the scattered periods. Of any other they are the newer folders: one that
+        is larger than all later ones together stays, so that a big table is not rewritten for small additions.
+        """
+        folders = self.folders_of(table)
+        if table.time:
+            counts = Counter(map(_period_of, folders))
+            scattered = [folder for folder in folders if counts[_period_of(folder)] > max_folders]
+        else:
+            scattered = self._without_large_old(folders) if len(folders) > max_folders else []
         if scattered:
-            self.replace(table, combine(self.read(table, scattered)), scattered)
+            self.append(table, combine(self._scan(table, scattered)))
+            self._unlist(table, scattered)
+
+    def _without_large_old(self, folders: list[str]) -> list[str]:
+        sizes = [Folder(self.spark, f"{self.root}/{folder}").size() for folder in folders]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return folders[next(outgrown, len(folders)) :]
+
+    def _unlist(self, table: Table, folders: list[str]) -> None:
+        gone = set(folders)
+        self.folders[table.name] = [folder for folder in self.folders_of(table) if folder not in gone]
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
@@ -117,11 +135,16 @@ class TableStore:
         self._manifests = Folder(spark, f"{self.root}/manifests")
 
     def snapshot(self) -> Snapshot:
-        """The newest committed state."""
-        committed = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not committed:
+        """The newest committed state. Versions have no gaps, so it is found without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not self._manifests.has(_manifest_name(version))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        newest = bisect_left(range(1, beyond), True, key=is_unused)
+        if not newest:
             return Snapshot(self.spark, self.root, version=0, folders={}, marks={})
-        return Snapshot(self.spark, self.root, **json.loads(self._manifests.read_text(committed[-1])))
+        return Snapshot(self.spark, self.root, **json.loads(self._manifests.read_text(_manifest_name(newest))))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -136,7 +159,7 @@ class TableStore:
             return
         manifest = json.dumps({"version": change.version, "folders": change.folders, "marks": change.marks})
         try:
-            self._manifests.create_text(f"{change.version:010d}.json", manifest)
+            self._manifests.create_text(_manifest_name(change.version), manifest)
         except FileExistsError as taken:
             raise WriteConflict(f"version {change.version} of {self.root} was written by another job") from taken
 
@@ -152,5 +175,9 @@ class TableStore:
         return unused
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _period_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

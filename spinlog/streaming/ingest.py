@@ -11,13 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinlog.functions.feed import is_late, is_usable
 from spinlog.model import FEED, LOGS, PLAYLIST_METADATA, POSITIONS, Log, Table
 from spinlog.plans.ingest.incremental import merge_feed, stored_log
-from spinlog.plans.ingest.observations import days_of
 from spinlog.session import materialize
 from spinlog.sources.crawl_files import DEAD_LETTERS, dead_letters, parse_crawl_files, sound_records
 from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED
 from spinlog.sources.store import TableStore, Transaction
 from spinlog.streaming.replay import replay
-from spinlog.streaming.sink import into_store
+from spinlog.streaming.sink import days_of, into_store
 
 LATE_ROWS = Table("late_rows", PLAYLIST_FEED.columns)
 UNIQUE_OBSERVATIONS = Table("unique_observations", FEED.columns, time="timestp")

@@ -10,10 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spinlog.functions.feed import is_usable
 from spinlog.model import Table
-from spinlog.plans.ingest.observations import days_of
 from spinlog.sources.store import TableStore, Transaction
 from spinlog.streaming.replay import replay_feed
-from spinlog.streaming.sink import into_store
+from spinlog.streaming.sink import days_of, into_store
 
 CRAWLS = Table(
     "crawls",
@@ -47,7 +46,7 @@ def keep_crawls(feed: DataFrame, store: TableStore, gap_seconds: int = 60) -> Da
     gap = timedelta(seconds=gap_seconds)
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        days = days_of(batch.select((F.col("started") - gap).alias("reach")), "reach")
+        days = days_of(batch, F.col("started") - gap)
         if days:
             in_reach = change.periods(CRAWLS, since=days[0])
             change.replace(CRAWLS, join_crawls(change.read(CRAWLS, in_reach).union(batch), gap), in_reach)

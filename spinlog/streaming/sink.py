@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlog.sources.store import TableStore, Transaction
@@ -31,6 +33,11 @@ def into_store(
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/checkpoints/{job}")
 
 
+def days_of(batch: DataFrame, time: Column | str) -> list[date]:
+    """The days on which a batch's rows fall, in order. The time must not be null."""
+    return sorted(day for (day,) in batch.select(F.to_date(time)).distinct().collect())
+
+
 def run_until_caught_up(writer: DataStreamWriter) -> None:
     """Work off all that the source has now, batch by batch, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -40,9 +40,11 @@ def test_enriched_feed_keeps_rows_and_numbers_keys_consistently(spark, folders,
         assert numbers <= set(range(1, len(keys_of(feed_column, folders[folder])) + 1))
 
 
-def test_salting_hot_keys_changes_no_enriched_row(cluster_like, folders):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_dimensions_too_large_to_broadcast_give_the_same_rows(cluster_like, folders, broadcast_bytes):
     feed = read_feed(cluster_like, folders["awkward"])
-    assert bag(dimensions.enrich(feed, salt_above=0)) == bag(dimensions.enrich(feed))
+    feed = feed.union(feed_of(cluster_like, [observation(at(1), views=views) for views in range(600)]))
+    assert bag(dimensions.enrich(feed, broadcast_bytes)) == bag(dimensions.enrich(feed))
 
 
 @FOLDERS

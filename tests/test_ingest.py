@@ -155,6 +155,7 @@ def test_publish_holds_back_refused_rows_with_their_reasons(spark, database, sto
             (5, "YOUTUBE", None, "missing_required", 1),
         ],
         model.PLAYS: [(3, at(2), 5, "unknown_playlist_id", 1), (1, at(1), 2**40, "duplicate_primary_key", 2)],
+        model.POSITIONS: [(1, None, at(1), 1, "missing_required", 2), (1, 1, None, 1, "missing_required", 1)],
         model.PLAYLIST_METADATA: [(1, at(1), "other", None, 8, 3, "unknown_user_id", 1)],
     }
     extra = {table: [row[:-2] for row in rows for _ in range(row[-1])] for table, rows in refused.items()}
@@ -165,6 +166,14 @@ def test_publish_holds_back_refused_rows_with_their_reasons(spark, database, sto
         assert bag(store.read(rejects_table(table))) == bag(refused.get(table, []))
 
 
+def test_a_parquet_database_refuses_ids_that_it_has(spark, tmp_path):
+    lake, tables = connect(spark, f"parquet:{tmp_path}"), tables_with(spark, {})
+    lake.load(tables)
+    with pytest.raises(ValueError, match="already has"):
+        lake.load(tables)
+    assert bag(lake.read(model.PLAYS)) == bag(SOUND_TABLES[model.PLAYS])
+
+
 def test_csv_has_a_header_and_doubled_quotes(spark, tmp_path):
     rows = frame(spark, model.ITEM_METADATA, [(2**62, at(1, "12:00:00.12"), ' say "hi"\\', "", None, "NA")])
     write_csv(rows.coalesce(1), str(tmp_path), model.ITEM_METADATA)

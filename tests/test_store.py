@@ -47,6 +47,24 @@ def test_many_appends_are_consolidated_and_the_old_folders_listed(spark, store,
     assert [Path(path).exists() for path in store.superseded_paths()] == [True] * 3
 
 
+def test_consolidation_leaves_a_large_old_folder_alone(spark, store):
+    with store.transaction() as change:
+        change.append(PLAYLISTS, spark.range(50_000).selectExpr("id", "'YOUTUBE' as source", "id as source_id"))
+        (large,) = change.folders_of(PLAYLISTS)
+        for number in (-1, -2, -3):
+            change.append(PLAYLISTS, frame(spark, PLAYLISTS, [(number, "YOUTUBE", "p")]))
+        change.consolidate(PLAYLISTS, max_folders=3)
+    assert store.snapshot().folders_of(PLAYLISTS)[:-1] == [large]
+    assert store.read(PLAYLISTS).count() == 50_003
+
+
+def test_the_newest_of_many_versions_is_found(store):
+    for number in range(1, 20):
+        with store.transaction() as change:
+            change.marks["batch"] = number
+        assert (store.snapshot().version, store.snapshot().marks) == (number, {"batch": number})
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
