@@ -18,14 +18,19 @@ def into_store(
     """A writer that runs ``merge`` on each batch, in a transaction that also records the batch's number.
 
     After a stop, Spark delivers the last batch again. If that was committed it is skipped, and if not, nothing of it
-    was visible. The checkpoint lies in the store under the job's name, so that the two stay together.
+    was visible. The checkpoint lies in the store under the job's name. Batch numbers mean nothing without it, so the
+    job refuses to go on if the checkpoint was lost.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with TableStore(batch.sparkSession, store.root).transaction() as change:
-            if batch_id > change.marks.get(job, -1):
+            last_query_id, last_batch_id = change.marks.get(job, (query_id, -1))
+            if last_query_id != query_id:
+                raise ValueError(f"{job} wrote {store.root} under another checkpoint; replay into a new store")
+            if batch_id > last_batch_id:
                 merge(change, batch)
-                change.marks[job] = batch_id
+                change.marks[job] = (query_id, batch_id)
             else:
                 # A stateful operator upstream saves its state only when the batch is read to the end.
                 batch.write.format("noop").mode("append").save()

@@ -12,12 +12,12 @@ from spinlog.model import PLAYLIST_METADATA, PLAYLISTS, PLAYS, POSITIONS
 from spinlog.plans.ingest.incremental import stored_log
 from spinlog.queries import named_queries, sql_definition
 from spinlog.sources.crawl_files import DEAD_LETTERS
-from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED, read_catalog, read_feed, table_path
+from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED, TRACK_CATALOG, read_catalog, read_feed, table_path
 from spinlog.sources.files import Folder
 from spinlog.streaming import ingest, monitoring, serving
 from spinlog.streaming.replay import replay
 from spinlog.streaming.sink import into_store, run_until_caught_up
-from tests.support import arrow_table, assert_same_table, at, bag, observation, run_sql
+from tests.support import arrow_table, assert_same_table, at, bag, frame, observation, run_sql
 
 # Each named query's job, and how its result is read from the store.
 JOBS = {
@@ -77,6 +77,15 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, folders, store, d
     assert_same_table(result(store.snapshot()).toArrow(), run_sql(sql_definition(named_queries()[name]), data_dir))
 
 
+def test_a_job_without_its_checkpoint_refuses_to_skip_batches(deliver, tmp_path):
+    def with_new_checkpoint(feed, store):
+        return serving.keep_current_positions(feed, store).option("checkpointLocation", str(tmp_path / "new"))
+
+    deliver(serving.keep_current_positions, arrow_table(PLAYLIST_FEED, [observation(at(1))]))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(with_new_checkpoint, arrow_table(PLAYLIST_FEED, [observation(at(2))]))
+
+
 def test_rows_that_come_too_late_get_a_table_of_their_own(store, deliver):
     rows = [observation(at(1), received_at=at(3)), observation(at(2), views=1, received_at=at(4, "12:00:00.000001"))]
     deliver(partial(ingest.keep_logs, logs=[PLAYS]), arrow_table(PLAYLIST_FEED, rows))
@@ -92,6 +101,15 @@ def test_a_late_row_joins_two_crawls_across_midnight(store, deliver):
     assert bag(store.read(monitoring.CRAWLS)) == bag([("p", first, last, 3, 2)])
 
 
+def test_a_song_with_thousands_of_codes_places_them_all(spark, store, deliver):
+    catalog = frame(spark, TRACK_CATALOG, [("Intro", "Vela", f"XAAAA24{serial:05d}") for serial in range(6000)])
+    song = {"track_title": "INTRO", "artist_name": "vela"}
+    seen = [observation(at(day), playlist_id=name, **song) for day, name in enumerate("aba", 1)]
+    deliver(partial(serving.keep_placements, catalog=catalog), arrow_table(PLAYLIST_FEED, seen))
+    found = serving.placements(store.snapshot()).groupBy("playlist_id", "first_seen").count()
+    assert bag(found) == bag([("a", at(1), 6000), ("b", at(2), 6000)])
+
+
 def test_later_rows_withdraw_an_alert(store, deliver):
     deliver(monitoring.keep_alerts, arrow_table(PLAYLIST_FEED, [observation(None)]))
     assert store.read(monitoring.ALERTS).count() == 2
