@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinlog.functions.columns import all_columns, unused_name
+
 BIN_BITS = 12
 
 
@@ -20,17 +22,18 @@ def number_rows(
     numbered inside hash bins, and only the bins' sizes are added up in sequence. Rows with a null in ``groups`` or
     ``order`` are left out.
     """
-    cell = [*groups, *order, "_bin"]
+    bin_, offset, place = (unused_name(rows, working) for working in ("_bin", "_offset", "_place"))
+    cell = [*groups, *order, bin_]
     # With no null check left for the join to add on one side only, both sides share the shuffles that lead here.
     for column in (*groups, *order):
         rows = rows.where(F.isnotnull(column))
-    binned = rows.withColumn("_bin", F.shiftrightunsigned(F.xxhash64(identity), 64 - BIN_BITS))
-    so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy(*order, "_bin"))
-    offsets = binned.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias("_offset"))
+    binned = rows.withColumn(bin_, F.shiftrightunsigned(F.xxhash64(identity), 64 - BIN_BITS))
+    so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy(*order, bin_))
+    offsets = binned.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias(offset))
     if not groups and not order:
         offsets = F.broadcast(offsets)  # At most 2 ** BIN_BITS rows.
-    placed = binned.withColumn("_place", F.row_number().over(Window.partitionBy(*cell).orderBy(identity)))
-    return placed.join(offsets, cell).select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
+    placed = binned.withColumn(place, F.row_number().over(Window.partitionBy(*cell).orderBy(identity)))
+    return placed.join(offsets, cell).select(*all_columns(rows), (F.col(offset) + F.col(place)).alias(name))
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

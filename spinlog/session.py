@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +36,7 @@ SESSION_SETTINGS = {
 
 _scratch_roots: dict[tuple[str, str], Folder] = {}
 _scratch_lock = threading.Lock()
+_scratch_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -54,16 +57,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     It lies in a folder that this application makes for itself under ``spark.checkpoint.dir``, and that goes when the
     application ends. Only a single-machine session may leave the setting unset.
     """
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        shared = f"file:{tempfile.gettempdir()}"
-    owner = (spark.sparkContext.applicationId, shared)
-    with _scratch_lock:
-        if owner not in _scratch_roots:
-            _scratch_roots[owner] = Folder(spark, shared).temporary_child("spinlog")
-    return _scratch_roots[owner].path_of(f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return _scratch_folder(spark).path_of(f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, so that what it materializes goes as soon as it ends."""
+    with _scratch_folder(spark).passing_child("scope") as folder:
+        outer = _scratch_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,9 +77,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps share one computation, survive the loss of executors, read only the columns they need and are planned
     with the table's true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``job`` returns, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _stored(job(), path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -87,5 +97,25 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     """Run ``job`` for each of a few independent items at once, so that their stages share the cluster."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    if scope := _scratch_scope.get():
+        return scope
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        shared = f"file:{tempfile.gettempdir()}"
+    owner = (spark.sparkContext.applicationId, shared)
+    with _scratch_lock:
+        if owner not in _scratch_roots:
+            _scratch_roots[owner] = Folder(spark, shared).temporary_child("spinlog")
+    return _scratch_roots[owner]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, for libraries that do not know Spark's default file system."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the path, which may be a glob, names anything."""
         return bool(self._system.globStatus(self._location))
@@ -54,6 +60,16 @@ class Folder:
         self._system.deleteOnExit(child._location)
         return child
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[Folder]:
+        """Make a new, uniquely named folder that is removed when the block ends."""
+        child = Folder(self.spark, self.path_of(f"{prefix}-{uuid.uuid4().hex}"))
+        self._system.mkdirs(child._location)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._location, True)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self.path_of(name)))
         try:
@@ -62,12 +78,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._hadoop_path(self.path_of(f".draft-{uuid.uuid4().hex}"))
         target = self._hadoop_path(self.path_of(name))
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAME_LOCK:
