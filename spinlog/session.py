@@ -87,6 +87,14 @@ def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFr
         return _stored(job(), path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Fix rows and their partitions in the shared folder, where Spark can clean them up once they are unused."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_scratch_root(rows.sparkSession).path)
+    return rows.checkpoint()
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several frames at once."""
     stored = in_parallel(frames[0].sparkSession, lambda index: materialize(frames[index]), range(len(frames)))
@@ -107,8 +115,10 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _scratch_folder(spark: SparkSession) -> Folder:
-    if scope := _scratch_scope.get():
-        return scope
+    return _scratch_scope.get() or _scratch_root(spark)
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
