@@ -74,6 +74,12 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return np.cumsum(opened[:-1]) > 0
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. Sorting is far faster here than the hashing in ``np.unique``."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The first place of each value in a sorted array, or -1."""
     if not len(ordered):

@@ -64,10 +64,10 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def with_text_columns(
+def derived_from_text(
     docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Add the columns that ``compute`` derives from a batch of texts. No other column leaves the JVM."""
+) -> Column:
+    """A struct of the values that ``compute`` derives from a batch of texts. No other column leaves the JVM."""
     prepare(docs.sparkSession)
     layout = arrow_schema(schema)
 
@@ -76,10 +76,20 @@ def with_text_columns(
         return pa.concat_batches(parts).to_struct_array()
 
     # Marked so that the optimizer does not repeat the call in every filter on its result.
-    derived = F.arrow_udf(derive, StructType.fromDDL(schema)).asNondeterministic()(valid_text())
+    return F.arrow_udf(derive, StructType.fromDDL(schema)).asNondeterministic()(valid_text())
+
+
+def with_fields(docs: DataFrame, derived: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, in place of any that have their names."""
+    name = unused_name(docs, "derived")
+    rows = on_all_cores(docs).withColumn(name, derived)
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
+def keep_where(docs: DataFrame, derived: Column, condition: Callable[[Column], Column]) -> DataFrame:
+    """The rows, unchanged, for which a costly struct meets ``condition``."""
     name = unused_name(docs, "derived")
-    fields = {field: F.col(name)[field] for field in layout.names}
-    return on_all_cores(docs).withColumn(name, derived).withColumns(fields).drop(name)
+    return on_all_cores(docs).withColumn(name, derived).where(condition(F.col(name))).drop(name)
 
 
 def map_texts(
