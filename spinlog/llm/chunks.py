@@ -52,8 +52,10 @@ class Chunks:
     """Rows in compressed chunks of about ``chunk_bytes`` of text, checkpointed so that every pass sees the same."""
 
     def __init__(self, rows: DataFrame, chunk_bytes: int = CHUNK_BYTES):
-        spark, self._schema = rows.sparkSession, rows.schema
-        packed = map_texts(on_all_cores(rows), lambda batches: _pack(batches, chunk_bytes), "size long, rows binary")
+        spark, names, self._schema = rows.sparkSession, rows.columns, rows.schema
+        # Spark cannot hand a column with a dot in its name to Python, so the others travel under numbers.
+        numbered = on_all_cores(rows).toDF(*[name if name == "text" else f"_{n}" for n, name in enumerate(names)])
+        packed = map_texts(numbered, lambda batches: _pack(batches, names, chunk_bytes), "size long, rows binary")
         self._table = checkpoint(packed.withColumn("chunk", F.monotonically_increasing_id()))
         text_bytes = self._table.agg(F.sum("size")).first()[0] or 0
         self._buckets = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES), 2 * spark.sparkContext.defaultParallelism)
@@ -136,9 +138,9 @@ def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _pack(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Columns]:
+def _pack(batches: Iterator[pa.RecordBatch], names: list[str], chunk_bytes: int) -> Iterator[Columns]:
     def packed() -> Columns:
-        rows, sink = pa.concat_batches(gathered), pa.BufferOutputStream()
+        rows, sink = pa.concat_batches(gathered).rename_columns(names), pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
             writer.write_batch(rows)
