@@ -34,9 +34,10 @@ _EXPECTED_TERMS = 100
 _MIN_WEIGHT = 0.02
 _TOXIC_SHARE_OF_TERMS = (9.0, 1.0)  # As a beta distribution.
 _ORDINARY_CONCENTRATION = 30.0
-_MISSPELLING_PRIORS = np.array([1.0, 0.8, 0.4])  # By the number of edits.
+_MISSPELLING_PRIOR = 0.8
 _PLAIN_CONTEXT = 2.0
-_PRIOR_COEFFICIENTS = (-3.0, 2.0, 1.5)
+_SHORT_TEXT_WORDS = 50
+_PRIOR_COEFFICIENTS = (-3.0, 3.0, 1.5)
 _UNLABELLED = 2
 
 _HIT = "struct<position: long, word: string, term: string, edits: int, weight: double, context: double>"
@@ -77,7 +78,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, cues for the context of its hits, and logistic coefficients for their sum and their density."""
+    """A lexicon, cues for the context of its hits, and logistic coefficients for the strongest and their density."""
 
     lexicon: Lexicon
     cues: tuple[Cue, ...]
@@ -101,8 +102,10 @@ class ToxicityModel:
         places = np.flatnonzero((weights[:, _UNLABELLED] >= _MIN_WEIGHT)[codes])
         text, code = words.text_of[places], codes[places]
         weight, context = weights[code, left_out[text]], self._context(words, places)
-        mass = np.bincount(text, weight * context, len(texts))
-        density = 100 * mass / np.maximum(words.per_text, 50)
+        # Neither feature grows with length alone, so the weak hits of a long clean text do not add up to abuse.
+        strongest = np.zeros(len(texts))
+        np.maximum.at(strongest, text, weight * context)
+        density = 100 * np.bincount(text, weight * context, len(texts)) / np.maximum(words.per_text, _SHORT_TEXT_WORDS)
         hits = structs(
             position=places - words.bounds[text],
             word=words.spelled(places),
@@ -111,7 +114,7 @@ class ToxicityModel:
             weight=weight,
             context=context,
         )
-        features = np.stack([np.ones(len(texts)), np.log1p(mass), np.log1p(density)], axis=1)
+        features = np.stack([np.ones(len(texts)), strongest, np.log1p(density)], axis=1)
         return features, lists(hits, np.searchsorted(places, words.bounds))
 
     def _context(self, words: Words, places: np.ndarray) -> np.ndarray:
@@ -218,7 +221,8 @@ def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
     near = map_batches(counts, near_terms, "word string, toxic long, clean long, term int, edits int")
     neighbours = near.where("edits > 0").orderBy(F.desc("clean"), "word").limit(MAX_NEIGHBOURS).collect()
     # A term's unseen variants are trusted as far as its seen ones lean toxic: "trash" has many harmless neighbours.
-    support, seen = np.tile(_MISSPELLING_PRIORS, (len(terms), 1)), np.ones((len(terms), MAX_EDITS + 1))
+    seen = np.ones((len(terms), MAX_EDITS + 1))
+    support = _MISSPELLING_PRIOR * seen
     for row in neighbours:
         support[row.term, row.edits] += (row.toxic / (row.toxic + row.clean) - chance) / (1 - chance)
         seen[row.term, row.edits] += 1
@@ -254,9 +258,9 @@ def _fit_coefficients(examples: DataFrame, model: ToxicityModel) -> tuple[float,
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             features = model.examine(batch["text"], batch["toxic"].to_numpy())[0].round(2)
-            yield {"mass": features[:, 1], "density": features[:, 2], "toxic": batch["toxic"]}
+            yield {"strongest": features[:, 1], "density": features[:, 2], "toxic": batch["toxic"]}
 
-    described = map_texts(examples, describe, "mass double, density double, toxic int")
+    described = map_texts(examples, describe, "strongest double, density double, toxic int")
     cells = np.array(sorted(described.groupBy(described.columns).count().collect()), float).reshape(-1, 4)
     features, toxic, size = np.column_stack([np.ones(len(cells)), cells[:, :2]]), cells[:, 2], cells[:, 3]
     coefficients = np.zeros(3)
