@@ -34,8 +34,7 @@ def load_encoder(library: str, model: bytes) -> Encoder:
     tokenizer = tokenizers.Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    plain = _batched(lambda texts: [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-    return FragmentEncoder(tokenizer, plain) if _encodes_fragments_alone(json.loads(model)) else plain
+    return FragmentEncoder(tokenizer) if _encodes_fragments_alone(json.loads(model)) else _plain(tokenizer)
 
 
 class FragmentEncoder:
@@ -46,8 +45,8 @@ class FragmentEncoder:
     punctuation. The most used fragments are remembered between batches.
     """
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer, plain: Encoder, capacity: int = REMEMBERED_FRAGMENTS):
-        self._plain, self._capacity = plain, capacity
+    def __init__(self, tokenizer: tokenizers.Tokenizer, capacity: int = REMEMBERED_FRAGMENTS):
+        self._plain, self._capacity = _plain(tokenizer), capacity
         self._token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
         special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._is_punctuation = bytes(chr(code) in string.punctuation and chr(code) not in special for code in range(256))
@@ -124,6 +123,10 @@ def _encodes_fragments_alone(definition: dict) -> bool:
     )
 
 
+def _plain(tokenizer: tokenizers.Tokenizer) -> Encoder:
+    return _batched(lambda texts: [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
 def _batched(encode: Callable[[list[str]], list[list[int]]]) -> Encoder:
     def encoder(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, lengths = [np.zeros(0, np.uint32)], []
