@@ -14,12 +14,16 @@ SOURCES = (YOUTUBE, SPOTIFY)
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and its columns' Spark types. If ``time`` names a column, storage is split by its ``period``."""
+    """A table's name and its columns' Spark types.
+
+    Storage is split by the ``period`` of the column ``time`` and by a hash of the column ``bucket_by``, where given.
+    """
 
     name: str
     columns: dict[str, str]
     time: str | None = None
     period: str = "day"
+    bucket_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -65,7 +69,9 @@ class Log(Table):
     """
 
     time: str = TIME
-    period: str = "week"
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "bucket_by", self.keys[0])
 
     @property
     def keys(self) -> list[str]:

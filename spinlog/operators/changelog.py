@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.periods import period_start
@@ -29,13 +29,6 @@ def latest_per_period(
     return latest(periodic, [*keys, "_period"], values, time).drop("_period")
 
 
-def last_of_each_day(rows: DataFrame, keys: Sequence[str], values: Sequence[str], time: str = TIME) -> DataFrame:
-    """``latest_per_period`` of rows that are already few per key and day. It shares its shuffle with ``changes``."""
-    day = F.to_date(time)
-    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(time, *values))
-    return rows.withColumn("_is_last", ~day.eqNullSafe(next_day)).where("_is_last").drop("_is_last")
-
-
 def changes(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], time: str = TIME, keep_previous: bool = False
 ) -> DataFrame:
@@ -60,6 +53,38 @@ def change_log(
     return changes(latest_per_period(rows, keys, values, granularity, time), keys, values, time)
 
 
+def log_revisions(
+    known: DataFrame, fresh: DataFrame, keys: Sequence[str], values: Sequence[str], tie_order: Sequence[str]
+) -> DataFrame:
+    """What ``fresh`` rows do to the daily log of ``known`` rows: log rows with the ``action`` insert or delete.
+
+    Both inputs have few rows per key and day. Rows that share an instant compare by ``tie_order``, which includes the
+    values. The logs with and without the fresh rows are worked out side by side, in one shuffle.
+    """
+    entry, sides = F.struct(TIME, *tie_order), {"old": "delete", "new": "insert"}
+    rows = known.select(*keys, entry.alias("old"), entry.alias("new")).union(fresh.select(*keys, F.lit(None), entry))
+    days = rows.repartition(*keys).groupBy(*keys, F.to_date(f"new.{TIME}").alias("day"))
+    in_order = Window.partitionBy(*keys).orderBy("day")
+
+    def state(row: Column) -> Column:
+        return F.when(row.isNotNull(), F.struct(*[row[name].alias(name) for name in values]))
+
+    def if_logged(side: str) -> Column:
+        previous = F.last(side, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return F.when(~state(F.col(side)).eqNullSafe(state(previous)), F.col(side)).alias(side)
+
+    logged = days.agg(*[F.max(side).alias(side) for side in sides]).select(*keys, *map(if_logged, sides))
+    actions = [F.struct(F.col(side).alias("row"), F.lit(action).alias("action")) for side, action in sides.items()]
+    revised = logged.where(~F.col("old").eqNullSafe(F.col("new"))).select(*keys, F.inline(F.array(*actions)))
+    return revised.where(F.isnotnull("row")).select(*keys, *[f"row.{name}" for name in (TIME, *values)], "action")
+
+
+def split_difference(difference: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The keys of the rows that a difference deletes, and the rows that it inserts."""
+    is_deleted = F.col("action") == "delete"
+    return difference.where(is_deleted).select(*key), difference.where(~is_deleted).drop("action")
+
+
 def log_difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only one version of a log has, with the ``action`` that leads to the new: insert or delete."""
     signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))

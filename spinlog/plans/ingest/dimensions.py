@@ -35,13 +35,17 @@ def key_maps(dimensions: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataF
 
 def add_members(change: Transaction, feed: DataFrame, dimensions: Iterable[Dimension] = DIMENSIONS) -> None:
     """Append a feed's unseen keys to stored dimensions. No stored row changes, and a second run adds nothing."""
-    observed = observations(feed)
+    extend_dimensions(change, dict.fromkeys(dimensions, observations(feed)))
+
+
+def extend_dimensions(change: Transaction, keys: Mapping[Dimension, DataFrame]) -> None:
+    """``add_members`` from a frame per dimension that has its natural column."""
 
     def extend(dimension: Dimension) -> None:
-        change.append(dimension, new_members(observed, change.read(dimension), dimension))
+        change.append(dimension, new_members(keys[dimension], change.read(dimension), dimension))
         change.consolidate(dimension)
 
-    in_parallel(change.spark, extend, dimensions)
+    in_parallel(change.spark, extend, keys)
 
 
 def enrich(feed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:

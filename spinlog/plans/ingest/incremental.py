@@ -3,36 +3,40 @@
 A change log alone cannot absorb late rows: if two days both saw A, the second was never logged, and a late B between
 them must bring it back. So the store keeps two more tables for each log:
 
-* ``<log>_daily``: each batch's last observation per key and day, from which any week's log can be derived again;
-* ``<log>_openings``: each key's state every few weeks, so that a merge need not read the log's whole past.
+* ``<log>_daily``: each batch's last observation per key and day;
+* ``<log>_openings``: each key's last observation as of every few weeks, so that no merge reads the whole past.
 
-A merge appends to the first, derives the log anew from the week of its oldest observation onward, and leaves earlier
-weeks alone. It is idempotent and commutative, so batches, shards and backfills may be replayed and come in any order.
+A batch is reduced once. The merge then picks the batch's own keys out of their buckets, from its oldest week onward,
+and works out which log rows that inserts and deletes. Inserted rows are appended, and only the partitions (one day of
+one key bucket) that lose a row are rewritten. Merging is idempotent and commutative, so batches, shards and backfills
+may be replayed and come in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
+import random
+import threading
+import time
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable
 from spinlog.functions.periods import instant
-from spinlog.model import DIMENSIONS, ITEM_METADATA, LOGS, POSITIONS, REQUIRED_FEED_FIELDS, TABLES, TIME, Log, Table
+from spinlog.model import ITEM_METADATA, LOGS, POSITIONS, REQUIRED_FEED_FIELDS, TABLES, TIME, Log, Table
 from spinlog.operators.bags import union_all
-from spinlog.operators.changelog import changes, last_of_each_day, latest, latest_per_period, log_difference
+from spinlog.operators.changelog import latest, latest_per_period, log_difference, log_revisions, split_difference
 from spinlog.operators.dimensions import resolve_keys
-from spinlog.plans.ingest.dimensions import add_members, key_maps
+from spinlog.plans.ingest.dimensions import extend_dimensions, key_maps
 from spinlog.plans.ingest.logs import readable_log
-from spinlog.plans.ingest.observations import loggable
-from spinlog.session import in_parallel, scratch_path
+from spinlog.plans.ingest.reduction import ReducedFeed
+from spinlog.session import in_parallel, materialize, scratch_path, scratch_scope
 from spinlog.sources.dataset import PLAYLIST_FEED, read_feed
-from spinlog.sources.store import Snapshot, TableStore, Transaction, WriteConflict
+from spinlog.sources.store import Snapshot, TableStore, Transaction, WriteConflict, cell_of
 
-MERGE_ATTEMPTS = 10
 WEEKS_BETWEEN_OPENINGS = 4
 DRAWS_PER_RANGE = 250
 SHARDS = 4
@@ -40,25 +44,34 @@ MISSED_WEEK = (date(2024, 2, 26), date(2024, 3, 4))
 
 _DELIVERIES = Table("deliveries", PLAYLIST_FEED.columns, time="received_at", period="week")
 
+_turns: dict[str, threading.Lock] = {}
+
 
 def merge_feed(change: Transaction, feed: DataFrame, logs: Sequence[Log] = LOGS) -> None:
     """Merge feed rows into the given logs and their dimensions, as part of a transaction."""
-    add_members(change, feed, [table for table in DIMENSIONS if any(table in log.dimensions for log in logs)])
-    observed = loggable(feed)
-    in_parallel(change.spark, lambda log: _merge_log(change, log, observed), logs)
+    with scratch_scope(change.spark):
+        _merge_reduced(change, ReducedFeed(feed, logs))
 
 
 def merge_batch(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS, **marks: str) -> Snapshot:
-    """Merge feed rows into a store as one commit with the given marks, starting over if another job commits first."""
-    for _ in range(MERGE_ATTEMPTS):
-        try:
-            with store.transaction() as change:
-                merge_feed(change, feed, logs)
-                change.marks.update(marks)
-        except WriteConflict:
-            continue
-        return change
-    raise WriteConflict(f"other jobs changed {store.root} during each of {MERGE_ATTEMPTS} attempts")
+    """Merge feed rows into a store as one commit with the given marks.
+
+    Any number of jobs may do so at once. Each reduces its feed once, side by side with the others. The threads of one
+    process then take turns. A job that another process overtakes waits a random while and repeats only the merge of
+    its reduced rows; as every lost race is another job's commit, all get through.
+    """
+    with scratch_scope(store.spark):
+        reduced = ReducedFeed(feed, logs)
+        for lost_races in count(1):
+            with _turns.setdefault(store.root, threading.Lock()):
+                started = time.monotonic()
+                try:
+                    with store.transaction() as change:
+                        _merge_reduced(change, reduced)
+                        change.marks.update(marks)
+                    return change
+                except WriteConflict:
+                    time.sleep(random.uniform(0, lost_races) * (time.monotonic() - started))
 
 
 def merge_weekly_deliveries(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS) -> dict[date, Snapshot]:
@@ -73,13 +86,13 @@ def merge_weekly_deliveries(store: TableStore, feed: DataFrame, logs: Sequence[L
     return {week: merge_batch(store, batch, logs, delivery_week=week.isoformat()) for week, batch in batches.items()}
 
 
-def playlist_ranges(feed: DataFrame, count: int) -> list[tuple[str | None, str | None]]:
+def playlist_ranges(feed: DataFrame, shards: int) -> list[tuple[str | None, str | None]]:
     """Cut the space of playlist ids into ranges with about equally many rows. ``None`` is an open end.
 
     Only the cuts come from a sample. Every id, in the sample or not, lies in exactly one range.
     """
-    drawn = feed.where(is_usable()).orderBy(F.xxhash64(*REQUIRED_FEED_FIELDS)).limit(DRAWS_PER_RANGE * count)
-    ranges = drawn.withColumn("range", F.ntile(count).over(Window.orderBy("playlist_id"))).groupBy("range")
+    drawn = feed.where(is_usable()).orderBy(F.xxhash64(*REQUIRED_FEED_FIELDS)).limit(DRAWS_PER_RANGE * shards)
+    ranges = drawn.withColumn("range", F.ntile(shards).over(Window.orderBy("playlist_id"))).groupBy("range")
     firsts = sorted(first for _, first in ranges.agg(F.min("playlist_id")).collect())
     return list(pairwise([None, *firsts[1:], None]))
 
@@ -102,13 +115,15 @@ def backfill(
     """Merge the rows observed from ``start`` up to ``end``. Returns each log's inserted and deleted rows."""
     before = store.snapshot()
     after = merge_batch(store, feed.where(_observed_between(start, end)), logs)
-    monday = date.fromordinal(start.toordinal() - start.weekday())
+    return {
+        log: readable_log(stored_difference(before, after, log), log, after.read_all(log.dimensions), "action")
+        for log in logs
+    }
 
-    def difference(log: Log) -> DataFrame:
-        old, new = (version.read(log, version.periods(log, since=monday)) for version in (before, after))
-        return readable_log(log_difference(old, new), log, after.read_all(log.dimensions), "action")
 
-    return {log: difference(log) for log in logs}
+def stored_difference(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """The rows inserted and deleted between two versions of a store. Folders that both have are not read."""
+    return log_difference(before.read_beyond(after, table), after.read_beyond(before, table))
 
 
 def stored_log(tables: Snapshot, log: Log) -> DataFrame:
@@ -116,32 +131,62 @@ def stored_log(tables: Snapshot, log: Log) -> DataFrame:
     return readable_log(tables.read(log), log, tables.read_all(log.dimensions))
 
 
-def _merge_log(change: Transaction, log: Log, observed: DataFrame) -> None:
-    # Ties are settled on natural values, because ids depend on the order of the batches.
-    tracked = list(dict.fromkeys([*log.natural_values, *log.values]))
-    daily = Table(f"{log.name}_daily", {**dict.fromkeys(tracked, "string"), **log.columns}, TIME, log.period)
-    fresh = latest_per_period(observed, log.natural_keys, log.natural_values)
-    weeks = change.append(daily, resolve_keys(fresh, key_maps(change.read_all(log.dimensions))))
-    if not weeks:
-        return
-    change.consolidate(daily, lambda rows: latest_per_period(rows, log.keys, tracked))
-
-    history = union_all([_opening_rows(change, log, weeks[0]), change.read(daily, change.periods(daily, weeks[0]))])
-    revised = changes(last_of_each_day(history, log.keys, tracked), log.keys, log.values)
-    change.replace(log, revised.where(F.col(TIME) >= instant(weeks[0])), change.periods(log, since=weeks[0]))
-
-
-def _opening_rows(change: Transaction, log: Log, week: date) -> DataFrame:
-    """Log rows from before a week that is about to change, among them each key's latest. Keeps the openings valid."""
-    openings = Table(f"{log.name}_openings", {**log.columns, "week": "date"}, "week", log.period)
-    change.forget(openings, [later for later in change.periods(openings) if later > week])
-    base = max(change.periods(openings), default=date.min)
-    weeks_since = change.periods(log, since=base, before=week)
-    rows = change.read(openings, [base]).drop("week").union(change.read(log, weeks_since))
-    if len(weeks_since) < WEEKS_BETWEEN_OPENINGS:
-        return rows
-    change.append(openings, latest(rows, log.keys, log.values).withColumn("week", F.to_date(instant(week))))
-    return change.read(openings, [week]).drop("week")
+def _merge_reduced(change: Transaction, reduced: ReducedFeed) -> None:
+    extend_dimensions(change, {dimension: reduced.keys(dimension) for dimension in reduced.dimensions})
+    in_parallel(change.spark, lambda log: _LogMerge(change, log).add(reduced.lasts(log)), reduced.logs)
+
+
+class _LogMerge:
+    """One log of a transaction, with the observations behind it."""
+
+    def __init__(self, change: Transaction, log: Log):
+        self._change, self._log = change, log
+        # Ties are settled on natural values, because ids depend on the order of the batches.
+        self._tie_order = list(dict.fromkeys([*log.natural_values, *log.values]))
+        columns = {**dict.fromkeys(self._tie_order, "string"), **log.columns}
+        self._daily = Table(f"{log.name}_daily", columns, TIME, "week", log.bucket_by)
+        self._openings = Table(f"{log.name}_openings", {**columns, "week": "date"}, "week", "week", log.bucket_by)
+
+    def add(self, lasts: DataFrame) -> None:
+        change, log, daily = self._change, self._log, self._daily
+        stored = set(change.folders_of(daily))
+        change.append(daily, resolve_keys(lasts, key_maps(change.read_all(log.dimensions))))
+        added = [folder for folder in change.folders_of(daily) if folder not in stored]
+        if not added:
+            return
+        fresh = change.scan(daily, added)
+        weeks, buckets = map(set, zip(*map(cell_of, added)))
+        since = stored.intersection(change.folders_of(daily, change.periods(daily, min(weeks)), buckets))
+        known = union_all([self._states_before(min(weeks), buckets), change.scan(daily, sorted(since))])
+        touched = known.join(fresh.select(*log.keys), log.keys, "left_semi")
+
+        difference = materialize(log_revisions(touched, fresh, log.keys, log.values, self._tie_order))
+        change.exchange(log, *split_difference(difference, log.primary_key))
+        self._add_to_openings(fresh, after=min(weeks))
+        change.consolidate(daily, lambda rows: latest_per_period(rows, log.keys, self._tie_order))
+
+    def _states_before(self, week: date, buckets: Collection[int]) -> DataFrame:
+        """Rows that lead up to each key's state as a week begins: the last opening, and the log since."""
+        change, log, openings = self._change, self._log, self._openings
+        base = max((opened for opened in change.periods(openings) if opened <= week), default=date.min)
+        weeks_since = change.periods(self._daily, base, week)
+        if len(weeks_since) >= WEEKS_BETWEEN_OPENINGS:
+            past = change.read(openings, [base]).drop("week").unionByName(change.read(self._daily, weeks_since))
+            change.append(openings, latest(past, log.keys, self._tie_order).withColumn("week", F.lit(week)))
+            base = week
+        logged = change.read(log, change.periods(log, base, week), buckets)
+        return union_all([change.read(openings, [base], buckets).drop("week"), logged])
+
+    def _add_to_openings(self, fresh: DataFrame, after: date) -> None:
+        """Keep later openings true by appending late rows to them. Readers take the latest of a key's rows."""
+
+        def last_of_each_key(rows: DataFrame) -> DataFrame:
+            return latest(rows, [*self._log.keys, "week"], self._tie_order)
+
+        if later := self._change.periods(self._openings, since=after + timedelta(days=1)):
+            dated = fresh.withColumn("week", F.explode(F.lit(later))).where(F.to_date(TIME) < F.col("week"))
+            self._change.append(self._openings, last_of_each_key(dated))
+            self._change.consolidate(self._openings, last_of_each_key)
 
 
 def _observed_between(start: date, end: date) -> Column:
@@ -163,8 +208,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge four playlist ranges separately into one video metadata log, and sum up each video's versions."""
     feed, store = read_feed(spark, data_dir), TableStore(spark, scratch_path(spark, "tables"))
-    for first, end in playlist_ranges(feed, SHARDS):
-        merge_playlist_range(store, feed, first, end, [ITEM_METADATA])
+    ranges = playlist_ranges(feed, SHARDS)
+    in_parallel(spark, lambda bounds: merge_playlist_range(store, feed, *bounds, [ITEM_METADATA]), set(ranges))
     videos = stored_log(store.snapshot(), ITEM_METADATA).groupBy("video_id")
     return videos.agg(
         F.count("*").alias("versions"),

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.functions.periods import require_granularity
-from spinlog.model import DIMENSIONS, LOGS, TIME, Log, Table
+from spinlog.model import DIMENSIONS, LOGS, POSITIONS, TIME, Dimension, Log, Table
 from spinlog.operators.bags import counted, union_all
-from spinlog.operators.dimensions import resolve_keys, with_natural_keys
-from spinlog.plans.ingest.dimensions import build_dimensions, key_maps
+from spinlog.operators.changelog import changes
+from spinlog.operators.dimensions import build_dimension, resolve_keys, with_natural_keys
+from spinlog.plans.ingest.dimensions import key_maps
 from spinlog.plans.ingest.logs import natural_log
-from spinlog.session import scratch_path
+from spinlog.plans.ingest.reduction import ReducedFeed
+from spinlog.session import in_parallel, materialize, scratch_path
 from spinlog.sources.csv_tables import read_export, write_export
 from spinlog.sources.dataset import read_feed
 
@@ -21,13 +23,23 @@ from spinlog.sources.dataset import read_feed
 def normalize(feed: DataFrame, granularity: str = "day") -> dict[Table, DataFrame]:
     """The four dimensions and four logs of any table that has the feed's columns.
 
-    Logs are reduced on natural keys and get their ids last, so the feed itself is never joined.
+    The feed is scanned three times: for playlists, for videos and for positions. Logs are reduced on natural keys and
+    get their ids last, so the feed itself is never joined.
     """
     require_granularity(granularity)
-    dimensions = build_dimensions(feed)
+    reduced = ReducedFeed(feed, [log for log in LOGS if log is not POSITIONS], granularity)
+
+    def numbered(dimension: Dimension) -> DataFrame:
+        return materialize(build_dimension(reduced.keys(dimension), dimension))
+
+    def logged(log: Log) -> DataFrame:
+        if log is POSITIONS:  # It hardly shrinks by day, so storing it on the way would not pay.
+            return natural_log(feed, log, granularity)
+        return changes(reduced.lasts(log), log.natural_keys, log.natural_values)
+
+    dimensions = in_parallel(feed.sparkSession, numbered, DIMENSIONS)
     ids = key_maps(dimensions)
-    logs = {log: resolve_keys(natural_log(feed, log, granularity), ids).select(*log.columns) for log in LOGS}
-    return {**dimensions, **logs}
+    return {**dimensions, **{log: resolve_keys(logged(log), ids).select(*log.columns) for log in LOGS}}
 
 
 def convert(feed: DataFrame, output_folder: str, granularity: str = "day") -> None:

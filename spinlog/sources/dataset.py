@@ -12,6 +12,7 @@ from spinlog.model import Table
 PLAYLIST_FEED = Table("playlist_feed", {**model.FEED.columns, "received_at": "timestamp_ntz"})
 FEED_FILES = Table("feed_files", {"file_name": "string", "received_at": "timestamp_ntz", "content": "string"})
 TRACK_CATALOG = Table("track_catalog", {**model.ISRC_LOOKUP.columns, "genre": "string", "release_date": "string"})
+REGIONAL_CATALOG = Table("regional_catalog", dict.fromkeys(("track", "artist", "genre", "country"), "string"))
 MATCH_REVIEWS = Table(
     "match_reviews",
     {

@@ -48,6 +48,18 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
+    def glob(self, *patterns: str) -> list[str]:
+        """The sorted paths below the folder whose successive names match the patterns."""
+        found = self._system.globStatus(self._hadoop_path(self.path_of("/".join(patterns)))) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-len(patterns) :]) for entry in found)
+
+    def depth(self) -> int:
+        """How many folders lead to the files that the path names: down to its first wildcard, or to a file's parent."""
+        names = self._system.makeQualified(self._location).toUri().getPath().strip("/").split("/")
+        if self._system.exists(self._location):
+            return len(names) - self._system.getFileStatus(self._location).isFile()
+        return next(depth for depth, name in enumerate(names) if set(name) & set("*?[{\\"))
+
     def date_in_name_order(self) -> None:
         """Give the entries ascending modification times, which is the order in which a stream takes files."""
         for moment, name in enumerate(self.names(), start=time.time_ns() // 1_000_000):

@@ -15,8 +15,9 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.functions.periods import period_start
@@ -24,6 +25,16 @@ from spinlog.model import Table
 from spinlog.sources.files import Folder
 
 _PERIOD = "stored_period"
+_BUCKET = "stored_bucket"
+_CORES_PER_BUCKET = 4
+_MOST_DEFAULT_BUCKETS = 64
+
+
+class Cell(NamedTuple):
+    """One partition of a table. What the table is not split by is ``None``."""
+
+    period: date | None
+    bucket: int | None
 
 
 class WriteConflict(RuntimeError):
@@ -36,36 +47,66 @@ class Snapshot:
     ``marks`` holds small notes that are committed along with the tables, such as the last batch merged.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: int, folders: dict[str, list[str]], marks: dict):
+    def __init__(
+        self, spark: SparkSession, root: str, version: int, folders: dict[str, list[str]], marks: dict, buckets: int
+    ):
         self.spark = spark
         self.root = root
         self.version = version
         self.folders = folders
         self.marks = marks
+        self.buckets = buckets
 
     def periods(self, table: Table, since: date = date.min, before: date = date.max) -> list[date]:
         """The first days of a time-partitioned table's stored periods, from ``since`` up to ``before``."""
-        stored = {_period_of(folder) for folder in self.folders_of(table)}
+        stored = {cell_of(folder).period for folder in self.folders_of(table)}
         return sorted(period for period in stored if since <= period < before)
 
-    def folders_of(self, table: Table, periods: Collection[date] | None = None) -> list[str]:
-        folders = self.folders.get(table.name, [])
-        return folders if periods is None else [folder for folder in folders if _period_of(folder) in periods]
-
-    def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
-        """Scan a table, or only the given periods of it. A table that was never written is empty."""
-        return self._scan(table, self.folders_of(table, periods))
+    def cells(self, table: Table, rows: DataFrame) -> set[Cell]:
+        """The partitions that rows would fall into, of which there are at most periods times buckets."""
+        found = rows.select(*self._partition_columns(table).values()).distinct().collect()
+        return {Cell(row[0] if table.time else None, row[-1] if table.bucket_by else None) for row in found}
+
+    def folders_of(
+        self, table: Table, periods: Collection[date] | None = None, buckets: Collection[int] | None = None
+    ) -> list[str]:
+        return [
+            folder
+            for folder in self.folders.get(table.name, [])
+            if (periods is None or cell_of(folder).period in periods)
+            and (buckets is None or cell_of(folder).bucket in buckets)
+        ]
+
+    def read(
+        self, table: Table, periods: Collection[date] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """Scan a table, or only the given periods and buckets of it. A table that was never written is empty."""
+        return self.scan(table, self.folders_of(table, periods, buckets))
+
+    def read_beyond(self, other: Snapshot, table: Table) -> DataFrame:
+        """Scan the folders of a table that another version of the store does not have."""
+        shared = set(other.folders_of(table))
+        return self.scan(table, [folder for folder in self.folders_of(table) if folder not in shared])
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def scan(self, table: Table, folders: list[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
             nulls = [f"cast(null as {kind}) as {name}" for name, kind in table.columns.items()]
             return self.spark.range(1).selectExpr(*nulls).where("false")
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def _partition_columns(self, table: Table) -> dict[str, Column]:
+        columns = {}
+        if table.time:
+            columns[_PERIOD] = F.to_date(period_start(table.time, table.period))
+        if table.bucket_by:
+            key = F.col(table.bucket_by).cast(table.columns[table.bucket_by])
+            columns[_BUCKET] = F.pmod(F.xxhash64(key), F.lit(self.buckets))
+        return columns
+
 
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes, and threads may write different tables at once."""
@@ -74,7 +115,7 @@ class Transaction(Snapshot):
         """Add rows to a table. If it is partitioned by time, returns the periods that they fall into, in order."""
         written = self._write(table, rows)
         self.folders[table.name] = self.folders_of(table) + written
-        return sorted(map(_period_of, written)) if table.time else []
+        return sorted({cell_of(folder).period for folder in written}) if table.time else []
 
     def replace(self, table: Table, rows: DataFrame, periods: Collection[date] | None = None) -> None:
         """Put rows in place of the whole table, or of the given periods."""
@@ -82,6 +123,19 @@ class Transaction(Snapshot):
         self.forget(table, periods)
         self.folders[table.name] += written
 
+    def upsert(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite, through ``combine``, the partitions that stored ``rows`` fall into, with those rows added."""
+        self._rewrite(table, self._folders_holding(table, rows), lambda stored: combine(stored.unionByName(rows)))
+
+    def exchange(self, table: Table, deleted_keys: DataFrame, inserted: DataFrame) -> None:
+        """Delete the rows with the given keys and add others. Only partitions with such a key are rewritten."""
+
+        def revised(stored: DataFrame) -> DataFrame:
+            return stored.join(deleted_keys, deleted_keys.columns, "left_anti").unionByName(inserted)
+
+        self._rewrite(table, self._folders_holding(table, deleted_keys), revised)
+        self.consolidate(table)
+
     def forget(self, table: Table, periods: Collection[date] | None = None) -> None:
         """Take the whole table, or the given periods, off the manifest."""
         self._unlist(table, self.folders_of(table, periods))
@@ -91,18 +145,26 @@ class Transaction(Snapshot):
     ) -> None:
         """Rewrite, through ``combine``, rows that appends have scattered over more than ``max_folders`` folders.
 
-        Of a time-partitioned table, those are the scattered periods. Of any other they are the newer folders: one that
+        Of a partitioned table, those are the scattered partitions. Of any other they are the newer folders: one that
         is larger than all later ones together stays, so that a big table is not rewritten for small additions.
         """
         folders = self.folders_of(table)
-        if table.time:
-            counts = Counter(map(_period_of, folders))
-            scattered = [folder for folder in folders if counts[_period_of(folder)] > max_folders]
+        if table.time or table.bucket_by:
+            counts = Counter(map(cell_of, folders))
+            scattered = [folder for folder in folders if counts[cell_of(folder)] > max_folders]
         else:
             scattered = self._without_large_old(folders) if len(folders) > max_folders else []
         if scattered:
-            self.append(table, combine(self._scan(table, scattered)))
-            self._unlist(table, scattered)
+            self._rewrite(table, scattered, combine)
+
+    def _folders_holding(self, table: Table, rows: DataFrame) -> list[str]:
+        folders = self.folders_of(table)
+        cells = self.cells(table, rows) if folders else set()
+        return [folder for folder in folders if cell_of(folder) in cells]
+
+    def _rewrite(self, table: Table, folders: list[str], revise: Callable[[DataFrame], DataFrame]) -> None:
+        self.append(table, revise(self.scan(table, folders)))
+        self._unlist(table, folders)
 
     def _without_large_old(self, folders: list[str]) -> list[str]:
         sizes = [Folder(self.spark, f"{self.root}/{folder}").size() for folder in folders]
@@ -117,22 +179,27 @@ class Transaction(Snapshot):
         folder = f"{table.name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         rows = rows.selectExpr(*[f"cast({name} as {kind}) as {name}" for name, kind in table.columns.items()])
-        if table.time is None:
+        partitions = self._partition_columns(table)
+        if not partitions:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        dated = rows.withColumn(_PERIOD, F.to_date(period_start(table.time, table.period)))
-        dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names() if name.startswith(_PERIOD)]
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        rows.withColumns(partitions).hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(path)
+        return [f"{folder}/{name}" for name in Folder(self.spark, path).glob(*(f"{name}=*" for name in partitions))]
 
 
 class TableStore:
-    """A folder of tables, on a file system whose renames are atomic."""
+    """A folder of tables, on a file system whose renames are atomic.
+
+    The first commit fixes the number of key ``buckets``. By default that follows the size of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/manifests")
+        by_cores = spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET
+        self._buckets = buckets or min(max(by_cores, 2), _MOST_DEFAULT_BUCKETS)
 
     def snapshot(self) -> Snapshot:
         """The newest committed state. Versions have no gaps, so it is found without listing them all."""
@@ -141,10 +208,16 @@ class TableStore:
             return not self._manifests.has(_manifest_name(version))
 
         beyond = next(2**power for power in count() if is_unused(2**power))
-        newest = bisect_left(range(1, beyond), True, key=is_unused)
-        if not newest:
-            return Snapshot(self.spark, self.root, version=0, folders={}, marks={})
-        return Snapshot(self.spark, self.root, **json.loads(self._manifests.read_text(_manifest_name(newest))))
+        return self.as_of(bisect_left(range(1, beyond), True, key=is_unused))
+
+    def as_of(self, version: int) -> Snapshot:
+        """The state after so many commits."""
+        if not version:
+            return Snapshot(self.spark, self.root, version=0, folders={}, marks={}, buckets=self._buckets)
+        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        if "buckets" not in manifest:
+            raise ValueError(f"{self.root} has the weekly layout of spinlog 0.1; merge its feed into a new store")
+        return Snapshot(self.spark, self.root, **manifest)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -153,11 +226,12 @@ class TableStore:
     def transaction(self) -> Iterator[Transaction]:
         """Change tables. Readers see all of the changes once the block ends, and none if it raises."""
         base = self.snapshot()
-        change = Transaction(self.spark, self.root, base.version + 1, dict(base.folders), dict(base.marks))
+        folders, marks = dict(base.folders), dict(base.marks)
+        change = Transaction(self.spark, self.root, base.version + 1, folders, marks, base.buckets)
         yield change
-        if (change.folders, change.marks) == (base.folders, base.marks):
+        if (folders, marks) == (base.folders, base.marks):
             return
-        manifest = json.dumps({"version": change.version, "folders": change.folders, "marks": change.marks})
+        manifest = json.dumps({"version": change.version, "folders": folders, "marks": marks, "buckets": base.buckets})
         try:
             self._manifests.create_text(_manifest_name(change.version), manifest)
         except FileExistsError as taken:
@@ -179,5 +253,8 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _period_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def cell_of(folder: str) -> Cell:
+    """The partition that a folder of the manifest holds."""
+    values = dict(part.split("=") for part in folder.split("/")[2:])
+    period, bucket = values.get(_PERIOD), values.get(_BUCKET)
+    return Cell(period and date.fromisoformat(period), bucket and int(bucket))

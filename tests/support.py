@@ -12,14 +12,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinlog.model import TABLES, Table
-from spinlog.sources.dataset import FEED_FILES, MATCH_REVIEWS, PLAYLIST_FEED, TRACK_CATALOG, table_path
+from spinlog.sources.dataset import FEED_FILES, MATCH_REVIEWS, PLAYLIST_FEED, REGIONAL_CATALOG, TRACK_CATALOG, table_path
 
-DATA_TABLES = (PLAYLIST_FEED, FEED_FILES, TRACK_CATALOG, MATCH_REVIEWS, *TABLES)
+DATA_TABLES = (PLAYLIST_FEED, FEED_FILES, TRACK_CATALOG, REGIONAL_CATALOG, MATCH_REVIEWS, *TABLES)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -58,6 +59,17 @@ def feed_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, PLAYLIST_FEED, rows)
 
 
+def with_scan_counter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of the times that Spark has computed them."""
+    scans = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passed(batches):
+        scans.add(1)
+        yield from batches
+
+    return rows.coalesce(1).mapInArrow(passed, rows.schema), scans
+
+
 def write_data_folder(folder: Path, tables: dict[Table, list]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for table in DATA_TABLES:

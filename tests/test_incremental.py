@@ -17,7 +17,8 @@ from spinlog.plans.ingest.incremental import (
 from spinlog.plans.ingest.logs import append_changes, appended_table, natural_log
 from spinlog.session import in_parallel
 from spinlog.sources.dataset import read_feed
-from tests.support import at, bag, feed_of, observation
+from spinlog.sources.store import TableStore, cell_of
+from tests.support import at, bag, feed_of, observation, with_scan_counter
 
 
 def plays(spark, *seen):
@@ -63,7 +64,7 @@ def test_a_stop_in_mid_batch_shows_nothing_and_the_batch_can_be_run_again(spark,
 
     batch = plays(spark, (at(1), 1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "changes", stop)
+        patch.setattr(incremental, "log_revisions", stop)
         merge_batch(store, batch, [PLAYS])
     assert store.read(PLAYLISTS).isEmpty() and not logged(store)
     merge_batch(store, batch, [PLAYS])
@@ -95,6 +96,48 @@ def test_backfill_leaves_earlier_days_untouched_and_repeats_without_effect(spark
     assert backfill(store, feed, *missed, [PLAYS])[PLAYS].isEmpty()
 
 
+def test_backfilling_one_thursday_row_rewrites_only_the_partition_that_loses_a_row(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), buckets=4)
+    week = [observation(at(day), playlist_id=name, views=day) for day in (4, 5, 6, 8, 9) for name in "abcdefghp"]
+    before = merge_batch(store, feed_of(spark, week), [PLAYS])
+    difference = backfill(store, plays(spark, (at(7), 8)), date(2024, 3, 7), date(2024, 3, 8), [PLAYS])[PLAYS]
+    assert bag(difference) == bag([("p", at(7), 8, "insert"), ("p", at(8), 8, "delete")])
+
+    old, new = set(before.folders_of(PLAYS)), set(store.snapshot().folders_of(PLAYS))
+    ((day, bucket),) = map(cell_of, old - new)
+    assert day == date(2024, 3, 8) and len(old) >= 15
+    assert set(map(cell_of, new - old)) == {(date(2024, 3, 7), bucket), (day, bucket)}
+
+
+def test_a_merge_compares_only_the_keys_of_its_batch(spark, store, monkeypatch):
+    merge_batch(store, feed_of(spark, [observation(at(1), playlist_id=name) for name in "abcdefghp"]), [PLAYS])
+    compared, revisions = [], incremental.log_revisions
+    monkeypatch.setattr(incremental, "log_revisions", lambda *given: compared.append(given[0].count()) or revisions(*given))
+    merge_batch(store, plays(spark, (at(9), 1)), [PLAYS])
+    assert compared == [1]
+
+
+def test_twelve_shards_at_once_all_commit_and_each_scans_its_feed_once(spark, store):
+    names = "abcdefghijkl"
+    feed, scans = with_scan_counter(feed_of(spark, [observation(at(1), playlist_id=name) for name in names]))
+    in_parallel(spark, lambda name: merge_playlist_range(store, feed, name, name + "~", [PLAYS]), names)
+    assert (store.snapshot().version, scans.value) == (12, 12)
+    assert bag(stored_log(store.snapshot(), PLAYS)) == bag((name, at(1), None) for name in names)
+
+
+def test_a_job_that_another_process_overtakes_does_not_scan_its_feed_again(spark, store, monkeypatch):
+    revisions = incremental.log_revisions
+
+    def overtaken(*given):
+        with store.transaction() as other:
+            other.marks["other job"] = "done"
+        return revisions(*given)
+
+    monkeypatch.setattr(incremental, "log_revisions", overtaken)
+    feed, scans = with_scan_counter(plays(spark, (at(1), 1)))
+    assert (merge_batch(store, feed, [PLAYS]).version, scans.value, logged(store)) == (2, 1, [(at(1), 1)])
+
+
 def test_continuing_a_log_appends_only_changes_and_only_once(spark, store):
     def positions(*seen):
         return feed_of(spark, [observation(at(day), video_id=video, position=place) for day, video, place in seen])
