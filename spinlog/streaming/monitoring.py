@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spinlog.functions.feed import is_usable
 from spinlog.model import Table
+from spinlog.operators.changelog import log_difference, split_difference
+from spinlog.session import materialize
 from spinlog.sources.store import TableStore, Transaction
 from spinlog.streaming.replay import replay_feed
-from spinlog.streaming.sink import days_of, into_store
+from spinlog.streaming.sink import into_store
 
 CRAWLS = Table(
     "crawls",
@@ -24,6 +26,7 @@ CRAWLS = Table(
         "last_position": "int",
     },
     time="ended",
+    bucket_by="playlist_id",
 )
 ALERTS = Table(
     "bad_data_alerts",
@@ -41,15 +44,21 @@ ALERTS = Table(
 def keep_crawls(feed: DataFrame, store: TableStore, gap_seconds: int = 60) -> DataStreamWriter:
     """Keep ``CRAWLS``: a playlist's rows belong together until a pause of over ``gap_seconds``.
 
-    A late row may extend a stored crawl or join two. Crawls that ended before a batch's rows could reach are not read.
+    A late row may extend a stored crawl or join two. A batch is compared with the stored crawls of its own playlists
+    and days, and rewrites only the partitions in which one of them changes.
     """
     gap = timedelta(seconds=gap_seconds)
+    nearby_days = F.explode(F.sequence(F.to_date(F.col("started") - gap), F.to_date("ended"))).alias("day")
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        days = days_of(batch, F.col("started") - gap)
-        if days:
-            in_reach = change.periods(CRAWLS, since=days[0])
-            change.replace(CRAWLS, join_crawls(change.read(CRAWLS, in_reach).union(batch), gap), in_reach)
+        arrived = materialize(join_crawls(batch, gap))
+        if cells := change.cells(CRAWLS, arrived.withColumn("ended", F.col("started") - gap)):
+            days, buckets = map(set, zip(*cells))
+            stored = change.read(CRAWLS, change.periods(CRAWLS, since=min(days)), buckets).select("*", nearby_days)
+            reach = arrived.select("playlist_id", nearby_days).distinct()
+            touched = stored.join(reach, reach.columns, "left_semi").drop("day").distinct()
+            difference = materialize(log_difference(touched, join_crawls(touched.unionByName(arrived), gap)))
+            change.exchange(CRAWLS, *split_difference(difference, ["playlist_id", "ended"]))
 
     instants = feed.where(is_usable()).select("playlist_id", "timestp", "timestp", F.lit(1), "position")
     return into_store(instants.toDF(*CRAWLS.columns), store, "crawls", merge)

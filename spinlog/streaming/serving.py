@@ -19,7 +19,7 @@ from spinlog.plans.charts.songs import chart_order, standings
 from spinlog.plans.lineups import daily_lineups
 from spinlog.session import materialize
 from spinlog.sources.dataset import read_catalog
-from spinlog.sources.store import Snapshot, TableStore, Transaction
+from spinlog.sources.store import TableStore, Transaction
 from spinlog.streaming.replay import replay_feed
 from spinlog.streaming.sink import into_store
 
@@ -34,9 +34,7 @@ _LINEUPS = Table(
     "daily_lineups", {"playlist_id": "string", "day": "date", "video_id": "string", "position": "int"}, time="day"
 )
 
-# Any batch may touch any key of these two. So that a batch need not rewrite them, it appends one row per key that it
-# has. Readers combine a key's few rows, and so does an occasional consolidation.
-_POSITION_UPDATES = Table(
+CURRENT_POSITIONS = Table(
     "current_positions",
     {
         "playlist_id": "string",
@@ -45,30 +43,33 @@ _POSITION_UPDATES = Table(
         "first_seen": "timestamp_ntz",
         "last_seen": "timestamp_ntz",
     },
+    bucket_by="playlist_id",
 )
-_PLACEMENT_UPDATES = Table(
-    "isrc_placements", {"playlist_id": "string", "isrc": "string", "first_seen": "timestamp_ntz", "video_id": "string"}
+PLACEMENTS = Table(
+    "isrc_placements",
+    {"playlist_id": "string", "isrc": "string", "first_seen": "timestamp_ntz", "video_id": "string"},
+    bucket_by="playlist_id",
 )
 
 
 def keep_current_positions(feed: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``current_positions``. A late, older row never replaces a newer position."""
+    """Keep ``CURRENT_POSITIONS``: each video's latest position in each playlist, and when it was first and last seen.
+
+    A batch is upserted into the key buckets that it touches. A late, older row never replaces a newer position.
+    """
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        change.append(_POSITION_UPDATES, _newest_positions(batch))
-        change.consolidate(_POSITION_UPDATES, _newest_positions)
+        change.upsert(CURRENT_POSITIONS, materialize(_newest_positions(batch)), _newest_positions)
 
     updates = feed.where(is_usable()).select("playlist_id", "video_id", "position", "timestp", "timestp")
-    return into_store(updates.toDF(*_POSITION_UPDATES.columns), store, "current_positions", merge)
-
-
-def current_positions(tables: Snapshot) -> DataFrame:
-    """Each video's latest position in each playlist, with when it was first and last seen there."""
-    return _newest_positions(tables.read(_POSITION_UPDATES))
+    return into_store(updates.toDF(*CURRENT_POSITIONS.columns), store, "current_positions", merge)
 
 
 def keep_placements(feed: DataFrame, store: TableStore, catalog: DataFrame) -> DataStreamWriter:
-    """Keep ``placements`` by matching song title and artist, in lower case, to a catalog that is prepared once."""
+    """Keep ``PLACEMENTS``: when, and as which video, each recording first showed up in each playlist.
+
+    Song title and artist are matched, in lower case, to a catalog that is prepared once.
+    """
     forms = {"track": F.lower("track"), "artist": F.lower("artist"), "isrc": isrc_code("isrc")}
     entries = with_costly_columns(catalog, forms).select(*forms)
     codes = materialize(entries.where(is_well_formed("isrc")).dropna().distinct())
@@ -78,17 +79,12 @@ def keep_placements(feed: DataFrame, store: TableStore, catalog: DataFrame) -> D
     def merge(change: Transaction, batch: DataFrame) -> None:
         seen = batch.groupBy(*identity).agg(F.min("timestp").alias("first_seen"))
         sought = with_costly_columns(seen, {"track": F.lower("track_title"), "artist": F.lower("artist_name")})
-        change.append(_PLACEMENT_UPDATES, _first_placements(join(_first_placements(sought, of=song), codes, song)))
-        change.consolidate(_PLACEMENT_UPDATES, _first_placements)
+        found = _first_placements(join(_first_placements(sought, of=song), codes, song))
+        change.upsert(PLACEMENTS, materialize(found), _first_placements)
 
     return into_store(feed.where(is_usable()).select(*identity, "timestp"), store, "isrc_placements", merge)
 
 
-def placements(tables: Snapshot) -> DataFrame:
-    """When, and as which video, each recording first showed up in each playlist."""
-    return _first_placements(tables.read(_PLACEMENT_UPDATES))
-
-
 def keep_daily_charts(feed: DataFrame, store: TableStore, size: int = 10) -> DataStreamWriter:
     """Keep ``DAILY_CHARTS``, each day's videos that are in the most playlists. A late row revises its own day."""
 
@@ -122,13 +118,13 @@ def _best_positions(lineups: DataFrame) -> DataFrame:
 
 def stream_current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's latest position in each playlist, as kept from the streamed feed."""
-    return current_positions(replay_feed(spark, data_dir, keep_current_positions, "position"))
+    return replay_feed(spark, data_dir, keep_current_positions, "position").read(CURRENT_POSITIONS)
 
 
 def stream_isrc_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each catalog recording first showed up in each playlist of the streamed feed."""
     job = partial(keep_placements, catalog=read_catalog(spark, data_dir))
-    return placements(replay_feed(spark, data_dir, job, "track_title", "artist_name"))
+    return replay_feed(spark, data_dir, job, "track_title", "artist_name").read(PLACEMENTS)
 
 
 def stream_daily_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

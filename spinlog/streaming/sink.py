@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spinlog.session import scratch_scope
 from spinlog.sources.store import TableStore, Transaction
 
 
@@ -19,12 +20,12 @@ def into_store(
 
     After a stop, Spark delivers the last batch again. If that was committed it is skipped, and if not, nothing of it
     was visible. The checkpoint lies in the store under the job's name. Batch numbers mean nothing without it, so the
-    job refuses to go on if the checkpoint was lost.
+    job refuses to go on if the checkpoint was lost. Scratch tables that ``merge`` makes go when its batch is done.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with TableStore(batch.sparkSession, store.root).transaction() as change:
+        with scratch_scope(batch.sparkSession), TableStore(batch.sparkSession, store.root).transaction() as change:
             last_query_id, last_batch_id = change.marks.get(job, (query_id, -1))
             if last_query_id != query_id:
                 raise ValueError(f"{job} wrote {store.root} under another checkpoint; replay into a new store")

@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from spinlog.cli import main
 from spinlog.model import PLAYLIST_METADATA, PLAYLISTS, PLAYS, POSITIONS
 from spinlog.plans.ingest.incremental import stored_log
 from spinlog.queries import named_queries, sql_definition
+from spinlog.session import CHECKPOINT_SETTING
 from spinlog.sources.crawl_files import DEAD_LETTERS
 from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED, TRACK_CATALOG, read_catalog, read_feed, table_path
 from spinlog.sources.files import Folder
@@ -30,8 +32,8 @@ JOBS = {
         ingest.keep_unique_observations,
         lambda tables: tables.read(ingest.UNIQUE_OBSERVATIONS),
     ),
-    "stream_current_positions": (serving.keep_current_positions, serving.current_positions),
-    "stream_isrc_placements": (serving.keep_placements, serving.placements),
+    "stream_current_positions": (serving.keep_current_positions, lambda tables: tables.read(serving.CURRENT_POSITIONS)),
+    "stream_isrc_placements": (serving.keep_placements, lambda tables: tables.read(serving.PLACEMENTS)),
     "stream_daily_top_songs": (serving.keep_daily_charts, lambda tables: tables.read(serving.DAILY_CHARTS)),
     "stream_crawl_sessions": (monitoring.keep_crawls, lambda tables: tables.read(monitoring.CRAWLS)),
     "stream_bad_data_alerts": (monitoring.keep_alerts, lambda tables: tables.read(monitoring.ALERTS)),
@@ -101,12 +103,26 @@ def test_a_late_row_joins_two_crawls_across_midnight(store, deliver):
     assert bag(store.read(monitoring.CRAWLS)) == bag([("p", first, last, 3, 2)])
 
 
+@pytest.mark.parametrize(
+    "job, table, rows",
+    [(monitoring.keep_crawls, monitoring.CRAWLS, 27), (serving.keep_current_positions, serving.CURRENT_POSITIONS, 9)],
+)
+def test_a_batch_rewrites_only_the_partition_of_the_row_it_updates(spark, store, deliver, job, table, rows):
+    seen = [observation(at(day), playlist_id=name) for day in (1, 2, 3) for name in "abcdefghp"]
+    deliver(job, arrow_table(PLAYLIST_FEED, seen))
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before, scratch_files = set(store.snapshot().folders_of(table)), set(shared.rglob("*.parquet"))
+    deliver(job, arrow_table(PLAYLIST_FEED, [observation(at(1, "11:59:59"))]))
+    assert len(before - set(store.snapshot().folders_of(table))) == 1 < len(before)
+    assert store.read(table).count() == rows and set(shared.rglob("*.parquet")) == scratch_files
+
+
 def test_a_song_with_thousands_of_codes_places_them_all(spark, store, deliver):
     catalog = frame(spark, TRACK_CATALOG, [("Intro", "Vela", f"XAAAA24{serial:05d}") for serial in range(6000)])
     song = {"track_title": "INTRO", "artist_name": "vela"}
     seen = [observation(at(day), playlist_id=name, **song) for day, name in enumerate("aba", 1)]
     deliver(partial(serving.keep_placements, catalog=catalog), arrow_table(PLAYLIST_FEED, seen))
-    found = serving.placements(store.snapshot()).groupBy("playlist_id", "first_seen").count()
+    found = store.read(serving.PLACEMENTS).groupBy("playlist_id", "first_seen").count()
     assert bag(found) == bag([("a", at(1), 6000), ("b", at(2), 6000)])
 
 
