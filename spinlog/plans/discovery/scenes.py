@@ -20,9 +20,22 @@ from spinlog.sources.dataset import read_feed
 
 logger = logging.getLogger(__name__)
 
+MIN_IMPROVEMENT = 0.05
 
-def find_scenes(graph: PlaylistGraph, min_improvement: float = 0.05) -> DataFrame:
-    """The ``community`` of every playlist and video. Stops after a pass that adds under ``min_improvement``."""
+
+def find_scenes(graph: PlaylistGraph, min_improvement: float = MIN_IMPROVEMENT) -> DataFrame:
+    """The ``community`` of every playlist and video, under its natural key."""
+    labels = scene_labels(graph, min_improvement)
+    return union_all(
+        nodes.join(labels[kind], [kind, f"{kind}_degree"])
+        .select(F.lit(kind), f"{kind}_id", f"{kind}_degree", "community")
+        .toDF("kind", "natural_key", "degree", "community")
+        for kind, nodes in (("playlist", graph.playlists), ("video", graph.videos))
+    )
+
+
+def scene_labels(graph: PlaylistGraph, min_improvement: float = MIN_IMPROVEMENT) -> dict[str, DataFrame]:
+    """Each side's nodes with their degree and ``community``. Stops after a pass that adds under ``min_improvement``."""
     if min_improvement <= 0:
         raise ValueError("min_improvement must be positive")
     edge_count = float(graph.edges.count() or 1)
@@ -38,17 +51,10 @@ def find_scenes(graph: PlaylistGraph, min_improvement: float = 0.05) -> DataFram
         if improvement > 0:
             best_quality, best = quality, {"playlist": playlists, "video": videos}
         if improvement < min_improvement:
-            break
+            return best
         merged = lookup(playlists, _mergers(links, edge_count), ["community"], "left")
         playlists = materialize(merged.withColumn("community", F.coalesce("partner", "community")).drop("partner"))
 
-    return union_all(
-        nodes.join(best[kind], [kind, f"{kind}_degree"])
-        .select(F.lit(kind), f"{kind}_id", f"{kind}_degree", "community")
-        .toDF("kind", "natural_key", "degree", "community")
-        for kind, nodes in (("playlist", graph.playlists), ("video", graph.videos))
-    )
-
 
 def _best_moves(edges: DataFrame, fixed: DataFrame, fixed_side: str, moving_side: str, edge_count: float) -> DataFrame:
     """For each node of the moving side, the scene to which it has the most edges beyond what chance would give."""

@@ -1,82 +1,56 @@
-"""Recommend videos by short random walks: from a playlist to one of its videos, to another playlist, to a video.
+"""Recommend what is popular in a playlist's own scene.
 
-A video's score is the share of a playlist's walks that end on it (Cooper et al., "Random walks in recommender
-systems"). Every edge starts about the same number of walks, so the work grows with the edges alone, however popular
-a video or long a playlist is. Hashes stand in for dice, so reruns and retried tasks agree.
+Scenes are found from every edge of the graph, and every edge then votes once, for its video in its playlist's scene.
+A playlist's recommendations are the exact top of that ranking, so the work grows with the edges alone, however popular
+a video or long a playlist is.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.functions.periods import instant
-from spinlog.operators.costly import spread
 from spinlog.operators.joins import lookup
 from spinlog.operators.ranking import number_rows, top_per_group
-from spinlog.plans.discovery.graph import PlaylistGraph
+from spinlog.plans.discovery.graph import PlaylistGraph, join_nodes
+from spinlog.plans.discovery.scenes import scene_labels
 from spinlog.session import materialize_all
 from spinlog.sources.dataset import read_feed
 
 LEARN_BEFORE = date(2024, 3, 11)
 
-# The share of a score that comes from overall popularity, which speaks for playlists that walks tell little about.
-POPULARITY_SHARE = 0.5
 
+def recommend(graph: PlaylistGraph, size: int = 10) -> DataFrame:
+    """For each playlist, the ``size`` best videos that it has not held, or all of them if there are fewer.
 
-def recommend(graph: PlaylistGraph, size: int = 10, walks_per_edge: int = 32) -> DataFrame:
-    """For each playlist, the ``size`` best videos that it has not held, or all of them if there are fewer."""
-    edges, videos = graph.edges.drop("views"), graph.videos.withColumn("rarity", -F.col("video_degree"))
-    # Numbering each node's neighbours turns "pick a neighbour" into an equi-join on the node and a slot.
-    holders, contents, popular = materialize_all(
-        number_rows(edges, "slot", identity="playlist", groups=["video"]),
-        number_rows(edges, "slot", identity="video", groups=["playlist"]),
-        number_rows(videos, "slot", identity="video", order=["rarity"]),
+    A video scores the number of playlists that hold it in the scene, plus a fraction that rises with all its holders.
+    """
+    scenes = scene_labels(graph)["playlist"]
+    edges = join_nodes(graph.edges, scenes, "playlist")
+    overall = F.col("video_degree") / (F.col("video_degree") + 1)
+    in_scene = edges.groupBy("community", "video", "video_degree").agg((F.count("*") + overall).alias("score"))
+    scene_charts, chart, contents = materialize_all(
+        _charted(in_scene, "community"),
+        _charted(graph.videos.withColumn("score", overall)),
+        number_rows(edges.select("playlist", "community", "video"), "slot", identity="video", groups=["playlist"]),
     )
-    offers = _walk_ends(holders, contents, walks_per_edge).union(_popular_offers(graph, contents, popular, size))
-    scores = offers.groupBy("playlist", "video").agg(F.sum("score").alias("score"))
-    unheld = scores.join(edges, ["playlist", "video"], "left_anti")
+    # A playlist looks at ``size`` more places of each chart than it has videos, so that enough new ones remain.
+    extra = scenes.select("playlist", "community", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("slot"))
+    slots = extra.union(contents.select("playlist", "community", F.col("slot") + size))
+    offers = lookup(slots, scene_charts, ["community", "slot"]).unionByName(lookup(slots, chart, ["slot"]))
+    scores = offers.groupBy("playlist", "video").agg(F.max("score").alias("score"))
+    unheld = scores.join(graph.edges, ["playlist", "video"], "left_anti")
     best = top_per_group(unheld, ["playlist"], [F.desc("score"), "video"], size).join(graph.playlists, "playlist")
     return lookup(best, graph.videos, ["video"]).select("playlist_id", "rank", "video_id", "score")
 
 
-def _walk_ends(holders: DataFrame, contents: DataFrame, walks: int) -> DataFrame:
-    """Where each playlist's walks end. Walks that set out together fan out over neighbouring slots, evenly."""
-    starts = spread(holders.where(F.col("video_degree") > 1), "playlist", "video")
-    ways = F.least(F.col("video_degree") - 1, F.lit(walks))
-    outward = starts.withColumn("step", _count_to(ways)).select(
-        "playlist",
-        "video",
-        (F.pmod(F.col("slot") + F.col("step") - 1, "video_degree") + 1).alias("slot"),
-        F.ceil(walks / ways).alias("walks"),
-        ((1 - POPULARITY_SHARE) / F.col("playlist_degree") / ways).alias("score"),
-    )
-    neighbours = holders.select("video", "slot", "playlist", "playlist_degree").toDF("video", "slot", "via", "length")
-    ways = F.least("length", "walks")
-    # Every slot exists. The joins are outer ones so that Spark, which underrates exploded rows, cannot broadcast them.
-    reached = lookup(outward, neighbours, ["video", "slot"], "left")
-    onward = reached.withColumn("step", _count_to(ways)).select(
-        "playlist",
-        "via",
-        (F.pmod(F.hash("playlist", "video", "via") + F.col("step"), "length") + 1).alias("slot"),
-        (F.col("score") / ways).alias("score"),
-    )
-    ends = lookup(onward, contents.select(F.col("playlist").alias("via"), "slot", "video"), ["via", "slot"], "left")
-    return ends.select("playlist", "video", "score")
-
-
-def _popular_offers(graph: PlaylistGraph, contents: DataFrame, popular: DataFrame, size: int) -> DataFrame:
-    """The most popular videos: ``size`` more than a playlist has held, so that enough remain."""
-    extra = graph.playlists.select("playlist", _count_to(F.lit(size)).alias("slot"))
-    slots = extra.union(contents.select("playlist", F.col("slot") + size))
-    score = POPULARITY_SHARE * F.col("video_degree") / graph.videos.agg(F.sum("video_degree")).scalar()
-    return lookup(slots, popular, ["slot"]).select("playlist", "video", score)
-
-
-def _count_to(last: Column) -> Column:
-    return F.explode(F.sequence(F.lit(1), last))
+def _charted(videos: DataFrame, *groups: str) -> DataFrame:
+    """Give each group's videos a ``slot`` from 1, by falling score."""
+    ordered = videos.select(*groups, "video", "score", (-F.col("score")).alias("order"))
+    return number_rows(ordered, "slot", identity="video", groups=groups, order=["order"]).drop("order")
 
 
 def recommend_playlist_songs(spark: SparkSession, data_dir: str) -> DataFrame:
