@@ -29,6 +29,35 @@ def literal_runs(pattern: Column | str) -> Column:
     return F.split(F.array_join(marked, ""), "\0")
 
 
+def outline(pattern: Column | str) -> Column:
+    """Split off the literal characters whose places are fixed, those before the first ``%`` and after the last.
+
+    Gives a struct: their ``places`` (negative from the end) and ``letters``, the ``template`` with ``_`` in their stead,
+    the ``length`` of the shortest match, and whether the pattern ``is_open`` to longer ones.
+    """
+
+    def described(tokens: Column) -> Column:
+        size, is_open = F.size(tokens), F.array_contains(tokens, "%")
+        head = F.slice(tokens, 1, F.when(is_open, F.array_position(tokens, "%") - 1).otherwise(size))
+        tail_size = F.greatest(F.array_position(F.reverse(tokens), "%") - 1, F.lit(0))
+        tail = F.slice(F.reverse(tokens), 1, tail_size)
+        middle = F.slice(tokens, F.size(head) + 1, size - F.size(head) - tail_size)
+        places = F.concat(
+            F.transform(head, lambda token, index: F.when(token != "_", index + 1)),
+            F.transform(tail, lambda token, index: F.when(token != "_", -index - 1)),
+        )
+        return F.struct(
+            F.array_compact(places).alias("places"),
+            F.array_join(F.transform(F.array_remove(F.concat(head, tail), "_"), unescaped), "").alias("letters"),
+            F.concat(_blanks(F.size(head)), F.array_join(middle, ""), _blanks(tail_size)).alias("template"),
+            F.size(F.array_remove(tokens, "%")).alias("length"),
+            is_open.alias("is_open"),
+        )
+
+    # As the argument of a function, the tokens are worked out once.
+    return F.transform(F.array(F.array_remove(_tokens(pattern), "\\")), described)[0]
+
+
 def as_regex(pattern: Column | str) -> Column:
     """A regular expression for the same whole texts.
 
@@ -43,5 +72,9 @@ def as_regex(pattern: Column | str) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>"), F.array_join(F.transform(_tokens(pattern), translate), ""), F.lit(r"\z)"))
 
 
+def _blanks(count: Column) -> Column:
+    return F.repeat(F.lit("_"), count.cast("int"))
+
+
 def _tokens(pattern: Column | str) -> Column:
     return F.regexp_extract_all(pattern, F.lit(_TOKEN), 0)

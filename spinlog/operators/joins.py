@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.session import materialize
+
 HOT_KEY_LANES = 256
 TILE_ROWS = 2_000
-MAX_TILES_PER_SIDE = 1_024
-MAX_TILED_KEYS = 10_000
 DRAWS_PER_TILE = 20
 
 
@@ -52,12 +52,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     """
     key = F.xxhash64(*on).alias("_key")
     grids = _grid_sizes(left.select(key), right.select(key), tile_rows)
-    if not grids:
+    if grids.isEmpty():
         return left.join(right.hint("merge"), list(on))
-    grid_table = F.broadcast(left.sparkSession.createDataFrame(grids, "_key long, _left_tiles long, _right_tiles long"))
+    grids = materialize(grids)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        gridded = rows.select("*", key).join(grid_table, "_key", "left").fillna(1, ["_left_tiles", "_right_tiles"])
+        gridded = lookup(rows.select("*", key), grids, ["_key"], "left").fillna(1, ["_left_tiles", "_right_tiles"])
         return gridded.select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), f"_{own}_tiles").alias(f"_{own}_tile"),
@@ -68,16 +68,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     return dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), [*on, *tile]).drop(*tile)
 
 
-def _grid_sizes(left_keys: DataFrame, right_keys: DataFrame, tile_rows: int) -> list[Row]:
-    """At most ``MAX_TILED_KEYS`` key hashes, the most crowded, with the number of tiles that each side needs."""
+def _grid_sizes(left_keys: DataFrame, right_keys: DataFrame, tile_rows: int) -> DataFrame:
+    """The hashes of all crowded keys, with the number of tiles that each side needs."""
     fraction = min(1.0, DRAWS_PER_TILE / tile_rows)
     drawn = [keys.sample(fraction, seed=0) for keys in (left_keys, right_keys)]
     sides = drawn[0].withColumn("side", F.lit("left")).union(drawn[1].withColumn("side", F.lit("right")))
 
     def tiles(side: str) -> Column:
         needed = F.ceil(F.count_if(F.col("side") == side) / (fraction * tile_rows))
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_TILES_PER_SIDE)).alias(side)
+        return F.greatest(needed, F.lit(1)).alias(f"_{side}_tiles")
 
-    area = F.col("left") * F.col("right")
-    crowded = sides.groupBy("_key").agg(tiles("left"), tiles("right")).where(area > 1)
-    return crowded.orderBy(area.desc()).limit(MAX_TILED_KEYS).collect()
+    return sides.groupBy("_key").agg(tiles("left"), tiles("right")).where("_left_tiles * _right_tiles > 1")

@@ -12,22 +12,27 @@ from spinlog.operators.costly import spread, with_costly_columns
 from spinlog.operators.joins import tiled_join
 from spinlog.session import materialize
 
-# How alike two unrelated texts may be by chance.
-CHANCE_SIMILARITY = 0.1
+# Unrelated texts, about a tenth alike, agree on a band of this many hashes once in a million. Each further hash makes
+# that ten times rarer, and takes more bands for the same recall.
+BAND_WIDTH = 6
+MAX_BANDS = 1_000
 
 # A signature is worked out in parts, because the code generated for one very wide aggregate runs slowly.
 HASHES_PER_PART = 30
 
 
-def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.98) -> DataFrame:
+def similar_texts(
+    left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.98, width: int = BAND_WIDTH
+) -> DataFrame:
     """Pairs of different texts, one from each one-column frame, with an exact ``similarity`` of at least ``threshold``.
 
     Texts meet when a band of their MinHash signatures agrees. A pair right at the threshold is found with probability
-    ``recall`` or more, and closer pairs almost surely. Texts of under three characters match nothing.
+    ``recall`` or more, and closer pairs almost surely. Texts of under three characters match nothing. Whether a pair
+    is found depends on its two texts and the parameters, never on the other rows.
     """
     (left_name,), (right_name,) = left.columns, right.columns
     sides = left.toDF("text").withColumn("is_left", F.lit(True)).union(right.select("*", F.lit(False)))
-    bands, width = band_shape(threshold, recall, sides.count())
+    bands = bands_needed(threshold, recall, width)
     texts = spread(sides.distinct(), "text").groupBy("text")
     flagged = texts.agg(F.max("is_left").alias("is_left"), (~F.min("is_left")).alias("is_right"))
     signed = materialize(_with_bands(flagged, bands, width))
@@ -42,21 +47,16 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, recall: f
     return measured.where(F.col("similarity") >= threshold).select(left_name, right_name, "similarity")
 
 
-def band_shape(threshold: float, recall: float, texts: int) -> tuple[int, int]:
-    """The number of bands and of hashes in each.
-
-    Bands widen with the number of texts, so that a text meets about one unrelated other per band however many there
-    are. More bands then make up for the recall.
-    """
-    if not (CHANCE_SIMILARITY < threshold < 1 and 0 < recall < 1):
+def bands_needed(threshold: float, recall: float, width: int = BAND_WIDTH) -> int:
+    """How many bands of ``width`` hashes find a pair at the threshold with probability ``recall``."""
+    if not (0 < threshold < 1 and 0 < recall < 1 - (1 - threshold**width) ** MAX_BANDS):
         raise ValueError(f"a recall of {recall} is out of reach at a threshold of {threshold}")
-    width = math.ceil(math.log(max(texts, 2), 1 / CHANCE_SIMILARITY))
-    return math.ceil(math.log(1 - recall, 1 - threshold**width)), width
+    return math.ceil(math.log(1 - recall, 1 - threshold**width))
 
 
 def _with_bands(texts: DataFrame, bands: int, width: int) -> DataFrame:
     """A few rows per text, which together hold at least so many ``bands``."""
-    per_part = HASHES_PER_PART // width
+    per_part = max(HASHES_PER_PART // width, 1)
     sets = with_costly_columns(texts, {"grams": trigrams("text")})
     parts = sets.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_part)))))
     grams = parts.withColumn("gram", F.explode("grams")).withColumn("gram", F.xxhash64("part", "gram"))

@@ -1,8 +1,10 @@
 """A case-insensitive LIKE join that compares no text with every pattern.
 
-A pattern without wildcards is an equality. For any other, each match must contain the pattern's literal stretches. So
-the pattern is filed under its anchor, the piece of those stretches that the fewest texts contain, and is tried only
-on the texts that contain it. The result is exact.
+A pattern without wildcards is an equality. Any other is filed under its anchor: the piece of its literal stretches, or
+the demand on length, that the fewest texts meet. Under an anchor, patterns that differ only in characters at fixed
+places share one template. A text is tried once per template, and its own characters at those places then find the
+patterns by equality. So short anchors cost a text one trial for each shape of pattern, not for each pattern. Anchors
+with many texts and many templates are joined in tiles. The result is exact.
 """
 
 from __future__ import annotations
@@ -10,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions.patterns import as_regex, has_wildcard, literal_runs, unescaped
+from spinlog.functions.patterns import as_regex, has_wildcard, literal_runs, outline, unescaped
 from spinlog.functions.text import gram_starts
+from spinlog.operators.bags import union_all
 from spinlog.operators.costly import spread, with_costly_columns
-from spinlog.operators.joins import lookup
+from spinlog.operators.joins import lookup, tiled_join
 from spinlog.session import materialize, materialize_all
 
 # The lengths that an anchor can have. Texts are cut into pieces once for each length in use.
@@ -40,28 +43,51 @@ def matching_pairs(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _wildcard_matches(texts: DataFrame, offers: DataFrame) -> DataFrame:
-    sizes = offers.agg(F.collect_set("size")).scalar()
-    framed = texts.select("text", _framed("text").alias("run"), sizes.alias("sizes"))
-    sized = framed.withColumn("size", F.explode("sizes"))
-    pieces = _pieces(sized, F.xxhash64("text").alias("text_hash")).drop("size")
-    postings = materialize(lookup(pieces, offers.select("piece").distinct(), ["piece"], "left_semi"))
-
+    postings = materialize(_postings(texts, offers))
     # A piece that no text has gets a null count, sorts first and so rules its pattern out.
     rated = lookup(offers, postings.groupBy("piece").count(), ["piece"], "left")
     anchors = rated.groupBy("pattern").agg(F.min(F.struct("count", "piece"))["piece"].alias("piece"))
-    candidates = lookup(postings, with_costly_columns(anchors, {"regex": as_regex("pattern")}), ["piece"])
-    tried = lookup(candidates, texts.withColumn("text_hash", F.xxhash64("text")), ["text_hash"])
-    return tried.where(F.rlike("text", "regex")).select("pattern", "text").distinct()
+    outlined = with_costly_columns(anchors, {"outline": outline("pattern")})
+    filed = materialize(outlined.select("pattern", "piece", "outline.template", "outline.places", "outline.letters"))
+
+    shape = ["piece", "template", "places"]
+    templates = with_costly_columns(filed.select(*shape).distinct(), {"regex": as_regex("template")})
+    trials = tiled_join(postings, templates, ["piece"])
+    fitting = lookup(trials, texts.withColumn("text_hash", F.xxhash64("text")), ["text_hash"]).where(F.rlike("text", "regex"))
+    letters = F.array_join(F.transform("places", lambda place: F.substr("text", place, F.lit(1))), "")
+    matched = lookup(with_costly_columns(fitting, {"letters": letters}), filed, [*shape, "letters"])
+    return matched.select("pattern", "text").distinct()
+
+
+def _postings(texts: DataFrame, offers: DataFrame) -> DataFrame:
+    """The ``text_hash`` of every text under each offered ``piece`` that it has."""
+    in_use = offers.agg(F.struct(F.collect_set("size").alias("sizes"), F.collect_set("at_least").alias("lengths")))
+    framed = texts.select("text", _framed("text").alias("run"), in_use.scalar().alias("in_use"))
+    text_hash, length = F.xxhash64("text").alias("text_hash"), F.length("text")
+    stretches = _pieces(framed.withColumn("size", F.explode("in_use.sizes")), text_hash).drop("size")
+    reached = F.filter("in_use.lengths", lambda at_least: at_least <= length)
+    demands = F.transform(reached, lambda at_least: _length_piece(at_least, F.lit(True)))
+    lengths = framed.select(text_hash, F.explode(F.array_append(demands, _length_piece(length, F.lit(False)))))
+    return lookup(stretches.union(lengths), offers.select("piece").distinct(), ["piece"], "left_semi")
 
 
 def _possible_anchors(patterns: DataFrame) -> DataFrame:
-    """The longest pieces of each literal stretch. Very short stretches count only if the pattern has no other."""
+    """The demand on length, and the longest pieces of each literal stretch. Very short ones count only if all are."""
     stretches = with_costly_columns(patterns, {"runs": literal_runs(_framed("pattern"))})
     longest = F.array_max(F.transform("runs", lambda run: F.length(run)))
     runs = stretches.select("pattern", longest.alias("longest"), F.explode("runs").alias("run"))
     useful = runs.where(F.length("run") >= F.least("longest", F.lit(_USEFUL_SIZE)))
     size = F.coalesce(*[F.when(F.length("run") >= size, size) for size in ANCHOR_SIZES])
-    return _pieces(useful.withColumn("size", size), F.col("pattern"))
+
+    length, is_open = F.col("outline.length"), F.col("outline.is_open")
+    demands = with_costly_columns(patterns, {"outline": outline("pattern")}).select(
+        "pattern", _length_piece(length, is_open).alias("piece"), F.when(is_open, length).alias("at_least")
+    )
+    return union_all([_pieces(useful.withColumn("size", size), F.col("pattern")), demands])
+
+
+def _length_piece(length: Column, or_longer: Column) -> Column:
+    return F.xxhash64(or_longer, length)
 
 
 def _pieces(runs: DataFrame, owner: Column) -> DataFrame:

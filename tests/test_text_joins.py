@@ -6,9 +6,10 @@ from itertools import product
 
 import pytest
 
+from spinlog.operators import pattern_join
 from spinlog.operators.components import with_component
 from spinlog.operators.edit_distance import edit_distance_join, one_edit_links
-from spinlog.operators.minhash import CHANCE_SIMILARITY, band_shape, similar_texts
+from spinlog.operators.minhash import bands_needed, similar_texts
 from spinlog.operators.pattern_join import matching_pairs
 from spinlog.plans.matching.by_similarity import approx_title_matches
 from tests.support import bag, frame, groups_of, linked_groups, normalize_text, sql_rows
@@ -65,6 +66,22 @@ def test_pattern_join_equals_trying_every_pair(spark):
     assert bag(found) == bag(pair for pair in expected if is_like(pair[1], pair[0]))
 
 
+def test_short_anchors_cost_about_as_much_as_inputs_and_matches(spark, monkeypatch):
+    dice, joined_rows = random.Random(4), []
+    texts = sorted({"".join(dice.choices("0123456789abcdef", k=11)) for _ in range(3000)})
+    sparse = {"_".join(text[::2]) for text in texts[::10]}
+    patterns = [*sparse, *("_" * length for length in range(12, 32)), *(f"%{'_' * length}%" for length in range(12, 32))]
+
+    def counting(join):
+        return lambda *given: joined_rows.append(join(*given).count()) or join(*given)
+
+    for name in ("lookup", "tiled_join"):
+        monkeypatch.setattr(pattern_join, name, counting(getattr(pattern_join, name)))
+    found = matching_pairs(column(spark, "text", texts), column(spark, "pattern", patterns))
+    assert bag(found) == bag(("_".join(text[::2]), text) for text in texts if "_".join(text[::2]) in sparse)
+    assert max(joined_rows) < 5 * len(texts)
+
+
 def test_many_wildcards_on_a_long_text_take_no_time_and_its_end_counts(spark):
     text, stars = "a" * 5000 + "z", "%a" * 30
     found = matching_pairs(column(spark, "text", [text]), column(spark, "pattern", [stars + "%y", stars + "%z"]))
@@ -101,14 +118,19 @@ def test_trigram_join_takes_whole_texts_and_skips_short_ones(spark):
 
 def test_unreachable_recall_is_refused():
     with pytest.raises(ValueError, match="out of reach"):
-        band_shape(threshold=0.001, recall=0.99, texts=100)
+        bands_needed(threshold=0.001, recall=0.99)
+
+
+@pytest.mark.parametrize("width", [1, 6, 10])
+def test_bands_keep_the_recall(width):
+    assert 1 - (1 - 0.7**width) ** bands_needed(threshold=0.7, recall=0.96, width=width) >= 0.96
 
 
-@pytest.mark.parametrize("texts", [0, 30_000, 2 * 10**9])
-def test_bands_keep_the_recall_and_chance_meetings_rare(texts):
-    bands, width = band_shape(threshold=0.7, recall=0.96, texts=texts)
-    assert 1 - (1 - 0.7**width) ** bands >= 0.96
-    assert texts * CHANCE_SIMILARITY**width <= 1
+def test_repeated_rows_change_no_pair_that_is_found(spark):
+    texts = mutants(random.Random(3), "abcdefgh", seeds=[15, 20, 25], count=90)
+    once, repeated = (column(spark, "track", texts * copies) for copies in (1, 200))
+    found = [bag(similar_texts(column(spark, "title", texts), tracks, 0.7, recall=0.3)) for tracks in (once, repeated)]
+    assert found[0] == found[1] and 0 < len(found[0]) < len(similar_pairs(texts, texts, 0.7))
 
 
 @pytest.mark.parametrize("folder", ["medium", "awkward", "empty"])
