@@ -14,6 +14,19 @@ _CYRILLIC = (
 )
 # Latin letters that Unicode does not take apart into a base letter and an accent.
 _INDIVISIBLE = "ß:ss æ:ae ð:d ø:o þ:th đ:d ł:l œ:oe"
+# Where Hepburn's spelling of a kana differs from its Unicode name.
+_HEPBURN = {"si": "shi", "zi": "ji", "ti": "chi", "di": "ji", "tu": "tsu", "du": "zu", "hu": "fu"}
+_LONG_VOWEL_MARK = "ー"
+
+# Small kana change a neighbour. They are first written with one of two marks, which these rules then resolve.
+_DOUBLING, _GLIDE = "\x01", "\x02"
+_SMALL_KANA_RULES = (
+    (f"(sh|ch|j)i{_GLIDE}y", "$1"),
+    (f"(?<![a-z&&[^aiueo]])u{_GLIDE}", "w"),
+    (f"[aiueo]?{_GLIDE}", ""),
+    (f"{_DOUBLING}ch", "tch"),
+    (f"{_DOUBLING}([a-z&&[^aiueo]]?)", "$1$1"),
+)
 
 _ACCENTED_LATIN = (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00))
 _KANA = (*range(0x3041, 0x3097), *range(0x30A1, 0x30FB))
@@ -30,11 +43,20 @@ def romanized(text: Column | str) -> Column:
     lower = F.lower(text)
     letters = F.transform(F.split(lower, ""), lambda letter: F.coalesce(table[letter], letter))
     rewritten = F.regexp_replace(F.array_join(letters, ""), r"\p{InCombiningDiacriticalMarks}", "")
+    for pattern, replacement in _SMALL_KANA_RULES:
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
     return F.when(lower.rlike(r"\P{ASCII}"), rewritten).otherwise(lower)
 
 
 def _replacements() -> str:
     accented = [chr(code) for code in _ACCENTED_LATIN if chr(code).islower() and unicodedata.decomposition(chr(code))]
     bases = [f"{letter}:{unicodedata.normalize('NFKD', letter)}" for letter in accented]
-    syllables = [f"{chr(code)}:{unicodedata.name(chr(code)).split()[-1].lower()}" for code in _KANA]
-    return " ".join([_CYRILLIC, _INDIVISIBLE, *bases, *syllables])
+    syllables = [f"{chr(code)}:{_syllable(chr(code))}" for code in _KANA]
+    return " ".join([_CYRILLIC, _INDIVISIBLE, *bases, *syllables, f"{_LONG_VOWEL_MARK}:"])
+
+
+def _syllable(kana: str) -> str:
+    *kind, sound = unicodedata.name(kana).lower().split()
+    if "small" not in kind or sound in ("ka", "ke"):
+        return _HEPBURN.get(sound, sound)
+    return _DOUBLING if sound == "tu" else _GLIDE + sound

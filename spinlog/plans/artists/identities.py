@@ -2,47 +2,52 @@
 
 1. Credits are split into members. ``A & B`` stays one act unless either half is also credited on its own.
 2. Names are romanized and stripped of case, accents, punctuation, word order and "the".
-3. A name is taken for a variant of a better attested one if it is spelled alike and the songs bear that out, or if it
-   is in another script and has mostly the same songs. Each name joins only its best partner, so a misspelling that
-   lies between two artists cannot fuse them.
+3. A name is taken for a variant of a better attested one if it is spelled alike and the songs bear that out. A name in
+   another script joins the Latin one whose songs are most like its own. Each name joins only its best partner, so
+   neither a misspelling that lies between two artists nor a cover band can fuse them.
 4. A name that has a solid body of work in each of several genres is taken for namesakes, one per genre.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.scripts import is_latin, romanized
 from spinlog.functions.text import folded, name_key, non_empty, normalized, words
 from spinlog.model import ARTISTS, ITEM_METADATA
-from spinlog.operators.bags import counted, union_all
+from spinlog.operators.bags import union_all
 from spinlog.operators.components import with_component
 from spinlog.operators.costly import on_all_cores, spread, with_costly_columns
 from spinlog.operators.edit_distance import edit_distance_join
-from spinlog.operators.joins import lookup, with_group_totals
+from spinlog.operators.joins import lookup
 from spinlog.operators.ranking import number_rows
-from spinlog.operators.sets import intersection_sizes
+from spinlog.operators.sets import intersection_sizes, similar_sets
 from spinlog.plans.artists.credits import DUO_SEPARATOR, GUEST_SEPARATOR, credit_pieces
 from spinlog.plans.artists.names import MIN_MISSPELLED_LENGTH
 from spinlog.session import materialize, materialize_all
-from spinlog.sources.dataset import read_catalog, read_feed, read_table
+from spinlog.sources.dataset import REGIONAL_CATALOG, read_catalog, read_feed, read_table
 
 MAX_EDITS = 2
 STRAY_SPELLING_SONGS = 2
 ALIAS_SONGS = 3
+ALIAS_SIMILARITY = 0.25
 NAMESAKE_SONGS = 4
 NAMESAKE_SHARE = 0.2
 
 
-def resolve_identities(feed: DataFrame, artists: DataFrame, versions: DataFrame, catalog: DataFrame) -> DataFrame:
+def resolve_identities(
+    feed: DataFrame, artists: DataFrame, versions: DataFrame, catalogs: Mapping[str, DataFrame]
+) -> DataFrame:
     """Say who is behind each member of each credit.
 
-    One row per ``source`` (feed, stored or catalog), ``credit``, ``member_no`` and ``identity_id``, with the ``member``
-    as written, the identity's usual name and genre, and the number of ``songs`` that the credit has under it. A credit
-    that namesakes share has a row for each of them.
+    One row per ``source`` (feed, stored or a catalog's name), ``credit``, ``member_no`` and ``identity_id``, with the
+    ``member`` as written, the identity's usual name and genre, and the number of ``songs`` that the credit has under
+    it. A credit that namesakes share has a row for each of them.
     """
-    mentions = materialize(_mentions(feed, artists, versions, catalog))
+    mentions = materialize(_mentions(feed, artists, versions, catalogs))
     roles = materialize(_members(mentions.select("credit").distinct()))
     members = materialize(lookup(mentions, roles, ["credit"]))
     named = materialize(with_component(members, "name", _variant_links(members, roles)))
@@ -57,15 +62,16 @@ def resolve_identities(feed: DataFrame, artists: DataFrame, versions: DataFrame,
     return lookup(credited, identities, person).select(*role, "identity_id", "artist_name", genre, "songs")
 
 
-def _mentions(feed: DataFrame, artists: DataFrame, versions: DataFrame, catalog: DataFrame) -> DataFrame:
+def _mentions(feed: DataFrame, artists: DataFrame, versions: DataFrame, catalogs: Mapping[str, DataFrame]) -> DataFrame:
     """Each source's distinct credits, with the songs and genres that they come with."""
     titles = versions.select(F.col("artist_id").alias("id"), "secondary_title").distinct()
     stored = union_all([artists.select("name"), lookup(titles, artists, ["id"]).select("name", "secondary_title")])
     sources = {
         "feed": feed.select("artist_name", "track_title").distinct().toDF("credit", "title"),
         "stored": stored.toDF("credit", "title"),
-        "catalog": on_all_cores(catalog.select("artist", "track", "genre")).toDF("credit", "title", "genre"),
     }
+    for source, catalog in catalogs.items():
+        sources[source] = on_all_cores(catalog.select("artist", "track", "genre")).toDF("credit", "title", "genre")
     written = union_all(rows.withColumn("source", F.lit(source)) for source, rows in sources.items())
     song, genre = normalized("title").alias("song"), non_empty(folded("genre")).alias("genre")
     return written.where(F.isnotnull("credit")).select("source", "credit", song, genre).distinct()
@@ -106,9 +112,11 @@ def _variant_links(members: DataFrame, roles: DataFrame) -> DataFrame:
         members.select("name", "song").dropna().distinct(),
         _spellings(roles),
     )
-    links = [_misspellings(spellings, profiles, repertoires), _aliases(profiles, repertoires)]
-    choices = union_all(found.select("variant.standing.name", "main.standing") for found in links).groupBy("name")
-    return choices.agg(F.max("standing")["name"]).toDF("a", "b")
+    misspelled = _misspellings(spellings, profiles, repertoires)
+    by_spelling = misspelled.select("variant.standing.name", F.lit(True), F.lit(1.0), "main.standing")
+    by_songs = _aliases(profiles, repertoires).select("name", F.lit(False).alias("is_spelled_alike"), "similarity", "standing")
+    best = F.max(F.struct("is_spelled_alike", "similarity", "standing"))
+    return by_songs.union(by_spelling).groupBy("name").agg(best["standing"]["name"]).toDF("a", "b")
 
 
 def _spellings(roles: DataFrame) -> DataFrame:
@@ -131,19 +139,24 @@ def _misspellings(spellings: DataFrame, profiles: DataFrame, repertoires: DataFr
     is_stray = (F.col("distance") == 1) & (F.col("variant.standing.songs") <= STRAY_SPELLING_SONGS)
     genres_agree = F.coalesce(F.col("variant.genre") == F.col("main.genre"), F.lit(True))
     weighed = pairs.join(overlaps, ["small", "large"], "left")
-    return weighed.where((F.col("distance") == 0) | _shares_most_songs() | (is_stray & genres_agree))
+    shares_most_songs = 2 * F.col("shared") >= F.col("variant.standing.songs")
+    return weighed.where((F.col("distance") == 0) | shares_most_songs | (is_stray & genres_agree))
 
 
 def _aliases(profiles: DataFrame, repertoires: DataFrame) -> DataFrame:
-    """Profiles ``variant`` and ``main`` of names in different scripts. A song speaks only for its main performer."""
-    performers = lookup(repertoires, profiles.toDF("name", "variant"), ["name"])
-    led = with_group_totals(performers, ["song"], F.max("variant").alias("main"))
-    pairs = counted(led.where("variant.is_latin != main.is_latin").select("variant", "main"), "shared")
-    return pairs.where(_shares_most_songs() & (F.col("shared") >= ALIAS_SONGS))
-
+    """Each ``name`` in another script with the ``standing`` of every Latin one whose songs have enough ``similarity``.
 
-def _shares_most_songs() -> Column:
-    return 2 * F.col("shared") >= F.col("variant.standing.songs")
+    That is the Jaccard similarity, so a cover band's other songs count against it.
+    """
+    attested = profiles.where(F.col("profile.standing.songs") >= ALIAS_SONGS)
+    songs = materialize(lookup(repertoires, attested, ["name"], "left_semi").toDF("set_id", "member"))
+    shared = F.col("shared")
+    pairs = similar_sets(songs, ALIAS_SIMILARITY).where((shared >= ALIAS_SONGS) & (2 * shared >= F.least("size_a", "size_b")))
+    similarity = (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")
+    both_ways = pairs.select(F.expr("stack(2, set_a, set_b, set_b, set_a) as (name, partner)"), similarity)
+    foreign = lookup(both_ways, attested.where(~F.col("profile.is_latin")), ["name"], "left_semi")
+    latin = attested.where("profile.is_latin").select(F.col("name").alias("partner"), "profile.standing")
+    return lookup(foreign, latin, ["partner"])
 
 
 def _with_career(members: DataFrame) -> DataFrame:
@@ -162,7 +175,17 @@ def _with_career(members: DataFrame) -> DataFrame:
     return placed.select(*members.columns, F.coalesce(telling, "main_genre", F.lit("")).alias("career"))
 
 
+def _resolve_folder(spark: SparkSession, data_dir: str, **further_catalogs: DataFrame) -> DataFrame:
+    artists, versions = read_table(spark, data_dir, ARTISTS), read_table(spark, data_dir, ITEM_METADATA)
+    catalogs = {"catalog": read_catalog(spark, data_dir), **further_catalogs}
+    return resolve_identities(read_feed(spark, data_dir), artists, versions, catalogs)
+
+
 def resolve_artist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One identity per real artist for every credit in the feed, the stored tables and the catalog."""
-    artists, versions = read_table(spark, data_dir, ARTISTS), read_table(spark, data_dir, ITEM_METADATA)
-    return resolve_identities(read_feed(spark, data_dir), artists, versions, read_catalog(spark, data_dir))
+    return _resolve_folder(spark, data_dir)
+
+
+def resolve_regional_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same identities with the regional catalog taken in, which lists many artists in other scripts."""
+    return _resolve_folder(spark, data_dir, regional=read_table(spark, data_dir, REGIONAL_CATALOG))

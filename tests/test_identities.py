@@ -2,10 +2,11 @@
 
 import pytest
 
+from spinlog.functions.scripts import romanized
 from spinlog.model import ARTISTS, ITEM_METADATA
-from spinlog.plans.artists.identities import resolve_artist_identities
-from spinlog.sources.dataset import PLAYLIST_FEED, TRACK_CATALOG
-from tests.support import at, observation, sql_rows, write_data_folder
+from spinlog.plans.artists.identities import resolve_artist_identities, resolve_regional_artists
+from spinlog.sources.dataset import PLAYLIST_FEED, REGIONAL_CATALOG, TRACK_CATALOG
+from tests.support import at, bag, frame, observation, sql_rows, write_data_folder
 
 
 def works(artist, genre, series, count):
@@ -20,6 +21,8 @@ CATALOG = [
     *works("Mira Sokolova", "folk", "Birch", 4),
     *works("Hikari Mori", "pop", "Lantern", 4),
     *works("Cover Band Five", "pop", "Lantern", 3),
+    *works("Cover Band Five", "pop", "Jukebox", 5),
+    *works("Arashi", "pop", "Storm", 2),
     *works("Jon Ashgrove", "classical", "Etude", 5),
     *works("Jon Ashgrove", "hip hop", "Block", 4),
     *works("Salt & Cedar", "folk", "Porch", 3),
@@ -34,7 +37,8 @@ FEED = [
     ("Salt & Cedar & Hikari Mori", "Duet"),
     ("Мира Соколова", "Другая"),
     ("Jon Ashgrove", "Block 1"),
-    *[("森光", f"Lantern {number}") for number in range(3)],
+    *[("森光", f"Lantern {number}") for number in range(4)],
+    *[("あらし", f"Storm {number}") for number in range(2)],
 ]
 
 
@@ -63,6 +67,7 @@ def identities(rows, credit, **conditions):
         ("Мира Соколова", "Mira Sokolova"),
         ("ヒカリ モリ", "Hikari Mori"),
         ("森光", "Hikari Mori"),
+        ("あらし", "Arashi"),
     ],
 )
 def test_variants_get_the_artists_identity_and_name(resolved, variant, artist):
@@ -92,6 +97,19 @@ def test_namesakes_are_told_apart_by_their_songs(resolved):
     assert identities(resolved, "jon ashgrove") == identities(resolved, "Jon Ashgrove", genre="classical")
 
 
+def test_kana_get_their_hepburn_spelling(spark):
+    spelled = {"スピッツ": "supittsu", "ちゃんぷるー": "chanpuru", "きょうじゅ": "kyouju", "マッチ": "matchi", "フィウェ": "fiwe"}
+    names = frame(spark, "kana string", [(kana,) for kana in spelled])
+    assert bag(names.select("kana", romanized("kana"))) == bag(spelled.items())
+
+
+def test_a_regional_listing_in_another_script_joins_its_artist(spark, tmp_path):
+    regional = [(f"Birch {number}", "白樺", "folk", "XA") for number in range(1, 6)]
+    tables = {TRACK_CATALOG: CATALOG, REGIONAL_CATALOG: regional}
+    rows = resolve_regional_artists(spark, write_data_folder(tmp_path, tables)).collect()
+    assert identities(rows, "白樺", source="regional") == identities(rows, "Mira Sokolova")
+
+
 def test_every_credit_with_any_text_is_resolved_once(spark, folders):
     sql = """
         SELECT 'feed' AS source, artist_name AS credit FROM playlist_feed
