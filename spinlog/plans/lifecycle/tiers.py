@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.periods import instant, month_of
 from spinlog.model import PLAYS, POSITIONS, TIME, Log, Table
 from spinlog.operators.bags import union_all
-from spinlog.operators.changelog import latest
+from spinlog.operators.changelog import latest, latest_per_period
 from spinlog.session import in_parallel, scratch_path
 from spinlog.sources.dataset import read_table
-from spinlog.sources.store import TableStore
+from spinlog.sources.store import Snapshot, TableStore, Transaction
 
 HOT_DAYS = 90
 ARCHIVE_DAYS = (date(2024, 1, 19), date(2024, 2, 19))
@@ -21,7 +21,11 @@ REPORTED_RANGE = (date(2023, 11, 1), date(2023, 12, 15))
 
 
 class TieredLog:
-    """Two tables of one store, each partitioned by month. Their folders can be given different storage classes."""
+    """Two tables of one store, each partitioned by month. Their folders can be given different storage classes.
+
+    A third, the closings, has each key's last cold row as of the end of every cold month. It stands in for all earlier
+    months when a range is read, and belongs in hot storage.
+    """
 
     def __init__(self, store: TableStore, log: Log, hot_days: int = HOT_DAYS):
         self.store = store
@@ -29,12 +33,15 @@ class TieredLog:
         self.hot_days = hot_days
         self.hot = Table(f"{log.name}_hot", log.columns, time=TIME, period="month")
         self.cold = Table(f"{log.name}_cold", log.columns, time=TIME, period="month")
+        self.closings = Table(f"{log.name}_closings", {**log.columns, "month": "date"}, time="month", period="month")
 
     def add(self, rows: DataFrame, today: date | None = None) -> None:
         """Append rows to the hot table. Given ``today``, those that are already old go straight to the cold one."""
-        parts = {self.hot: rows} if today is None else self._split(rows, today)
         with self.store.transaction() as change:
-            in_parallel(change.spark, lambda tier: change.append(tier, parts[tier]), parts)
+            if today is None:
+                change.append(self.hot, rows)
+            else:
+                self._append_by_age(change, rows, today)
 
     def archive(self, today: date) -> None:
         """Move the rows that are too old to the cold table. Only months that hold such rows are read and rewritten.
@@ -44,24 +51,24 @@ class TieredLog:
         with self.store.transaction() as change:
             due = change.periods(self.hot, before=self._cutoff(today))
             if due:
-                parts = self._split(change.read(self.hot, due), today)
+                rows = change.read(self.hot, due)
                 change.forget(self.hot, due)
-                in_parallel(change.spark, lambda tier: change.append(tier, parts[tier]), parts)
+                self._append_by_age(change, rows, today)
 
-    def rows(self, through: date = date.max) -> DataFrame:
-        """The rows of both tables with their ``tier``, leaving out months that start after ``through``."""
+    def rows(self) -> DataFrame:
+        """The rows of both tables with their ``tier``."""
         tables = self.store.snapshot()
-        return union_all(
-            tables.read(tier, [month for month in tables.periods(tier) if month <= through]).withColumn("tier", name)
-            for name, tier in ((F.lit("hot"), self.hot), (F.lit("cold"), self.cold))
-        )
+        return _with_tiers(hot=tables.read(self.hot), cold=tables.read(self.cold))
 
     def read_range(self, start: date, end: date) -> DataFrame:
         """The rows from ``start`` up to ``end``, and each key's last earlier row, which ``is_opening``.
 
-        Of rows that share key and time, the one with the greatest values counts.
+        Of rows that share key and time, the one with the greatest values counts. Only the cold months within the range
+        are opened, and none if the range starts after the last archived day.
         """
-        rows = self.rows(through=date(end.year, end.month, end.day)).where(F.col(TIME) < instant(end))
+        tables, (first_day, last_day) = self.store.snapshot(), (date.fromordinal(day.toordinal()) for day in (start, end))
+        hot = tables.read(self.hot, [month for month in tables.periods(self.hot) if month <= last_day])
+        rows = _with_tiers(hot=hot, cold=self._cold_rows(tables, first_day, last_day)).where(F.col(TIME) < instant(end))
         slotted = rows.withColumn("slot", F.when(F.col(TIME) >= instant(start), F.col(TIME)))
         chosen = latest(slotted, [*self.log.keys, "slot"], [*self.log.values, "tier"])
         return chosen.select(*self.log.columns, F.isnull("slot").alias("is_opening"), "tier")
@@ -69,9 +76,33 @@ class TieredLog:
     def _cutoff(self, today: date) -> date:
         return today - timedelta(days=self.hot_days)
 
-    def _split(self, rows: DataFrame, today: date) -> dict[Table, DataFrame]:
+    def _cold_rows(self, tables: Snapshot, first_day: date, last_day: date = date.max) -> DataFrame:
+        """The cold months that may hold rows of these days, and the closing of the month before them."""
+        is_all_earlier = first_day.isoformat() >= tables.marks.get(self.cold.name, "")
+        since = date.max if is_all_earlier else first_day.replace(day=1)
+        closing = tables.read(self.closings, tables.periods(self.closings, before=since)[-1:]).drop("month")
+        months = [month for month in tables.periods(self.cold, since) if month <= last_day]
+        return closing.union(tables.read(self.cold, months))
+
+    def _append_by_age(self, change: Transaction, rows: DataFrame, today: date) -> None:
         is_old = F.col(TIME) < instant(self._cutoff(today))
-        return {self.hot: rows.where(~is_old), self.cold: rows.where(is_old)}
+        parts = {self.hot: rows.where(~is_old), self.cold: rows.where(is_old)}
+        grown = in_parallel(change.spark, lambda tier: change.append(tier, parts[tier]), parts)[self.cold]
+        if grown:
+            change.marks[self.cold.name] = max(change.marks.get(self.cold.name, ""), self._cutoff(today).isoformat())
+            self._close_months(change, since=grown[0])
+
+    def _close_months(self, change: Transaction, since: date) -> None:
+        months = change.periods(self.cold, since)
+        lasts = latest_per_period(self._cold_rows(change, since), self.log.keys, self.log.values, "month")
+        superseded = F.lead(month_of(TIME)).over(Window.partitionBy(*self.log.keys).orderBy(TIME))
+        dated = lasts.withColumn("until", superseded).withColumn("month", F.explode(F.lit(months)))
+        is_valid = (F.col("month") >= month_of(TIME)) & (F.isnull("until") | (F.col("month") < F.col("until")))
+        change.replace(self.closings, dated.where(is_valid), months)
+
+
+def _with_tiers(**tiers: DataFrame) -> DataFrame:
+    return union_all(rows.withColumn("tier", F.lit(tier)) for tier, rows in tiers.items())
 
 
 def archive_cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,20 @@ def test_archiving_survives_a_stop_and_a_rerun_and_changes_no_answer(spark, stor
     assert len(answer) == 5 and bag(tiers.read_range(at(8, month=2), date(2024, 2, 12)).drop("tier")) == answer
 
 
+def test_a_range_opens_only_the_cold_months_that_it_covers(spark, store):
+    def cold_months(rows):
+        return {file.split("stored_period=")[1][:7] for file in rows.inputFiles() if "_cold/" in file}
+
+    tiers, dormant, today = TieredLog(store, PLAYS, hot_days=20), (2, at(3, month=1), 7), date(2024, 3, 1)
+    tiers.add(frame(spark, PLAYS, DAILY_PLAYS), today)
+    tiers.add(frame(spark, PLAYS, [dormant]), today)
+    hot_only, across = (tiers.read_range(date(2024, 2, first), date(2024, 2, 11)) for first in (10, 9))
+    assert (cold_months(hot_only), cold_months(across)) == (set(), {"2024-02"})
+    openings = [(*dormant, True, "cold"), (1, at(9, month=2), 209, True, "cold")]
+    assert bag(hot_only) == bag([*openings, (1, at(10, month=2), 210, False, "hot")])
+    assert bag(across.where("is_opening")) == bag([openings[0], (1, at(8, month=2), 208, True, "cold")])
+
+
 def test_documents_nest_ordered_tracks_and_replace_earlier_ones(spark, tmp_path):
     write_documents(feed_of(spark, [observation(at(1), playlist_id="gone")]), str(tmp_path))
     seen = [(at(1), "left", 1), (at(2), "a", 0), (at(2), "b", 10), (at(2), "c", 2), (at(2), "c", 11)]
