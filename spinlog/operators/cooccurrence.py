@@ -13,6 +13,7 @@ from spinlog.operators.sets import fingerprint, intersection_sizes
 from spinlog.session import materialize
 
 SHORT_GROUP = 256
+MOST_LISTED_GROUPS = 14
 
 
 def top_companions(members: DataFrame, limit: int, min_shared: int, short_group: int = SHORT_GROUP) -> DataFrame:
@@ -24,6 +25,10 @@ def top_companions(members: DataFrame, limit: int, min_shared: int, short_group:
     Only groups of up to ``short_group`` items are counted pair by pair, which bounds the work per input row. Items of
     longer groups are never paired up. Those that sit in the same long groups are of one kind and interchangeable
     there, so kinds are compared instead, and only the first few items of a kind can win a place through them.
+
+    Even kinds are not paired where it is cheaper to list the subsets of a kind's long groups. An item's best companion
+    is among the first few items that have just the groups which the two share, so those few are kept for each subset.
+    That takes time linear in the groups' lengths. Only kinds in very many long groups meet the others one by one.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_shared)
     eligible = lookup(members, frequent, ["item"], "left_semi")
@@ -50,11 +55,10 @@ def _with_long_groups(pairs: DataFrame, members: DataFrame, limit: int, min_shar
     examples = lookup(members, leaders.where(F.col("rank") == 1), ["item"])
     groups_of_kind = materialize(examples.select("kind", "group", "size").toDF("set_id", "member", "size"))
 
-    offers = lookup(
-        _overlapping_kinds(groups_of_kind, min_shared),
-        leaders.select("kind", "item").toDF("other_kind", "other"),
-        ["other_kind"],
-    )
+    listed = materialize(_kinds_to_list(groups_of_kind, limit))
+    paired = _overlapping_kinds(groups_of_kind, listed, min_shared)
+    by_pair = lookup(paired, leaders.select("kind", "item").toDF("other_kind", "other"), ["other_kind"])
+    offers = _offers_by_subset(listed, leaders, limit, min_shared).unionByName(by_pair.drop("other_kind"))
     best = top_per_group(offers, ["kind"], [F.desc("long_shared"), "other"], limit + 1).select("kind", "other")
     distant = lookup(kinds, best, ["kind"]).where(F.col("item") != F.col("other"))
     merged = pairs.union(distant.select("item", "other", F.lit(0)))
@@ -66,8 +70,28 @@ def _with_long_groups(pairs: DataFrame, members: DataFrame, limit: int, min_shar
     return _with_long_shared(with_kinds, groups_of_kind).select("item", "other", shared.alias("shared"))
 
 
-def _overlapping_kinds(groups_of_kind: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of kinds with at least ``min_shared`` long groups in common.
+def _kinds_to_list(groups_of_kind: DataFrame, limit: int) -> DataFrame:
+    """Each ``kind`` that has fewer offers by subset than it would have pairs, with its ``groups``."""
+    crowded = with_group_totals(groups_of_kind, ["member"], F.count("*").alias("kinds"))
+    costs = crowded.groupBy("set_id").agg(F.count("*").alias("groups"), F.sum("kinds").alias("pairs"))
+    cheap = costs.where((F.col("groups") <= MOST_LISTED_GROUPS) & (F.pow(2, "groups") * limit <= F.col("pairs")))
+    own_groups = lookup(groups_of_kind, cheap, ["set_id"], "left_semi").groupBy(F.col("set_id").alias("kind"))
+    return own_groups.agg(F.sort_array(F.collect_list("member")).alias("groups"))
+
+
+def _offers_by_subset(listed: DataFrame, leaders: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """For each listed kind, the first items of each of its subsets. ``long_shared`` is exact for the best of them."""
+    choices = F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(groups))") - 1))
+    chosen = spread(listed, "kind").withColumn("choice", choices).where(F.bit_count("choice") >= min_shared)
+    subset = F.filter("groups", lambda _, place: F.getbit("choice", place) == 1)
+    subsets = materialize(chosen.select("kind", subset.alias("subset")))
+    holders = lookup(subsets, leaders.select("kind", F.col("item").alias("other")), ["kind"])
+    firsts = top_per_group(holders.select("subset", "other"), ["subset"], ["other"], limit + 1)
+    return lookup(subsets, firsts, ["subset"]).groupBy("kind", "other").agg(F.max(F.size("subset")).alias("long_shared"))
+
+
+def _overlapping_kinds(groups_of_kind: DataFrame, listed: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs of kinds, not both listed, with at least ``min_shared`` long groups in common.
 
     Such kinds still meet if each skips its ``min_shared - 1`` longest groups, which are the ones that would pair up
     the most. The skipped groups are looked up afterwards, for the pairs that met.
@@ -75,9 +99,12 @@ def _overlapping_kinds(groups_of_kind: DataFrame, min_shared: int) -> DataFrame:
     longest = top_per_group(groups_of_kind, ["set_id"], [F.desc("size"), "member"], min_shared - 1)
     skips = longest.groupBy("set_id").agg(F.sort_array(F.collect_list("member")).alias("skipped"))
     kept = lookup(groups_of_kind.join(longest, ["set_id", "member"], "left_anti"), skips, ["set_id"], "left")
-    kept = materialize(kept.select("member", F.col("set_id").alias("kind"), "skipped"))
-    met = tiled_join(kept, kept.toDF("member", "other_kind", "other_skipped"), ["member"])
-    counts = counted(met.where(F.col("kind") <= F.col("other_kind")).drop("member"), "met_in")
+    kept = kept.select("member", F.col("set_id").alias("kind"), "skipped")
+    kept = materialize(lookup(kept, listed.select("kind", F.lit(True).alias("is_listed")), ["kind"], "left"))
+    others = kept.withColumnsRenamed({"kind": "other_kind", "skipped": "other_skipped"})
+    met = tiled_join(kept.where(F.isnull("is_listed")).drop("is_listed"), others, ["member"])
+    once = met.where(F.col("is_listed") | (F.col("kind") <= F.col("other_kind")))
+    counts = counted(once.drop("member", "is_listed"), "met_in")
 
     unsure = F.when(F.array_contains("skipped", F.col("member")), F.col("other_kind")).otherwise(F.col("kind"))
     asked = counts.withColumn("member", F.explode_outer(F.array_union("skipped", "other_skipped")))

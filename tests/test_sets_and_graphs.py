@@ -1,11 +1,13 @@
 """The set and graph operators against plain Python."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from spinlog.operators import cooccurrence
 from spinlog.operators.components import connected_components
 from spinlog.operators.cooccurrence import top_companions
 from spinlog.operators.sets import similar_sets, union_totals
@@ -52,6 +54,21 @@ def test_companions_are_exact_wherever_long_groups_begin(spark, short_group, min
     assert bag(top_companions(members, 3, min_shared, short_group)) == bag(expected)
 
 
+def test_long_groups_that_overlap_at_random_are_exact_with_few_pairs(spark, monkeypatch):
+    dice, joined_rows = random.Random(5), []
+    groups = {group: {0, 1, *dice.sample(range(4000), 400)} for group in range(24)} | {24: set(range(50))}
+    expected = []
+    for item in range(4000):
+        shared = Counter(other for group in groups.values() if item in group for other in group - {item})
+        best = sorted((-count, other) for other, count in shared.items() if count >= 2)[:5]
+        expected += [(item, other, -count, rank) for rank, (count, other) in enumerate(best, 1)]
+
+    join = cooccurrence.tiled_join
+    monkeypatch.setattr(cooccurrence, "tiled_join", lambda *given: joined_rows.append(join(*given).count()) or join(*given))
+    assert bag(top_companions(frame(spark, "group int, item int", memberships(groups)), 5, 2)) == bag(expected)
+    assert sum(joined_rows) < 0.01 * sum(len(group) ** 2 for group in groups.values())
+
+
 def test_two_huge_equal_groups_are_not_paired_up(spark):
     members = spark.range(100_000).selectExpr("explode(array(1, 2)) as group", "id as item")
     found = top_companions(members, limit=2, min_shared=2).groupBy("other").count()
