@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinlog.model import FEED, REQUIRED_FEED_FIELDS, Table
 from spinlog.operators.costly import on_all_cores, with_costly_columns
-from spinlog.sources.files import require_path
+from spinlog.sources.files import Folder, require_path
 
 MALFORMED = "malformed"
 BAD_TYPE = "bad_type"
@@ -24,6 +24,17 @@ _ZONELESS_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _SPELLINGS = {"int": _INTEGER, "bigint": _INTEGER, "timestamp_ntz": _ZONELESS_ISO_TIME}
 _TYPED_FIELDS = [name for name, kind in FEED.columns.items() if kind in _SPELLINGS]
 
+# A field's value that is a JSON number, but not one that reads back as written: Spark would pass it through a double.
+_INEXACT_NUMBER = (
+    rf'([{{,]\s*+"(?:{"|".join(FEED.columns)})"\s*+:\s*+)(?=-0|-?\d++[.eE])'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])"
+)
+
+# JSON text up to and including the next bracket that is not in a string.
+_THROUGH_BRACKET = r'(?s)\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
+# One of these finishes whatever a cut interrupted: a list, a number, a member, a string or its escape, or a literal.
+_ENDINGS = ("", "{}", "0", ":0", '"":0', 'b000"', 'b000":0', "rue", "ue", "e", "alse", "lse", "se", "ull", "ll", "l")
+
 _RAW_RECORD = "struct<" + ", ".join(f"{name}: string" for name in FEED.columns) + ">"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -36,22 +47,33 @@ def read_crawl_files(spark: SparkSession, path: str) -> DataFrame:
     * ``.parquet``: a landing table that already has the two columns, which avoids listing many small files;
     * ``.jsonl``: JSON Lines, which unlike an array splits across tasks. Each line counts as a file of one record.
 
-    Spark skips files of zero bytes, so only a landing table shows those.
+    Subfolders are read too, and a file is named by its path below the folder, or below a glob's first wildcard. An array
+    file of zero bytes has empty content.
     """
     require_path(spark, path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema("file_name string, content string").parquet(path)
+    reader, depth = spark.read.option("recursiveFileLookup", True), Folder(spark, path).depth()
     if path.rstrip("/").endswith(".jsonl"):
         as_array = F.concat(F.lit("["), "value", F.lit("]"))
-        return spark.read.text(path).select(_file_name(), as_array.alias("content"))
-    return _decoded(spark.read.format("binaryFile").load(path))
+        return reader.text(path).select(_file_name("_metadata.file_path", depth), as_array.alias("content"))
+    scan = reader.format("binaryFile").load(path)
+    # Spark lists files of zero bytes but gives no row for them. Only names are compared, so no content is read twice.
+    listed = spark.range(1).select(F.explode(F.split(F.lit("\n".join(scan.inputFiles()) or None), "\n")).alias("uri"))
+    filled = _decoded(scan, depth)
+    empty = listed.select(_file_name("uri", depth)).join(filled, "file_name", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 
 def watch_crawl_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Stream the JSON array files that arrive in a folder, as ``file_name`` and ``content``."""
+    """Stream the JSON array files that arrive in or below a folder, as ``file_name`` and ``content``.
+
+    Spark's file streams give no row for a file of zero bytes; ``read_crawl_files`` on the same folder finds those.
+    """
     require_path(spark, folder)
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
-    return _decoded(reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder))
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    scan = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
+    return _decoded(scan, Folder(spark, folder).depth())
 
 
 def parse_crawl_files(files: DataFrame) -> DataFrame:
@@ -62,15 +84,10 @@ def parse_crawl_files(files: DataFrame) -> DataFrame:
     ``record_no`` 0 and its whole content.
     """
     contents = on_all_cores(files.select("file_name", "content"))
-    parsed = with_costly_columns(contents, {"envelope": _envelope(F.col("content"))})
-    parts = F.col("envelope.parts")
-    records = F.get(parts, 0)
-    well_formed = (
-        F.col("envelope.broken").isNull()
-        & (F.size(parts) == 2)
-        & (F.get(F.get(parts, 1), 0)["playlist_id"] == _end_mark(F.col("content")))
-        & F.forall(records, lambda record: record.isNotNull())
-    ).eqNullSafe(True)
+    exact = F.regexp_replace("content", _INEXACT_NUMBER, '$1"$2"')
+    parsed = with_costly_columns(contents, {"envelope": _envelope(exact, _end_mark("content"))})
+    records = F.get("envelope.parts", 0)
+    well_formed = _is_well_formed(F.col("envelope"), _end_mark("content"))
     exploded = parsed.select(
         "file_name",
         F.when(~well_formed, F.coalesce("content", F.lit(""))).alias("unreadable"),
@@ -102,30 +119,69 @@ def sound_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNull()).select("file_name", "record_no", *FEED.columns)
 
 
-def _file_name() -> Column:
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+def mend_cut_files(files: DataFrame) -> DataFrame:
+    """Close each file that was cut off after its last whole record. Leaves out files that are broken in another way.
+
+    A file counts as cut off if some ending makes what follows that record valid. The parser judges the endings, and
+    later the records themselves.
+    """
+
+    def follow(so_far: Column, stretch: Column) -> Column:
+        bracket, read = F.right(stretch, F.lit(1)), so_far["read"] + F.length(stretch)
+        opened = F.concat(F.translate(bracket, "[{", "]}"), so_far["closers"])
+        closers = F.when(bracket.isin("[", "{"), opened).otherwise(F.substr(so_far["closers"], F.lit(2)))
+        whole = F.when((bracket == "}") & (closers == "]"), read).otherwise(so_far["whole"])
+        return F.struct(closers.alias("closers"), read.alias("read"), whole.alias("whole"))
 
+    start = F.struct(F.lit("").alias("closers"), F.lit(0).alias("read"), F.lit(0).alias("whole"))
+    nesting = F.aggregate(F.regexp_extract_all("content", F.lit(_THROUGH_BRACKET), 0), start, follow)
+    followed = with_costly_columns(on_all_cores(files.select("file_name", "content")), {"nesting": nesting})
+    rest = F.substr("content", F.col("nesting.whole") + 1)
+    cut = with_costly_columns(followed.where("nesting.whole > 0"), {"rest": rest})
 
-def _decoded(binary_files: DataFrame) -> DataFrame:
+    def finished(ending: Column) -> Column:
+        return _envelope(F.concat(F.lit("[{}"), "rest", ending, "nesting.closers"), _end_mark("rest"))
+
+    tries = F.transform(F.lit(list(_ENDINGS)), finished)
+    closed = F.concat(F.left("content", "nesting.whole"), F.lit("]"))
+    is_cut_off = F.exists(tries, lambda envelope: _is_well_formed(envelope, _end_mark("rest")))
+    return cut.where(is_cut_off).select("file_name", closed.alias("content"))
+
+
+def _file_name(uri: str, depth: int) -> Column:
+    below = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?/([^/]+/){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _decoded(binary_files: DataFrame, depth: int) -> DataFrame:
     text = F.regexp_replace(F.col("content").cast("string"), "\\A\N{BYTE ORDER MARK}", "")
-    return binary_files.select(_file_name(), text.alias("content"))
+    return binary_files.select(_file_name("_metadata.file_path", depth), text.alias("content"))
 
 
-def _end_mark(content: Column) -> Column:
+def _end_mark(content: str) -> Column:
     return F.xxhash64(content).cast("string")
 
 
-def _envelope(content: Column) -> Column:
+def _envelope(content: Column, mark: Column) -> Column:
     """Parse the content as the first of two arrays, the second holding a mark.
 
     On its own, ``from_json`` ignores whatever follows an array and takes a bare object for an array of one. Inside
     the envelope, both keep the parser from reaching the mark.
     """
-    text = F.concat(F.lit('{"parts":['), content, F.lit(',[{"playlist_id":"'), _end_mark(content), F.lit('"}]]}'))
+    text = F.concat(F.lit('{"parts":['), content, F.lit(',[{"playlist_id":"'), mark, F.lit('"}]]}'))
     return F.from_json(text, f"parts array<array<{_RAW_RECORD}>>, broken string", _STRICT_JSON)
 
 
+def _is_well_formed(envelope: Column, mark: Column) -> Column:
+    parts = envelope["parts"]
+    return (
+        envelope["broken"].isNull()
+        & (F.size(parts) == 2)
+        & (F.get(F.get(parts, 1), 0)["playlist_id"] == mark)
+        & F.forall(F.get(parts, 0), lambda record: record.isNotNull())
+    ).eqNullSafe(True)
+
+
 def _typed(name: str) -> Column:
     raw, kind = F.col(f"raw.{name}"), FEED.columns[name]
     if name not in _TYPED_FIELDS:
