@@ -16,7 +16,10 @@ from spinlog.plans.ingest.crawls import ingest, typed_records
 from spinlog.plans.ingest.incremental import backfill, merge_playlist_range
 from spinlog.plans.ingest.normalize import convert
 from spinlog.plans.ingest.publish import load_catalog, publish
+from spinlog.plans.ingest.recovery import recover_cut_files
+from spinlog.plans.ingest.sync import publish_store
 from spinlog.plans.matching.by_pattern import match_database, match_files
+from spinlog.plans.matching.workflow import ingest_and_match
 from spinlog.queries import named_queries
 from spinlog.session import build_session
 from spinlog.sources.crawl_files import watch_crawl_files
@@ -86,6 +89,11 @@ def _match_files(spark: SparkSession, given: Namespace) -> DataFrame:
     return match_files(spark, given.export, given.catalog)
 
 
+def _ingest_and_match(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Fill an empty database from crawl files and a catalog file, and match from its tables."""
+    return ingest_and_match(spark, given.source, given.catalog, given.export, given.database)
+
+
 def _merge(spark: SparkSession, given: Namespace) -> None:
     """Merge a typed feed, or one playlist range of it, into stored tables. Safe to repeat."""
     store = TableStore(spark, given.store)
@@ -98,6 +106,16 @@ def _backfill(spark: SparkSession, given: Namespace) -> None:
     backfill(TableStore(spark, given.store), _read_feed(spark, given), start, end)
 
 
+def _publish_changes(spark: SparkSession, given: Namespace) -> None:
+    """Apply to the database what stored tables have gained and lost since the last time. Safe to repeat."""
+    publish_store(TableStore(spark, given.store), given.database)
+
+
+def _recover(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Merge the whole records of cut-off files from a store's dead letters. Safe to repeat."""
+    return recover_cut_files(TableStore(spark, given.store))
+
+
 def _watch(spark: SparkSession, given: Namespace) -> None:
     """Keep stored tables current from crawl files as they arrive."""
     writer = keep_logs_from_files(watch_crawl_files(spark, given.inbox), TableStore(spark, given.store))
@@ -140,8 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     add("load-catalog", _load_catalog, "catalog", "database")
     add("match", _match, "database", "--output")
     add("match-files", _match_files, "export", "catalog", "--output")
+    add("ingest-and-match", _ingest_and_match, "source", "catalog", "export", "database", "--output")
     add("merge", _merge, "feed", "store", "--from-playlist", "--before-playlist")
     add("backfill", _backfill, "feed", "store", "start", "end")
+    add("publish-changes", _publish_changes, "store", "database")
+    add("recover", _recover, "store", "--output")
     add("watch", _watch, "inbox", "store").add_argument("--once", action="store_true", help="stop when caught up")
     add("run", _run, "query", "data_dir", "--output")
     commands.add_parser("list", help="Show the named queries.")

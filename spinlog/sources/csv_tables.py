@@ -59,10 +59,13 @@ def read_export(spark: SparkSession, folder: str, tables: Iterable[Table] = TABL
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Pick ``track``, ``artist`` and ``isrc`` from a catalog file by header name, as text. Empty fields are null."""
+    """Pick ``track``, ``artist`` and ``isrc`` from a catalog file by header name, as text. Empty fields are null.
+
+    Quoted line breaks keep a file from being split, so its rows are dealt out to all cores after the read.
+    """
     require_path(spark, path)
     catalog = spark.read.options(**_READ_OPTIONS).csv(path)
     missing = [name for name in ISRC_LOOKUP.columns if name not in catalog.columns]
     if missing:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
-    return catalog.select(*ISRC_LOOKUP.columns)
+    return catalog.select(*ISRC_LOOKUP.columns).repartition(spark.sparkContext.defaultParallelism)

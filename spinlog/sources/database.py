@@ -1,7 +1,8 @@
-"""The serving database that dimensions, logs and the catalog are appended to."""
+"""The serving database that dimensions, logs and the catalog are published to."""
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote, urlsplit
@@ -41,6 +42,10 @@ class Database(ABC):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
 
+    @abstractmethod
+    def exchange(self, table: Table, deleted_keys: DataFrame, inserted: DataFrame) -> None:
+        """Delete the rows that have the given distinct primary keys, where there are any, and then add rows."""
+
     @abstractmethod
     def read(self, table: Table) -> DataFrame:
         """Scan a table."""
@@ -69,17 +74,7 @@ class JdbcDatabase(Database):
 
     def create_tables(self, tables: Iterable[Table]) -> None:
         """Create empty tables with their constraints. Dimensions must come before the logs that refer to them."""
-        # A first query makes Spark register a connector that was given with --jars.
-        self._query("select * from (values (1)) as probe (one)")
-        java = self.spark._jvm.java
-        settings = java.util.Properties()
-        settings.update(self.properties)
-        connection = java.sql.DriverManager.getConnection(self.url, settings)
-        try:
-            for table in tables:
-                connection.createStatement().executeUpdate(create_statement(table, self.url))
-        finally:
-            connection.close()
+        self._execute(*(create_statement(table, self.url) for table in tables))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if isinstance(table, Log):
@@ -89,6 +84,20 @@ class JdbcDatabase(Database):
         writer = with_database_names(rows, table).write.option("numPartitions", self.connections)
         writer.jdbc(self.url, table.name, mode="append", properties=self.properties)
 
+    def exchange(self, table: Table, deleted_keys: DataFrame, inserted: DataFrame) -> None:
+        """Executors write the keys to a staging table, and the database deletes by a join with that."""
+        keys = {name: table.columns[name] for name in deleted_keys.columns}
+        staging = Table(f"spinlog_keys_{uuid.uuid4().hex[:12]}", keys)
+        columns = ", ".join(f'"{name}" {_SQL_TYPES[kind]} not null' for name, kind in keys.items())
+        is_staged = " and ".join(f'{staging.name}."{name}" = {table.name}."{name}"' for name in keys)
+        self._execute(f"create table {staging.name} ({columns}, primary key ({_quoted(keys)}))")
+        try:
+            self.append(staging, deleted_keys)
+            self._execute(f"delete from {table.name} where exists (select 1 from {staging.name} where {is_staged})")
+        finally:
+            self._execute(f"drop table {staging.name}")
+        self.append(table, inserted)
+
     def read(self, table: Table) -> DataFrame:
         """Scan a table in ranges of its leading id, or of the length of its first text if it has no id."""
         name, kind = next(iter(table.columns.items()))
@@ -105,6 +114,19 @@ class JdbcDatabase(Database):
         totals = f'cast(count(*) as bigint) as "row_count", {latest} as "last_logged"'
         return self._query(f"select {totals} from {table.name}")
 
+    def _execute(self, *statements: str) -> None:
+        # A first query makes Spark register a connector that was given with --jars.
+        self._query("select * from (values (1)) as probe (one)")
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        settings.update(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
     def _query(self, sql: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
 
@@ -127,6 +149,11 @@ class LakeDatabase(Database):
         with self._store(table).transaction() as change:
             change.append(self._layout(table), with_database_names(rows, table))
 
+    def exchange(self, table: Table, deleted_keys: DataFrame, inserted: DataFrame) -> None:
+        """Both steps are one commit, which rewrites only the weeks that the keys fall into."""
+        with self._store(table).transaction() as change:
+            change.exchange(self._layout(table), deleted_keys, with_database_names(inserted, table))
+
     def read(self, table: Table) -> DataFrame:
         return self._store(table).read(self._layout(table)).toDF(*table.columns)
 
@@ -139,7 +166,7 @@ class LakeDatabase(Database):
 
     @staticmethod
     def _layout(table: Table) -> Table:
-        return Table("rows", database_columns(table))
+        return Table("rows", database_columns(table), table.time, "week")
 
 
 def connect(spark: SparkSession, connection: Database | str) -> Database:

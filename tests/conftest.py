@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from spinlog.model import ISRC_LOOKUP, TABLES
 from spinlog.session import CHECKPOINT_SETTING, build_session
+from spinlog.sources.database import Database, connect, scratch_database
 from spinlog.sources.store import TableStore
 from tests.awkward_data import awkward_tables
 from tests.support import write_data_folder
@@ -41,6 +43,13 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture(params=["jdbc", "parquet"])
+def database(request, spark, tmp_path) -> Database:
+    if request.param == "jdbc":
+        return scratch_database(spark, [*TABLES, ISRC_LOOKUP])
+    return connect(spark, f"parquet:{tmp_path}/lake")
+
+
 @pytest.fixture
 def cluster_like(spark):
     """A session that plans small data as it would large data: nothing is broadcast or merged for being small."""

@@ -13,11 +13,13 @@ from spinlog.operators.constraints import ConstraintViolation, require_loadable
 from spinlog.plans.ingest.crawls import RECORDS, ingest, split_dead_letters
 from spinlog.plans.ingest.normalize import convert, normalize
 from spinlog.plans.ingest.publish import load_catalog, publish, rejects_table
+from spinlog.plans.matching.by_pattern import match_files
+from spinlog.plans.matching.workflow import ingest_and_match
 from spinlog.session import CHECKPOINT_SETTING
 from spinlog.sources.crawl_files import DEAD_LETTERS, dead_letters, parse_crawl_files, read_crawl_files
 from spinlog.sources.csv_tables import read_catalog_csv, read_csv, read_export, write_csv, write_export
 from spinlog.sources.database import LakeDatabase, connect, create_statement, jdbc_address, scratch_database
-from tests.support import at, bag, feed_of, frame, observation
+from tests.support import at, bag, feed_of, frame, observation, with_scan_counter
 
 RECORD = {
     "playlist_id": "p",
@@ -47,13 +49,6 @@ def inbox(tmp_path):
     return str(tmp_path / "inbox")
 
 
-@pytest.fixture(params=["jdbc", "parquet"])
-def database(request, spark, tmp_path):
-    if request.param == "jdbc":
-        return scratch_database(spark, [*model.TABLES, model.ISRC_LOOKUP])
-    return connect(spark, f"parquet:{tmp_path}/lake")
-
-
 def tables_with(spark, extra):
     return {table: frame(spark, table, SOUND_TABLES.get(table, []) + extra.get(table, [])) for table in model.TABLES}
 
@@ -124,6 +119,38 @@ def test_dead_letters_are_counted_and_can_be_parsed_again(spark, inbox, store):
     assert bag(dead_letters(parse_crawl_files(letters)).drop("record_no")) == bag(letters.drop("record_no"))
 
 
+@pytest.mark.parametrize("below", ["", "/*/*.json"])
+def test_no_file_or_digit_of_a_nested_folder_is_lost(spark, tmp_path, below):
+    numbers = '[{"title": 20240318.5, "track_title" : 1.50, "artist_name":-1E3, "image_url": ",\\"title\\":1.0}"}]'
+    for name, content in {"x/crawl.json": numbers, "y %2/crawl.json": json.dumps([RECORD]), "x/é +.json": ""}.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(content)
+    records = parse_crawl_files(read_crawl_files(spark, f"{tmp_path}/in box{below}"))
+    assert bag(records.select("file_name", "reason", "title", "track_title", "artist_name", "image_url")) == bag(
+        [
+            ("x/crawl.json", "missing_required", "20240318.5", "1.50", "-1E3", ',"title":1.0}'),
+            ("y %2/crawl.json", None, "Ночь %", None, "Élan", None),
+            ("x/é +.json", "malformed", None, None, None, None),
+        ]
+    )
+
+
+def test_normalizing_scans_the_feed_three_times(spark, tmp_path):
+    feed, scans = with_scan_counter(feed_of(spark, [observation(at(1))]))
+    convert(feed, str(tmp_path))
+    assert scans.value == 3
+
+
+def test_the_match_from_the_database_equals_that_from_files(spark, inbox, tmp_path):
+    catalog, export, lake = tmp_path / "catalog.csv", str(tmp_path / "export"), f"parquet:{tmp_path}/lake"
+    with pytest.raises(ValueError, match="no such input"):
+        ingest_and_match(spark, inbox, str(catalog), export, lake)
+    assert [path.name for path in tmp_path.iterdir()] == ["inbox"]
+    catalog.write_text("track,artist,isrc\n" + "НОЧЬ 2,éla_,X\n" * 2, encoding="utf-8")
+    matches = bag(ingest_and_match(spark, inbox, str(catalog), export, lake))
+    assert matches == bag(match_files(spark, export, str(catalog))) == bag([("éla_", "Élan", "НОЧЬ 2", None, "Ночь %")] * 2)
+
+
 def test_a_broken_line_of_json_lines_harms_no_other(spark, tmp_path):
     (tmp_path / "feed.jsonl").write_text("\n".join([json.dumps(RECORD), '{"playlist_id": ', "", json.dumps(RECORD)]))
     records = parse_crawl_files(read_crawl_files(spark, str(tmp_path / "feed.jsonl")))
