@@ -1,19 +1,15 @@
-"""Look up every n-gram of a corpus in corpus-wide counts, at a few shuffled bytes per n-gram.
+"""Hold a corpus in chunks of bounded size, which can look up all their n-grams in corpus-wide counts.
 
-A row for each n-gram would be ten times the size of the text. So the corpus is held in chunks of bounded size, and
-each chunk sends the distinct fingerprints that it has to hash buckets, packed in one array per bucket. A bucket
-answers each with one byte, in the order asked, which is all that the chunk needs to find the places again.
-
-Chunks follow the order of the input, not a key, and name a fingerprint once however often they have it. So no hot
-text, id or phrase makes a chunk larger, and it adds one entry per chunk to its bucket.
+Chunks follow the order of the input, not a key, so no hot text or id makes one larger. A chunk derives its n-grams in
+the same order on every pass. So it sends no positions along, and a byte of answer for each finds the places again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,123 +18,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinlog.llm.kernels.arrays import binaries, flat_bytes
+from spinlog.llm.tally import FAN_OUT, MESSAGE, Combine, Entries, Tally, totals
 from spinlog.llm.tasks import (
     BATCH_BYTES,
     Columns,
-    arrow_schema,
-    as_batch,
-    map_groups,
+    columns_of,
+    map_batches,
+    map_cogroups,
     map_texts,
     shuffles_released,
     slices,
 )
-from spinlog.operators.costly import on_all_cores, spread
+from spinlog.operators.costly import on_all_cores
 from spinlog.session import checkpoint, materialize
 
-CHUNK_BYTES = BATCH_BYTES
-BUCKET_TEXT_BYTES = 4 * 2**20
-
 
-class Questions(NamedTuple):
-    """What a chunk asks: ascending 64-bit ``hashes`` that pick the buckets, the ``keys`` to send, and a byte each."""
+@dataclass(frozen=True)
+class Layout:
+    """How much text makes a chunk, and with how many buckets or relays it talks. Neither changes any result."""
 
-    hashes: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
+    chunk_bytes: int = BATCH_BYTES
+    fan_out: int = FAN_OUT
 
 
 class Chunks:
-    """Rows in compressed chunks of about ``chunk_bytes`` of text, checkpointed so that every pass sees the same."""
+    """Rows in compressed chunks, checkpointed so that every pass and every retry sees the same ones."""
 
-    def __init__(self, rows: DataFrame, chunk_bytes: int = CHUNK_BYTES):
+    def __init__(self, rows: DataFrame, layout: Layout):
         spark, names, self._schema = rows.sparkSession, rows.columns, rows.schema
         # Spark cannot hand a column with a dot in its name to Python, so the others travel under numbers.
         numbered = on_all_cores(rows).toDF(*[name if name == "text" else f"_{n}" for n, name in enumerate(names)])
-        packed = map_texts(numbered, lambda batches: _pack(batches, names, chunk_bytes), "size long, rows binary")
+        packed = map_texts(numbered, partial(_pack, names, layout.chunk_bytes), "size long, rows binary")
         self._table = checkpoint(packed.withColumn("chunk", F.monotonically_increasing_id()))
-        text_bytes = self._table.agg(F.sum("size")).first()[0] or 0
-        self._buckets = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES), 2 * spark.sparkContext.defaultParallelism)
+        full_batches = math.ceil((self._table.agg(F.sum("size")).first()[0] or 0) / BATCH_BYTES)
+        self._tally = Tally(max(full_batches, 2 * spark.sparkContext.defaultParallelism), layout.fan_out)
 
-    def map(self, compute: Callable[..., Columns], schema: str | StructType, *answers: DataFrame) -> DataFrame:
-        """Call ``compute(chunk, rows, *arrays)`` on each chunk, with an array of its bytes from each of ``answers``."""
-        layout, polls = arrow_schema(schema), len(answers)
+    def map(self, compute: Callable[..., Columns], schema: str | StructType, *polls: DataFrame) -> DataFrame:
+        """Call ``compute(chunk, rows, *arrays)`` on each chunk, with the array of its totals from each of ``polls``."""
+        numbers = range(len(polls))
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                for chunk, rows in zip(batch["chunk"].to_pylist(), batch["rows"]):
-                    yield as_batch(compute(chunk, _unpack(rows)), layout)
+                yield from map(compute, batch["chunk"].to_pylist(), map(_unpack, batch["rows"]))
 
-        def visit(chunk: int, rows: pa.RecordBatch, replies: pa.Table) -> Columns:
-            replies = replies.sort_by("bucket")
-            own = (replies["values"].filter(pc.equal(replies["poll"], poll)) for poll in range(polls))
-            return compute(chunk, rows, *(flat_bytes(values)[0] for values in own))
+        def visit(chunk: pa.Table, replies: pa.Table) -> Columns:
+            arrays = [totals(replies.filter(pc.equal(replies["poll"], number))) for number in numbers]
+            return compute(chunk["chunk"][0].as_py(), _unpack(chunk["rows"][0]), *arrays)
 
-        if not answers:
-            return self._table.mapInArrow(scan, schema)
-        numbered = (table.withColumn("poll", F.lit(poll)) for poll, table in enumerate(answers))
-        return self._beside(reduce(DataFrame.union, numbered), visit, schema)
+        if not polls:
+            return map_batches(self._table, scan, schema)
+        replies = reduce(DataFrame.union, (polls[number].withColumn("poll", F.lit(number)) for number in numbers))
+        return map_cogroups(self._table, replies.withColumnRenamed("sender", "chunk"), "chunk", visit, schema)
+
+    def poll(self, ask: Callable[..., Entries], combine: Combine, *earlier: DataFrame) -> DataFrame:
+        """Store the corpus-wide totals of the entries that ``ask(rows, *arrays)`` gives for each chunk."""
+        tally = self._tally
+        messages = self.map(lambda chunk, *given: tally.messages(chunk, ask(*given)), MESSAGE, *earlier)
+        with shuffles_released(messages.sparkSession):
+            return materialize(tally.replies(messages, combine))
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The original rows, less those at the given ``chunk`` and ``row``."""
 
-        def visit(_: int, rows: pa.RecordBatch, places: pa.Table) -> Columns:
-            kept = rows.take(np.delete(np.arange(len(rows)), places["row"].to_numpy()))
-            return dict(zip(kept.column_names, kept.columns))
-
-        return self._beside(dropped.select("chunk", "row"), visit, self._schema)
-
-    def poll(
-        self, ask: Callable[..., Questions], answer: Callable[[np.ndarray, np.ndarray], np.ndarray], *earlier: DataFrame
-    ) -> DataFrame:
-        """Let each chunk ``ask(rows, *arrays)``, and store the answers as ``chunk``, ``bucket`` and ``values``.
-
-        ``answer(codes, values)`` sees all entries of a bucket, where equal keys have equal codes, and gives one byte
-        per code.
-        """
-        buckets = self._buckets
-
-        def send(chunk: int, rows: pa.RecordBatch, *arrays: np.ndarray) -> Columns:
-            hashes, keys, values = ask(rows, *arrays)
-            bucket_of = ((hashes >> 32) * buckets >> 32).view(np.int64)
-            firsts = np.flatnonzero(np.diff(bucket_of, prepend=-1))
-            offsets = np.append(firsts, len(hashes))
-            return {
-                "chunk": np.full(len(firsts), chunk),
-                "bucket": bucket_of[firsts],
-                "keys": binaries(keys, offsets),
-                "values": binaries(values.astype(np.uint8), offsets),
-            }
-
-        def reply(asked: pa.Table) -> Columns:
-            (keys, _), (values, offsets) = flat_bytes(asked["keys"]), flat_bytes(asked["values"])
-            width = len(keys) // len(values)
-            kind = pa.uint32() if width == 4 else pa.binary(width)
-            codes = pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(keys)]).dictionary_encode().indices
-            verdicts = answer(codes.to_numpy(), values).astype(np.uint8)[codes.to_numpy()]
-            senders = {name: asked[name].combine_chunks() for name in ("chunk", "bucket")}
-            return {**senders, "values": binaries(verdicts, offsets)}
-
-        questions = self.map(send, "chunk long, bucket long, keys binary, values binary", *earlier)
-        with shuffles_released(questions.sparkSession):
-            return materialize(map_groups(questions, ["bucket"], reply, "chunk long, bucket long, values binary"))
-
-    def _beside(self, notes: DataFrame, visit: Callable[..., Columns], schema: str | StructType) -> DataFrame:
-        """Call ``visit(chunk, rows, notes)`` on each chunk with the notes addressed to it."""
-        layout = arrow_schema(schema)
-
-        def meet(chunk: pa.Table, own_notes: pa.Table) -> pa.Table:
-            return pa.table(as_batch(visit(chunk["chunk"][0].as_py(), _unpack(chunk["rows"][0]), own_notes), layout))
-
-        chunks, notes = (spread(side, "chunk").groupBy("chunk") for side in (self._table, notes))
-        return chunks.cogroup(notes).applyInArrow(meet, schema)
+        def visit(chunk: pa.Table, places: pa.Table) -> Columns:
+            rows = _unpack(chunk["rows"][0])
+            return columns_of(rows.take(np.delete(np.arange(len(rows)), places["row"].to_numpy())))
+
+        return map_cogroups(self._table, dropped.select("chunk", "row"), "chunk", visit, self._schema)
 
 
 def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _pack(batches: Iterator[pa.RecordBatch], names: list[str], chunk_bytes: int) -> Iterator[Columns]:
+def _pack(names: list[str], chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def packed() -> Columns:
         rows, sink = pa.concat_batches(gathered).rename_columns(names), pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

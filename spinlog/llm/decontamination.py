@@ -74,7 +74,8 @@ def with_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
         "matched_items": F.coalesce(F.col(summary)["items"], F.lit(0)),
         "coverage": F.coalesce(F.col(summary)["best"], F.lit(0.0)),
     }
-    return docs.withColumn(key, _row_key(F.xxhash64("text"))).join(found, key, "left").withColumns(verdict).drop(key, summary)
+    keyed = docs.withColumn(key, _row_key(F.xxhash64("text")))
+    return keyed.join(found, key, "left").withColumns(verdict).drop(key, summary)
 
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm.chunks import CHUNK_BYTES, Chunks, Questions
+from spinlog.llm.chunks import Chunks, Layout
 from spinlog.llm.corpus import read_documents
 from spinlog.llm.kernels.arrays import (
     RollingHash,
@@ -27,11 +27,13 @@ from spinlog.llm.kernels.arrays import (
 )
 from spinlog.llm.kernels.set_trie import OrderedSets
 from spinlog.llm.kernels.words import Words
+from spinlog.llm.tally import Entries
 from spinlog.llm.tasks import Columns, map_groups, shuffles_released
 from spinlog.operators.components import with_component
 from spinlog.operators.joins import lookup, with_group_totals
 from spinlog.session import materialize, materialize_job
 
+_STEPS_PER_DOUBLING = 4
 _DOCUMENT = "chunk long, row int, doc_id long, n_shingles long, digest binary, tokens binary, prefix array<long>"
 _LINK = "leader long, set long, root long, links long"
 
@@ -50,16 +52,16 @@ class JaccardJoin:
        and a set goes once to each of its leaders, however many tokens they share.
     3. Each leader's sets are joined through their trie. A task returns a spanning forest, never the pairs.
 
-    A crowded leader's sets are dealt into tiles of ``tile_sets`` sets or ``tile_tokens`` tokens, each with a copy of the
-    most typical set. Those that connect to it need not meet again, so a huge group of near copies costs linear time.
-    Only the others are then tried against all tiles. Tile and chunk sizes never change the result.
+    A crowded leader's sets are dealt into tiles of ``tile_sets`` sets or ``tile_tokens`` tokens, each with a copy of
+    the most typical set. Those that connect to it need not meet again, so a huge group of near copies costs linear
+    time. Only the others are then tried against all tiles. Tiles and layout never change the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     tile_sets: int = 512
     tile_tokens: int = 2**18
-    chunk_bytes: int = CHUNK_BYTES
+    layout: Layout = Layout()
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -71,13 +73,13 @@ class JaccardJoin:
         ``count_links`` adds ``n_links``, the number of other rows that each links with. For that, all tiles of a
         crowded leader must meet, which takes time quadratic in its distinct sets.
         """
-        chunks = Chunks(docs.select("doc_id", "text"), self.chunk_bytes)
+        chunks = Chunks(docs.select("doc_id", "text"), self.layout)
         grouped = self._grouped(docs.sparkSession, chunks, count_links)
         return grouped.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, unchanged: that with the smallest id, or one of several that have it."""
-        chunks = Chunks(docs, self.chunk_bytes)
+        chunks = Chunks(docs, self.layout)
         dropped = self._grouped(docs.sparkSession, chunks, count_links=False).where(~F.col("is_first"))
         return chunks.without(dropped)
 
@@ -86,7 +88,7 @@ class JaccardJoin:
             return materialize_job(spark, lambda: self._group(chunks, count_links))
 
     def _group(self, chunks: Chunks, count_links: bool) -> DataFrame:
-        frequencies = chunks.poll(self._ask_frequencies, _frequency_class)
+        frequencies = chunks.poll(self._ask_frequencies, _add_frequencies)
         documents = materialize(chunks.map(self._describe, _DOCUMENT, frequencies))
         linkable = documents.where(F.isnotnull("digest"))
         shape = [F.first(name, ignorenulls=True).alias(name) for name in ("n_shingles", "tokens", "prefix")]
@@ -124,14 +126,15 @@ class JaccardJoin:
         elements = distinct(words.text_of[starts] << 32 | codes)
         return hashes, elements >> 32, elements & 0xFFFFFFFF
 
-    def _ask_frequencies(self, rows: pa.RecordBatch) -> Questions:
+    def _ask_frequencies(self, rows: pa.RecordBatch) -> Entries:
         hashes, _, codes = self._shingles(rows["text"])
-        # Keys that collide make a shingle seem more frequent everywhere alike, and any one order is as right as another.
-        return Questions(hashes, hashes.astype(np.uint32), np.minimum(np.bincount(codes), 255))
+        # Keys that collide make a shingle seem more frequent to all chunks alike, and any common order is right.
+        return Entries(hashes >> 32, hashes.astype(np.uint32), _log_frequency(np.bincount(codes)))
 
-    def _describe(self, chunk: int, rows: pa.RecordBatch, frequency: np.ndarray) -> Columns:
-        """Each document's size, and if it can link, its set's digest. The chunk's first with a set also has its tokens."""
+    def _describe(self, chunk: int, rows: pa.RecordBatch, log_frequency: np.ndarray) -> Columns:
+        """Each document's size and, if it can link, its set's digest. The first with a set also has its tokens."""
         hashes, text, codes = self._shingles(rows["text"])
+        frequency = log_frequency // _STEPS_PER_DOUBLING  # 0 for a shingle of one document, and 1 more per doubling.
         sizes = np.bincount(text, minlength=len(rows))
         is_shared = frequency[codes] > 0
         shared = np.bincount(text[is_shared], minlength=len(rows))
@@ -218,9 +221,13 @@ def prefix_tree_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(shingle_words=4, percent=85).components(read_documents(spark, data_dir))
 
 
-def _frequency_class(codes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """0 for a shingle of one document, and one more for each doubling."""
-    return np.ceil(np.log2(np.bincount(codes, documents)))
+def _log_frequency(documents: np.ndarray) -> np.ndarray:
+    return np.round(_STEPS_PER_DOUBLING * np.log2(documents))
+
+
+def _add_frequencies(codes: np.ndarray, log_frequencies: np.ndarray) -> np.ndarray:
+    documents = np.exp2(np.arange(256) / _STEPS_PER_DOUBLING)[log_frequencies]
+    return _log_frequency(np.bincount(codes, documents))
 
 
 def _own_tile(tiles: str) -> Column:
@@ -251,5 +258,6 @@ def _join_tile(tile: pa.Table, percent: int, count_links: bool) -> Columns:
             links[owned] += copies[member]
             links[member] += copies[owned].sum()
     roots[roots < 0] = pivot
-    linked = np.flatnonzero((roots != ids) | (links > 0))
-    return {"leader": tile["leader"].to_numpy()[linked], "set": ids[linked], "root": roots[linked], "links": links[linked]}
+    linked = (roots != ids) | (links > 0)
+    found = {"leader": tile["leader"].to_numpy(), "set": ids, "root": roots, "links": links}
+    return {name: values[linked] for name, values in found.items()}

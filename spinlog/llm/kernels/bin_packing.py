@@ -38,7 +38,7 @@ class Island:
         return int(max((items[-1] - items[self.capacity - k] + sharing).max(), items[-1] - items[self.capacity // 2]))
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best fit decreasing, which elitism never falls behind, and packings that close bins exactly where they can."""
+        """Best fit decreasing, which elitism never falls behind, and packings that fill bins exactly if they can."""
         return [self.best_fit(np.full(len(self.lengths), _UNPLACED)), *(self._exact_fills() for _ in range(count - 1))]
 
     def evolve(self, population: list[np.ndarray], children: int, size: int) -> list[np.ndarray]:
@@ -48,9 +48,8 @@ class Island:
             costs = sorted(ranked)[:size]
             if int(costs[0]) <= bound:
                 break
-            # Each parent wins a tournament of two.
-            mother, father = (ranked[costs[place]] for place in self.random.integers(len(costs), size=(2, 2)).min(axis=0))
-            child = self.cross(mother, father)
+            tournament_winners = self.random.choice(costs, size=(2, 2)).min(axis=0)
+            child = self.cross(*(ranked[cost] for cost in tournament_winners))
             ranked = {self.cost(child): child} | {cost: ranked[cost] for cost in costs}
         return [ranked[cost] for cost in sorted(ranked)[:size]]
 

@@ -47,9 +47,11 @@ class FragmentEncoder:
 
     def __init__(self, tokenizer: tokenizers.Tokenizer, capacity: int = REMEMBERED_FRAGMENTS):
         self._plain, self._capacity = _plain(tokenizer), capacity
-        self._token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
+        tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
         special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        self._is_punctuation = bytes(chr(code) in string.punctuation and chr(code) not in special for code in range(256))
+        punctuation = set(string.punctuation) - set(special)
+        self._is_punctuation = bytes(chr(code) in punctuation for code in range(256))
         self._known = pa.array([], pa.binary())
         self._ids = np.zeros(0, np.uint32)
         self._lengths = self._uses = np.zeros(0, np.int64)

@@ -77,7 +77,8 @@ class WaveletMatrix:
             packed = np.packbits(bits, bitorder="little")
             plane.view(np.uint8)[: len(packed)] = packed
             if shift:
-                symbols = np.concatenate([symbols[part].compress(side[part]) for side in (~bits, bits) for part in parts])
+                zeros_first = [symbols[part].compress(side[part]) for side in (~bits, bits) for part in parts]
+                symbols = np.concatenate(zeros_first)
         return cls(len(ids), alphabet.astype("<u4"), words)
 
     @staticmethod

@@ -58,7 +58,7 @@ class GeneticPacker:
 
     Full pieces are sequences already. The others are dealt at random into cohorts of about ``cohort_pieces``, each a
     fair sample of all lengths that is packed on its own. A cohort has ``islands`` populations in as many tasks. In each
-    of ``epochs``, an island breeds up to ``children`` packings, and its best then migrates to the next island of a ring.
+    of ``epochs``, an island breeds up to ``children`` packings, and its best migrates to the next island of a ring.
     An island stops early once it meets the cohort's lower bound.
     """
 
@@ -87,7 +87,8 @@ class GeneticPacker:
         cohort = F.pmod(F.xxhash64("number"), F.lit(max(math.ceil(short / self.cohort_pieces), 1))).alias("cohort")
         longest_first = F.sort_array(F.collect_list(F.struct("length", "number")), asc=False).alias("members")
         cohorts = sizes.where(is_short).groupBy(cohort).agg(longest_first)
-        placed = cohorts.join(self._search(cohorts), "cohort").select("cohort", F.inline(F.arrays_zip("members", "bins")))
+        solved = cohorts.join(self._search(cohorts), "cohort")
+        placed = solved.select("cohort", F.inline(F.arrays_zip("members", "bins")))
         in_bin = Window.partitionBy("cohort", "bins").orderBy("members.number")
         places = placed.select(
             F.col("members.number").alias(number),
@@ -110,8 +111,8 @@ class GeneticPacker:
 
     def _epoch(self, epoch: int, arrived: pa.Table) -> Columns:
         """Evolve one island. Its random numbers and the order of its packings are fixed, so a retry gives the same."""
-        cohort, number, lengths = arrived["cohort"][0].as_py(), arrived["island"][0].as_py(), arrived["lengths"][0].values
-        island = Island(lengths.to_numpy(), self.capacity, np.random.default_rng([self.seed, cohort, number, epoch]))
+        cohort, number, lengths = (arrived[name][0].as_py() for name in ("cohort", "island", "lengths"))
+        island = Island(np.array(lengths), self.capacity, np.random.default_rng([self.seed, cohort, number, epoch]))
         if epoch:
             population = sorted((bins.values.to_numpy().astype(np.int64) for bins in arrived["bins"]), key=bytes)
         else:
@@ -128,7 +129,7 @@ class GeneticPacker:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` without padding, ``n_tokens``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its unpadded ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return packed.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens")).select(
         "sequence_id",

@@ -11,7 +11,9 @@ placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM worded
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER doc, lead(word, 2) OVER doc, lead(word, 3) OVER doc) AS shingle
+    SELECT DISTINCT
+        doc_id,
+        concat_ws(' ', word, lead(word) OVER doc, lead(word, 2) OVER doc, lead(word, 3) OVER doc) AS shingle
     FROM placed
     WINDOW doc AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY shingle IS NOT NULL AND (place = 1 OR place + 3 <= n_words)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinlog.llm.chunks import CHUNK_BYTES, Chunks, Questions
+from spinlog.llm.chunks import Chunks, Layout
 from spinlog.llm.corpus import read_documents
 from spinlog.llm.kernels.arrays import (
     SECOND_BASE,
@@ -25,15 +25,17 @@ from spinlog.llm.kernels.arrays import (
     structs,
 )
 from spinlog.llm.kernels.words import Words
-from spinlog.llm.tasks import Columns
+from spinlog.llm.tally import Entries
+from spinlog.llm.tasks import Columns, columns_of
 
 WINDOW_WORDS = 35
 
 _SEVERAL, _ANCHOR = 1, 2
+_HIT = _SEVERAL | _ANCHOR
 _RESULT = "n_words long, n_removed long, repeats array<struct<start: long, length: long>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, layout: Layout = Layout()) -> DataFrame:
     """Cut from ``text`` every run of ``window`` words that also begins anywhere else, in any row or the same one.
 
     Words are what stands between ASCII spaces, compared exactly. All copies go, the first too, and all are judged on
@@ -50,12 +52,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int
     Occurrences are counted and never paired, so a passage in a billion documents costs what its words cost.
     """
     added = StructType.fromDDL(_RESULT)
-    return _cut(docs.drop(*added.names), added, window, chunk_bytes)
+    return _cut(docs.drop(*added.names), added, window, layout)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, layout: Layout = Layout()) -> DataFrame:
     """The rows that ``remove_repeats`` leaves a word in, with only their own columns."""
-    return _cut(docs, StructType(), window, chunk_bytes).where(F.col("text").rlike(r"[^\t-\r ]"))
+    return _cut(docs, StructType(), window, layout).where(F.col("text").rlike(r"[^\t-\r ]"))
 
 
 def anchored_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +67,18 @@ def anchored_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
-def _cut(docs: DataFrame, added: StructType, window: int, chunk_bytes: int) -> DataFrame:
+def _cut(docs: DataFrame, added: StructType, window: int, layout: Layout) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
-    chunks = Chunks(docs, chunk_bytes)
-    hits = chunks.poll(lambda rows: _Scan(rows["text"], window).probes(), _is_hit)
-    repeated = chunks.poll(lambda rows, is_hit: _Scan(rows["text"], window).extensions(is_hit), _is_repeated, hits)
+    chunks = Chunks(docs, layout)
+    blocks = chunks.poll(lambda rows: _Scan(rows["text"], window).probes(), _combine_flags)
+    windows = chunks.poll(lambda rows, flags: _Scan(rows["text"], window).extensions(flags), _combine_flags, blocks)
 
-    def cut(_: int, rows: pa.RecordBatch, is_hit: np.ndarray, is_repeated: np.ndarray) -> Columns:
-        result = _Scan(rows["text"], window).cut(is_hit, is_repeated)
-        return dict(zip(rows.column_names, rows.columns)) | {name: result[name] for name in ("text", *added.names)}
+    def cut(_: int, rows: pa.RecordBatch, block_flags: np.ndarray, window_flags: np.ndarray) -> Columns:
+        result = _Scan(rows["text"], window).cut(block_flags, window_flags)
+        return columns_of(rows) | {name: result[name] for name in ("text", *added.names)}
 
-    return chunks.map(cut, StructType([*docs.schema, *added]), hits, repeated)
+    return chunks.map(cut, StructType([*docs.schema, *added]), blocks, windows)
 
 
 class _Scan:
@@ -87,26 +89,26 @@ class _Scan:
         self._words = Words.between_spaces(texts)
         self._hash = RollingHash(self._words.hashes)
 
-    def probes(self) -> Questions:
+    def probes(self) -> Entries:
         starts, hashes, codes = self._blocks
         flags = _SEVERAL * (np.bincount(codes) > 1)
         flags[codes[self._words.places()[starts] % self._block == 0]] |= _ANCHOR
         # Short keys will do here: a false hit only adds windows for the next pass to turn down.
-        return Questions(hashes, hashes.astype(np.uint32), flags)
+        return Entries(hashes >> 32, hashes.astype(np.uint32), flags)
 
-    def extensions(self, is_hit: np.ndarray) -> Questions:
-        starts, hashes, codes = self._windows(is_hit)
+    def extensions(self, block_flags: np.ndarray) -> Entries:
+        starts, hashes, codes = self._windows(block_flags)
         second = np.zeros_like(hashes)
         second[codes] = RollingHash(self._words.hashes, SECOND_BASE).of(starts, self._window)
-        return Questions(hashes, np.column_stack([hashes, second]), _SEVERAL * (np.bincount(codes) > 1))
+        return Entries(hashes >> 32, np.column_stack([hashes, second]), _SEVERAL * (np.bincount(codes) > 1))
 
-    def cut(self, is_hit: np.ndarray, is_repeated: np.ndarray) -> Columns:
-        words, (starts, _, codes) = self._words, self._windows(is_hit)
-        removed = covered(starts[is_repeated[codes] > 0], self._window, len(words))
+    def cut(self, block_flags: np.ndarray, window_flags: np.ndarray) -> Columns:
+        words, (starts, _, codes) = self._words, self._windows(block_flags)
+        removed = covered(starts[window_flags[codes] == _SEVERAL], self._window, len(words))
         firsts, ends = runs(removed, words.bounds)
         text, run_bounds = words.text_of[firsts], np.searchsorted(firsts, words.bounds)
-        gap_starts = words.starts[firsts]
-        gap_ends = np.where(ends < words.bounds[text + 1], words.starts.take(ends, mode="clip"), words.offsets[text + 1])
+        gap_starts, next_word = words.starts[firsts], words.starts.take(ends, mode="clip")
+        gap_ends = np.where(ends < words.bounds[text + 1], next_word, words.offsets[text + 1])
         kept = np.concatenate(np.split(words.data, np.column_stack([gap_starts, gap_ends]).reshape(-1))[::2])
         offsets = words.offsets - offsets_of(gap_ends - gap_starts)[run_bounds]
         return {
@@ -120,10 +122,10 @@ class _Scan:
     def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self._distinct(self._words.window_starts(self._block), self._block)
 
-    def _windows(self, is_hit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _windows(self, block_flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, _, codes = self._blocks
         reach = self._window - self._block
-        holds_hit = covered(starts[is_hit[codes] > 0] - reach, reach + 1, len(self._words))
+        holds_hit = covered(starts[block_flags[codes] == _HIT] - reach, reach + 1, len(self._words))
         return self._distinct(np.flatnonzero(holds_hit & (self._words.remaining() >= self._window)), self._window)
 
     def _distinct(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,9 +133,6 @@ class _Scan:
         return starts, *np.unique(self._hash.of(starts, width), return_inverse=True)
 
 
-def _is_repeated(codes: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    return np.bincount(codes, 1 + (flags & _SEVERAL)) > 1
-
-
-def _is_hit(codes: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    return _is_repeated(codes, flags) & (np.bincount(codes, flags & _ANCHOR) > 0)
+def _combine_flags(codes: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    is_several, is_anchor = np.bincount(codes, 1 + (flags & _SEVERAL)) > 1, np.bincount(codes, flags & _ANCHOR) > 0
+    return _SEVERAL * is_several | _ANCHOR * is_anchor

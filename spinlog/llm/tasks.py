@@ -69,10 +69,10 @@ def derived_from_text(
 ) -> Column:
     """A struct of the values that ``compute`` derives from a batch of texts. No other column leaves the JVM."""
     prepare(docs.sparkSession)
-    layout = arrow_schema(schema)
+    layout = _arrow_schema(schema)
 
     def derive(texts: pa.Array) -> pa.Array:
-        parts = [as_batch(compute(texts[part]), layout) for part in slices(texts, batch_bytes)]
+        parts = [_as_batch(compute(texts[part]), layout) for part in slices(texts, batch_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
     # Marked so that the optimizer does not repeat the call in every filter on its result.
@@ -104,20 +104,37 @@ def map_texts(
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name."""
     prepare(rows.sparkSession)
-    layout = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, layout) for columns in compute(batches)), schema)
+    layout = _arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: (_as_batch(columns, layout) for columns in compute(batches)), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` for groups of bounded size that take much time per byte."""
     prepare(rows.sparkSession)
-    layout = arrow_schema(schema)
+    layout = _arrow_schema(schema)
     groups = spread(rows, *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda group: pa.table(as_batch(compute(group), layout)), schema)
+    return groups.applyInArrow(lambda group: pa.table(_as_batch(compute(group), layout)), schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compute: Callable[[pa.Table, pa.Table], Columns],
+    schema: str | StructType,
+) -> DataFrame:
+    """``map_groups`` for the rows of two frames that share a key."""
+    layout = _arrow_schema(schema)
+    groups = spread(left, key).groupBy(key).cogroup(spread(right, key).groupBy(key))
+    return groups.applyInArrow(lambda one, other: pa.table(_as_batch(compute(one, other), layout)), schema)
+
+
+def columns_of(batch: pa.RecordBatch) -> Columns:
+    return dict(zip(batch.column_names, batch.columns))
 
 
 def slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]:
@@ -128,11 +145,11 @@ def slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *cuts[cuts < len(texts)].tolist(), len(texts)])]
 
 
-def arrow_schema(schema: str | StructType) -> pa.Schema:
+def _arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-def as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
+def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column := columns[field.name], pa.Array) else pa.array(column, field.type)
         for field in layout

@@ -85,9 +85,9 @@ class TokenShards:
 
         def read(shard: ShardFile, start: int) -> Iterator[Columns]:
             ids = binaries(shard.tokens.decode(), shard.offsets)
-            starts, lengths = start + shard.offsets[:-1], np.diff(shard.offsets)
+            extents = {"start": start + shard.offsets[:-1], "n_tokens": np.diff(shard.offsets)}
             for part in slices(ids):
-                yield {"doc_id": shard.doc_ids[part], "start": starts[part], "n_tokens": lengths[part], "ids": ids[part]}
+                yield {name: values[part] for name, values in {"doc_id": shard.doc_ids, **extents, "ids": ids}.items()}
 
         return self._visit(self.manifest(), read, "doc_id long, start long, n_tokens long, ids binary")
 

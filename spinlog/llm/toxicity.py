@@ -16,7 +16,7 @@ from spinlog.llm.corpus import in_fold, read_documents, read_labels
 from spinlog.llm.kernels.arrays import distinct, flat_bytes, lists, strings, structs
 from spinlog.llm.kernels.lexicon import MAX_EDITS, MAX_TERM_LETTERS, LexiconTrie
 from spinlog.llm.kernels.words import Words, word_characters
-from spinlog.llm.tasks import Columns, derived_from_text, map_batches, map_texts, with_fields
+from spinlog.llm.tasks import Columns, columns_of, derived_from_text, map_batches, map_texts, with_fields
 from spinlog.operators.costly import on_all_cores
 from spinlog.session import materialize, scratch_scope
 
@@ -53,7 +53,7 @@ class Cue:
 
 
 CUES = {
-    "in quotation marks": Cue(r"""(^|[\s(:])(["'“‘„]([^\s"”“][^"”“]*)?|«[^»]*)$""", r"""^[^"“„«]*["'”“’»]""", -5.5),
+    "in quotes": Cue(r"""(^|[\s(:])(["'“‘„]([^\s"”“][^"”“]*)?|«[^»]*)$""", r"""^[^"“„«]*["'”“’»]""", -5.5),
     "on a quoted line": Cue(r"(^|\n)> [^\n]*$", "", -5.5),
     "reported": Cue(r"\b(said|wrote|called|word|term|sagte|nannte|wort|dit|mot|dijo|palabra)\b[^.!?]*$", "", -2.0),
     "aimed at the reader": Cue(r"\b(you|your|du bist|tu es|eres)\b[^.!?]*$", "", 1.5),
@@ -201,7 +201,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
     """Weigh the words that lean toxic, and then the words of the examples that are a few edits from the sure ones."""
-    vocabulary, toxic, clean = (total or 0 for total in counts.select(F.count("*"), F.sum("toxic"), F.sum("clean")).first())
+    totals = counts.select(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    vocabulary, toxic, clean = (total or 0 for total in totals)
     chance = (toxic + 1) / (toxic + clean + 2)
     prior = min(_EXPECTED_TERMS / max(vocabulary, 1), 0.01)
 
@@ -216,7 +217,7 @@ def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             term, edits = trie.nearest(batch["word"])
-            yield {**dict(zip(batch.column_names, batch.columns)), "term": term, "edits": edits}
+            yield {**columns_of(batch), "term": term, "edits": edits}
 
     near = map_batches(counts, near_terms, "word string, toxic long, clean long, term int, edits int")
     neighbours = near.where("edits > 0").orderBy(F.desc("clean"), "word").limit(MAX_NEIGHBOURS).collect()
@@ -245,8 +246,8 @@ def _posteriors(prior: float, toxic: int, clean: int, chance: float) -> tuple[fl
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
     def posterior(toxic: int, clean: int) -> float:
-        ordinary = (_ORDINARY_CONCENTRATION * chance, _ORDINARY_CONCENTRATION * (1 - chance))
-        as_term, as_ordinary = (log_beta(a + toxic, b + clean) - log_beta(a, b) for a, b in (_TOXIC_SHARE_OF_TERMS, ordinary))
+        shares = (_TOXIC_SHARE_OF_TERMS, (_ORDINARY_CONCENTRATION * chance, _ORDINARY_CONCENTRATION * (1 - chance)))
+        as_term, as_ordinary = (log_beta(a + toxic, b + clean) - log_beta(a, b) for a, b in shares)
         return prior / (prior + (1 - prior) * math.exp(min(as_ordinary - as_term, 500)))
 
     return posterior(toxic, max(clean - 1, 0)), posterior(max(toxic - 1, 0), clean), posterior(toxic, clean)

@@ -77,7 +77,7 @@ def test_reordered_and_restyled_passages_are_caught(spark):
     assert bag(overlaps.where("doc_id = 101").first().tiles) == bag([(19, 0, 20), (0, 20, 10)])
 
     marked, kept = with_contamination(docs, overlaps), drop_contaminated(docs, overlaps)
-    assert bag(kept.select("doc_id", "text")) == bag(marked.where("not contaminated").select("doc_id", "text")) == bag(spared)
+    assert all(bag(rows.select("doc_id", "text")) == bag(spared) for rows in (kept, marked.where("not contaminated")))
     assert kept.columns == docs.columns and kept_own_columns(marked) and marked.count() == docs.count()
 
 

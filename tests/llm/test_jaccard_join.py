@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spinlog.llm.chunks import Layout
 from spinlog.llm.jaccard_join import JaccardJoin, prefix_tree_jaccard_join
 from spinlog.llm.kernels.arrays import offsets_of
 from spinlog.llm.kernels.set_trie import OrderedSets
@@ -63,7 +64,7 @@ def test_the_trie_finds_exactly_the_similar_pairs(sets, percent):
     assert bag(found) == bag((a, b, min(sets[a] & sets[b])) for a, b in pairs)
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(4, 85, tile_sets=4, chunk_bytes=3000)])
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(4, 85, tile_sets=4, layout=Layout(3000, fan_out=4))])
 def test_components_equal_brute_force(cluster_like, join):
     rows = ODD_ROWS + families(join.percent) + [(20, "One"), (21, "one two"), (22, " ONE\ttwo ")]
     found = join.components(with_clashes(docs_of(cluster_like, rows), "component_id"))
@@ -79,7 +80,7 @@ def test_one_row_of_each_group_stays(spark):
     base = prose(200, seed=40)
     near_copies = [(1000 + n, f"{base} {n}") for n in range(300)]
     docs = with_clashes(docs_of(spark, ODD_ROWS + near_copies + [(None, base)] * 200), "is_first")
-    kept = JaccardJoin(tile_sets=32, chunk_bytes=50_000).deduplicate(docs)
+    kept = JaccardJoin(tile_sets=32, layout=Layout(50_000)).deduplicate(docs)
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag({*ODD_ROWS, near_copies[0]})
 
 

@@ -38,7 +38,8 @@ def test_viterbi_finds_a_best_path(lengths, penalty, seed):
         return sum(scores[label, first + step] for step, label in enumerate(path)) - penalty * changes
 
     for first, end in pairwise(bounds):
-        assert worth(labels[first:end], first) == max(worth(path, first) for path in product(range(3), repeat=end - first))
+        paths = product(range(3), repeat=end - first)
+        assert worth(labels[first:end], first) == max(worth(path, first) for path in paths)
 
 
 def test_mixed_text_is_cut_into_spans(spark, model):

@@ -17,8 +17,8 @@ def tree_of(weights: list[list[list[float]]]) -> Branch:
     """Regions of racks of shards, numbered by their three places as digits."""
 
     def rack(region: int, number: int) -> Branch:
-        shards = enumerate(weights[region][number])
-        return Branch(f"rack{number}", tuple(Leaf(f"s{n}", 100 * region + 10 * number + n, weight) for n, weight in shards))
+        shards = enumerate(weights[region][number], start=100 * region + 10 * number)
+        return Branch(f"rack{number}", tuple(Leaf(f"s{n % 10}", n, weight) for n, weight in shards))
 
     regions = [Branch(f"region{n}", tuple(rack(n, k) for k in range(len(racks)))) for n, racks in enumerate(weights)]
     return Branch("root", tuple(regions))
@@ -57,7 +57,8 @@ def test_a_heavier_shard_draws_rows_only_into_the_subtrees_that_hold_it():
 
 def test_odd_rows_are_stored_whole_and_numbered(cluster_like, tmp_path):
     rows = ODD_ROWS + [(7, f"a hot key, row {number}") for number in range(300)]
-    stored = write_shards(with_clashes(docs_of(cluster_like, rows), "Shard", "slot"), even_tree(5), str(tmp_path / "all"))
+    docs = with_clashes(docs_of(cluster_like, rows), "Shard", "slot")
+    stored = write_shards(docs, even_tree(5), str(tmp_path / "all"))
     assert bag(stored.select("doc_id", "text")) == bag(rows)
     assert slots_are_gapless(stored.collect()) and kept_own_columns(stored)
     assert stored.select("doc_id", "shard").distinct().count() == len({id_ for id_, _ in rows})

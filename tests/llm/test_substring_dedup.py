@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from spinlog.llm.chunks import Layout
 from spinlog.llm.substring_dedup import anchored_substring_dedup, remove_repeats, without_repeats
 from tests.llm.corpora import ODD_ROWS, assert_equals_its_sql, docs_of, kept_own_columns, prose, with_clashes, words_of
 from tests.support import bag
@@ -14,7 +15,8 @@ def brute_force(rows, window: int):
     times = Counter(run for runs in windows for run in runs)
     for (id_, _), words, runs in zip(rows, texts, windows):
         gone = {start + step for start, run in enumerate(runs) if times[run] > 1 for step in range(window)}
-        yield id_, len(words), len(gone), frozenset(gone), tuple(word for at, word in enumerate(words) if at not in gone)
+        kept = tuple(word for at, word in enumerate(words) if at not in gone)
+        yield id_, len(words), len(gone), frozenset(gone), kept
 
 
 def outcome(cleaned):
@@ -23,20 +25,21 @@ def outcome(cleaned):
         yield row.doc_id, row.n_words, row.n_removed, gone, tuple(words_of(row.text))
 
 
-@pytest.mark.parametrize("window", [1, 8, 11])
-def test_chance_repeats_equal_brute_force(spark, window):
+@pytest.mark.parametrize("window, layout", [(1, Layout()), (8, Layout(150)), (11, Layout(150, fan_out=3))])
+def test_chance_repeats_equal_brute_force(spark, window, layout):
     dice = random.Random(window)
     rows = [(id_, " ".join(dice.choices(["a", "b", f"c{id_}"], [9, 9, 1], k=dice.randrange(30)))) for id_ in range(60)]
-    assert bag(outcome(remove_repeats(docs_of(spark, rows), window, chunk_bytes=150))) == bag(brute_force(rows, window))
+    assert bag(outcome(remove_repeats(docs_of(spark, rows), window, layout))) == bag(brute_force(rows, window))
 
 
 def test_a_window_is_found_at_every_alignment_and_one_word_less_is_not(cluster_like):
     rows = list(ODD_ROWS)
     for shift in range(40):
         passage = prose(35 - shift % 2, seed=1000 + shift)
-        rows += [(shift, f"{prose(shift // 2, shift + 50)} x {passage} x"), (100 + shift, f"y {passage}\ny {prose(3, shift)}")]
+        rows += [(shift, f"{prose(shift // 2, shift + 50)} x {passage} x")]
+        rows += [(100 + shift, f"y {passage}\ny {prose(3, shift)}")]
     rows += [(200 + n, f"{prose(n % 7, 300 + n)} {prose(60, 77)} {n}") for n in range(100)] + [(300, "echo " * 36)]
-    cleaned = remove_repeats(with_clashes(docs_of(cluster_like, rows), "n_words", "REPEATS"), chunk_bytes=2000)
+    cleaned = remove_repeats(with_clashes(docs_of(cluster_like, rows), "n_words", "REPEATS"), layout=Layout(2000))
     assert bag(outcome(cleaned)) == bag(brute_force(rows, 35)) and kept_own_columns(cleaned)
 
 

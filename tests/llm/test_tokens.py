@@ -13,7 +13,6 @@ import sentencepiece
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from spinlog.llm.corpus import read_documents
 from spinlog.llm.kernels.encoders import FragmentEncoder
@@ -24,6 +23,7 @@ from spinlog.llm.tokenizer import Tokenizer
 from tests.llm.corpora import ODD_ROWS, docs_of, library_ids, library_tokenizer, prose, with_clashes
 from tests.support import bag
 
+EDGE_SIZES = [1, 63, 64, 511, 512, 513, 3000]
 PIECES = [*" \n\t\r'.,!|<>1asé漢🙂\x00\x1c\x85\xa0 　", "the", "'ll", "  ", "<|endoftext|>", "ß"]
 
 
@@ -42,7 +42,8 @@ def test_encoding_by_fragments_gives_the_librarys_ids(forgetful_encoder, texts):
 def test_counts_of_odd_rows_are_the_librarys(spark, tmp_path):
     cache = TokenCountCache(spark, str(tmp_path), Tokenizer.load(spark))
     counted = cache.count(with_clashes(docs_of(spark, ODD_ROWS), "digest", "n_tokens"))
-    assert bag(counted) == bag((id_, len((text or "").encode()), len(library_ids(text)), False) for id_, text in ODD_ROWS)
+    expected = [(id_, len((text or "").encode()), len(library_ids(text)), False) for id_, text in ODD_ROWS]
+    assert bag(counted) == bag(expected)
     assert cache.count(docs_of(spark, [])).collect() == []
 
 
@@ -73,7 +74,7 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.sampled_from([1, 2, 3, 256, 257, 70_000]), st.sampled_from([1, 63, 64, 511, 512, 513, 3000]), st.integers(0, 99))
+@given(st.sampled_from([1, 2, 3, 256, 257, 70_000]), st.sampled_from(EDGE_SIZES), st.integers(0, 99))
 def test_the_wavelet_matrix_answers_like_the_plain_sequence(alphabet, size, seed):
     ids = np.random.default_rng(seed).integers(alphabet, size=size).astype(np.uint32)
     stored = ShardFile(pa.array([None], pa.int64()), np.array([0, size]), WaveletMatrix.of(ids)).to_bytes()
@@ -110,8 +111,8 @@ def test_shards_return_count_and_locate_all_tokens(cluster_like, tmp_path):
     common, times = Counter(tokens).most_common(1)[0]
     assert bag(shards.tokens_between(400, 2500)) == bag(list(enumerate(tokens))[400:2500])
     assert bag(shards.counts([common, 50_000])) == bag([(common, times), (50_000, 0)])
-    places = [(row.start + at, row.doc_id, at) for row, doc in zip(read, ids) for at, id_ in enumerate(doc) if id_ == common]
-    assert bag(shards.occurrences(common)) == bag(places)
+    places = [(row.start + at, row.doc_id, at) for row in read for at in range(row.n_tokens)]
+    assert bag(shards.occurrences(common)) == bag(place for place in places if tokens[place[0]] == common)
     with pytest.raises(FileExistsError):
         write_token_shards(docs, path, Tokenizer.load(cluster_like))
 
@@ -128,5 +129,6 @@ def test_the_queries_agree_with_the_library(spark, folders):
         (id_, len(text.encode()), len(doc), len(doc) > 512) for (id_, text), doc in zip(docs, ids)
     )
     assert bag(wavelet_token_shards(spark, folders["small"])) == bag(
-        (id_, start, len(doc) + 1, zlib.crc32(np.array([*doc, 0], "<u4"))) for (id_, _), doc, start in zip(docs, ids, starts)
+        (id_, start, len(doc) + 1, zlib.crc32(np.array([*doc, 0], "<u4")))
+        for (id_, _), doc, start in zip(docs, ids, starts)
     )

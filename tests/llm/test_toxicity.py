@@ -13,6 +13,7 @@ from tests.support import frame
 
 INSULTS = ["nitwit", "dunderhead", "buffoon"]
 LABELS = "doc_id long, toxic int"
+BUDGETS = st.dictionaries(st.text("abé", min_size=1, max_size=7), st.integers(0, 2))
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -37,7 +38,7 @@ def scored(spark, model, *texts: str) -> list:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=7), st.integers(0, 2)), st.lists(st.text("abéx", max_size=9)))
+@given(BUDGETS, st.lists(st.text("abéx", max_size=9)))
 def test_the_automata_agree_with_edit_distance(budgets, words):
     words += ["a" * 40]
     terms, edits = LexiconTrie(list(budgets), list(budgets.values())).nearest(pa.array(words))
@@ -81,7 +82,8 @@ def test_odd_rows_score_low_and_long_texts_are_read_to_the_end(spark, model):
 
 def test_known_terms_work_without_any_label(spark):
     untrained = train_toxicity_model(docs_of(spark, []), frame(spark, LABELS, []), known_terms=["Nitwit"])
-    assert [row.score >= THRESHOLD for row in scored(spark, untrained, "you nitwitt", "you knit", "")] == [True, False, False]
+    rows = scored(spark, untrained, "you nitwitt", "you knit", "")
+    assert [row.score >= THRESHOLD for row in rows] == [True, False, False]
     blank = train_toxicity_model(docs_of(spark, ODD_ROWS), frame(spark, LABELS, [(1, 1), (2, 0)]))
     assert scored(spark, blank, "you nitwit")[0].score < THRESHOLD
 
