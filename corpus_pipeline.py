@@ -6,6 +6,7 @@ columns that they were given. Null ids, repeated rows, extra columns and empty t
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,10 @@ from spinlog.llm.corpus import read_benchmark, read_documents
 from spinlog.llm.decontamination import drop_contaminated, find_overlaps
 from spinlog.llm.jaccard_join import JaccardJoin
 from spinlog.llm.language import keep_identified, train_language_model
-from spinlog.llm.packing import GeneticPacker, cut_into_pieces
+from spinlog.llm.packing import GeneticPacker, assemble_sequences, cut_into_pieces
 from spinlog.llm.substring_dedup import without_repeats
 from spinlog.llm.tokenizer import Tokenizer
-from spinlog.session import materialize_job
+from spinlog.session import build_session, materialize_job
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_job(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    given = parser.parse_args()
+    assemble_sequences(run(build_session(), given.data_dir)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
