@@ -32,8 +32,8 @@ def literal_runs(pattern: Column | str) -> Column:
 def outline(pattern: Column | str) -> Column:
     """Split off the literal characters whose places are fixed, those before the first ``%`` and after the last.
 
-    Gives a struct: their ``places`` (negative from the end) and ``letters``, the ``template`` with ``_`` in their stead,
-    the ``length`` of the shortest match, and whether the pattern ``is_open`` to longer ones.
+    Gives a struct: their ``places`` (negative from the end) and ``letters``, the ``template`` with ``_`` in their
+    stead, the ``length`` of the shortest match, and whether the pattern ``is_open`` to longer ones.
     """
 
     def described(tokens: Column) -> Column:

@@ -87,7 +87,8 @@ def _offers_by_subset(listed: DataFrame, leaders: DataFrame, limit: int, min_sha
     subsets = materialize(chosen.select("kind", subset.alias("subset")))
     holders = lookup(subsets, leaders.select("kind", F.col("item").alias("other")), ["kind"])
     firsts = top_per_group(holders.select("subset", "other"), ["subset"], ["other"], limit + 1)
-    return lookup(subsets, firsts, ["subset"]).groupBy("kind", "other").agg(F.max(F.size("subset")).alias("long_shared"))
+    offers = lookup(subsets, firsts, ["subset"])
+    return offers.groupBy("kind", "other").agg(F.max(F.size("subset")).alias("long_shared"))
 
 
 def _overlapping_kinds(groups_of_kind: DataFrame, listed: DataFrame, min_shared: int) -> DataFrame:

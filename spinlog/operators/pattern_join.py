@@ -52,8 +52,8 @@ def _wildcard_matches(texts: DataFrame, offers: DataFrame) -> DataFrame:
 
     shape = ["piece", "template", "places"]
     templates = with_costly_columns(filed.select(*shape).distinct(), {"regex": as_regex("template")})
-    trials = tiled_join(postings, templates, ["piece"])
-    fitting = lookup(trials, texts.withColumn("text_hash", F.xxhash64("text")), ["text_hash"]).where(F.rlike("text", "regex"))
+    trials, hashed = tiled_join(postings, templates, ["piece"]), texts.withColumn("text_hash", F.xxhash64("text"))
+    fitting = lookup(trials, hashed, ["text_hash"]).where(F.rlike("text", "regex"))
     letters = F.array_join(F.transform("places", lambda place: F.substr("text", place, F.lit(1))), "")
     matched = lookup(with_costly_columns(fitting, {"letters": letters}), filed, [*shape, "letters"])
     return matched.select("pattern", "text").distinct()

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -113,10 +114,10 @@ def _variant_links(members: DataFrame, roles: DataFrame) -> DataFrame:
         _spellings(roles),
     )
     misspelled = _misspellings(spellings, profiles, repertoires)
-    by_spelling = misspelled.select("variant.standing.name", F.lit(True), F.lit(1.0), "main.standing")
-    by_songs = _aliases(profiles, repertoires).select("name", F.lit(False).alias("is_spelled_alike"), "similarity", "standing")
-    best = F.max(F.struct("is_spelled_alike", "similarity", "standing"))
-    return by_songs.union(by_spelling).groupBy("name").agg(best["standing"]["name"]).toDF("a", "b")
+    # A partner that is spelled alike goes before any that only has similar songs.
+    by_spelling = misspelled.select("variant.standing.name", F.lit(math.inf), "main.standing")
+    offers = _aliases(profiles, repertoires).select("name", "similarity", "standing").union(by_spelling)
+    return offers.groupBy("name").agg(F.max(F.struct("similarity", "standing"))["standing"]["name"]).toDF("a", "b")
 
 
 def _spellings(roles: DataFrame) -> DataFrame:
@@ -151,7 +152,8 @@ def _aliases(profiles: DataFrame, repertoires: DataFrame) -> DataFrame:
     attested = profiles.where(F.col("profile.standing.songs") >= ALIAS_SONGS)
     songs = materialize(lookup(repertoires, attested, ["name"], "left_semi").toDF("set_id", "member"))
     shared = F.col("shared")
-    pairs = similar_sets(songs, ALIAS_SIMILARITY).where((shared >= ALIAS_SONGS) & (2 * shared >= F.least("size_a", "size_b")))
+    is_borne_out = (shared >= ALIAS_SONGS) & (2 * shared >= F.least("size_a", "size_b"))
+    pairs = similar_sets(songs, ALIAS_SIMILARITY).where(is_borne_out)
     similarity = (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")
     both_ways = pairs.select(F.expr("stack(2, set_a, set_b, set_b, set_a) as (name, partner)"), similarity)
     foreign = lookup(both_ways, attested.where(~F.col("profile.is_latin")), ["name"], "left_semi")

@@ -79,7 +79,8 @@ def _note(store: TableStore, mark: str, done: Snapshot, begun: Snapshot) -> None
 def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a database from a first delivery, publish a second, and count each key's changed and final rows."""
     feed, store = read_feed(spark, data_dir), TableStore(spark, scratch_path(spark, "tables"))
-    database, is_second = LakeDatabase(spark, scratch_path(spark, "database")), F.col("received_at") >= instant(SECOND_DELIVERY)
+    database = LakeDatabase(spark, scratch_path(spark, "database"))
+    is_second = F.col("received_at") >= instant(SECOND_DELIVERY)
     for delivery in (feed.where(~is_second), feed.where(is_second)):
         merge_batch(store, delivery)
         published = publish_store(store, database)

@@ -66,7 +66,8 @@ class TieredLog:
         Of rows that share key and time, the one with the greatest values counts. Only the cold months within the range
         are opened, and none if the range starts after the last archived day.
         """
-        tables, (first_day, last_day) = self.store.snapshot(), (date.fromordinal(day.toordinal()) for day in (start, end))
+        tables = self.store.snapshot()
+        first_day, last_day = (date.fromordinal(day.toordinal()) for day in (start, end))
         hot = tables.read(self.hot, [month for month in tables.periods(self.hot) if month <= last_day])
         rows = _with_tiers(hot=hot, cold=self._cold_rows(tables, first_day, last_day)).where(F.col(TIME) < instant(end))
         slotted = rows.withColumn("slot", F.when(F.col(TIME) >= instant(start), F.col(TIME)))

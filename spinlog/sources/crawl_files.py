@@ -47,8 +47,8 @@ def read_crawl_files(spark: SparkSession, path: str) -> DataFrame:
     * ``.parquet``: a landing table that already has the two columns, which avoids listing many small files;
     * ``.jsonl``: JSON Lines, which unlike an array splits across tasks. Each line counts as a file of one record.
 
-    Subfolders are read too, and a file is named by its path below the folder, or below a glob's first wildcard. An array
-    file of zero bytes has empty content.
+    Subfolders are read too, and a file is named by its path below the folder, or below a glob's first wildcard. An
+    array file of zero bytes has empty content.
     """
     require_path(spark, path)
     if path.rstrip("/").endswith(".parquet"):

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -18,7 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinlog.model import TABLES, Table
-from spinlog.sources.dataset import FEED_FILES, MATCH_REVIEWS, PLAYLIST_FEED, REGIONAL_CATALOG, TRACK_CATALOG, table_path
+from spinlog.sources.dataset import (
+    FEED_FILES,
+    MATCH_REVIEWS,
+    PLAYLIST_FEED,
+    REGIONAL_CATALOG,
+    TRACK_CATALOG,
+    table_path,
+)
 
 DATA_TABLES = (PLAYLIST_FEED, FEED_FILES, TRACK_CATALOG, REGIONAL_CATALOG, MATCH_REVIEWS, *TABLES)
 
@@ -70,6 +78,20 @@ def with_scan_counter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.coalesce(1).mapInArrow(passed, rows.schema), scans
 
 
+def count_rows_of(monkeypatch, module, *functions: str) -> list[int]:
+    """A list that gains the number of rows in every result that a module gets from the named functions."""
+    sizes = []
+
+    def counting(function, *given):
+        result = function(*given)
+        sizes.append(result.count())
+        return result
+
+    for name in functions:
+        monkeypatch.setattr(module, name, partial(counting, getattr(module, name)))
+    return sizes
+
+
 def write_data_folder(folder: Path, tables: dict[Table, list]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for table in DATA_TABLES:

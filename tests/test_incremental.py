@@ -112,7 +112,12 @@ def test_backfilling_one_thursday_row_rewrites_only_the_partition_that_loses_a_r
 def test_a_merge_compares_only_the_keys_of_its_batch(spark, store, monkeypatch):
     merge_batch(store, feed_of(spark, [observation(at(1), playlist_id=name) for name in "abcdefghp"]), [PLAYS])
     compared, revisions = [], incremental.log_revisions
-    monkeypatch.setattr(incremental, "log_revisions", lambda *given: compared.append(given[0].count()) or revisions(*given))
+
+    def counting(known, *rest):
+        compared.append(known.count())
+        return revisions(known, *rest)
+
+    monkeypatch.setattr(incremental, "log_revisions", counting)
     merge_batch(store, plays(spark, (at(9), 1)), [PLAYS])
     assert compared == [1]
 

@@ -148,7 +148,8 @@ def test_the_match_from_the_database_equals_that_from_files(spark, inbox, tmp_pa
     assert [path.name for path in tmp_path.iterdir()] == ["inbox"]
     catalog.write_text("track,artist,isrc\n" + "НОЧЬ 2,éla_,X\n" * 2, encoding="utf-8")
     matches = bag(ingest_and_match(spark, inbox, str(catalog), export, lake))
-    assert matches == bag(match_files(spark, export, str(catalog))) == bag([("éla_", "Élan", "НОЧЬ 2", None, "Ночь %")] * 2)
+    assert matches == bag(match_files(spark, export, str(catalog)))
+    assert matches == bag([("éla_", "Élan", "НОЧЬ 2", None, "Ночь %")] * 2)
 
 
 def test_a_broken_line_of_json_lines_harms_no_other(spark, tmp_path):

@@ -35,8 +35,8 @@ def test_a_cut_anywhere_keeps_exactly_the_records_before_it(spark):
 
 
 def test_files_that_no_ending_could_mend_give_nothing(spark):
-    broken = ['[{}, 5', '[{}, "a', '[{}, nu', '[{}, [', '[{} {', '[{},]', '[{}] x', '[{}, {"a" 1', "[{}, {'a'", '{"a": [{}']
-    broken += ['[{"a" 1}, {', "[{}],[{}", "[1, {}", "[{}, {]", "<html>{}", ""]
+    broken = ["[{}, 5", '[{}, "a', "[{}, nu", "[{}, [", "[{} {", "[{},]", "[{}] x", '[{}, {"a" 1', "[{}, {'a'"]
+    broken += ['{"a": [{}', '[{"a" 1}, {', "[{}],[{}", "[1, {}", "[{}, {]", "<html>{}", ""]
     assert records_per_file(spark, {content: content for content in broken}) == {}
 
 

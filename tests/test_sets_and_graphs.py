@@ -11,7 +11,7 @@ from spinlog.operators import cooccurrence
 from spinlog.operators.components import connected_components
 from spinlog.operators.cooccurrence import top_companions
 from spinlog.operators.sets import similar_sets, union_totals
-from tests.support import bag, frame, groups_of, linked_groups
+from tests.support import bag, count_rows_of, frame, groups_of, linked_groups
 
 
 def random_sets(seed, count):
@@ -55,7 +55,7 @@ def test_companions_are_exact_wherever_long_groups_begin(spark, short_group, min
 
 
 def test_long_groups_that_overlap_at_random_are_exact_with_few_pairs(spark, monkeypatch):
-    dice, joined_rows = random.Random(5), []
+    dice = random.Random(5)
     groups = {group: {0, 1, *dice.sample(range(4000), 400)} for group in range(24)} | {24: set(range(50))}
     expected = []
     for item in range(4000):
@@ -63,8 +63,7 @@ def test_long_groups_that_overlap_at_random_are_exact_with_few_pairs(spark, monk
         best = sorted((-count, other) for other, count in shared.items() if count >= 2)[:5]
         expected += [(item, other, -count, rank) for rank, (count, other) in enumerate(best, 1)]
 
-    join = cooccurrence.tiled_join
-    monkeypatch.setattr(cooccurrence, "tiled_join", lambda *given: joined_rows.append(join(*given).count()) or join(*given))
+    joined_rows = count_rows_of(monkeypatch, cooccurrence, "tiled_join")
     assert bag(top_companions(frame(spark, "group int, item int", memberships(groups)), 5, 2)) == bag(expected)
     assert sum(joined_rows) < 0.01 * sum(len(group) ** 2 for group in groups.values())
 

@@ -12,7 +12,7 @@ from spinlog.operators.edit_distance import edit_distance_join, one_edit_links
 from spinlog.operators.minhash import bands_needed, similar_texts
 from spinlog.operators.pattern_join import matching_pairs
 from spinlog.plans.matching.by_similarity import approx_title_matches
-from tests.support import bag, frame, groups_of, linked_groups, normalize_text, sql_rows
+from tests.support import bag, count_rows_of, frame, groups_of, linked_groups, normalize_text, sql_rows
 
 
 @cache
@@ -67,16 +67,11 @@ def test_pattern_join_equals_trying_every_pair(spark):
 
 
 def test_short_anchors_cost_about_as_much_as_inputs_and_matches(spark, monkeypatch):
-    dice, joined_rows = random.Random(4), []
+    dice = random.Random(4)
     texts = sorted({"".join(dice.choices("0123456789abcdef", k=11)) for _ in range(3000)})
     sparse = {"_".join(text[::2]) for text in texts[::10]}
-    patterns = [*sparse, *("_" * length for length in range(12, 32)), *(f"%{'_' * length}%" for length in range(12, 32))]
-
-    def counting(join):
-        return lambda *given: joined_rows.append(join(*given).count()) or join(*given)
-
-    for name in ("lookup", "tiled_join"):
-        monkeypatch.setattr(pattern_join, name, counting(getattr(pattern_join, name)))
+    patterns = [*sparse, *(f"{edge}{'_' * length}{edge}" for length in range(12, 32) for edge in ("", "%"))]
+    joined_rows = count_rows_of(monkeypatch, pattern_join, "lookup", "tiled_join")
     found = matching_pairs(column(spark, "text", texts), column(spark, "pattern", patterns))
     assert bag(found) == bag(("_".join(text[::2]), text) for text in texts if "_".join(text[::2]) in sparse)
     assert max(joined_rows) < 5 * len(texts)
