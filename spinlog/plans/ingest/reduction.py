@@ -45,5 +45,9 @@ class ReducedFeed:
 
     def lasts(self, log: Log) -> DataFrame:
         """The log's last observation per key and period, with natural keys."""
-        rows = self._by_keys[tuple(log.keys)].select(*log.natural_keys, f"{log.name}.*").where(F.isnotnull(TIME))
-        return latest_per_period(rows, log.natural_keys, log.natural_values, self._granularity)
+        reduced = self._by_keys[tuple(log.keys)]
+        rows = reduced.select(*log.natural_keys, f"{log.name}.*").where(F.isnotnull(TIME))
+        is_split_further = sum(dimension.natural_column in reduced.columns for dimension in DIMENSIONS) > len(log.keys)
+        if is_split_further:
+            return latest_per_period(rows, log.natural_keys, log.natural_values, self._granularity)
+        return rows

@@ -52,13 +52,15 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
+def scratch_path(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """Name an unused path that all executors can reach.
 
     It lies in a folder that this application makes for itself under ``spark.checkpoint.dir``, and that goes when the
-    application ends. Only a single-machine session may leave the setting unset.
+    application ends. Only a single-machine session may leave the setting unset. Within a ``scratch_scope`` the path
+    goes with the scope, unless it is ``lasting``.
     """
-    return _scratch_folder(spark).path_of(f"{purpose}-{uuid.uuid4().hex[:12]}")
+    folder = _scratch_root(spark) if lasting else _scratch_folder(spark)
+    return folder.path_of(f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 @contextmanager

@@ -131,10 +131,10 @@ def normalize_text(text: str | None) -> str:
     return " ".join(re.findall(r"[^\W_]+", re.sub(r"[(\[][^)\]]*[)\]]", "", (text or "").lower())))
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(sql: str, data_dir: str, tables: Iterable[Table] = DATA_TABLES) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for SQL over a data folder."""
     with duckdb.connect() as connection:
-        for table in DATA_TABLES:
+        for table in tables:
             path = Path(table_path(data_dir, table))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from spinlog.model import PLAYLISTS, PLAYS
-from spinlog.session import CHECKPOINT_SETTING, materialize, scratch_path
+from spinlog.session import CHECKPOINT_SETTING, in_parallel, materialize, materialize_job, scratch_path
 from spinlog.sources.store import WriteConflict
 from tests.support import at, bag, frame
 
@@ -70,6 +70,21 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_job_leaves_only_its_result_and_what_is_meant_to_last(spark):
+    paths = {}
+
+    def write(lasting):
+        paths[lasting] = scratch_path(spark, "step", lasting)
+        spark.range(3).write.parquet(paths[lasting])
+
+    def job():
+        in_parallel(spark, write, [True, False])
+        return spark.read.parquet(paths[False])
+
+    assert materialize_job(spark, job).count() == 3
+    assert {lasting: Path(path).exists() for lasting, path in paths.items()} == {True: True, False: False}
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
