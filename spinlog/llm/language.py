@@ -32,6 +32,7 @@ _SMOOTHING = 0.01
 _MIN_SCRIPT_SHARE = 0.02
 _MAX_WORD_EVIDENCE = 6.0  # Under the penalty, so that no single name or loanword makes a span.
 _WRONG_SCRIPT = -1e4
+_LETTER = r"\p{L}"
 _RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -81,7 +82,7 @@ class LanguageModel:
         share = extent.max(axis=1) / np.maximum(sums(sizes[codes], words.bounds), 1)
 
         names, origins = pa.array(self.languages), words.offsets[span_text]
-        has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
+        has_letter = pc.fill_null(pc.match_substring_regex(texts, _LETTER), False)
         spans = structs(
             start=words.characters(origins, words.starts[firsts]),
             end=words.characters(origins, words.ends[ends - 1]),
@@ -140,7 +141,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that score at least ``min_score`` in one of ``languages`` (by default, any learned one)."""
+    """The rows, unchanged, that score at least ``min_score`` in one of ``languages`` (by default, any learned one).
+
+    A model that has learned no language can tell only whether a text has a letter, and by default keeps those that do.
+    """
+    if languages is None and model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(_LETTER))
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     found = _prediction(docs, model, SWITCH_PENALTY)
     return keep_where(docs, found, lambda result: result["lang_pred"].isin(wanted) & (result["score"] >= min_score))

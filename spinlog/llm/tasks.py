@@ -42,7 +42,7 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     with _supply_lock:
         if spark.sparkContext.applicationId not in _supplied_applications:
-            folder = Folder(spark, scratch_path(spark, "code"))
+            folder = Folder(spark, scratch_path(spark, "code", lasting=True))  # Executors that start later need it too.
             folder.create("spinlog-tasks.zip", _zipped_package())
             spark.sparkContext.addPyFile(folder.path_of("spinlog-tasks.zip"))
             _supplied_applications.add(spark.sparkContext.applicationId)

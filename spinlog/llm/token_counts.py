@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,8 +25,8 @@ _ENTRY = "digest binary, n_tokens long"
 class TokenCountCache:
     """Token counts by the SHA-256 of the content, in a Parquet folder with one partition per tokenizer version.
 
-    Entries are only ever appended, and each is true on its own. So a run that fails half way, or two that add the
-    same text at once, leave the cache right.
+    Each run appends a subfolder of its own, and each entry is true by itself. So a run that fails half way, or two
+    that add the same text at once, leave the cache right.
     """
 
     def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer):
@@ -37,7 +38,7 @@ class TokenCountCache:
         """``digest`` and ``n_tokens`` as stored for this tokenizer. Concurrent runs may have repeated an entry."""
         if not Folder(self._spark, self._path).exists():
             return self._spark.range(0).select(F.lit(b"").alias("digest"), F.col("id").alias("n_tokens"))
-        return self._spark.read.schema(_ENTRY).parquet(self._path)
+        return self._spark.read.schema(_ENTRY).option("recursiveFileLookup", True).parquet(self._path)
 
     def count(self, docs: DataFrame, normalize: Callable[[Column], Column] = lambda text: text) -> DataFrame:
         """``doc_id``, ``n_bytes``, ``n_tokens`` and ``cached`` (known before this call) for every row of ``docs``.
@@ -66,7 +67,7 @@ class TokenCountCache:
                 _, offsets = tokenizer.encode(batch["text"])
                 yield {"digest": batch["digest"], "n_tokens": np.diff(offsets)}
 
-        map_texts(texts, encode, _ENTRY).write.mode("append").parquet(self._path)
+        map_texts(texts, encode, _ENTRY).write.parquet(f"{self._path}/{uuid.uuid4().hex}")
 
 
 def cached_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

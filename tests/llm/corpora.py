@@ -8,13 +8,13 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import cache
 
-import duckdb
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinlog.model import Table
 from spinlog.queries import sql_definition
-from tests.support import assert_same_table, frame
+from tests.support import assert_same_table, frame, run_sql
 
 SYLLABLES = "ka lo mi ren tu shi ba vor en al is dra".split()
 
@@ -70,7 +70,5 @@ def library_ids(text: str | None, file: str = "byte_bpe_50k.json") -> list[int]:
 
 
 def assert_equals_its_sql(spark: SparkSession, query, data_dir: str) -> None:
-    with duckdb.connect() as connection:
-        connection.register("documents", spark.read.parquet(f"{data_dir}/documents.parquet").toArrow())
-        expected = connection.sql(sql_definition(query))
-        assert_same_table(query(spark, data_dir).toArrow(), (list(expected.columns), expected.fetchall()))
+    expected = run_sql(sql_definition(query), data_dir, [Table("documents", {})])
+    assert_same_table(query(spark, data_dir).toArrow(), expected)

@@ -78,6 +78,7 @@ def test_without_examples_every_text_is_undetermined(spark):
     untrained = train_language_model(frame(spark, "lang string, text string", []))
     found = identify_languages(docs_of(spark, ODD_ROWS), untrained)
     assert set(bag(found.select("lang_pred", "score"))) == {("und", 0.0)}
+    assert bag(keep_identified(docs_of(spark, [(1, "é"), (2, "3"), (3, None)]), untrained)) == bag([(1, "é")])
 
 
 def test_held_out_accuracy(spark, folders):
