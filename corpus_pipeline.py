@@ -23,7 +23,10 @@ from spinlog.session import build_session, materialize_job
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one of the languages that ``lang`` teaches."""
+    """Drop texts that are null, have no letter, or are not mostly in one of the languages that ``lang`` teaches.
+
+    If no row has a ``lang``, all texts with a letter stay.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
