@@ -5,4 +5,4 @@ dimensions and daily change logs, keeps them current, matches the songs to a cat
 and history questions from them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
