@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
@@ -71,6 +72,7 @@ class JdbcDatabase(Database):
         self.url, credentials = jdbc_address(connection)
         self.connections = connections
         self.properties = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true", **credentials}
+        self._staging_lock = threading.Lock()  # Creating and dropping tables side by side can deadlock the catalog.
 
     def create_tables(self, tables: Iterable[Table]) -> None:
         """Create empty tables with their constraints. Dimensions must come before the logs that refer to them."""
@@ -90,12 +92,13 @@ class JdbcDatabase(Database):
         staging = Table(f"spinlog_keys_{uuid.uuid4().hex[:12]}", keys)
         columns = ", ".join(f'"{name}" {_SQL_TYPES[kind]} not null' for name, kind in keys.items())
         is_staged = " and ".join(f'{staging.name}."{name}" = {table.name}."{name}"' for name in keys)
-        self._execute(f"create table {staging.name} ({columns}, primary key ({_quoted(keys)}))")
-        try:
-            self.append(staging, deleted_keys)
-            self._execute(f"delete from {table.name} where exists (select 1 from {staging.name} where {is_staged})")
-        finally:
-            self._execute(f"drop table {staging.name}")
+        with self._staging_lock:
+            self._execute(f"create table {staging.name} ({columns}, primary key ({_quoted(keys)}))")
+            try:
+                self.append(staging, deleted_keys)
+                self._execute(f"delete from {table.name} where exists (select 1 from {staging.name} where {is_staged})")
+            finally:
+                self._execute(f"drop table {staging.name}")
         self.append(table, inserted)
 
     def read(self, table: Table) -> DataFrame:

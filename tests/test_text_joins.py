@@ -74,7 +74,7 @@ def test_short_anchors_cost_about_as_much_as_inputs_and_matches(spark, monkeypat
     joined_rows = count_rows_of(monkeypatch, pattern_join, "lookup", "tiled_join")
     found = matching_pairs(column(spark, "text", texts), column(spark, "pattern", patterns))
     assert bag(found) == bag(("_".join(text[::2]), text) for text in texts if "_".join(text[::2]) in sparse)
-    assert max(joined_rows) < 5 * len(texts)
+    assert max(joined_rows) <= 5 * len(texts)  # Each is filed under its length and two pieces at either end.
 
 
 def test_many_wildcards_on_a_long_text_take_no_time_and_its_end_counts(spark):
