@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.llm.corpus import in_fold, read_documents, read_labels
-from spinlog.llm.kernels.arrays import distinct, flat_bytes, lists, strings, structs
+from spinlog.llm.kernels.arrays import RollingHash, distinct, flat_bytes, lists, strings, structs
 from spinlog.llm.kernels.lexicon import MAX_EDITS, MAX_TERM_LETTERS, LexiconTrie
 from spinlog.llm.kernels.words import Words, word_characters
 from spinlog.llm.tasks import Columns, columns_of, derived_from_text, map_batches, map_texts, with_fields
@@ -141,14 +141,17 @@ def train_toxicity_model(
     """Learn the lexicon and the score from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Training takes at most ``max_examples`` labelled ids, chosen by hash, which bounds what is broadcast and collected.
+    Copies and most near copies among them count once, lest all rare words of a much-copied toxic text seem abusive.
     Null labels and ids are ignored, and an id labelled both ways is toxic. ``known_terms`` are single words that count
     as abusive whatever the labels say. With neither labels nor terms, every text gets the same low score.
     """
     verdicts = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     with scratch_scope(docs.sparkSession):
-        sample = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-        examples = on_all_cores(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+        sample = _with_texts(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples), docs)
+        sketched = map_texts(sample, _sketch, "doc_id long, toxic int, sketch long")
+        originals = sketched.groupBy("sketch", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("sketch").distinct()
+        examples = _with_texts(originals, docs)
         counted = map_texts(examples, _count_words, "word string, toxic long, clean long")
         totals = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         model = ToxicityModel(_learn_lexicon(materialize(totals), known_terms), tuple(cues))
@@ -188,6 +191,20 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of a bounded sample of ids, found without a shuffle of the corpus."""
+    return on_all_cores(docs.select("doc_id", "text")).join(F.broadcast(materialize(sample)), "doc_id")
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The least hash of each text's runs of three words, on which two texts agree as often as they overlap."""
+    for batch in batches:
+        words, sketches = _words(batch["text"]), np.full(len(batch), 2**64 - 1, np.uint64)
+        runs = RollingHash(words.hashes).of(np.arange(len(words)), np.minimum(words.remaining(), 3))
+        np.minimum.at(sketches, words.text_of, runs)
+        yield {**columns_of(batch), "sketch": sketches.view(np.int64)}
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """In how many toxic and clean texts of each batch every word occurs."""
     for batch in batches:
@@ -208,7 +225,7 @@ def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
 
     leaning = counts.where(F.col("toxic") > F.greatest("clean", F.lit(1))).where(F.length("word") <= MAX_TERM_LETTERS)
     strongest = leaning.orderBy((F.col("toxic") / (F.col("clean") + 1)).desc(), "word").limit(MAX_TERMS).collect()
-    weights = {row.word: _posteriors(prior, row.toxic, row.clean, chance) for row in strongest}
+    weights = {row.word: _weights(prior, row.toxic, row.clean, chance) for row in strongest}
     given = _folded(pc.utf8_lower(pa.array(known_terms, pa.string()))).to_pylist()
     weights |= dict.fromkeys(given, (1.0, 1.0, 1.0))
     terms = [word for word, weight in weights.items() if weight[_UNLABELLED] >= 0.5]
@@ -221,36 +238,39 @@ def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
 
     near = map_batches(counts, near_terms, "word string, toxic long, clean long, term int, edits int")
     neighbours = near.where("edits > 0").orderBy(F.desc("clean"), "word").limit(MAX_NEIGHBOURS).collect()
-    # A term's unseen variants are trusted as far as its seen ones lean toxic: "trash" has many harmless neighbours.
+    # A term's unseen variants are trusted as far as its seen ones lean toxic. The rarest are most like the unseen.
     seen = np.ones((len(terms), MAX_EDITS + 1))
     support = _MISSPELLING_PRIOR * seen
     for row in neighbours:
-        support[row.term, row.edits] += (row.toxic / (row.toxic + row.clean) - chance) / (1 - chance)
-        seen[row.term, row.edits] += 1
+        rarity = 1 / (row.toxic + row.clean)
+        support[row.term, row.edits] += rarity * (rarity * row.toxic - chance) / (1 - chance)
+        seen[row.term, row.edits] += rarity
     sureness = np.array([weights[term][_UNLABELLED] for term in terms]).reshape(-1, 1)
     misspelling_weights = sureness * np.clip(support / seen, 0, 1)
     for row in neighbours:
         suspicion = max(misspelling_weights[row.term, row.edits], prior)
-        weights[row.word] = _posteriors(suspicion, row.toxic, row.clean, chance)
+        weights[row.word] = _weights(suspicion, row.toxic, row.clean, chance)
     table = np.array(list(weights.values())).reshape(-1, 3)
     return Lexicon(pa.array(weights, pa.string()), table, pa.array(terms, pa.string()), trie, misspelling_weights)
 
 
-def _posteriors(prior: float, toxic: int, clean: int, chance: float) -> tuple[float, ...]:
-    """The probability that a word is a term, given its examples: less one clean, less one toxic, and all of them.
+def _weights(prior: float, toxic: int, clean: int, chance: float) -> tuple[float, ...]:
+    """A word's weight, given its examples: less one clean, less one toxic, and all of them.
 
-    The toxic share of an ordinary word's texts lies around ``chance``, and that of a term's near 1.
+    The toxic share of an ordinary word's texts lies around ``chance``, and that of a term's near 1. The weight is the
+    probability that the word is a term, times the share that it then has.
     """
 
     def log_beta(a: float, b: float) -> float:
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
-    def posterior(toxic: int, clean: int) -> float:
+    def weight(toxic: int, clean: int) -> float:
         shares = (_TOXIC_SHARE_OF_TERMS, (_ORDINARY_CONCENTRATION * chance, _ORDINARY_CONCENTRATION * (1 - chance)))
         as_term, as_ordinary = (log_beta(a + toxic, b + clean) - log_beta(a, b) for a, b in shares)
-        return prior / (prior + (1 - prior) * math.exp(min(as_ordinary - as_term, 500)))
+        share = (_TOXIC_SHARE_OF_TERMS[0] + toxic) / (sum(_TOXIC_SHARE_OF_TERMS) + toxic + clean)
+        return share * prior / (prior + (1 - prior) * math.exp(min(as_ordinary - as_term, 500)))
 
-    return posterior(toxic, max(clean - 1, 0)), posterior(max(toxic - 1, 0), clean), posterior(toxic, clean)
+    return weight(toxic, max(clean - 1, 0)), weight(max(toxic - 1, 0), clean), weight(toxic, clean)
 
 
 def _fit_coefficients(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
