@@ -41,17 +41,20 @@ class Island:
         """Best fit decreasing, which elitism never falls behind, and packings that fill bins exactly if they can."""
         return [self.best_fit(np.full(len(self.lengths), _UNPLACED)), *(self._exact_fills() for _ in range(count - 1))]
 
-    def evolve(self, population: list[np.ndarray], children: int, size: int) -> list[np.ndarray]:
-        """Breed up to so many children, each replacing the worst if it is better and new. The best comes first."""
-        ranked, bound = {self.cost(packing): packing for packing in population}, self.fewest_bins()
-        for _ in range(children):
-            costs = sorted(ranked)[:size]
-            if int(costs[0]) <= bound:
+    def evolve(self, population: list[np.ndarray], generations: int, size: int) -> list[np.ndarray]:
+        """Breed ``size`` children per generation, and keep the ``size`` best distinct packings, the best first.
+
+        Ends early after a generation whose best meets the lower bound.
+        """
+        by_cost, bound = {self.cost(packing): packing for packing in population}, self.fewest_bins()
+        for _ in range(generations):
+            tournament_winners = self.random.choice(sorted(by_cost), size=(size, 2, 2)).min(axis=2)
+            children = [self.cross(by_cost[mother], by_cost[father]) for mother, father in tournament_winners]
+            by_cost |= {self.cost(child): child for child in children}
+            by_cost = {cost: by_cost[cost] for cost in sorted(by_cost)[:size]}
+            if int(min(by_cost)) <= bound:
                 break
-            tournament_winners = self.random.choice(costs, size=(2, 2)).min(axis=0)
-            child = self.cross(*(ranked[cost] for cost in tournament_winners))
-            ranked = {self.cost(child): child} | {cost: ranked[cost] for cost in costs}
-        return [ranked[cost] for cost in sorted(ranked)[:size]]
+        return [by_cost[cost] for cost in sorted(by_cost)]
 
     def cross(self, mother: np.ndarray, father: np.ndarray) -> np.ndarray:
         """Inject some of the father's fullest bins whole, and dissolve the mother's bins that duplicate their items.

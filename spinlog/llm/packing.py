@@ -58,8 +58,8 @@ class GeneticPacker:
 
     Full pieces are sequences already. The others are dealt at random into cohorts of about ``cohort_pieces``, each a
     fair sample of all lengths that is packed on its own. A cohort has ``islands`` populations in as many tasks. In each
-    of ``epochs``, an island breeds up to ``children`` packings, and its best migrates to the next island of a ring.
-    An island stops early once it meets the cohort's lower bound.
+    of ``epochs``, an island breeds for ``generations``, and then its best migrates to the next island of a ring.
+    An island ends an epoch early once it meets the cohort's lower bound.
     """
 
     capacity: int = SEQUENCE_TOKENS
@@ -67,7 +67,7 @@ class GeneticPacker:
     islands: int = 3
     epochs: int = 3
     population: int = 4
-    children: int = 60
+    generations: int = 15
     seed: int = 0
 
     def pack(self, pieces: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ class GeneticPacker:
             population = sorted((bins.values.to_numpy().astype(np.int64) for bins in arrived["bins"]), key=bytes)
         else:
             population = island.founders(self.population)
-        population = island.evolve(population, self.children, self.population)
+        population = island.evolve(population, self.generations, self.population)
         leaving = [*population, population[0]]
         return {
             "cohort": [cohort] * len(leaving),

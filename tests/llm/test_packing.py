@@ -54,7 +54,7 @@ def test_evolution_beats_best_fit_decreasing():
     firsts, seconds = np.random.default_rng(0).integers([[380], [250]], [[490], [260]], size=(2, 30))
     island = island_of(np.concatenate([firsts, seconds, 1000 - firsts - seconds]), 1000)
     (greedy,) = island.founders(1)
-    assert island.evolve([greedy], children=400, size=8)[0].max() < greedy.max()
+    assert island.evolve([greedy], generations=50, size=8)[0].max() < greedy.max()
 
 
 def test_odd_rows_are_cut_packed_and_put_together_again(cluster_like):
