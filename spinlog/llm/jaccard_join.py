@@ -52,9 +52,10 @@ class JaccardJoin:
        and a set goes once to each of its leaders, however many tokens they share.
     3. Each leader's sets are joined through their trie. A task returns a spanning forest, never the pairs.
 
-    A crowded leader's sets are dealt into tiles of ``tile_sets`` sets or ``tile_tokens`` tokens, each with a copy of
-    the most typical set. Those that connect to it need not meet again, so a huge group of near copies costs linear
-    time. Only the others are then tried against all tiles. Tiles and layout never change the result.
+    A crowded leader's sets are dealt into tiles of ``tile_sets`` sets or ``tile_tokens`` tokens. The set with the most
+    links in its tile becomes the pivot and visits every tile. Sets that connect to it need not meet each other, so a
+    huge group of near copies costs linear time. Only the rest are tried against all tiles. Tiles and layout never
+    change the result.
     """
 
     shingle_words: int = 5
@@ -164,38 +165,43 @@ class JaccardJoin:
         }
 
     def _members(self, sets: DataFrame) -> DataFrame:
-        """Each ``set`` under each of its leaders, with the tokens that lead there and the leader's tiles and pivot."""
-        size, unshared = F.col("n_shingles"), F.col("n_shingles") - (F.length("tokens") / 8).cast("long")
-        # The typical set has the fewest shingles of its own, and then the most common rarest one.
-        oddity = F.struct(unshared.alias("own"), (-F.col("prefix")[0]).alias("rarest"), "set").alias("oddity")
+        """Each ``set`` under each of its leaders, with the tokens that lead there and the leader's number of tiles."""
+        size = F.col("n_shingles")
+        unshared = (size - (F.length("tokens") / 8).cast("long")).alias("unshared")
         entries = sets.select("set", F.posexplode("prefix").alias("place", "token"))
         leaders = entries.groupBy("token").agg(F.min("set").alias("leader"), F.count("*").alias("holders"))
         led = lookup(entries, leaders.where("holders > 1").drop("holders"), ["token"])
         members = led.groupBy("set", "leader").agg(F.min("place").alias("place"), F.collect_list("token").alias("led"))
-        members = materialize(members.join(sets.select("set", size, oddity), "set"))
+        members = materialize(members.join(sets.select("set", size, unshared), "set"))
 
-        summary = (self._tiles(), F.min(size).alias("smallest"), F.min("oddity")["set"].alias("pivot"))
+        summary = (self._tiles(), F.min(size).alias("smallest"))
         # A pair belongs to the leader of its first common token, so a set has missed all that it has before that.
-        missed = F.col("oddity.own") + F.col("place")
+        missed = F.col("unshared") + F.col("place")
         is_hopeful = 100 * (size - missed) >= self.percent * (F.col("smallest") + missed)
         members = with_group_totals(members, ["leader"], *summary).where(is_hopeful)
-        return members.select("leader", "set", size, "led", "tiles", "pivot")
+        return members.select("leader", "set", size, "led", "tiles", F.lit(None).cast("long").alias("pivot"))
 
     def _tiles(self, name: str = "tiles") -> Column:
         by_tokens = F.least(F.sum("n_shingles") / self.tile_tokens, F.count("*") / 2)
         return F.ceil(F.greatest(F.count("*") / self.tile_sets, by_tokens)).alias(name)
 
     def _spanning_links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        is_pivot = F.col("set") == F.col("pivot")
-        tiles = F.when(is_pivot, _all_tiles("tiles")).otherwise(F.array(_own_tile("tiles")))
-        roles = {"row": F.lit(0), "stored": F.lit(True), "probing": F.lit(True), "settled": F.lit(False)}
-        within = self._join_tiles(members.withColumn("column", F.explode(tiles)).withColumns(roles), sets, False)
-        crowded = members.where("tiles > 1")
+        within, crowded = self._within_tiles(members, sets), members.where("tiles > 1")
         if crowded.isEmpty():
             return within
-        crowded = crowded.join(within.where("set != root"), ["leader", "set"], "left")
-        crowded = crowded.withColumn("settled", F.coalesce("root", "set") == F.col("pivot")).drop("root", "links")
-        return within.union(self._across_tiles(materialize(crowded), sets, False))
+        pivots = within.groupBy("leader").agg(F.max(F.struct("links", "set"))["set"].alias("pivot"))
+        crowded = materialize(lookup(crowded.drop("pivot"), pivots, ["leader"], "left"))
+        around_pivot = self._within_tiles(crowded, sets)
+        rooted = crowded.join(around_pivot, ["leader", "set"], "left")
+        is_settled = F.coalesce("root", "set").eqNullSafe(F.col("pivot"))
+        across = self._across_tiles(rooted.select(*crowded.columns, is_settled.alias("settled")), sets, False)
+        return within.union(around_pivot).union(across)
+
+    def _within_tiles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Join the sets of each tile with each other and with their leader's pivot, if it has one."""
+        tiles = F.when(F.col("set") == F.col("pivot"), _all_tiles("tiles")).otherwise(F.array(_own_tile("tiles")))
+        roles = {"row": F.lit(0), "stored": F.lit(True), "probing": F.lit(True), "settled": F.lit(False)}
+        return self._join_tiles(members.withColumn("column", F.explode(tiles)).withColumns(roles), sets, False)
 
     def _across_tiles(self, members: DataFrame, sets: DataFrame, count_links: bool) -> DataFrame:
         """Probe the sets that are not settled with all of their leader's sets, in a grid of tiles."""
@@ -239,7 +245,10 @@ def _all_tiles(tiles: str) -> Column:
 
 
 def _join_tile(tile: pa.Table, percent: int, count_links: bool) -> Columns:
-    """Give each set that links within a tile the ``root`` of its component there, which is the pivot if possible."""
+    """For each set that links within a tile, its ``links`` and its component's ``root``: the pivot, or the lowest.
+
+    With ``count_links``, links count once per copy, and only under the leader of the pair's first common token.
+    """
     ids, copies = tile["set"].to_numpy(), tile["copies"].to_numpy()
     data, offsets = flat_bytes(tile["tokens"])
     sets = OrderedSets(data.view(np.int64), offsets // 8, tile["n_shingles"].to_numpy())
@@ -247,17 +256,14 @@ def _join_tile(tile: pa.Table, percent: int, count_links: bool) -> Columns:
     turns = np.where(tile["settled"].to_numpy(), np.iinfo(np.int64).max, ids)
     led = distinct(pc.list_flatten(tile["led"]).to_numpy()) if count_links else None
 
-    pivot = tile["pivot"][0].as_py()
-    roots, links = np.where(ids == pivot, -1, ids), np.zeros(len(ids), np.int64)
+    pivot, roots, links = tile["pivot"][0].as_py(), ids.copy(), np.zeros(len(ids), np.int64)
     for member, similar in sets.join(stored, probes, turns, percent):
-        if len(others := distinct(roots[similar][roots[similar] != roots[member]])):
-            merged = np.append(others, roots[member])
-            roots[np.isin(roots, merged)] = merged.min()
+        if len(merged := distinct(roots[np.append(similar, member)]).tolist()) > 1:
+            roots[np.isin(roots, merged)] = pivot if pivot in merged else merged[0]
         if count_links:
-            owned = similar[find(led, sets.first_shared(member, similar)) >= 0]
-            links[owned] += copies[member]
-            links[member] += copies[owned].sum()
-    roots[roots < 0] = pivot
+            similar = similar[find(led, sets.first_shared(member, similar)) >= 0]
+        links[similar] += copies[member] if count_links else 1
+        links[member] += copies[similar].sum() if count_links else len(similar)
     linked = (roots != ids) | (links > 0)
     found = {"leader": tile["leader"].to_numpy(), "set": ids, "root": roots, "links": links}
     return {name: values[linked] for name, values in found.items()}

@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spinlog.llm import jaccard_join
 from spinlog.llm.chunks import Layout
 from spinlog.llm.jaccard_join import JaccardJoin, prefix_tree_jaccard_join
 from spinlog.llm.kernels.arrays import offsets_of
 from spinlog.llm.kernels.set_trie import OrderedSets
 from tests.llm.corpora import ODD_ROWS, assert_equals_its_sql, docs_of, prose, with_clashes, words_of
-from tests.support import bag, linked_groups
+from tests.support import bag, count_rows_of, linked_groups
 
 
 def is_similar(one: set, other: set, percent: int) -> bool:
@@ -76,12 +77,14 @@ def test_links_are_counted_once_across_leaders_and_tiles(spark):
     assert bag(join.components(docs_of(spark, rows), count_links=True)) == bag(brute_force(rows, join))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_a_crowded_group_stays_and_its_tiles_do_not_all_meet(spark, monkeypatch):
     base = prose(200, seed=40)
-    near_copies = [(1000 + n, f"{base} {n}") for n in range(300)]
-    docs = with_clashes(docs_of(spark, ODD_ROWS + near_copies + [(None, base)] * 200), "is_first")
+    near_copies, excerpt = [(1000 + n, f"{base} {n}") for n in range(300)], (30, prose(100, seed=40))
+    docs = with_clashes(docs_of(spark, [*ODD_ROWS, excerpt, *near_copies, *[(None, base)] * 200]), "is_first")
+    tile_results = count_rows_of(monkeypatch, jaccard_join, "map_groups")
     kept = JaccardJoin(tile_sets=32, layout=Layout(50_000)).deduplicate(docs)
-    assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag({*ODD_ROWS, near_copies[0]})
+    assert bag(kept.select("doc_id", "text")) == bag({*ODD_ROWS, excerpt, near_copies[0]})
+    assert kept.columns == docs.columns and sum(tile_results) < 3 * len(near_copies)
 
 
 def test_an_empty_table(spark):
