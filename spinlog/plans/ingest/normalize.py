@@ -27,17 +27,21 @@ def normalize(feed: DataFrame, granularity: str = "day") -> dict[Table, DataFram
     get their ids last, so the feed itself is never joined.
     """
     require_granularity(granularity)
-    reduced = ReducedFeed(feed, [log for log in LOGS if log is not POSITIONS], granularity)
+    spark, other_logs = feed.sparkSession, [log for log in LOGS if log is not POSITIONS]
+    # Positions hardly shrink by day, so only their finished log is stored.
+    scans = (
+        lambda: ReducedFeed(feed, other_logs, granularity),
+        lambda: materialize(natural_log(feed, POSITIONS, granularity)),
+    )
+    reduced, positions = in_parallel(spark, lambda scan: scan(), scans).values()
 
     def numbered(dimension: Dimension) -> DataFrame:
         return materialize(build_dimension(reduced.keys(dimension), dimension))
 
     def logged(log: Log) -> DataFrame:
-        if log is POSITIONS:  # It hardly shrinks by day, so storing it on the way would not pay.
-            return natural_log(feed, log, granularity)
-        return changes(reduced.lasts(log), log.natural_keys, log.natural_values)
+        return positions if log is POSITIONS else changes(reduced.lasts(log), log.natural_keys, log.natural_values)
 
-    dimensions = in_parallel(feed.sparkSession, numbered, DIMENSIONS)
+    dimensions = in_parallel(spark, numbered, DIMENSIONS)
     ids = key_maps(dimensions)
     return {**dimensions, **{log: resolve_keys(logged(log), ids).select(*log.columns) for log in LOGS}}
 

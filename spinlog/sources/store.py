@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.periods import period_start
 from spinlog.model import Table
+from spinlog.operators.costly import spread
+from spinlog.session import is_single_process
 from spinlog.sources.files import Folder
 
 _PERIOD = "stored_period"
@@ -183,8 +185,11 @@ class Transaction(Snapshot):
         if not partitions:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        rows.withColumns(partitions).hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(path)
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks. One machine is
+        # quicker with all its cores creating files.
+        placed = rows.withColumns(partitions)
+        dealt = spread(placed, *partitions) if is_single_process(self.spark) else placed.hint("rebalance", *partitions)
+        dealt.write.partitionBy(*partitions).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).glob(*(f"{name}=*" for name in partitions))]
 
 
