@@ -6,7 +6,10 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from spinlog.functions.columns import all_columns, unused_name
 from spinlog.llm.corpus import read_benchmark, read_documents
 from spinlog.llm.kernels.tiling import SeedIndex
 from spinlog.llm.kernels.words import Words, word_characters
-from spinlog.llm.tasks import Columns, map_texts, valid_text
+from spinlog.llm.tasks import Columns, derived_from_text, map_texts, valid_text
 from spinlog.operators.costly import on_all_cores
 from spinlog.session import materialize
 
@@ -26,74 +29,92 @@ _OVERLAP = (
     "doc_id long, text_hash long, item_id long, coverage double, "
     "tiles array<struct<doc_start: long, item_start: long, length: long>>"
 )
+_VERDICT = "matched_items long, coverage double"
 
 
-def find_overlaps(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_match: int = MIN_MATCH,
-    min_coverage: float = MIN_COVERAGE,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Every document and ``benchmark`` item whose ``tiles`` cover at least ``min_coverage`` of the item's tokens.
+class Decontaminator:
+    """A document holds a ``benchmark`` item if tiles cover at least ``min_coverage`` of the item's tokens.
 
-    Tokens are lower-cased runs of letters and digits, so case, spacing and punctuation hide nothing. A tile is a run
-    of ``min_match`` or more tokens in both texts. Tiles do not overlap and may come in any order. Rows have ``doc_id``,
-    ``text_hash``, ``item_id``, ``coverage`` and ``tiles``, whose places count tokens from 0.
+    Tokens are lower-cased runs of letters and digits, so case, spacing and punctuation hide nothing. Each Han character
+    is a token, since that script marks no words. A tile is a run of ``min_match`` or more tokens in both texts. Tiles
+    do not overlap and may come in any order.
 
-    Null, empty and shorter texts match nothing on either side. Equal items count once, under their smallest id.
+    Null, empty and shorter texts match nothing on either side. Equal items count once, under their smallest id. Rows
+    that share an id, or have none, go by their own texts.
 
-    The corpus is never shuffled. The benchmark is measured and split into blocks of about ``block_bytes``, and the seed
-    index of one block at a time is broadcast and joined to a scan of the corpus.
+    The benchmark is measured and split into blocks of about ``block_bytes``, and the seed index of one block at a time
+    is broadcast and joined to a scan of the corpus. With a single block, that scan also marks or drops the rows, and
+    nothing is shuffled. With more, what the scans found is joined back to the rows. The result is the same.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
-    items = benchmark.where(F.isnotnull("text")).groupBy(valid_text()).agg(F.min("item_id").alias("item_id"))
-    items = materialize(items)
-    blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
-    corpus = on_all_cores(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text"))
-
-    def search(block: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        index = SeedIndex(_tokens(part["text"]), min_match, min_coverage)
-        shared = docs.sparkSession.sparkContext.broadcast((part["item_id"].combine_chunks(), index))
-        found = materialize(map_texts(corpus, lambda batches: _search(batches, *shared.value), _OVERLAP))
-        shared.unpersist()
-        return found
-
-    return reduce(DataFrame.union, map(search, range(blocks)))
-
-
-def with_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Add ``contaminated``, the number of ``matched_items``, and the best ``coverage`` (or 0) to every row."""
-    key, summary = unused_name(docs, "row_key"), unused_name(docs, "summary")
-    totals = F.struct(F.count_distinct("item_id").alias("items"), F.max("coverage").alias("best")).alias(summary)
-    found = overlaps.groupBy(_row_key(F.col("text_hash")).alias(key)).agg(totals)
-    verdict = {
-        "contaminated": F.isnotnull(summary),
-        "matched_items": F.coalesce(F.col(summary)["items"], F.lit(0)),
-        "coverage": F.coalesce(F.col(summary)["best"], F.lit(0.0)),
-    }
-    keyed = docs.withColumn(key, _row_key(F.xxhash64("text")))
-    return keyed.join(found, key, "left").withColumns(verdict).drop(key, summary)
-
-
-def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The rows, unchanged, that have no overlap. Rows that share an id, or have none, go by their own texts."""
-    key = unused_name(docs, "row_key")
-    found = overlaps.select(_row_key(F.col("text_hash")).alias(key)).distinct()
-    return docs.withColumn(key, _row_key(F.xxhash64("text"))).join(found, key, "left_anti").select(all_columns(docs))
+
+    def __init__(
+        self,
+        benchmark: DataFrame,
+        min_match: int = MIN_MATCH,
+        min_coverage: float = MIN_COVERAGE,
+        block_bytes: int = BLOCK_BYTES,
+    ):
+        if min_match < 1 or not 0 < min_coverage <= 1:
+            raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
+        self._min_match, self._min_coverage = min_match, min_coverage
+        items = benchmark.where(F.isnotnull("text")).groupBy(valid_text()).agg(F.min("item_id").alias("item_id"))
+        self._items = materialize(items)
+        size = self._items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self._blocks = max(math.ceil(size / block_bytes), 1)
+
+    def overlaps(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``text_hash``, ``item_id``, ``coverage`` and ``tiles`` for each item that a document holds.
+
+        The places of tiles count tokens from 0.
+        """
+        corpus = on_all_cores(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text"))
+
+        def search(block: int) -> DataFrame:
+            shared = self._broadcast(block)
+            found = materialize(map_texts(corpus, lambda batches: _search(batches, *shared.value), _OVERLAP))
+            shared.unpersist()
+            return found
+
+        return reduce(DataFrame.union, map(search, range(self._blocks)))
+
+    def mark(self, docs: DataFrame) -> DataFrame:
+        """Add ``contaminated``, the number of ``matched_items`` by id, and the best ``coverage``, or else 0."""
+        name = unused_name(docs, "verdict")
+        matched, coverage = F.col(name)["matched_items"], F.col(name)["coverage"]
+        added = {"contaminated": matched > 0, "matched_items": matched, "coverage": coverage}
+        return self._with_verdict(docs, name).withColumns(added).drop(name)
+
+    def clean(self, docs: DataFrame) -> DataFrame:
+        """The rows, unchanged, that hold no item."""
+        name = unused_name(docs, "verdict")
+        return self._with_verdict(docs, name).where(F.col(name)["matched_items"] == 0).drop(name)
+
+    def _with_verdict(self, docs: DataFrame, name: str) -> DataFrame:
+        if self._blocks == 1:
+            shared = self._broadcast(0)
+            verdict = derived_from_text(docs, lambda texts: _judge(texts, *shared.value), _VERDICT)
+            return on_all_cores(docs).withColumn(name, verdict)
+        key = unused_name(docs, "row_key")
+        by_row = self.overlaps(docs).groupBy(_row_key(F.col("text_hash")).alias(key))
+        found = by_row.agg(_verdict(F.count_distinct(F.struct("item_id")), F.max("coverage")).alias(name))
+        joined = docs.withColumn(key, _row_key(F.xxhash64("text"))).join(found, key, "left")
+        return joined.select(*all_columns(docs), F.coalesce(name, _verdict(F.lit(0), F.lit(0.0))).alias(name))
+
+    def _broadcast(self, block: int) -> Broadcast:
+        """One block's item ids and seed index."""
+        part = self._items.where(F.pmod(F.xxhash64("text"), F.lit(self._blocks)) == block).toArrow()
+        index = SeedIndex(_tokens(part["text"]), self._min_match, self._min_coverage)
+        return self._items.sparkSession.sparkContext.broadcast((part["item_id"].combine_chunks(), index))
 
 
 def tiling_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds at least half of a benchmark item."""
-    docs = read_documents(spark, data_dir)
-    marked = with_contamination(docs, find_overlaps(docs, read_benchmark(spark, data_dir)))
+    marked = Decontaminator(read_benchmark(spark, data_dir)).mark(read_documents(spark, data_dir))
     return marked.select("doc_id", "contaminated", "matched_items", "coverage")
 
 
 def _tokens(texts: pa.Array) -> Words:
-    return Words.of_kinds(texts, word_characters())
+    return Words.of_kinds(pc.replace_substring_regex(texts, r"\p{Han}", r" \0 "), word_characters())
 
 
 def _row_key(text_hash: Column) -> Column:
@@ -101,6 +122,19 @@ def _row_key(text_hash: Column) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
 
 
+def _verdict(matched_items: Column, coverage: Column) -> Column:
+    return F.struct(matched_items.cast("long").alias("matched_items"), coverage.alias("coverage"))
+
+
+def _judge(texts: pa.Array, item_ids: pa.Array, index: SeedIndex) -> Columns:
+    matches, best = set(), np.zeros(len(texts))
+    for doc, item, coverage, _ in index.overlaps(_tokens(texts)):
+        matches.add((doc, item_ids[item].as_py()))
+        best[doc] = max(best[doc], coverage)
+    matched = np.bincount(np.array([doc for doc, _ in matches], np.int64), minlength=len(texts))
+    return {"matched_items": matched, "coverage": best}
+
+
 def _search(batches: Iterator[pa.RecordBatch], item_ids: pa.Array, index: SeedIndex) -> Iterator[Columns]:
     for batch in batches:
         if found := list(index.overlaps(_tokens(batch["text"]))):

@@ -2,11 +2,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spinlog.llm.corpus import read_benchmark, read_documents
-from spinlog.llm.decontamination import drop_contaminated, find_overlaps, tiling_decontamination, with_contamination
+from spinlog.llm.decontamination import BLOCK_BYTES, Decontaminator, tiling_decontamination
 from spinlog.llm.kernels.arrays import mix
 from spinlog.llm.kernels.tiling import SeedIndex, greedy_tiles
 from spinlog.llm.kernels.words import Words
@@ -58,7 +59,8 @@ def test_a_template_that_all_items_share_does_not_pair_them_all():
     assert len(docs) < 10  # Of 10,000 pairs, those that go on alike by chance.
 
 
-def test_reordered_and_restyled_passages_are_caught(spark):
+@pytest.mark.parametrize("block_bytes", [200, BLOCK_BYTES], ids=["several blocks", "one block"])
+def test_reordered_and_restyled_passages_are_caught(spark, block_bytes):
     words = prose(30, seed=100).split()
     thirds = [" ".join(words[start : start + 10]) for start in (0, 10, 20)]
     planted = [
@@ -68,22 +70,38 @@ def test_reordered_and_restyled_passages_are_caught(spark):
         (None, " ".join(words[:15])),
     ]
     spared = ODD_ROWS + [(102, f"{thirds[0]} and again {thirds[0]}"), (103, " ".join(reversed(words)))]
-    docs = with_clashes(docs_of(spark, planted + planted[:1] + spared), "coverage", "text_hash")
+    docs = with_clashes(docs_of(spark, planted + planted[:1] + spared), "coverage", "text_hash", "verdict")
     items = [(7, " ".join(words)), (8, " ".join(words)), (1, None), (2, ""), (3, "one"), (None, prose(30, 101))]
-    overlaps = find_overlaps(docs, frame(spark, ITEMS, items), block_bytes=200)
+    decontaminator = Decontaminator(frame(spark, ITEMS, items), block_bytes=block_bytes)
+    overlaps = decontaminator.overlaps(docs)
     assert bag(overlaps.select("doc_id", "item_id", "coverage")) == bag(
         [(100, 7, 1.0), (100, 7, 1.0), (101, 7, 1.0), (5, 7, 2 / 3), (None, 7, 0.5)]
     )
     assert bag(overlaps.where("doc_id = 101").first().tiles) == bag([(19, 0, 20), (0, 20, 10)])
 
-    marked, kept = with_contamination(docs, overlaps), drop_contaminated(docs, overlaps)
+    marked, kept = decontaminator.mark(docs), decontaminator.clean(docs)
+    verdicts = [(1, 1.0)] * 3 + [(1, 2 / 3), (1, 0.5)] + [(0, 0.0)] * len(spared)
+    assert bag(marked.select("matched_items", "coverage")) == bag(verdicts)
     assert all(bag(rows.select("doc_id", "text")) == bag(spared) for rows in (kept, marked.where("not contaminated")))
     assert kept.columns == docs.columns and kept_own_columns(marked) and marked.count() == docs.count()
 
 
+def test_an_item_in_a_script_without_spaces_is_caught(spark):
+    first, second = "小猫在河边看见三条鱼", "它一共抓到了几条"
+    docs = docs_of(spark, [(1, f"请问{second}呢因为{first}游过"), (2, "小猫喜欢在家里睡觉")])
+    marked = Decontaminator(frame(spark, ITEMS, [(None, first + second)])).mark(docs)
+    assert bag(marked.select("doc_id", "matched_items", "coverage")) == bag([(1, 1, 1.0), (2, 0, 0.0)])
+
+
+def test_cleaning_does_not_shuffle_the_corpus(cluster_like):
+    kept = Decontaminator(frame(cluster_like, ITEMS, [(1, prose(20, 5))])).clean(docs_of(cluster_like, ODD_ROWS))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
-    assert find_overlaps(docs_of(spark, ODD_ROWS), frame(spark, ITEMS, [])).collect() == []
-    assert find_overlaps(docs_of(spark, []), frame(spark, ITEMS, [(1, prose(20, 1))])).collect() == []
+    without_items, docs = Decontaminator(frame(spark, ITEMS, [])), docs_of(spark, ODD_ROWS)
+    assert without_items.overlaps(docs).collect() == [] and bag(without_items.clean(docs)) == bag(ODD_ROWS)
+    assert Decontaminator(frame(spark, ITEMS, [(1, prose(20, 1))])).mark(docs_of(spark, [])).collect() == []
 
 
 def test_the_query_flags_the_documents_that_hold_an_item(spark, folders):
