@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.llm.corpus import read_benchmark, read_documents
-from spinlog.llm.decontamination import drop_contaminated, find_overlaps
+from spinlog.llm.decontamination import Decontaminator
 from spinlog.llm.jaccard_join import JaccardJoin
 from spinlog.llm.language import keep_identified, train_language_model
 from spinlog.llm.packing import GeneticPacker, assemble_sequences, cut_into_pieces
@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of a benchmark item, in any order."""
-    return drop_contaminated(docs, find_overlaps(docs, read_benchmark(spark, sf_dir)))
+    return Decontaminator(read_benchmark(spark, sf_dir)).clean(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
