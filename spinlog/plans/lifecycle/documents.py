@@ -11,6 +11,7 @@ from spinlog.operators.changelog import latest
 from spinlog.plans.lineups import current_lineups
 from spinlog.session import scratch_path
 from spinlog.sources.dataset import read_feed
+from spinlog.sources.files import Folder
 
 DOCUMENTS = Table(
     "playlist_documents",
@@ -39,7 +40,8 @@ def playlist_documents(feed: DataFrame) -> DataFrame:
 
 def write_documents(feed: DataFrame, folder: str) -> None:
     """Replace the JSON Lines table ``playlist_documents`` in a folder."""
-    playlist_documents(feed).write.options(**_JSON_OPTIONS).mode("overwrite").json(f"{folder}/{DOCUMENTS.name}")
+    with Folder(feed.sparkSession, folder).replacing(DOCUMENTS.name) as path:
+        playlist_documents(feed).write.options(**_JSON_OPTIONS).json(path)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.model import ISRC_LOOKUP, ITEM_METADATA, TABLES, Table
 from spinlog.session import in_parallel
-from spinlog.sources.files import require_path
+from spinlog.sources.files import Folder, require_path
 
 _DIALECT = {
     "header": True,
@@ -34,12 +34,13 @@ _EXPORT_NAMES = {ITEM_METADATA: "media_item_metadata"}
 
 def csv_path(folder: str, table: Table) -> str:
     """Where a table lies in an export folder: one file, or a folder of part files."""
-    return f"{folder}/{_EXPORT_NAMES.get(table, table.name)}.csv"
+    return f"{folder}/{_export_name(table)}"
 
 
 def write_csv(rows: DataFrame, folder: str, table: Table) -> None:
-    """Overwrite one table of an export folder. Null is an empty field, and an empty string a quoted one."""
-    rows.select(*table.columns).write.options(**_WRITE_OPTIONS).mode("overwrite").csv(csv_path(folder, table))
+    """Replace one table of an export folder. Null is an empty field, and an empty string a quoted one."""
+    with Folder(rows.sparkSession, folder).replacing(_export_name(table)) as path:
+        rows.select(*table.columns).write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table, empty_as_null: bool = False) -> DataFrame:
@@ -69,3 +70,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
     return catalog.select(*ISRC_LOOKUP.columns).repartition(spark.sparkContext.defaultParallelism)
+
+
+def _export_name(table: Table) -> str:
+    return f"{_EXPORT_NAMES.get(table, table.name)}.csv"

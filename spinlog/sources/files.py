@@ -11,6 +11,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 # Not every file system refuses to rename onto an existing name. This keeps at least one process's threads apart.
 _RENAME_LOCK = threading.Lock()
 
@@ -82,6 +84,21 @@ class Folder:
         finally:
             self._system.delete(child._location, True)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Give an unused path to write to, which becomes the entry ``name`` once the block has succeeded.
+
+        An earlier entry stays readable until then, and is afterwards kept in the subfolder ``_replaced``.
+        """
+        if not self.has(name):
+            yield self.path_of(name)
+            return
+        with self.passing_child("_draft") as draft:
+            yield draft.path_of(name)
+            self._system.mkdirs(self._hadoop_path(self.path_of(REPLACED)))
+            self._rename(self.path_of(name), self.path_of(f"{REPLACED}/{name}.{time.time_ns()}"))
+            self._rename(draft.path_of(name), self.path_of(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self.path_of(name)))
         try:
@@ -94,16 +111,19 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._hadoop_path(self.path_of(f".draft-{uuid.uuid4().hex}"))
-        target = self._hadoop_path(self.path_of(name))
-        stream = self._system.create(draft, False)
+        draft = self.path_of(f".draft-{uuid.uuid4().hex}")
+        stream = self._system.create(self._hadoop_path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        self._rename(draft, self.path_of(name))
+
+    def _rename(self, path: str, new_path: str) -> None:
+        source, target = self._hadoop_path(path), self._hadoop_path(new_path)
         with _RENAME_LOCK:
-            if self._system.exists(target) or not self._system.rename(draft, target):
-                raise FileExistsError(self.path_of(name))
+            if self._system.exists(target) or not self._system.rename(source, target):
+                raise FileExistsError(new_path)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
