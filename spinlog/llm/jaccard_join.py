@@ -54,8 +54,9 @@ class JaccardJoin:
 
     A crowded leader's sets are dealt into tiles of ``tile_sets`` sets or ``tile_tokens`` tokens. The set with the most
     links in its tile becomes the pivot and visits every tile. Sets that connect to it need not meet each other, so a
-    huge group of near copies costs linear time. Only the rest are tried against all tiles. Tiles and layout never
-    change the result.
+    huge group of near copies costs linear time. Nor need sets that have too much of their own to link with one of their
+    size, such as the pages of one template. Whichever test spares more sets applies, and only the rest are tried
+    against all tiles. Tiles and layout never change the result.
     """
 
     shingle_words: int = 5
@@ -72,7 +73,7 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every row.
 
         ``count_links`` adds ``n_links``, the number of other rows that each links with. For that, all tiles of a
-        crowded leader must meet, which takes time quadratic in its distinct sets.
+        group of near copies must meet, which takes time quadratic in its distinct sets.
         """
         chunks = Chunks(docs.select("doc_id", "text"), self.layout)
         grouped = self._grouped(docs.sparkSession, chunks, count_links)
@@ -99,7 +100,7 @@ class JaccardJoin:
         members = materialize(self._members(sets))
         labelled = sets.select("digest", "set", "copies")
         if count_links:
-            links = self._across_tiles(members.withColumn("settled", F.lit(False)), sets, count_links)
+            links = self._across_tiles(members.withColumn("settled", ~F.col("is_core")), sets, count_links)
             totals = links.groupBy("set").agg(F.sum("links").alias("links"))
             labelled = labelled.join(totals, "set", "left")
             labelled = labelled.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
@@ -174,12 +175,16 @@ class JaccardJoin:
         members = led.groupBy("set", "leader").agg(F.min("place").alias("place"), F.collect_list("token").alias("led"))
         members = materialize(members.join(sets.select("set", size, unshared), "set"))
 
-        summary = (self._tiles(), F.min(size).alias("smallest"))
-        # A pair belongs to the leader of its first common token, so a set has missed all that it has before that.
-        missed = F.col("unshared") + F.col("place")
-        is_hopeful = 100 * (size - missed) >= self.percent * (F.col("smallest") + missed)
-        members = with_group_totals(members, ["leader"], *summary).where(is_hopeful)
-        return members.select("leader", "set", size, "led", "tiles", F.lit(None).cast("long").alias("pivot"))
+        def reaches(partner_size: Column) -> Column:
+            # A pair belongs to the leader of its first common token, so a set has missed all that it has before that.
+            missed = F.col("unshared") + F.col("place")
+            return 100 * (size - missed) >= self.percent * (partner_size + missed)
+
+        # The smaller set of a link would also reach a partner of its own size, so every link has a core set.
+        members = members.withColumn("is_core", reaches(size))
+        summary = (self._tiles(), F.min(F.when(F.col("is_core"), size)).alias("smallest"))
+        members = with_group_totals(members, ["leader"], *summary).where(reaches(F.col("smallest")))
+        return members.select("leader", "set", size, "led", "tiles", "is_core", F.lit(None).cast("long").alias("pivot"))
 
     def _tiles(self, name: str = "tiles") -> Column:
         by_tokens = F.least(F.sum("n_shingles") / self.tile_tokens, F.count("*") / 2)
@@ -193,9 +198,11 @@ class JaccardJoin:
         crowded = materialize(lookup(crowded.drop("pivot"), pivots, ["leader"], "left"))
         around_pivot = self._within_tiles(crowded, sets)
         rooted = crowded.join(around_pivot, ["leader", "set"], "left")
-        is_settled = F.coalesce("root", "set").eqNullSafe(F.col("pivot"))
-        across = self._across_tiles(rooted.select(*crowded.columns, is_settled.alias("settled")), sets, False)
-        return within.union(around_pivot).union(across)
+        is_apart = ~F.coalesce("root", "set").eqNullSafe(F.col("pivot"))
+        rooted = with_group_totals(rooted, ["leader"], (F.count_if("is_core") < F.count_if(is_apart)).alias("by_core"))
+        is_settled = ~F.when(F.col("by_core"), F.col("is_core")).otherwise(is_apart)
+        judged = materialize(rooted.select(*crowded.columns, is_settled.alias("settled")).drop("led"))
+        return within.union(around_pivot).union(self._across_tiles(judged, sets, False))
 
     def _within_tiles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Join the sets of each tile with each other and with their leader's pivot, if it has one."""

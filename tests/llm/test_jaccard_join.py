@@ -87,6 +87,21 @@ def test_one_row_of_a_crowded_group_stays_and_its_tiles_do_not_all_meet(spark, m
     assert kept.columns == docs.columns and sum(tile_results) < 3 * len(near_copies)
 
 
+def test_pages_of_one_template_that_just_fail_to_link_do_not_all_meet(spark, monkeypatch):
+    template, dealt, map_groups = prose(200, seed=40), [], jaccard_join.map_groups
+    pages = [(1000 + n, " ".join([template, *(f"{n}.{word}" for word in range(20))])) for n in range(200)]
+    rows = [*pages, (30, prose(150, seed=40)), (31, " ".join(pages[7][1].split()[:215]))]
+    join = JaccardJoin(percent=85, tile_sets=8)
+
+    def counting(tiles, *given):
+        dealt.append(tiles.count())
+        return map_groups(tiles, *given)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    assert bag(join.components(docs_of(spark, rows))) == bag(row[:3] for row in brute_force(rows, join))
+    assert sum(dealt) < 10 * len(rows)  # All tiles meeting would deal out each page 50 times.
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin().components(docs_of(spark, [])).collect() == []
 
