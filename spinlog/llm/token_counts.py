@@ -45,29 +45,35 @@ class TokenCountCache:
 
         The content that is measured, digested and encoded is the text after ``normalize``, with null as empty and
         invalid UTF-8 as U+FFFD. By default nothing else is folded, since case and spacing change the count. Repeated
-        rows and null ids each get their row; other columns are not read. Texts are shuffled only if some are new.
+        rows and null ids each get their row; other columns are not read.
+
+        The cache is scanned once, and only the entries asked for go further. Texts are shuffled only if some are new.
         """
         content = F.coalesce(normalize(valid_text()), F.lit(""))
         keyed = docs.select("doc_id", content.alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
         requests = materialize(keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
-        misses = materialize(requests.select("digest").distinct().join(self.entries(), "digest", "left_anti"))
+        wanted = requests.select("digest").distinct()
+        stored = self.entries().join(wanted, "digest", "left_semi")
+        hits = materialize(stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
+        misses = materialize(wanted.join(hits, "digest", "left_anti"))
+        known = hits.withColumn("cached", F.lit(True))
         if not misses.isEmpty():
             distinct = keyed.groupBy("digest").agg(F.first("text").alias("text"))
-            self._append(distinct.join(misses, "digest", "left_semi"))
-        known = self.entries().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-        known = known.join(misses.withColumn("missed", F.lit(True)), "digest", "left")
-        found = lookup(requests, known, ["digest"])
-        return found.select("doc_id", "n_bytes", "n_tokens", F.isnull("missed").alias("cached"))
+            added = self._append(distinct.join(misses, "digest", "left_semi"))
+            known = known.union(added.withColumn("cached", F.lit(False)))
+        return lookup(requests, known, ["digest"]).select("doc_id", "n_bytes", "n_tokens", "cached")
 
-    def _append(self, texts: DataFrame) -> None:
-        tokenizer = self._tokenizer
+    def _append(self, texts: DataFrame) -> DataFrame:
+        """Encode the texts, store their entries and return those."""
+        tokenizer, path = self._tokenizer, f"{self._path}/{uuid.uuid4().hex}"
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 _, offsets = tokenizer.encode(batch["text"])
                 yield {"digest": batch["digest"], "n_tokens": np.diff(offsets)}
 
-        map_texts(texts, encode, _ENTRY).write.parquet(f"{self._path}/{uuid.uuid4().hex}")
+        map_texts(texts, encode, _ENTRY).write.parquet(path)
+        return self._spark.read.schema(_ENTRY).parquet(path)
 
 
 def cached_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
