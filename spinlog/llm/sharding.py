@@ -111,12 +111,13 @@ def with_shard(docs: DataFrame, tree: Branch, key: str = "doc_id", name: str = "
 def write_shards(docs: DataFrame, tree: Branch, path: str, key: str = "doc_id") -> DataFrame:
     """Write all rows to the new Parquet folder ``path``, one subfolder per ``shard``, and return what is stored.
 
-    ``slot`` numbers a shard's rows from 0 without gaps, in a hashed order of key and text that is the same in every
-    run, so reading by slot also shuffles the shard. Repeated rows and keys share a shard and take a slot each; null
-    texts stay null. Many tasks number and write each shard, however large it or one key is.
+    ``slot`` numbers a shard's rows from 0 without gaps, in a hashed order of key, ``doc_id`` and text that is the same
+    in every run, so reading by slot also shuffles the shard. Repeated rows and keys share a shard and take a slot each;
+    null texts stay null. Many tasks number and write each shard, however large it, one key or a group of copies is.
     """
     identity = unused_name(docs, "identity")
-    placed = with_shard(docs.drop("slot"), tree, key).withColumn(identity, F.xxhash64(key, "text"))
+    hashed = [name for name in dict.fromkeys([key, "doc_id", "text"]) if name in docs.columns]
+    placed = with_shard(docs.drop("slot"), tree, key).withColumn(identity, F.xxhash64(*hashed))
     numbered = number_rows(placed, "slot", identity, ["shard"]).withColumn("slot", F.col("slot") - 1).drop(identity)
     numbered.write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(numbered.schema).parquet(path)
