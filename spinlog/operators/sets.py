@@ -74,6 +74,34 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     return _for_all_twins(materialize(unequal.union(equal)), twins)
 
 
+def half_contained_sets(members: DataFrame, min_shared: int) -> DataFrame:
+    """Every pair of sets from opposite sides that share ``min_shared`` members and at least half of the smaller set.
+
+    ``members`` are stored and distinct, and carry their set's boolean ``side``. Gives ``small``, ``large``,
+    ``small_size``, ``large_size`` and ``shared``, however far apart the sizes are. Any half plus one of the smaller
+    set holds a shared member, so only those that are rarest on the other side are joined to it.
+    """
+    size, side = F.col("size"), F.col("side")
+    sized = with_group_totals(members, ["set_id"], F.count("*").alias("size"))
+    across = members.groupBy("member", (~side).alias("side")).agg(F.count("*").alias("holders"))
+    shareable = materialize(lookup(sized, across, ["member", "side"]))
+
+    # Members that the other side lacks are the rarest of all. They use up their places without being listed.
+    counted = with_group_totals(shareable, ["set_id"], F.count("*").alias("shareable"))
+    ordered = number_rows(counted, "place", identity="member", groups=["set_id"], order=["holders"])
+    at_most = F.col("shareable") - F.col("place") + 1
+    prefixes = materialize(ordered.where((at_most >= min_shared) & (2 * at_most >= size)))
+    met = tiled_join(
+        prefixes.select("member", ~side, "set_id", size).toDF("member", "side", "small", "small_size"),
+        shareable.select("member", side, "set_id", size).toDF("member", "side", "large", "large_size"),
+        ["member", "side"],
+    )
+    small, large, shared = F.col("small_size"), F.col("large_size"), F.col("shared")
+    in_order = met.where((small < large) | ((small == large) & (F.col("small") < F.col("large"))))
+    pairs = in_order.select("small", "large", "small_size", "large_size").distinct()
+    return intersection_sizes(pairs, shareable).where((shared >= min_shared) & (2 * shared >= small))
+
+
 def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
     """Turn pairs of heads into the ordered pairs of all the equal sets that they stand for."""
     with_small = lookup(twins.select(F.col("head").alias("small"), F.col("set_id").alias("one")), pairs, ["small"])

@@ -25,7 +25,7 @@ from spinlog.operators.costly import on_all_cores, spread, with_costly_columns
 from spinlog.operators.edit_distance import edit_distance_join
 from spinlog.operators.joins import lookup
 from spinlog.operators.ranking import number_rows
-from spinlog.operators.sets import intersection_sizes, similar_sets
+from spinlog.operators.sets import half_contained_sets, intersection_sizes
 from spinlog.plans.artists.credits import DUO_SEPARATOR, GUEST_SEPARATOR, credit_pieces
 from spinlog.plans.artists.names import MIN_MISSPELLED_LENGTH
 from spinlog.session import materialize, materialize_all
@@ -34,7 +34,6 @@ from spinlog.sources.dataset import REGIONAL_CATALOG, read_catalog, read_feed, r
 MAX_EDITS = 2
 STRAY_SPELLING_SONGS = 2
 ALIAS_SONGS = 3
-ALIAS_SIMILARITY = 0.25
 NAMESAKE_SONGS = 4
 NAMESAKE_SHARE = 0.2
 
@@ -145,17 +144,17 @@ def _misspellings(spellings: DataFrame, profiles: DataFrame, repertoires: DataFr
 
 
 def _aliases(profiles: DataFrame, repertoires: DataFrame) -> DataFrame:
-    """Each ``name`` in another script with the ``standing`` of every Latin one whose songs have enough ``similarity``.
+    """Each ``name`` in another script with the ``standing`` of every Latin one that it shares enough songs with.
 
-    That is the Jaccard similarity, so a cover band's other songs count against it.
+    Enough is ``ALIAS_SONGS`` and half of the smaller repertoire, however large the other is. The Jaccard
+    ``similarity`` only ranks these partners, so that a cover band's other songs count against it.
     """
     attested = profiles.where(F.col("profile.standing.songs") >= ALIAS_SONGS)
-    songs = materialize(lookup(repertoires, attested, ["name"], "left_semi").toDF("set_id", "member"))
-    shared = F.col("shared")
-    is_borne_out = (shared >= ALIAS_SONGS) & (2 * shared >= F.least("size_a", "size_b"))
-    pairs = similar_sets(songs, ALIAS_SIMILARITY).where(is_borne_out)
-    similarity = (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")
-    both_ways = pairs.select(F.expr("stack(2, set_a, set_b, set_b, set_a) as (name, partner)"), similarity)
+    scripted = lookup(repertoires, attested.select("name", "profile.is_latin"), ["name"])
+    songs = materialize(scripted.select("name", "song", "is_latin").toDF("set_id", "member", "side"))
+    pairs, shared = half_contained_sets(songs, ALIAS_SONGS), F.col("shared")
+    similarity = (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("similarity")
+    both_ways = pairs.select(F.expr("stack(2, small, large, large, small) as (name, partner)"), similarity)
     foreign = lookup(both_ways, attested.where(~F.col("profile.is_latin")), ["name"], "left_semi")
     latin = attested.where("profile.is_latin").select(F.col("name").alias("partner"), "profile.standing")
     return lookup(foreign, latin, ["partner"])

@@ -110,6 +110,21 @@ def test_a_regional_listing_in_another_script_joins_its_artist(spark, tmp_path):
     assert identities(rows, "白樺", source="regional") == identities(rows, "Mira Sokolova")
 
 
+def test_an_alias_joins_its_artist_however_many_more_songs_either_has(spark, tmp_path):
+    catalog = [
+        *works("Odile Varga", "pop", "Meadow", 40),
+        *works("草原", "pop", "Meadow", 4),
+        *works("Tomas Ferreira", "folk", "River", 4),
+        *works("大河", "folk", "River", 40),
+        *works("夜市", "pop", "Meadow", 3),
+        *works("夜市", "pop", "Market", 4),
+    ]
+    rows = resolve_regional_artists(spark, write_data_folder(tmp_path, {TRACK_CATALOG: catalog})).collect()
+    assert identities(rows, "草原") == identities(rows, "Odile Varga")
+    assert identities(rows, "大河") == identities(rows, "Tomas Ferreira")
+    assert identities(rows, "夜市").isdisjoint(identities(rows, "Odile Varga"))
+
+
 def test_every_credit_with_any_text_is_resolved_once(spark, folders):
     sql = """
         SELECT 'feed' AS source, artist_name AS credit FROM playlist_feed

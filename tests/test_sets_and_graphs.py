@@ -10,7 +10,7 @@ import pytest
 from spinlog.operators import cooccurrence
 from spinlog.operators.components import connected_components
 from spinlog.operators.cooccurrence import top_companions
-from spinlog.operators.sets import similar_sets, union_totals
+from spinlog.operators.sets import half_contained_sets, similar_sets, union_totals
 from tests.support import bag, count_rows_of, frame, groups_of, linked_groups
 
 
@@ -41,6 +41,20 @@ def test_similar_sets_equal_comparing_every_pair(spark, threshold):
     assert bag(similar_sets(members, float(threshold))) == bag(expected)
 
 
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_half_contained_sets_equal_comparing_every_pair(spark, min_shared):
+    drawn = random_sets(min_shared, 150)
+    sets = {n: members | {100 + 4 * n + own for own in range(n % 4)} for n, members in drawn.items()}
+    side = {n: n % 3 == 0 for n in sets}
+    expected = [
+        (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
+        for a, b in combinations(sorted(sets, key=lambda n: len(sets[n])), 2)
+        if side[a] != side[b] and len(sets[a] & sets[b]) >= max(min_shared, len(sets[a]) / 2)
+    ]
+    members = frame(spark, "set_id int, member int, side boolean", [(*row, side[row[0]]) for row in memberships(sets)])
+    assert bag(half_contained_sets(members, min_shared)) == bag(expected)
+
+
 @pytest.mark.parametrize("short_group, min_shared", [(1000, 2), (10, 2), (0, 2), (20, 1), (10, 3)])
 def test_companions_are_exact_wherever_long_groups_begin(spark, short_group, min_shared):
     groups = random_sets(short_group, 25)
