@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.llm.corpus import in_fold, read_documents, read_labels
@@ -22,8 +22,7 @@ from spinlog.session import materialize, scratch_scope
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 5_000
-MAX_NEIGHBOURS = 100_000
+MAX_ENTRIES = 1_000_000
 CONTEXT_WORDS = 8
 
 # Characters typed in place of letters, and the letters that they stand for.
@@ -137,6 +136,7 @@ def train_toxicity_model(
     known_terms: Sequence[str] = (),
     cues: Sequence[Cue] = tuple(CUES.values()),
     max_examples: int = MAX_EXAMPLES,
+    max_entries: int = MAX_ENTRIES,
 ) -> ToxicityModel:
     """Learn the lexicon and the score from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
@@ -144,6 +144,10 @@ def train_toxicity_model(
     Copies and most near copies among them count once, lest all rare words of a much-copied toxic text seem abusive.
     Null labels and ids are ignored, and an id labelled both ways is toxic. ``known_terms`` are single words that count
     as abusive whatever the labels say. With neither labels nor terms, every text gets the same low score.
+
+    The lexicon keeps every word that leans toxic (it is in two toxic examples or more, and in fewer clean ones) and
+    weighs enough to be a hit, and every near spelling of a sure term. It is collected and broadcast, so training
+    raises a ``ValueError`` if it would hold more than ``max_entries`` words.
     """
     verdicts = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -154,7 +158,7 @@ def train_toxicity_model(
         examples = _with_texts(originals, docs)
         counted = map_texts(examples, _count_words, "word string, toxic long, clean long")
         totals = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        model = ToxicityModel(_learn_lexicon(materialize(totals), known_terms), tuple(cues))
+        model = ToxicityModel(_learn_lexicon(materialize(totals), known_terms, max_entries), tuple(cues))
         return replace(model, coefficients=_fit_coefficients(examples, model))
 
 
@@ -216,19 +220,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"word": folded.dictionary, "toxic": tally[1::2], "clean": tally[::2]}
 
 
-def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
+def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str], max_entries: int) -> Lexicon:
     """Weigh the words that lean toxic, and then the words of the examples that are a few edits from the sure ones."""
     totals = counts.select(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     vocabulary, toxic, clean = (total or 0 for total in totals)
     chance = (toxic + 1) / (toxic + clean + 2)
     prior = min(_EXPECTED_TERMS / max(vocabulary, 1), 0.01)
 
-    leaning = counts.where(F.col("toxic") > F.greatest("clean", F.lit(1))).where(F.length("word") <= MAX_TERM_LETTERS)
-    strongest = leaning.orderBy((F.col("toxic") / (F.col("clean") + 1)).desc(), "word").limit(MAX_TERMS).collect()
-    weights = {row.word: _weights(prior, row.toxic, row.clean, chance) for row in strongest}
+    def require_room(entries: int) -> None:
+        if entries > max_entries:
+            raise ValueError(f"the lexicon needs more than max_entries={max_entries} words; pass a larger max_entries")
+
+    def all_of(words: DataFrame) -> list[Row]:
+        stored = materialize(words)
+        require_room(stored.count())
+        return stored.collect()
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            tallies = list(zip(batch["toxic"].to_pylist(), batch["clean"].to_pylist()))
+            weight_of = {tally: _weights(prior, *tally, chance)[_UNLABELLED] for tally in set(tallies)}
+            yield {**columns_of(batch), "weight": np.array([weight_of[tally] for tally in tallies], float)}
+
+    leaning = counts.where(F.col("toxic") > F.greatest("clean", F.lit(1)))
+    weighed = map_batches(leaning, weigh, "word string, toxic long, clean long, weight double")
+    telling = all_of(weighed.where(F.col("weight") >= _MIN_WEIGHT))
+    # A misspelling that is equally near to several terms goes to the first, so the strongest lead.
+    telling.sort(key=lambda row: (-row.toxic / (row.clean + 1), row.word))
+    weights = {row.word: _weights(prior, row.toxic, row.clean, chance) for row in telling}
+    exact_only = {word for word in weights if len(word) > MAX_TERM_LETTERS}
     given = _folded(pc.utf8_lower(pa.array(known_terms, pa.string()))).to_pylist()
     weights |= dict.fromkeys(given, (1.0, 1.0, 1.0))
-    terms = [word for word, weight in weights.items() if weight[_UNLABELLED] >= 0.5]
+    terms = [word for word, weight in weights.items() if weight[_UNLABELLED] >= 0.5 and word not in exact_only]
     trie = LexiconTrie(terms, [min(len(term) // 5, MAX_EDITS) for term in terms])
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -237,7 +260,7 @@ def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
             yield {**columns_of(batch), "term": term, "edits": edits}
 
     near = map_batches(counts, near_terms, "word string, toxic long, clean long, term int, edits int")
-    neighbours = near.where("edits > 0").orderBy(F.desc("clean"), "word").limit(MAX_NEIGHBOURS).collect()
+    neighbours = sorted(all_of(near.where("edits > 0")), key=lambda row: (-row.clean, row.word))
     # A term's unseen variants are trusted as far as its seen ones lean toxic. The rarest are most like the unseen.
     seen = np.ones((len(terms), MAX_EDITS + 1))
     support = _MISSPELLING_PRIOR * seen
@@ -250,6 +273,7 @@ def _learn_lexicon(counts: DataFrame, known_terms: Sequence[str]) -> Lexicon:
     for row in neighbours:
         suspicion = max(misspelling_weights[row.term, row.edits], prior)
         weights[row.word] = _weights(suspicion, row.toxic, row.clean, chance)
+    require_room(len(weights))
     table = np.array(list(weights.values())).reshape(-1, 3)
     return Lexicon(pa.array(weights, pa.string()), table, pa.array(terms, pa.string()), trie, misspelling_weights)
 

@@ -1,5 +1,8 @@
 """The insults and their misspellings here are made up for the tests."""
 
+import random
+from string import ascii_lowercase
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -37,6 +40,19 @@ def scored(spark, model, *texts: str) -> list:
     return score_toxicity(docs_of(spark, enumerate(texts)), model).collect()
 
 
+def made_up_words(count: int, letters: int) -> list[str]:
+    dice = random.Random(letters)
+    return ["".join(dice.choices(ascii_lowercase, k=letters)) for _ in range(count)]
+
+
+def trained_on(spark, insults: list[str], harmless: list[str], **options):
+    """Each insult is in eight toxic texts, shuffled so that they are no copies, and each other word in a clean one."""
+    toxic = [" ".join(random.Random(n).sample(insults, len(insults))) for n in range(8)]
+    texts = toxic + [" ".join(harmless[n::20]) for n in range(20)]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    return train_toxicity_model(docs_of(spark, enumerate(texts)), labels, **options)
+
+
 @settings(max_examples=200, deadline=None)
 @given(BUDGETS, st.lists(st.text("abéx", max_size=9)))
 def test_the_automata_agree_with_edit_distance(budgets, words):
@@ -88,6 +104,28 @@ def test_known_terms_work_without_any_label(spark):
     assert scored(spark, blank, "you nitwit")[0].score < THRESHOLD
 
 
+def test_thousands_of_terms_and_very_long_ones_all_keep_their_weight(spark):
+    insults = made_up_words(5_200, 8) + made_up_words(1, 40)
+    (row,) = scored(spark, trained_on(spark, insults, made_up_words(300_000, 14)), " ".join(insults))
+    assert sum(hit.edits == 0 and hit.weight > 0.5 for hit in row.hits) == len(insults)
+
+
+def test_every_near_spelling_keeps_its_own_evidence(spark):
+    insults = made_up_words(550, 8)
+    near = {word[:n] + letter + word[n + 1 :] for word in insults for n in range(8) for letter in ascii_lowercase}
+    lexicon = trained_on(spark, insults, sorted(near.difference(insults))).lexicon
+    assert len(near.intersection(lexicon.entries.to_pylist())) == len(near) > 110_000
+
+
+def test_a_lexicon_that_outgrows_its_size_is_refused(spark):
+    insults = made_up_words(50, 8)
+    harmless = [f"{word}s" for word in insults] + made_up_words(5_000, 14)
+    assert len(trained_on(spark, insults, harmless, max_entries=100).lexicon.entries) == 100
+    for too_few in (49, 99):
+        with pytest.raises(ValueError, match="max_entries"):
+            trained_on(spark, insults, harmless, max_entries=too_few)
+
+
 def test_held_out_precision_and_recall(spark, folders):
     found = fuzzy_lexicon_toxicity(spark, folders["large"]).where("held_out")
     rows = found.join(read_labels(spark, folders["large"]), "doc_id").collect()
