@@ -12,6 +12,7 @@ from spinlog.session import materialize
 HOT_KEY_LANES = 256
 TILE_ROWS = 2_000
 DRAWS_PER_TILE = 20
+FILTER_WORDS = 2**18
 
 
 def lookup(
@@ -33,6 +34,21 @@ def lookup(
     return rows.withColumn("_lane", lane).join(table.withColumn("_lane", lanes), [*on, "_lane"], how).drop("_lane")
 
 
+def possible_matches(rows: DataFrame, sought: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Every row whose key is ``sought``, and a few others, without shuffling ``rows``. Null equals null.
+
+    The keys, which must have the same types on both sides, are broadcast as a Bloom filter of at most so many 64-bit
+    ``words``. Up to four keys a word, about one other row in a hundred passes; with far more keys, all do.
+    """
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    one, two, three = (F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(digest, n)) for n in range(3))
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    marked = sought.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(marked), is_marked, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Attach each group's aggregates to its rows, without gathering the group as a window would.
 
@@ -68,6 +84,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     return dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), [*on, *tile]).drop(*tile)
 
 
+def _six_bits(number: Column, place: int) -> Column:
+    return F.shiftright(number, 6 * place).bitwiseAND(63).cast("int")
+
+
 def _grid_sizes(left_keys: DataFrame, right_keys: DataFrame, tile_rows: int) -> DataFrame:
     """The hashes of all crowded keys, with the number of tiles that each side needs."""
     fraction = min(1.0, DRAWS_PER_TILE / tile_rows)

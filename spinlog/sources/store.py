@@ -28,6 +28,7 @@ from spinlog.sources.files import Folder
 
 _PERIOD = "stored_period"
 _BUCKET = "stored_bucket"
+_COMPRESSION = "zstd"
 _CORES_PER_BUCKET = 4
 _MOST_DEFAULT_BUCKETS = 64
 
@@ -113,9 +114,12 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes, and threads may write different tables at once."""
 
-    def append(self, table: Table, rows: DataFrame) -> list[date]:
-        """Add rows to a table. If it is partitioned by time, returns the periods that they fall into, in order."""
-        written = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> list[date]:
+        """Add rows to a table. If it is partitioned by time, returns the periods that they fall into, in order.
+
+        Rows that are already ``arranged``, so that each task holds few partitions, are written without a shuffle.
+        """
+        written = self._write(table, rows, arranged)
         self.folders[table.name] = self.folders_of(table) + written
         return sorted({cell_of(folder).period for folder in written}) if table.time else []
 
@@ -177,19 +181,20 @@ class Transaction(Snapshot):
         gone = set(folders)
         self.folders[table.name] = [folder for folder in self.folders_of(table) if folder not in gone]
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> list[str]:
         folder = f"{table.name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         rows = rows.selectExpr(*[f"cast({name} as {kind}) as {name}" for name, kind in table.columns.items()])
         partitions = self._partition_columns(table)
         if not partitions:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=_COMPRESSION)
             return [folder]
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks. One machine is
-        # quicker with all its cores creating files.
-        placed = rows.withColumns(partitions)
-        dealt = spread(placed, *partitions) if is_single_process(self.spark) else placed.hint("rebalance", *partitions)
-        dealt.write.partitionBy(*partitions).parquet(path)
+        rows = rows.withColumns(partitions)
+        if not arranged:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks. One machine
+            # is quicker with all its cores creating files.
+            rows = spread(rows, *partitions) if is_single_process(self.spark) else rows.hint("rebalance", *partitions)
+        rows.write.partitionBy(*partitions).parquet(path, compression=_COMPRESSION)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).glob(*(f"{name}=*" for name in partitions))]
 
 

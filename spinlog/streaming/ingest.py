@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlog.functions.feed import is_late, is_usable
 from spinlog.model import FEED, LOGS, PLAYLIST_METADATA, POSITIONS, Log, Table
+from spinlog.operators.joins import possible_matches
+from spinlog.operators.ranges import combine_in_ranges
 from spinlog.plans.ingest.incremental import merge_feed, stored_log
 from spinlog.session import materialize
 from spinlog.sources.crawl_files import DEAD_LETTERS, dead_letters, parse_crawl_files, sound_records
@@ -55,19 +58,31 @@ def keep_logs_from_files(files: DataFrame, store: TableStore, logs: Sequence[Log
 def keep_unique_observations(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append each observation to ``UNIQUE_OBSERVATIONS`` when it first comes, however far apart its deliveries are.
 
-    Copies share their time, so a batch is compared only with the stored rows of its own days.
+    Copies share their time, so only the stored rows of a batch's own days are read, and only those that the batch may
+    repeat are compared with it.
     """
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        seen = change.read(UNIQUE_OBSERVATIONS, days_of(batch, "timestp"))
-        arrived = batch.distinct()
-        is_same = [arrived[name].eqNullSafe(seen[name]) for name in FEED.columns]
-        change.append(UNIQUE_OBSERVATIONS, arrived.join(seen, is_same, "left_anti"))
+        stored = change.read(UNIQUE_OBSERVATIONS, days_of(batch, "timestp"))
+        overlap = batch.where(F.col("timestp") <= stored.agg(F.max("timestp")).scalar())
+        seen = materialize(possible_matches(stored, overlap, batch.columns))
+        change.append(UNIQUE_OBSERVATIONS, _first_sightings(batch, seen), arranged=True)
         change.consolidate(UNIQUE_OBSERVATIONS)
 
     return into_store(feed.where(is_usable()).select(*FEED.columns), store, "unique_observations", merge)
 
 
+def _first_sightings(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that are not among those ``seen``, each task with one stretch of time."""
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new"))
+
+    sightings = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
+    merged = combine_in_ranges(sightings, ["timestp", "playlist_id", "video_id"], merge_copies)
+    return merged.where("is_new").drop("is_new")
+
+
 def stream_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions log as kept from the streamed feed, without the rows that came over two days late."""
     return stored_log(replay(spark, data_dir, PLAYLIST_FEED, partial(keep_logs, logs=[POSITIONS])), POSITIONS)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -14,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,6 +94,21 @@ def count_rows_of(monkeypatch, module, *functions: str) -> list[int]:
     return sizes
 
 
+def plans_of_writes(monkeypatch, table_name: str) -> list[str]:
+    """A list that gains the plan of every write to a stored table."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, path, **options):
+        if f"/{table_name}/" in path:
+            with redirect_stdout(io.StringIO()) as plan:
+                writer._df.explain()
+            plans.append(plan.getvalue())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    return plans
+
+
 def write_data_folder(folder: Path, tables: dict[Table, list]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for table in DATA_TABLES:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlog.operators.bags import counted, leftover, repeated
-from spinlog.operators.joins import lookup, tiled_join
+from spinlog.operators.joins import lookup, possible_matches, tiled_join
+from spinlog.operators.ranges import combine_in_ranges
 from spinlog.operators.ranking import number_rows, top_per_group
 from spinlog.queries import named_queries
 from tests.support import bag, frame
@@ -58,6 +59,25 @@ def test_tiled_join_equals_a_plain_join_and_spreads_its_output(cluster_like):
     assert largest_share(tiled) < 0.25
 
 
+def test_possible_matches_lose_no_match_however_full_the_filter_is(cluster_like):
+    rows = skewed(cluster_like, 3000)
+    sought = rows.where("key % 10 = 0 or key is null")
+    assert bag(possible_matches(rows, sought, ["key"])) == bag(sought)
+    assert bag(sought) < bag(possible_matches(rows, sought, ["key"], words=4)) <= bag(rows)
+
+
+def test_combining_in_ranges_thins_out_a_hot_key_before_the_shuffle(cluster_like):
+    rows, inputs = skewed(cluster_like, 30_000), []
+
+    def totals(given):
+        inputs.append(given)
+        return given.groupBy("key").agg(F.sum("id").alias("id"))
+
+    combined = combine_in_ranges(rows, ["key"], totals)
+    assert largest_share(inputs[-1]) < 0.2
+    assert bag(combined) == bag(totals(rows))
+
+
 def test_numbers_are_dense_ordered_and_repeatable(spark):
     dice = random.Random(1)
     rows = frame(spark, "id int, team int, level int", [(n, dice.randrange(2), dice.randrange(4)) for n in range(9000)])

@@ -19,7 +19,17 @@ from spinlog.sources.files import Folder
 from spinlog.streaming import ingest, monitoring, serving
 from spinlog.streaming.replay import replay
 from spinlog.streaming.sink import into_store, run_until_caught_up
-from tests.support import arrow_table, assert_same_table, at, bag, frame, observation, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    at,
+    bag,
+    count_rows_of,
+    frame,
+    observation,
+    plans_of_writes,
+    run_sql,
+)
 
 # Each named query's job, and how its result is read from the store.
 JOBS = {
@@ -95,6 +105,20 @@ def test_rows_that_come_too_late_get_a_table_of_their_own(store, deliver):
     assert bag(store.read(ingest.LATE_ROWS).select("timestp", "views")) == bag([(at(2), 1)])
 
 
+def test_first_sightings_take_one_shuffle_with_only_the_stored_rows_they_repeat(store, deliver, monkeypatch):
+    plans = plans_of_writes(monkeypatch, ingest.UNIQUE_OBSERVATIONS.name)
+    first = [observation(at(1), position=place) for place in range(50)]
+    deliver(ingest.keep_unique_observations, arrow_table(PLAYLIST_FEED, first))
+    assert plans.pop().count("Exchange") == 1
+
+    compared = count_rows_of(monkeypatch, ingest, "possible_matches")
+    second = [observation(at(1), position=7), observation(at(1), position=7, title=""), observation(at(2))]
+    deliver(ingest.keep_unique_observations, arrow_table(PLAYLIST_FEED, second * 2))
+    assert plans.pop().count("Exchange") == 1 and compared == [1]
+    kept = store.read(ingest.UNIQUE_OBSERVATIONS).select("timestp", "position", "title")
+    assert bag(kept) == bag([*((at(1), place, None) for place in range(50)), (at(1), 7, ""), (at(2), None, None)])
+
+
 def test_a_late_row_joins_two_crawls_across_midnight(store, deliver):
     first, last = at(1, "23:59:30"), at(2, "00:01:30")
     deliver(monitoring.keep_crawls, arrow_table(PLAYLIST_FEED, [observation(first, position=1), observation(last)]))
