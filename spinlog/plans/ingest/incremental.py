@@ -17,15 +17,17 @@ from __future__ import annotations
 import random
 import threading
 import time
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable
-from spinlog.functions.periods import instant
+from spinlog.functions.periods import instant, week_of
 from spinlog.model import ITEM_METADATA, LOGS, POSITIONS, REQUIRED_FEED_FIELDS, TABLES, TIME, Log, Table
 from spinlog.operators.bags import union_all
 from spinlog.operators.changelog import latest, latest_per_period, log_difference, log_revisions, split_difference
@@ -50,7 +52,7 @@ _turns: dict[str, threading.Lock] = {}
 def merge_feed(change: Transaction, feed: DataFrame, logs: Sequence[Log] = LOGS) -> None:
     """Merge feed rows into the given logs and their dimensions, as part of a transaction."""
     with scratch_scope(change.spark):
-        _merge_reduced(change, ReducedFeed(feed, logs))
+        _merge_reduced(change, ReducedFeed(feed, logs, in_key_order=True))
 
 
 def merge_batch(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS, **marks: str) -> Snapshot:
@@ -61,7 +63,7 @@ def merge_batch(store: TableStore, feed: DataFrame, logs: Sequence[Log] = LOGS,
     its reduced rows; as every lost race is another job's commit, all get through.
     """
     with scratch_scope(store.spark):
-        reduced = ReducedFeed(feed, logs)
+        reduced = ReducedFeed(feed, logs, in_key_order=True)
         for lost_races in count(1):
             with _turns.setdefault(store.root, threading.Lock()):
                 started = time.monotonic()
@@ -80,9 +82,7 @@ def merge_weekly_deliveries(store: TableStore, feed: DataFrame, logs: Sequence[L
     A later run resumes with the last week that was merged, which may have grown since.
     """
     resume_at = date.fromisoformat(store.snapshot().marks.get("delivery_week", date.min.isoformat()))
-    with TableStore(store.spark, scratch_path(store.spark, "deliveries")).transaction() as landing:
-        weeks = landing.append(_DELIVERIES, feed.where(F.col("received_at") >= instant(resume_at)))
-    batches = {week: landing.read(_DELIVERIES, [week]) for week in weeks}
+    batches = _weekly_batches(feed.where(F.col("received_at") >= instant(resume_at)))
     return {week: merge_batch(store, batch, logs, delivery_week=week.isoformat()) for week, batch in batches.items()}
 
 
@@ -131,6 +131,36 @@ def stored_log(tables: Snapshot, log: Log) -> DataFrame:
     return readable_log(tables.read(log), log, tables.read_all(log.dimensions))
 
 
+def _weekly_batches(feed: DataFrame) -> dict[date, DataFrame]:
+    """Each week's deliveries, oldest first, such that reading one week reads no row of another.
+
+    A file that lies within one week is read in place. All other rows are first copied into a table split by week.
+    """
+    spark, week = feed.sparkSession, week_of("received_at")
+    parts: dict[date, list[DataFrame]] = defaultdict(list)
+    if (file := _source_file(feed)) is not None:
+        spans = feed.groupBy(file.alias("file")).agg(F.min(week).alias("first"), F.max(week).alias("last")).dropna()
+        whole = dict(spans.where("first = last").groupBy("first").agg(F.collect_list("file")).collect())
+        typed = [F.col(name).cast(kind) for name, kind in _DELIVERIES.columns.items()]
+        for monday, files in whole.items():
+            parts[monday].append(feed.where(file.isin(files)).select(*typed))
+        feed = feed.where(file.isNull() | ~file.isin(list(chain(*whole.values()))))
+    with TableStore(spark, scratch_path(spark, "deliveries")).transaction() as landing:
+        for monday in landing.append(_DELIVERIES, feed):
+            parts[monday].append(landing.read(_DELIVERIES, [monday]))
+    return {monday: union_all(parts[monday]) for monday in sorted(parts)}
+
+
+def _source_file(rows: DataFrame) -> Column | None:
+    """The file that each row was read from, if the rows come from one set of files."""
+    try:
+        file = rows.metadataColumn("_metadata")["file_path"]
+        rows.select(file)
+    except AnalysisException:
+        return None
+    return file
+
+
 def _merge_reduced(change: Transaction, reduced: ReducedFeed) -> None:
     extend_dimensions(change, {dimension: reduced.keys(dimension) for dimension in reduced.dimensions})
     in_parallel(change.spark, lambda log: _LogMerge(change, log).add(reduced.lasts(log)), reduced.logs)

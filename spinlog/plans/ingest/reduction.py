@@ -1,16 +1,17 @@
-"""Reduce a feed to what dimensions and logs are made of, with one scan for each kind of key."""
+"""Reduce a feed to what dimensions and logs are made of, with one aggregate for each kind of key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable
 from spinlog.functions.periods import period_start
-from spinlog.model import DIMENSIONS, TIME, Dimension, Log
+from spinlog.model import DIMENSIONS, ITEM_METADATA, POSITIONS, TIME, Dimension, Log
 from spinlog.operators.changelog import latest_per_period
+from spinlog.operators.ranges import combine_in_ranges
 from spinlog.plans.ingest.observations import observations
 from spinlog.session import in_parallel, materialize
 
@@ -20,15 +21,23 @@ class ReducedFeed:
 
     Logs with the same key share one stored aggregate. That also groups by the logs' other natural keys, and keeps
     unusable rows under a null period, so the dimensions need no scan of their own.
+
+    A playlist's rows come by the crawl and shrink where they are read, but a video's lie ever further apart as the feed
+    grows. With ``in_key_order``, logs of videos are therefore reduced by ``combine_in_ranges``. Its further scans pay
+    off for a caller that goes on to shuffle and store every period of every key.
     """
 
-    def __init__(self, feed: DataFrame, logs: Sequence[Log], granularity: str = "day"):
+    def __init__(self, feed: DataFrame, logs: Sequence[Log], granularity: str = "day", in_key_order: bool = False):
         self.logs, self._granularity = logs, granularity
         self.dimensions = [table for table in DIMENSIONS if any(table in log.dimensions for log in logs)]
+        self._ordered = (POSITIONS, ITEM_METADATA) if in_key_order else ()
         observed = observations(feed.withColumn("timestp", F.when(is_usable(), F.col("timestp"))))
 
         def reduce(keys: tuple[str, ...]) -> DataFrame:
             alike = [log for log in logs if tuple(log.keys) == keys]
+            if alike[0] in self._ordered:
+                (log,) = set(alike)
+                return materialize(_reduce_in_key_order(observed, log, granularity))
             natural = dict.fromkeys(dimension.natural_column for log in alike for dimension in log.dimensions)
             grouping = [*natural, period_start(TIME, granularity)]
             lasts = [F.max(F.struct(TIME, *log.natural_values)).alias(log.name) for log in alike]
@@ -48,6 +57,23 @@ class ReducedFeed:
         reduced = self._by_keys[tuple(log.keys)]
         rows = reduced.select(*log.natural_keys, f"{log.name}.*").where(F.isnotnull(TIME))
         is_split_further = sum(dimension.natural_column in reduced.columns for dimension in DIMENSIONS) > len(log.keys)
-        if is_split_further:
+        if is_split_further and log not in self._ordered:
             return latest_per_period(rows, log.natural_keys, log.natural_values, self._granularity)
         return rows
+
+
+def _reduce_in_key_order(observed: DataFrame, log: Log, granularity: str) -> DataFrame:
+    """Each period's combinations of natural keys. Only the one with its key's last observation has an entry."""
+    natural = [dimension.natural_column for dimension in log.dimensions]
+    key_period = [*log.natural_keys, "period"]
+    grouping = list(dict.fromkeys([*key_period, *natural]))
+    values = [name for name in (TIME, *log.natural_values) if name not in grouping]
+
+    def lasts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*grouping).agg(F.max(F.struct(*values)).alias("last")).select(*grouping, "last.*")
+
+    dated = observed.withColumn("period", period_start(TIME, granularity)).select(*grouping, *values)
+    entry = F.struct(TIME, *log.natural_values)
+    if grouping != key_period:
+        entry = F.when(entry == F.max(entry).over(Window.partitionBy(*key_period)), entry)
+    return combine_in_ranges(dated, key_period, lasts).select(*natural, entry.alias(log.name))

@@ -2,10 +2,11 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from spinlog.cli import main
-from spinlog.model import DIMENSIONS, ITEM_METADATA, LOGS, MEDIA_ITEMS, PLAYLISTS, PLAYS, POSITIONS, TABLES
+from spinlog.model import ARTISTS, DIMENSIONS, ITEM_METADATA, LOGS, MEDIA_ITEMS, PLAYLISTS, PLAYS, POSITIONS, TABLES
 from spinlog.plans.ingest import incremental
 from spinlog.plans.ingest.incremental import (
     backfill,
@@ -16,9 +17,9 @@ from spinlog.plans.ingest.incremental import (
 )
 from spinlog.plans.ingest.logs import append_changes, appended_table, natural_log
 from spinlog.session import in_parallel
-from spinlog.sources.dataset import read_feed
-from spinlog.sources.store import TableStore, cell_of
-from tests.support import at, bag, feed_of, observation, with_scan_counter
+from spinlog.sources.dataset import PLAYLIST_FEED, read_feed
+from spinlog.sources.store import TableStore, Transaction, cell_of
+from tests.support import arrow_table, at, bag, feed_of, observation, with_scan_counter
 
 
 def plays(spark, *seen):
@@ -78,6 +79,39 @@ def test_weekly_deliveries_resume_with_the_last_merged_week(spark, store):
     assert logged(store) == seen
 
 
+def test_weekly_deliveries_copy_only_the_files_that_span_weeks(spark, store, tmp_path, monkeypatch):
+    (folder := tmp_path / "the feed").mkdir()
+    for days in [(1, 2), (3, 4), (5, 6), (11, 12)]:
+        rows = arrow_table(PLAYLIST_FEED, [observation(at(day), views=day) for day in days])
+        pq.write_table(rows, folder / f"from {days[0]}%.parquet")
+    copied, append = [], Transaction.append
+
+    def noting(change, table, rows, **options):
+        if table.name == "deliveries":
+            copied.extend(row.views for row in rows.collect())
+        return append(change, table, rows, **options)
+
+    monkeypatch.setattr(Transaction, "append", noting)
+    merged = merge_weekly_deliveries(store, spark.read.parquet(str(folder)), [PLAYS])
+    assert [(week.day, tables.read(PLAYS).count()) for week, tables in merged.items()] == [(26, 3), (4, 6), (11, 8)]
+    assert sorted(copied) == [3, 4]
+
+
+def test_a_merge_keeps_the_days_of_a_video_together_and_loses_no_artist(spark, store, monkeypatch):
+    days = [(video, at(day)) for video in "abcdef" for day in (1, 2, 3)]
+    seen = [observation(time, video_id=video, artist_name=artist) for artist in "xy" for video, time in days[::-1]]
+    reduced, resolve = [], incremental.resolve_keys
+
+    def noting(rows, ids):
+        reduced.extend(rows.select("video_id", "ingest_timestamp", "artist_name").collect())
+        return resolve(rows, ids)
+
+    monkeypatch.setattr(incremental, "resolve_keys", noting)
+    merge_batch(store, feed_of(spark, seen), [ITEM_METADATA])
+    assert reduced == [(video, time, "y") for video, time in days]
+    assert bag(store.read(ARTISTS).select("name")) == bag(["x", "y"])
+
+
 def test_shards_that_run_at_once_share_one_id_per_video(spark, store):
     feed = feed_of(spark, [observation(at(day), playlist_id=name, title=name) for day, name in enumerate("aza", 1)])
     ranges = [(None, "m"), ("m", None)]
