@@ -32,6 +32,7 @@ from spinlog.model import ITEM_METADATA, LOGS, POSITIONS, REQUIRED_FEED_FIELDS,
 from spinlog.operators.bags import union_all
 from spinlog.operators.changelog import latest, latest_per_period, log_difference, log_revisions, split_difference
 from spinlog.operators.dimensions import resolve_keys
+from spinlog.operators.joins import possible_matches
 from spinlog.plans.ingest.dimensions import extend_dimensions, key_maps
 from spinlog.plans.ingest.logs import readable_log
 from spinlog.plans.ingest.reduction import ReducedFeed
@@ -40,6 +41,8 @@ from spinlog.sources.dataset import PLAYLIST_FEED, read_feed
 from spinlog.sources.store import Snapshot, TableStore, Transaction, WriteConflict, cell_of
 
 WEEKS_BETWEEN_OPENINGS = 4
+# A batch that falls into no more partitions than this is written from the tasks that hold it, without a shuffle.
+FILES_PER_TASK = 32
 DRAWS_PER_RANGE = 250
 SHARDS = 4
 MISSED_WEEK = (date(2024, 2, 26), date(2024, 3, 4))
@@ -180,7 +183,9 @@ class _LogMerge:
     def add(self, lasts: DataFrame) -> None:
         change, log, daily = self._change, self._log, self._daily
         stored = set(change.folders_of(daily))
-        change.append(daily, resolve_keys(lasts, key_maps(change.read_all(log.dimensions))))
+        partitions = lasts.select(week_of(TIME)).distinct().count() * change.buckets
+        resolved = resolve_keys(lasts, key_maps(change.read_all(log.dimensions)))
+        change.append(daily, resolved, arranged=partitions <= FILES_PER_TASK)
         added = [folder for folder in change.folders_of(daily) if folder not in stored]
         if not added:
             return
@@ -188,7 +193,8 @@ class _LogMerge:
         weeks, buckets = map(set, zip(*map(cell_of, added)))
         since = stored.intersection(change.folders_of(daily, change.periods(daily, min(weeks)), buckets))
         known = union_all([self._states_before(min(weeks), buckets), change.scan(daily, sorted(since))])
-        touched = known.join(fresh.select(*log.keys), log.keys, "left_semi")
+        # A key that passes without having a fresh row has the same log before and after, and so revises nothing.
+        touched = possible_matches(known, fresh, log.keys)
 
         difference = materialize(log_revisions(touched, fresh, log.keys, log.values, self._tie_order))
         change.exchange(log, *split_difference(difference, log.primary_key))

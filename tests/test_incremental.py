@@ -19,7 +19,7 @@ from spinlog.plans.ingest.logs import append_changes, appended_table, natural_lo
 from spinlog.session import in_parallel
 from spinlog.sources.dataset import PLAYLIST_FEED, read_feed
 from spinlog.sources.store import TableStore, Transaction, cell_of
-from tests.support import arrow_table, at, bag, feed_of, observation, with_scan_counter
+from tests.support import arrow_table, at, bag, feed_of, observation, plans_of_writes, with_scan_counter
 
 
 def plays(spark, *seen):
@@ -156,6 +156,32 @@ def test_a_merge_compares_only_the_keys_of_its_batch(spark, store, monkeypatch):
     assert compared == [1]
 
 
+def test_a_shard_picks_out_what_earlier_ones_stored_without_a_shuffle(cluster_like, tmp_path, monkeypatch, capsys):
+    store, revisions = TableStore(cluster_like, str(tmp_path)), incremental.log_revisions
+    seen = [observation(at(day), playlist_id=name, title=name) for day, name in enumerate("aza", 1)]
+    merge_playlist_range(store, feed_of(cluster_like, seen), None, "m", [ITEM_METADATA])
+
+    def explaining(known, *rest):
+        known.explain()
+        return revisions(known, *rest)
+
+    monkeypatch.setattr(incremental, "log_revisions", explaining)
+    merge_playlist_range(store, feed_of(cluster_like, seen), "m", None, [ITEM_METADATA])
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [row.primary_title for row in sorted(store.read(ITEM_METADATA).collect())] == ["a", "z", "a"]
+
+
+@pytest.mark.parametrize("buckets, is_shuffled", [(2, False), (64, True)])
+def test_observations_are_shuffled_for_writing_only_into_many_partitions(
+    spark, tmp_path, monkeypatch, buckets, is_shuffled
+):
+    store, plans = TableStore(spark, str(tmp_path), buckets), plans_of_writes(monkeypatch, f"{PLAYS.name}_daily")
+    merge_batch(store, plays(spark, (at(1), 1), (at(9), 2)), [PLAYS])
+    assert ["REPARTITION" in plan for plan in plans] == [is_shuffled]
+    assert logged(store) == [(at(1), 1), (at(9), 2)]
+
+
 def test_twelve_shards_at_once_all_commit_and_each_scans_its_feed_once(spark, store):
     names = "abcdefghijkl"
     feed, scans = with_scan_counter(feed_of(spark, [observation(at(1), playlist_id=name) for name in names]))
