@@ -125,8 +125,16 @@ def backfill(
 
 
 def stored_difference(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """The rows inserted and deleted between two versions of a store. Folders that both have are not read."""
-    return log_difference(before.read_beyond(after, table), after.read_beyond(before, table))
+    """The rows inserted and deleted between two versions of a stored table that holds no row twice.
+
+    Folders that both versions have are not read. Only partitions that lost a folder are compared, since what the
+    others gained can only be inserted rows.
+    """
+    lost, gained = before.folders_beyond(after, table), after.folders_beyond(before, table)
+    rewritten = set(map(cell_of, lost))
+    revised = after.scan(table, [folder for folder in gained if cell_of(folder) in rewritten])
+    appended = after.scan(table, [folder for folder in gained if cell_of(folder) not in rewritten])
+    return log_difference(before.scan(table, lost), revised).union(appended.withColumn("action", F.lit("insert")))
 
 
 def stored_log(tables: Snapshot, log: Log) -> DataFrame:

@@ -86,10 +86,10 @@ class Snapshot:
         """Scan a table, or only the given periods and buckets of it. A table that was never written is empty."""
         return self.scan(table, self.folders_of(table, periods, buckets))
 
-    def read_beyond(self, other: Snapshot, table: Table) -> DataFrame:
-        """Scan the folders of a table that another version of the store does not have."""
+    def folders_beyond(self, other: Snapshot, table: Table) -> list[str]:
+        """The folders of a table that another version of the store does not have."""
         shared = set(other.folders_of(table))
-        return self.scan(table, [folder for folder in self.folders_of(table) if folder not in shared])
+        return [folder for folder in self.folders_of(table) if folder not in shared]
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}

@@ -4,11 +4,11 @@ import pytest
 
 from spinlog.cli import main
 from spinlog.model import PLAYLISTS, PLAYS, TABLES
-from spinlog.plans.ingest import sync
+from spinlog.plans.ingest import incremental, sync
 from spinlog.plans.ingest.incremental import merge_batch
 from spinlog.plans.ingest.sync import publish_store
 from spinlog.sources.database import LakeDatabase
-from tests.support import at, bag, feed_of, frame, observation
+from tests.support import at, bag, count_rows_of, feed_of, frame, observation
 
 FIRST = [observation(at(1), views=1, title="a"), observation(at(3), views=2, title="b", playlist_name="Mix")]
 SECOND = [observation(at(2), views=2, title="b", artist_name="new"), observation(at(2), playlist_id="q", image_url="i")]
@@ -37,6 +37,18 @@ def test_a_stopped_publish_is_completed_and_a_repeat_writes_nothing(spark, store
     assert publish_store(store, database)[PLAYS].isEmpty()
 
 
+def test_publishing_compares_only_the_partitions_that_lost_a_row(spark, store, tmp_path, monkeypatch):
+    database = LakeDatabase(spark, str(tmp_path / "lake"))
+    compared = count_rows_of(monkeypatch, incremental, "log_difference")
+    merge_batch(store, feed_of(spark, [observation(at(day), views=day) for day in (1, 3)]), [PLAYS])
+    assert publish_store(store, database)[PLAYS].count() == 2 and not any(compared)
+
+    merge_batch(store, feed_of(spark, [observation(at(2), views=3), observation(at(9), views=9)]), [PLAYS])
+    published = publish_store(store, database)[PLAYS]
+    assert bag(published) == bag([(1, at(2), 3, "insert"), (1, at(3), 3, "delete"), (1, at(9), 9, "insert")])
+    assert max(compared) == 1 and bag(database.read(PLAYS)) == bag(store.read(PLAYS))
+
+
 def test_a_database_that_something_else_filled_is_refused(spark, store, tmp_path, capsys):
     LakeDatabase(spark, str(tmp_path)).append(PLAYLISTS, frame(spark, PLAYLISTS, [(1, "YOUTUBE", "other")]))
     with pytest.raises(SystemExit):
