publish_changes: stop repeating passes over each delivery

Symptom: A merge scanned its delivery seven times and counted its weeks once per log, and publishing worked out each table's difference twice.
Evidence: On a feed of 2.4M rows the query read 53.9M: 33.8M from the feed, where both video logs looked for hot keys and sampled range bounds on their own, and 3.3M to count weeks.
Fix: Work each of these out once. One scan finds the skew for both logs, which are dealt by playlist or video with crowded ones split, so no bounds are sampled. Weeks come from the smallest reduced table, and the difference that is applied is the one returned.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2175 -> 1456 s, shuffle 5.43 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 9.69 -> 5.89 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6590 -> 6191 s, shuffle 38.32 -> 36.21 GB, spill 1.56 -> 1.43 GB, read 58.92 -> 36.03 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1763 -> 1812 MB; with hot keys, at 1 GB of input CPU 1819 -> 1634 s, shuffle 6.76 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 6.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.operators.heavy_values import heavy_values
@@ -12,21 +13,58 @@ from spinlog.operators.heavy_values import heavy_values
 # A key is hot if it has this share of all rows, and at least this many.
 HOT_SHARE = 0.01
 HOT_ROWS = 1_000
+# The keys that begin with one value stay in one task, unless they have this share of all rows together.
+CROWDED_SHARE = 0.002
 
 
-def combine_in_ranges(rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``combine(rows)`` in one shuffle that leaves each task with a range of ``keys``.
+class Skew(NamedTuple):
+    """The hashes of the ``hot`` keys, and whether a row's key begins with a value that is too common for one task."""
+
+    hot: list[int]
+    is_crowded: Column
+
+
+def measure_skew(rows: DataFrame, keyings: Sequence[Sequence[str]]) -> list[Skew]:
+    """The skew of ``rows`` under each of several lists of key columns, all from one scan."""
+    if not keyings:
+        return []
+    digests = {"all": F.lit(0).cast("bigint")}
+    for place, keys in enumerate(keyings):
+        digests |= {f"key_{place}": F.xxhash64(*keys), f"first_{place}": F.xxhash64(keys[0])}
+    heavy = heavy_values(rows.withColumns(digests), list(digests), CROWDED_SHARE, error=CROWDED_SHARE / 2).collect()
+    total = sum(row.estimated_rows for row in heavy if row.field == "all")
+
+    def values(field: str, least: float = 0) -> list[int]:
+        return [row.value for row in heavy if row.field == field and row.estimated_rows >= max(least, HOT_ROWS)]
+
+    return [
+        Skew(values(f"key_{place}", HOT_SHARE * total), digests[f"first_{place}"].isin(values(f"first_{place}")))
+        for place in range(len(keyings))
+    ]
+
+
+def combine_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    hot: list[int] | None = None,
+    range_columns: Sequence[str] = (),
+) -> DataFrame:
+    """``combine(rows)`` in one shuffle that leaves each task with ranges of ``keys``.
 
     A plain aggregate scatters its groups by hash. In ranges, rows with like keys stay side by side, so the text that
-    they share compresses away in this shuffle and in later shuffles and files. That costs two more scans of ``rows``,
-    to find hot keys and to place the bounds.
+    they share compresses away in this shuffle and in later shuffles and files. That costs two more scans of ``rows``.
+    One finds the hot keys, unless their hashes are given as ``hot``. The other places the bounds of one range per task,
+    unless ``range_columns`` already cut the rows into small ranges, which are then dealt out whole.
 
-    ``combine`` must group by the keys at least, keep the columns and accept its own results. Hot keys pass through it
-    before the shuffle as well, since all rows of a key meet in one task.
+    ``combine`` must group by the keys and range columns at least, keep the columns and accept its own results. Hot keys
+    pass through it before the shuffle as well, since all rows of a key meet in one task.
     """
     digest = F.xxhash64(*keys)
-    heavy = heavy_values(rows.select(digest.alias("digest")), ["digest"], HOT_SHARE, error=HOT_SHARE / 2)
-    if hot := [row.value for row in heavy.collect() if row.estimated_rows >= HOT_ROWS]:
+    if hot is None:
+        heavy = heavy_values(rows.select(digest.alias("digest")), ["digest"], HOT_SHARE, error=HOT_SHARE / 2)
+        hot = [row.value for row in heavy.collect() if row.estimated_rows >= HOT_ROWS]
+    if hot:
         is_hot = digest.isin(hot)
         rows = rows.where(~is_hot).unionByName(combine(rows.where(is_hot)))
-    return combine(rows.repartitionByRange(*keys))
+    return combine(rows.repartition(*range_columns) if range_columns else rows.repartitionByRange(*keys))

@@ -174,7 +174,8 @@ def _source_file(rows: DataFrame) -> Column | None:
 
 def _merge_reduced(change: Transaction, reduced: ReducedFeed) -> None:
     extend_dimensions(change, {dimension: reduced.keys(dimension) for dimension in reduced.dimensions})
-    in_parallel(change.spark, lambda log: _LogMerge(change, log).add(reduced.lasts(log)), reduced.logs)
+    arranged = reduced.count_weeks() * change.buckets <= FILES_PER_TASK
+    in_parallel(change.spark, lambda log: _LogMerge(change, log).add(reduced.lasts(log), arranged), reduced.logs)
 
 
 class _LogMerge:
@@ -188,12 +189,11 @@ class _LogMerge:
         self._daily = Table(f"{log.name}_daily", columns, TIME, "week", log.bucket_by)
         self._openings = Table(f"{log.name}_openings", {**columns, "week": "date"}, "week", "week", log.bucket_by)
 
-    def add(self, lasts: DataFrame) -> None:
+    def add(self, lasts: DataFrame, arranged: bool) -> None:
         change, log, daily = self._change, self._log, self._daily
         stored = set(change.folders_of(daily))
-        partitions = lasts.select(week_of(TIME)).distinct().count() * change.buckets
         resolved = resolve_keys(lasts, key_maps(change.read_all(log.dimensions)))
-        change.append(daily, resolved, arranged=partitions <= FILES_PER_TASK)
+        change.append(daily, resolved, arranged=arranged)
         added = [folder for folder in change.folders_of(daily) if folder not in stored]
         if not added:
             return

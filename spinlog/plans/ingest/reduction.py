@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.feed import is_usable
-from spinlog.functions.periods import period_start
-from spinlog.model import DIMENSIONS, ITEM_METADATA, POSITIONS, TIME, Dimension, Log
+from spinlog.functions.periods import period_start, week_of
+from spinlog.model import DIMENSIONS, ITEM_METADATA, MEDIA_ITEMS, POSITIONS, TIME, Dimension, Log
 from spinlog.operators.changelog import latest_per_period
-from spinlog.operators.ranges import combine_in_ranges
+from spinlog.operators.ranges import Skew, combine_in_ranges, measure_skew
 from spinlog.plans.ingest.observations import observations
 from spinlog.session import in_parallel, materialize
 
@@ -23,21 +23,23 @@ class ReducedFeed:
     unusable rows under a null period, so the dimensions need no scan of their own.
 
     A playlist's rows come by the crawl and shrink where they are read, but a video's lie ever further apart as the feed
-    grows. With ``in_key_order``, logs of videos are therefore reduced by ``combine_in_ranges``. Its further scans pay
-    off for a caller that goes on to shuffle and store every period of every key.
+    grows. With ``in_key_order``, logs of videos are therefore reduced by ``combine_in_ranges``. They share one more
+    scan, for skewed keys, which pays off for a caller that goes on to shuffle and store every period of every key.
     """
 
     def __init__(self, feed: DataFrame, logs: Sequence[Log], granularity: str = "day", in_key_order: bool = False):
         self.logs, self._granularity = logs, granularity
         self.dimensions = [table for table in DIMENSIONS if any(table in log.dimensions for log in logs)]
-        self._ordered = (POSITIONS, ITEM_METADATA) if in_key_order else ()
+        self._ordered = [log for log in (POSITIONS, ITEM_METADATA) if in_key_order and log in logs]
         observed = observations(feed.withColumn("timestp", F.when(is_usable(), F.col("timestp"))))
+        dated = observed.withColumn("period", period_start(TIME, granularity))
+        skews = dict(zip(self._ordered, measure_skew(dated, [_leading_keys(log) for log in self._ordered])))
 
         def reduce(keys: tuple[str, ...]) -> DataFrame:
             alike = [log for log in logs if tuple(log.keys) == keys]
             if alike[0] in self._ordered:
                 (log,) = set(alike)
-                return materialize(_reduce_in_key_order(observed, log, granularity))
+                return materialize(_reduce_in_key_order(dated, log, skews[log]))
             natural = dict.fromkeys(dimension.natural_column for log in alike for dimension in log.dimensions)
             grouping = [*natural, period_start(TIME, granularity)]
             lasts = [F.max(F.struct(TIME, *log.natural_values)).alias(log.name) for log in alike]
@@ -52,6 +54,14 @@ class ReducedFeed:
         holders = [keys for keys, rows in self._by_keys.items() if dimension.natural_column in rows.columns]
         return self._by_keys[min(holders, key=len)].select(dimension.natural_column)
 
+    def count_weeks(self) -> int:
+        """The number of weeks that have a last observation. Up to daily periods, that is the same for every log."""
+        if not self.logs:
+            return 0
+        smallest = min(self.logs, key=lambda log: (MEDIA_ITEMS in log.dimensions, len(log.keys)))
+        weeks = self._by_keys[tuple(smallest.keys)].select(week_of(f"{smallest.name}.{TIME}").alias("week"))
+        return weeks.dropna().distinct().count()
+
     def lasts(self, log: Log) -> DataFrame:
         """The log's last observation per key and period, with natural keys."""
         reduced = self._by_keys[tuple(log.keys)]
@@ -62,18 +72,26 @@ class ReducedFeed:
         return rows
 
 
-def _reduce_in_key_order(observed: DataFrame, log: Log, granularity: str) -> DataFrame:
+def _leading_keys(log: Log) -> list[str]:
+    """A playlist and its video, or a video and its period."""
+    return [*log.natural_keys, "period"][:2]
+
+
+def _reduce_in_key_order(dated: DataFrame, log: Log, skew: Skew) -> DataFrame:
     """Each period's combinations of natural keys. Only the one with its key's last observation has an entry."""
     natural = [dimension.natural_column for dimension in log.dimensions]
-    key_period = [*log.natural_keys, "period"]
+    key_period = [*log.natural_keys, "period", "part"]
     grouping = list(dict.fromkeys([*key_period, *natural]))
     values = [name for name in (TIME, *log.natural_values) if name not in grouping]
 
     def lasts(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*grouping).agg(F.max(F.struct(*values)).alias("last")).select(*grouping, "last.*")
 
-    dated = observed.withColumn("period", period_start(TIME, granularity)).select(*grouping, *values)
+    # A playlist or video is one range, unless it has so many rows that it must be cut into parts.
+    first, second = _leading_keys(log)
+    parted = dated.withColumn("part", F.when(skew.is_crowded, F.col(second))).select(*grouping, *values)
+    combined = combine_in_ranges(parted, [first, second], lasts, skew.hot, range_columns=[first, "part"])
     entry = F.struct(TIME, *log.natural_values)
     if grouping != key_period:
         entry = F.when(entry == F.max(entry).over(Window.partitionBy(*key_period)), entry)
-    return combine_in_ranges(dated, key_period, lasts).select(*natural, entry.alias(log.name))
+    return combined.select(*natural, entry.alias(log.name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ def publish_store(store: TableStore, database: Database | str, name: str = "data
     one after a stop first completes the interrupted version. Run one publisher per database at a time, and keep the
     store's superseded folders until they are published.
 
-    Returns the rows that each table gained and lost, with their ``action``.
+    Returns the rows that each table gained and lost, with their ``action``. They may lie in scratch space, which a
+    process that publishes again and again can free with a ``scratch_scope`` around each call.
     """
     target, mark = connect(store.spark, database), f"published to {name}"
     newest = store.snapshot()
@@ -38,32 +40,45 @@ def publish_store(store: TableStore, database: Database | str, name: str = "data
     if mark not in newest.marks and any(target.summary(dimension).first().row_count for dimension in DIMENSIONS):
         raise ValueError(f"the database has ids that {store.root} did not publish to it as {name!r}")
     if begun.version > done.version:
-        _apply(target, done, begun, is_repeat=True)
+        with scratch_scope(store.spark):
+            _apply(target, _differences(done, begun), is_repeat=True)
         _note(store, mark, begun, begun)
     if any(begun.folders_of(table) != newest.folders_of(table) for table in TABLES):
         _note(store, mark, begun, newest)
-        _apply(target, begun, newest, is_repeat=False)
+        differences = _differences(begun, newest)
+        _apply(target, differences, is_repeat=False)
         _note(store, mark, newest, newest)
+        if begun.version == done.version:
+            return differences
     return {table: stored_difference(done, newest, table) for table in TABLES}
 
 
-def _apply(target: Database, before: Snapshot, after: Snapshot, is_repeat: bool) -> None:
+def _differences(before: Snapshot, after: Snapshot) -> dict[Table, DataFrame]:
+    """Each table's inserted and deleted rows, compared once. Those of a table that only grew are read in place."""
+
+    def difference(table: Table) -> DataFrame:
+        rows = stored_difference(before, after, table)
+        return materialize(rows) if before.folders_beyond(after, table) else rows
+
+    return in_parallel(after.spark, difference, TABLES)
+
+
+def _apply(target: Database, differences: Mapping[Table, DataFrame], is_repeat: bool) -> None:
     """Take the database from one version to another. On a repeat, any part of that may have been done already."""
 
     def extend(dimension: Dimension) -> None:
-        _, inserted = split_difference(stored_difference(before, after, dimension), dimension.primary_key)
+        _, inserted = split_difference(differences[dimension], dimension.primary_key)
         if is_repeat:
             inserted = materialize(inserted.join(target.read(dimension), "id", "left_anti"))
         target.append(dimension, inserted)
 
     def revise(log: Log) -> None:
-        difference = materialize(stored_difference(before, after, log))
+        difference = differences[log]
         deleted_keys, inserted = split_difference(difference, log.primary_key)
         target.exchange(log, difference.select(*log.primary_key).distinct() if is_repeat else deleted_keys, inserted)
 
-    with scratch_scope(target.spark):
-        in_parallel(target.spark, extend, DIMENSIONS)
-        in_parallel(target.spark, revise, LOGS)
+    in_parallel(target.spark, extend, DIMENSIONS)
+    in_parallel(target.spark, revise, LOGS)
 
 
 def _note(store: TableStore, mark: str, done: Snapshot, begun: Snapshot) -> None:

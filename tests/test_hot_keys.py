@@ -5,12 +5,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from spinlog.model import ITEM_METADATA, POSITIONS
 from spinlog.operators.bags import counted, leftover, repeated
+from spinlog.operators.changelog import latest_per_period
 from spinlog.operators.joins import lookup, possible_matches, tiled_join
 from spinlog.operators.ranges import combine_in_ranges
 from spinlog.operators.ranking import number_rows, top_per_group
+from spinlog.plans.ingest import reduction
+from spinlog.plans.ingest.observations import loggable
 from spinlog.queries import named_queries
-from tests.support import bag, frame
+from tests.support import at, bag, feed_of, frame, observation
 
 
 def skewed(spark, size):
@@ -78,6 +82,25 @@ def test_combining_in_ranges_thins_out_a_hot_key_before_the_shuffle(cluster_like
     assert bag(combined) == bag(totals(rows))
 
 
+def test_reducing_a_feed_spreads_a_crowded_playlist_or_video_and_thins_out_copies(cluster_like, monkeypatch):
+    long_playlist = [observation(at(1), playlist_id="long", video_id=str(n)) for n in range(3000)]
+    hit = [observation(at(1 + n % 28, month=1 + n % 11), playlist_id=str(n), video_id="hit") for n in range(3000)]
+    copies = [observation(at(2)), observation(None, playlist_id=None, video_id=None)] * 3000
+    feed, shares = feed_of(cluster_like, [*long_playlist, *hit, *copies]), []
+
+    def measuring(rows, keys, combine, *rest, **options):
+        inputs = []
+        combined = combine_in_ranges(rows, keys, lambda given: inputs.append(given) or combine(given), *rest, **options)
+        shares.append(largest_share(inputs[-1]))
+        return combined
+
+    monkeypatch.setattr(reduction, "combine_in_ranges", measuring)
+    reduced = reduction.ReducedFeed(feed, [POSITIONS, ITEM_METADATA], in_key_order=True)
+    assert len(shares) == 2 and max(shares) < 0.2
+    for log in reduced.logs:
+        assert bag(reduced.lasts(log)) == bag(latest_per_period(loggable(feed), log.natural_keys, log.natural_values))
+
+
 def test_numbers_are_dense_ordered_and_repeatable(spark):
     dice = random.Random(1)
     rows = frame(spark, "id int, team int, level int", [(n, dice.randrange(2), dice.randrange(4)) for n in range(9000)])

@@ -112,6 +112,16 @@ def test_a_merge_keeps_the_days_of_a_video_together_and_loses_no_artist(spark, s
     assert bag(store.read(ARTISTS).select("name")) == bag(["x", "y"])
 
 
+def test_merging_all_logs_scans_the_feed_four_times_and_keeps_odd_rows(spark, store):
+    unusable = [observation(None, video_id="w"), observation(at(1), playlist_id=None, video_id=None, artist_name="x")]
+    rows = feed_of(spark, [observation(at(1)), observation(at(2), title="", position=1), *unusable] * 2)
+    feed, scans = with_scan_counter(rows)
+    tables = merge_batch(store, feed)
+    assert scans.value == 4
+    assert all(bag(stored_log(tables, log)) == bag(natural_log(rows, log)) for log in LOGS)
+    assert (tables.read(MEDIA_ITEMS).count(), tables.read(ARTISTS).count()) == (2, 1)
+
+
 def test_shards_that_run_at_once_share_one_id_per_video(spark, store):
     feed = feed_of(spark, [observation(at(day), playlist_id=name, title=name) for day, name in enumerate("aza", 1)])
     ranges = [(None, "m"), ("m", None)]

@@ -49,6 +49,20 @@ def test_publishing_compares_only_the_partitions_that_lost_a_row(spark, store, t
     assert max(compared) == 1 and bag(database.read(PLAYS)) == bag(store.read(PLAYS))
 
 
+def test_a_difference_is_worked_out_once_and_plain_additions_are_not_copied(spark, store, tmp_path, monkeypatch):
+    database = LakeDatabase(spark, str(tmp_path / "lake"))
+    copied = count_rows_of(monkeypatch, sync, "materialize")
+    with store.transaction() as change:
+        change.append(PLAYS, frame(spark, PLAYS, [(1, at(1), None)]))
+    assert bag(publish_store(store, database)[PLAYS]) == bag([(1, at(1), None, "insert")]) and not copied
+
+    differences = count_rows_of(monkeypatch, sync, "stored_difference")
+    with store.transaction() as change:
+        change.replace(PLAYS, frame(spark, PLAYS, [(1, at(1), 2)]))
+    assert bag(publish_store(store, database)[PLAYS]) == bag([(1, at(1), None, "delete"), (1, at(1), 2, "insert")])
+    assert len(differences) == len(TABLES) and copied == [2]
+
+
 def test_a_database_that_something_else_filled_is_refused(spark, store, tmp_path, capsys):
     LakeDatabase(spark, str(tmp_path)).append(PLAYLISTS, frame(spark, PLAYLISTS, [(1, "YOUTUBE", "other")]))
     with pytest.raises(SystemExit):
