@@ -17,7 +17,7 @@ from spinlog.plans.ingest.incremental import merge_feed, stored_log
 from spinlog.session import materialize
 from spinlog.sources.crawl_files import DEAD_LETTERS, dead_letters, parse_crawl_files, sound_records
 from spinlog.sources.dataset import FEED_FILES, PLAYLIST_FEED
-from spinlog.sources.store import TableStore, Transaction
+from spinlog.sources.store import Snapshot, TableStore, Transaction
 from spinlog.streaming.replay import replay
 from spinlog.streaming.sink import days_of, into_store
 
@@ -58,20 +58,30 @@ def keep_logs_from_files(files: DataFrame, store: TableStore, logs: Sequence[Log
 def keep_unique_observations(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append each observation to ``UNIQUE_OBSERVATIONS`` when it first comes, however far apart its deliveries are.
 
-    Copies share their time, so only the stored rows of a batch's own days are read, and only those that the batch may
-    repeat are compared with it.
+    Copies share their time, so stored rows are read only for the days that a batch reaches back into, and only those
+    that it may repeat are compared with it.
     """
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        stored = change.read(UNIQUE_OBSERVATIONS, days_of(batch, "timestp"))
-        overlap = batch.where(F.col("timestp") <= stored.agg(F.max("timestp")).scalar())
-        seen = materialize(possible_matches(stored, overlap, batch.columns))
+        seen = _possibly_repeated(change, batch)
         change.append(UNIQUE_OBSERVATIONS, _first_sightings(batch, seen), arranged=True)
         change.consolidate(UNIQUE_OBSERVATIONS)
 
     return into_store(feed.where(is_usable()).select(*FEED.columns), store, "unique_observations", merge)
 
 
+def _possibly_repeated(tables: Snapshot, batch: DataFrame) -> DataFrame:
+    """Every stored observation that a batch repeats, and a few others, from one scan of the batch."""
+    days = tables.periods(UNIQUE_OBSERVATIONS)
+    if not days:
+        return tables.read(UNIQUE_OBSERVATIONS)
+    newest = tables.read(UNIQUE_OBSERVATIONS, days[-1:]).agg(F.max("timestp")).scalar()
+    day, digest = F.to_date("timestp"), F.xxhash64(*batch.columns).alias("digest")
+    overlap = materialize(batch.where(day.isin(days) & (F.col("timestp") <= newest)).select(day.alias("day"), digest))
+    stored = tables.read(UNIQUE_OBSERVATIONS, days_of(overlap, "day"))
+    return materialize(possible_matches(stored.select("*", digest), overlap, ["digest"]).drop("digest"))
+
+
 def _first_sightings(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows of a batch that are not among those ``seen``, each task with one stretch of time."""
 

@@ -25,10 +25,12 @@ from tests.support import (
     at,
     bag,
     count_rows_of,
+    feed_of,
     frame,
     observation,
     plans_of_writes,
     run_sql,
+    with_scan_counter,
 )
 
 # Each named query's job, and how its result is read from the store.
@@ -119,6 +121,26 @@ def test_first_sightings_take_one_shuffle_with_only_the_stored_rows_they_repeat(
     assert bag(kept) == bag([*((at(1), place, None) for place in range(50)), (at(1), 7, ""), (at(2), None, None)])
 
 
+def test_looking_for_redeliveries_scans_a_batch_once_and_the_first_batch_not_at_all(spark, store, monkeypatch):
+    def as_one_batch(rows, store, _, merge):
+        with store.transaction() as change:
+            merge(change, rows)
+
+    def scans_of(*rows):
+        feed, scans = with_scan_counter(feed_of(spark, [*rows, *rows, observation(None)]))
+        ingest.keep_unique_observations(feed, store)
+        return scans.value
+
+    monkeypatch.setattr(ingest, "into_store", as_one_batch)
+    # These two have the same hash, which skips nulls.
+    titled, credited = observation(at(2), title="a"), observation(at(2), artist_name="a")
+    assert scans_of(titled, observation(at(4))) == 3
+    assert scans_of(titled, credited, *[observation(at(day)) for day in (1, 3, 4, 5)]) == 4
+    scans_of()
+    kept = store.read(ingest.UNIQUE_OBSERVATIONS).select("timestp", "title", "artist_name")
+    assert bag(kept) == bag([(at(2), "a", None), (at(2), None, "a"), *[(at(day), None, None) for day in (1, 3, 4, 5)]])
+
+
 def test_a_late_row_joins_two_crawls_across_midnight(store, deliver):
     first, last = at(1, "23:59:30"), at(2, "00:01:30")
     deliver(monitoring.keep_crawls, arrow_table(PLAYLIST_FEED, [observation(first, position=1), observation(last)]))
