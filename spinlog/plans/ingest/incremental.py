incremental_ingest: count each stored folder once

Symptom: The report scanned all eight tables again for every week, so a folder was read once for each week that kept it.
Evidence: For five weeks the report alone took 40 scans and 41 stages, and both grow with every further week.
Fix: Each table's folders are counted in one scan, and a week's count is the sum over the folders that its version lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2130 -> 2111 s, shuffle 6.90 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 5.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7783 -> 6947 s, shuffle 50.08 -> 48.45 GB, spill 0.53 -> 0.54 GB, read 47.77 -> 31.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2312 -> 2074 s, shuffle 7.81 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 5.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 import random
 import threading
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from itertools import chain, count, pairwise
@@ -237,16 +237,33 @@ def _observed_between(start: date, end: date) -> Column:
     return (F.col("timestp") >= instant(start)) & (F.col("timestp") < instant(end))
 
 
+def _rows_per_folder(versions: Collection[Snapshot]) -> Counter[str]:
+    """The row counts of the tables' folders in some versions of a store. A folder that they share is read once."""
+    store = next(iter(versions))
+
+    def files(table: Table) -> DataFrame:
+        folders = sorted({folder for version in versions for folder in version.folders_of(table)})
+        file = F.col("_metadata.file_path") if folders else F.lit("")
+        return store.scan(table, folders).select(F.lit(table.name).alias("name"), file.alias("file"))
+
+    folder = F.expr("regexp_extract(file, concat('.*/(', name, '/.+)/'))")
+    return Counter(dict(union_all(map(files, TABLES)).groupBy("name", "file").count().groupBy(folder).sum().collect()))
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into eight empty tables week by week, and count each table's rows after every batch."""
     merged = merge_weekly_deliveries(TableStore(spark, scratch_path(spark, "tables")), read_feed(spark, data_dir))
-    counts = [
-        tables.read(table).select(F.to_date(instant(week)), F.lit(table.name), F.count("*"))
-        for week, tables in merged.items()
-        for table in TABLES
-    ]
     report = Table("batches", {"batch_week": "date", "table_name": "string", "row_count": "bigint"})
-    return union_all(rows.toDF(*report.columns) for rows in counts or [spark.createDataFrame([], report.schema)])
+    if not merged:
+        return spark.createDataFrame([], report.schema)
+    sizes = _rows_per_folder(merged.values())
+
+    def line(week: date, table: Table) -> Column:
+        rows = sum(sizes[folder] for folder in merged[week].folders_of(table))
+        return F.struct(F.to_date(instant(week)), F.lit(table.name), F.lit(rows).cast("bigint"))
+
+    lines = F.array(*[line(week, table) for week in merged for table in TABLES])
+    return spark.range(0, 1, numPartitions=1).select(F.inline(lines).alias(*report.columns))
 
 
 def sharded_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,18 @@ from spinlog.plans.ingest.incremental import (
 from spinlog.plans.ingest.logs import append_changes, appended_table, natural_log
 from spinlog.session import in_parallel
 from spinlog.sources.dataset import PLAYLIST_FEED, read_feed
-from spinlog.sources.store import TableStore, Transaction, cell_of
-from tests.support import arrow_table, at, bag, feed_of, observation, plans_of_writes, with_scan_counter
+from spinlog.sources.store import Snapshot, TableStore, Transaction, cell_of
+from tests.support import (
+    arrow_table,
+    at,
+    bag,
+    feed_of,
+    frame,
+    observation,
+    plans_of_writes,
+    with_scan_counter,
+    write_data_folder,
+)
 
 
 def plays(spark, *seen):
@@ -97,6 +107,27 @@ def test_weekly_deliveries_copy_only_the_files_that_span_weeks(spark, store, tmp
     assert sorted(copied) == [3, 4]
 
 
+def test_weekly_counts_read_a_folder_once_however_many_weeks_keep_it(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / PLAYLISTS.name / "100% odd"))
+    with store.transaction() as first:
+        first.append(PLAYLISTS, frame(spark, PLAYLISTS, [(1, None, None)] * 2))
+        first.append(PLAYS, frame(spark, PLAYS, [(1, at(1), None), (1, at(2), 2), (2, at(2), 2)]))
+    with store.transaction() as second:
+        second.append(ARTISTS, frame(spark, ARTISTS, []))
+        second.replace(PLAYS, frame(spark, PLAYS, [(1, at(2), 3)]), [date(2024, 3, 2)])
+    weeks, scanned, scan = {date(2024, 2, 26): first, date(2024, 3, 4): second}, [], Snapshot.scan
+
+    def noting(version, table, folders):
+        scanned.extend(folders)
+        return scan(version, table, folders)
+
+    expected = bag((week, table.name, tables.read(table).count()) for week, tables in weeks.items() for table in TABLES)
+    monkeypatch.setattr(incremental, "merge_weekly_deliveries", lambda *_: weeks)
+    monkeypatch.setattr(Snapshot, "scan", noting)
+    assert bag(incremental.incremental_ingest(spark, write_data_folder(tmp_path, {}))) == expected
+    assert len(scanned) == len(set(scanned))
+
+
 def test_a_merge_keeps_the_days_of_a_video_together_and_loses_no_artist(spark, store, monkeypatch):
     days = [(video, at(day)) for video in "abcdef" for day in (1, 2, 3)]
     seen = [observation(time, video_id=video, artist_name=artist) for artist in "xy" for video, time in days[::-1]]
