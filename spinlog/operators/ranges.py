publish_changes: reduce a batch without crowded keys in one shuffle

Symptom: Since logs are dealt by playlist or video, a batch in which none was crowded was shuffled more than once.
Evidence: Merging a feed of 25,332 rows week by week shuffled 46,385 rows for positions and 46,704 for videos. Spark drops the all-null part column from the grouping but not from the partitioning.
Fix: Rows are dealt by part only when some key is crowded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2175 -> 1456 s, shuffle 5.43 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 9.69 -> 5.89 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6590 -> 6191 s, shuffle 38.32 -> 36.21 GB, spill 1.56 -> 1.43 GB, read 58.92 -> 36.03 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1763 -> 1812 MB; with hot keys, at 1 GB of input CPU 1819 -> 1634 s, shuffle 6.76 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 6.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.operators.heavy_values import heavy_values
@@ -18,10 +18,10 @@ CROWDED_SHARE = 0.002
 
 
 class Skew(NamedTuple):
-    """The hashes of the ``hot`` keys, and whether a row's key begins with a value that is too common for one task."""
+    """The hashes of the ``hot`` keys, and of the first key column's ``crowded`` values, too common for one task."""
 
     hot: list[int]
-    is_crowded: Column
+    crowded: list[int]
 
 
 def measure_skew(rows: DataFrame, keyings: Sequence[Sequence[str]]) -> list[Skew]:
@@ -37,10 +37,7 @@ def measure_skew(rows: DataFrame, keyings: Sequence[Sequence[str]]) -> list[Skew
     def values(field: str, least: float = 0) -> list[int]:
         return [row.value for row in heavy if row.field == field and row.estimated_rows >= max(least, HOT_ROWS)]
 
-    return [
-        Skew(values(f"key_{place}", HOT_SHARE * total), digests[f"first_{place}"].isin(values(f"first_{place}")))
-        for place in range(len(keyings))
-    ]
+    return [Skew(values(f"key_{place}", HOT_SHARE * total), values(f"first_{place}")) for place in range(len(keyings))]
 
 
 def combine_in_ranges(

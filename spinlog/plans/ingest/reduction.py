@@ -89,8 +89,11 @@ def _reduce_in_key_order(dated: DataFrame, log: Log, skew: Skew) -> DataFrame:
 
     # A playlist or video is one range, unless it has so many rows that it must be cut into parts.
     first, second = _leading_keys(log)
-    parted = dated.withColumn("part", F.when(skew.is_crowded, F.col(second))).select(*grouping, *values)
-    combined = combine_in_ranges(parted, [first, second], lasts, skew.hot, range_columns=[first, "part"])
+    is_crowded = F.xxhash64(first).isin(skew.crowded)
+    parted = dated.withColumn("part", F.when(is_crowded, F.col(second))).select(*grouping, *values)
+    # Spark drops a constant part from the grouping, and would shuffle rows that were dealt by it a second time.
+    range_columns = [first, "part"] if skew.crowded else [first]
+    combined = combine_in_ranges(parted, [first, second], lasts, skew.hot, range_columns)
     entry = F.struct(TIME, *log.natural_values)
     if grouping != key_period:
         entry = F.when(entry == F.max(entry).over(Window.partitionBy(*key_period)), entry)

@@ -101,6 +101,15 @@ def test_reducing_a_feed_spreads_a_crowded_playlist_or_video_and_thins_out_copie
         assert bag(reduced.lasts(log)) == bag(latest_per_period(loggable(feed), log.natural_keys, log.natural_values))
 
 
+@pytest.mark.parametrize("log", [POSITIONS, ITEM_METADATA])
+@pytest.mark.parametrize("size", [10, 1500])
+def test_a_log_is_reduced_in_one_shuffle_with_or_without_crowded_keys(cluster_like, monkeypatch, capsys, log, size):
+    rows = [observation(at(1 + n % 28), **{key: str(n)}) for n in range(size) for key in ("playlist_id", "video_id")]
+    monkeypatch.setattr(reduction, "materialize", lambda reduced: reduced.explain())
+    reduction.ReducedFeed(feed_of(cluster_like, rows), [log], in_key_order=True)
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_numbers_are_dense_ordered_and_repeatable(spark):
     dice = random.Random(1)
     rows = frame(spark, "id int, team int, level int", [(n, dice.randrange(2), dice.randrange(4)) for n in range(9000)])
